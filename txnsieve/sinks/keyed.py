@@ -26,12 +26,12 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 64
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert or update the rows, which have distinct keys. A batch that was applied before is skipped."""
+    def upsert(self, rows: DataFrame, batch: str) -> bool:
+        """Insert or update rows with distinct keys. Returns false, and does nothing, for a batch applied before."""
         spark = rows.sparkSession
         versions = self._versions(spark)
         if any(name.split(".", 2)[2] == batch for name in versions):
-            return
+            return False
         number = int(versions[-1].split(".")[0].removeprefix("v")) + 1 if versions else 0
         current, kind = self._current(versions), "changes"
         if len(current) >= self.fold_every:
@@ -39,6 +39,7 @@ class KeyedTable:
             rows, kind = self._combined(changes), "whole"
         numbered = rows.withColumn("version", F.lit(number).cast("bigint"))
         files.create_atomically(spark, f"{self.path}/v{number:012d}.{kind}.{batch}", numbered.write.parquet)
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's present rows."""

@@ -32,8 +32,14 @@ def _keep_up_to_date(
     totals: DataFrame, table: KeyedTable, checkpoint: str, state_partitions: int | None, drain: bool
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes. The first start fixes the number of state partitions."""
+
+    def upsert(changes: DataFrame, batch: str) -> None:
+        if not table.upsert(changes, batch):
+            # Computing a batch is what commits its state, so even a replay that the table skips must be computed.
+            changes.write.format("noop").mode("append").save()
+
     with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return for_each_batch(totals, table.upsert, checkpoint, drain=drain, mode="update")
+        return for_each_batch(totals, upsert, checkpoint, drain=drain, mode="update")
 
 
 def hourly_rates(path: str) -> KeyedTable:
