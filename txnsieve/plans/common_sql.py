@@ -21,10 +21,16 @@ def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
 
 
+def utf8_text(data: str) -> str:
+    """Bytes as text with U+FFFD for bad ones. DuckDB puts a question mark there, so real ones are set aside first."""
+    guarded = rf"replace({data}::VARCHAR, '?', '\x01\x02')::BLOB"
+    return f"replace(replace(decode({guarded}, 'replace'), '?', chr(65533)), chr(1) || chr(2), '?')"
+
+
 RECORDS = f"""
 texts AS (
     SELECT * REPLACE (timezone('UTC', msg_time) AS msg_time),
-           decode(msg_key, 'replace') AS key_str, decode(msg_value, 'replace') AS value_str
+           {utf8_text("msg_key")} AS key_str, {utf8_text("msg_value")} AS value_str
     FROM topic_messages
 ),
 members AS (
