@@ -5,14 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.samples import history_rows
-from txnsieve.jobs.training import fit_detector
-from txnsieve.models import autoencoder, network
+from txnsieve.jobs.training import fit_clusters
+from txnsieve.models import autoencoder, network, seeding
 from txnsieve.models.features import FeatureSpace, NoTrainingData, Scaler, is_held_out
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel, fit_categories, fit_numeric
@@ -66,7 +67,7 @@ def test_a_tie_goes_to_the_lowest_centre(spark):
 def test_kmeans_recovers_planted_clusters(spark):
     planted = [(1000, "far"), (10, "near"), (400, "middle")]
     rows = history_rows(spark, [{"amount": mid + n, "merchant": name} for mid, name in planted for n in range(-5, 6)])
-    model = fit_detector(rows)
+    model = fit_clusters(rows).calibrated(rows)
     assert model.space.labels["merchant"] == ["far", "middle", "near"]
     assert_allclose(model.centres, [[10, 0, 0, 1, 1, 1], [400, 0, 1, 0, 1, 1], [1000, 1, 0, 0, 1, 1]])
     assert model.threshold == pytest.approx(5)
@@ -74,11 +75,28 @@ def test_kmeans_recovers_planted_clusters(spark):
 
 def test_kmeans_copes_with_fewer_points_than_centres_and_no_labels(spark):
     rows = history_rows(spark, [{"merchant": None, "txn_type": None, "txn_location": None}] * 4)
-    assert fit_detector(rows).centres == [[10.0]]
+    assert fit_clusters(rows).centres == [[10.0]]
+
+
+def test_kmeans_finds_centres_that_the_summary_hides(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "PARTS_PER_BAND", 1)
+    rows = history_rows(spark, [{"amount": 0.1, "merchant": name} for name in "aaabbc"])
+    assert_allclose(sorted(centre[1:4] for centre in fit_clusters(rows).centres), np.eye(3)[::-1])
+
+
+@pytest.mark.parametrize("scaled", [False, True])
+def test_kmeans_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark, small_tables, scaled):
+    rows = scorable_history(spark, small_tables)
+    scaler = Scaler.fit(rows) if scaled else Scaler()
+    model, again = (fit_clusters(part, scaler=scaler) for part in (rows, rows.repartition(5, "txn_id")))
+    points = model.space.points(rows)
+    expected = KMeans(k=3, seed=123).fit(model.space.assemble(points)).summary.trainingCost
+    assert model.stats(points).costs.sum() <= 1.001 * expected
+    assert_allclose(model.centres, again.centres)
 
 
 @pytest.mark.parametrize(
-    "fit", [fit_detector, fit_numeric, fit_categories, autoencoder.fit_autoencoder, fit_wide_autoencoder]
+    "fit", [fit_clusters, fit_numeric, fit_categories, autoencoder.fit_autoencoder, fit_wide_autoencoder]
 )
 def test_nothing_is_fitted_to_no_rows(spark, fit):
     with pytest.raises(NoTrainingData):
@@ -86,8 +104,8 @@ def test_nothing_is_fitted_to_no_rows(spark, fit):
 
 
 def test_squared_silhouette_equals_that_of_mllib(rows):
-    model = fit_detector(rows)
-    points = model.space.encode(rows).withColumn("weight", F.lit(1))
+    model = fit_clusters(rows)
+    points = model.space.points(rows)
     expected = ClusteringEvaluator(predictionCol="cluster_no").evaluate(model.space.assemble(model.assign(points)))
     assert squared_silhouette(model, points, model.stats(points)) == pytest.approx(expected)
 

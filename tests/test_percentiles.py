@@ -38,10 +38,9 @@ def test_percentiles_are_exact(spark, shape):
     assert_allclose(found, np.percentile(SHAPES[shape], PCTS), rtol=1e-12)
 
 
-def test_weights_stand_for_repeated_rows(spark):
-    values, weights = SHAPES["one narrow cell"][:300], RANDOM.integers(1, 50, 300)
-    rows = literal_rows(spark, zip(values, weights), "x double, n bigint")
-    assert_allclose(Histogram(rows, "x", "n").percentiles(PCTS), np.percentile(values.repeat(weights), PCTS), rtol=1e-15)
+def test_repeated_rows_each_take_a_place(spark):
+    values = SHAPES["one narrow cell"][:300].repeat(RANDOM.integers(1, 50, 300))
+    assert_allclose(Histogram(column(spark, values), "x").percentiles(PCTS), np.percentile(values, PCTS), rtol=1e-15)
 
 
 def test_no_values_have_no_percentile(spark):

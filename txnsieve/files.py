@@ -25,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, and not a folder or missing."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder with its parents, if missing, and return its full URI."""
     file_system, location = locate(spark, path)

@@ -1,9 +1,9 @@
 """Helpers for putting fitted numbers and costly expressions into a plan."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,13 @@ def fields_once(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that later filters will read instead of recomputing; see :func:`fields_once`."""
+    drafts = {f"_{name}": column for name, column in columns.items()}
+    computed = rows.withColumns(drafts).drop(*columns)
+    return computed.select("*", fields_once(F.struct(*drafts)).alias(*columns)).drop(*drafts)
+
+
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed and the keys, so retries and reruns draw the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)

@@ -11,11 +11,8 @@ MINUTES_PER_DAY = 24 * MINUTES_PER_HOUR
 
 def event_time(column: str = "txn_time") -> Column:
     """Read a text column as exactly ``dd-MM-yyyy HH:mm``; any other form or an impossible date gives null."""
-    year, month, day, hour, minute = (
-        f"try_cast(substring(`{column}`, {start}, {length}) AS int)"
-        for start, length in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
-    )
-    moment = F.expr(f"try_make_timestamp({year}, {month}, {day}, {hour}, {minute}, 0, 'Z')")
+    day, month, year, time = (f"substring(`{column}`, {part})" for part in ("1, 2", "3, 4", "7, 4", "11, 6"))
+    moment = F.expr(f"try_cast(concat({year}, {month}, {day}, {time}, ':00Z') AS timestamp)")
     return F.when(F.col(column).rlike(TIME_LAYOUT), moment)
 
 

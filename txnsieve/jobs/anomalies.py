@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.functions.times import utc_day
-from txnsieve.jobs.training import Source, fit_detector, training_records
+from txnsieve.jobs.training import Source, fit_clusters, training_records
 from txnsieve.models.autoencoder import AmountAutoencoder, fit_autoencoder
 from txnsieve.models.features import Scaler
 from txnsieve.models.kmeans import ClusterModel
@@ -78,7 +78,7 @@ def scaled_kmeans_anomalies(history: DataFrame, model_path: str, k: int = 3, see
     Returns every row with a finite amount, with ``z``, its cluster and distance, and ``is_anomaly``.
     """
     rows = with_finite_amount(history)
-    model = fit_detector(rows, k, seed, Scaler.fit(rows))
+    model = fit_clusters(rows, k, seed, Scaler.fit(rows)).calibrated(rows)
     save_model(history.sparkSession, model, model_path, overwrite=True)
     return model.score(rows).withColumns(
         {"z": model.space.scaler.z(), "is_anomaly": exceeds(F.col("distance"), model.threshold)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve import files
-from txnsieve.jobs.training import Source, fit_detector, training_records
+from txnsieve.jobs.training import Source, fit_clusters, training_records
 from txnsieve.models.store import save_model
 from txnsieve.operators.cleaning import with_finite_amount
 from txnsieve.operators.reports import run_sql
@@ -31,8 +31,8 @@ def train_then_detect(
     """
 
     def prepare() -> str:
-        model = fit_detector(with_finite_amount(training_records(spark, source)))
-        save_model(spark, model, model_path, overwrite=True)
+        rows = with_finite_amount(training_records(spark, source))
+        save_model(spark, fit_clusters(rows).calibrated(rows), model_path, overwrite=True)
         results.reset(spark)
         return model_path
 

@@ -6,6 +6,7 @@ transaction fields.
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from txnsieve.functions.amounts import is_finite
 from txnsieve.functions.times import event_time
 from txnsieve.models.autoencoder import fit_autoencoder
-from txnsieve.models.features import FeatureSpace, Scaler, distinct_points
+from txnsieve.models.features import FeatureSpace, Scaler
 from txnsieve.models.kmeans import ClusterModel, ClusterStats, fit_kmeans, refit_kmeans
 from txnsieve.models.linear import fit_categories, fit_numeric, rmse
 from txnsieve.models.network import Schedule
 from txnsieve.models.silhouette import squared_silhouette
 from txnsieve.models.store import require_new_path, save_model
 from txnsieve.operators.cleaning import rename_by_position, with_finite_amount
+from txnsieve.operators.outliers import OUTLIER_PCT
+from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
 from txnsieve.scratch import cached
 from txnsieve.session import concurrently
@@ -71,32 +74,32 @@ def train_category_model(history: DataFrame, model_path: str, fields: Sequence[s
     return scored.withColumn("rmse", F.lit(scored.agg(rmse()).first()[0]))
 
 
-def fit_detector(rows: DataFrame, k: int = 3, seed: int = 123, scaler: Scaler = Scaler()) -> ClusterModel:
-    """Fit k-means to rows with a finite amount, and calibrate its threshold on them."""
-    with cached(distinct_points(rows)) as points:
-        space = FeatureSpace.fit(points, weight="weight", scaler=scaler)
-        [model] = fit_kmeans(space, space.encode(points), [k], seed)
-        return model.calibrated(points, weight="weight")
+def fit_clusters(rows: DataFrame, k: int = 3, seed: int = 123, scaler: Scaler = Scaler()) -> ClusterModel:
+    """Fit labels and k-means to rows with a finite amount."""
+    space = FeatureSpace.fit(rows, scaler=scaler)
+    with cached(space.points(rows)) as points:
+        [(model, _)] = fit_kmeans(space, points, [k], seed)
+    return model
 
 
 def _train_best_kmeans(
     spark: SparkSession, source: Source, model_path: str, ks: Sequence[int], seed: int
 ) -> tuple[dict[int, tuple[ClusterModel, ClusterStats, float | None]], int]:
     """Fit and judge a model for each k, and save the calibrated best. Returns all of them and the best k."""
-    with cached(distinct_points(with_finite_amount(training_records(spark, source)))) as points:
-        space = FeatureSpace.fit(points, weight="weight")
-        encoded = space.encode(points)
-
-        def judge(model: ClusterModel) -> tuple[ClusterModel, ClusterStats, float | None]:
-            stats = model.stats(encoded)
-            return model, stats, squared_silhouette(model, encoded, stats)
-
-        fits = dict(zip(ks, concurrently(spark, judge, fit_kmeans(space, encoded, ks, seed))))
-        silhouettes = {k: -1.0 if silhouette is None else silhouette for k, (_, _, silhouette) in fits.items()}
-        best_k = max(sorted(ks), key=silhouettes.get)
-        log.info("saving k-means with %d centres, silhouette %s", best_k, silhouettes[best_k])
-        save_model(spark, fits[best_k][0].calibrated(points, weight="weight"), model_path, overwrite=True)
-    return fits, best_k
+    features = with_finite_amount(training_records(spark, source)).select("amount", *CATEGORY_FIELDS)
+    # Labels and points take a pass each, and CSV is too slow to parse twice.
+    with cached(features) if isinstance(source, str) else nullcontext():
+        space = FeatureSpace.fit(features)
+        with cached(space.points(features)) as points:
+            fits = fit_kmeans(space, points, ks, seed)
+            silhouettes = concurrently(spark, lambda fit: squared_silhouette(fit[0], points, fit[1]), fits)
+            judged = {k: (*fit, silhouette) for k, fit, silhouette in zip(ks, fits, silhouettes)}
+            best_k = max(sorted(ks), key=lambda k: -1 if judged[k][2] is None else judged[k][2])
+            best, _, silhouette = judged[best_k]
+            threshold = exact_percentile(best.assign(points), "distance", OUTLIER_PCT)
+    log.info("saving k-means with %d centres, silhouette %s and threshold %s", best_k, silhouette, threshold)
+    save_model(spark, replace(best, threshold=threshold), model_path, overwrite=True)
+    return judged, best_k
 
 
 def train_kmeans(spark: SparkSession, source: Source, model_path: str, k: int = 3, seed: int = 123) -> DataFrame:

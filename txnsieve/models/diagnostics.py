@@ -17,6 +17,7 @@ from txnsieve.models.silhouette import squared_silhouette
 from txnsieve.operators.histogram import Histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, SCORE_DECIMALS, exceeds
 from txnsieve.schemas import CATEGORY_FIELDS
+from txnsieve.scratch import checkpointed
 from txnsieve.session import concurrently
 from txnsieve.sources.literal import literal_rows
 
@@ -120,7 +121,7 @@ def compare_cluster_models(models: Sequence[ClusterModel], rows: DataFrame) -> D
     """One row per model, with its non-empty clusters and its silhouette under squared distance."""
 
     def judge(model: ClusterModel) -> tuple:
-        points = model.space.encode(rows).withColumn("weight", F.lit(1))
+        points = model.space.points(rows)
         stats = model.stats(points)
         n_rows, n_clusters = int(stats.sizes.sum()), int(np.count_nonzero(stats.sizes))
         return model.model_id, n_rows, n_clusters, squared_silhouette(model, points, stats)
@@ -150,9 +151,9 @@ def compare_autoencoders(models: Sequence[AmountAutoencoder], rows: DataFrame) -
 
 def errors_by_group(model: LinearModel, rows: DataFrame, group: str) -> DataFrame:
     """Mean prediction and root mean squared error for each value of a category, with the error over all rows."""
-    groups = (
+    groups = checkpointed(
         model.score(rows)
         .groupBy(group)
         .agg(F.count("*").alias("n_rows"), F.avg("prediction").alias("prediction"), rmse().alias("rmse"))
     )
-    return groups.withColumn("overall_rmse", F.expr("sqrt(sum(n_rows * rmse * rmse) OVER () / sum(n_rows) OVER ())"))
+    return groups.withColumn("overall_rmse", groups.selectExpr("sqrt(sum(n_rows * rmse * rmse) / sum(n_rows))").scalar())

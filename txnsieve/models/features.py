@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsieve.functions.expressions import array_literal, double_sql, doubles_sql, fields_once, uniform_draw
+from txnsieve.functions.expressions import array_literal, doubles_sql, fields_once, uniform_draw
 from txnsieve.schemas import CATEGORY_FIELDS
 from txnsieve.sources.literal import literal_rows
 
@@ -49,11 +49,6 @@ def is_held_out(key: str = "row_no", share: float = 0.2, seed: int = 42) -> Colu
     return uniform_draw(seed, key) < share
 
 
-def distinct_points(rows: DataFrame) -> DataFrame:
-    """Each combination of amount and categories once, with its number of rows as ``weight``."""
-    return rows.groupBy("amount", *CATEGORY_FIELDS).agg(F.count("*").alias("weight"))
-
-
 def field_labels(fields: Sequence[str] = CATEGORY_FIELDS) -> Column:
     """Generator: one row of ``field_name`` and ``label`` per field."""
     pairs = ", ".join(f"'{field}', {field}" for field in fields)
@@ -129,10 +124,17 @@ class FeatureSpace:
             features.append(index.alias(f"{field}_index"))
         return rows.select("*", fields_once(F.struct(*features))).drop(*(f"_{field}_place" for field in self.labels))
 
+    def points(self, rows: DataFrame) -> DataFrame:
+        """Just the encoded columns of the rows, each with a ``weight`` of 1."""
+        return self.encode(rows).select(*self.columns, F.lit(1).alias("weight"))
+
+    def slot_sql(self, field: str) -> str:
+        """SQL for :meth:`slot`."""
+        return f"IF({field}_index < {len(self.labels[field])}, {field}_index + {self.blocks[field].start}, NULL)"
+
     def slot(self, field: str) -> Column:
         """For an encoded row, the position of the field's 1 in the vector; null if its block is all zeros."""
-        index = f"{field}_index"
-        return F.expr(f"IF({index} < {len(self.labels[field])}, {index} + {self.blocks[field].start}, NULL)")
+        return F.expr(self.slot_sql(field))
 
     def slots(self) -> list[Column]:
         """Each field's :meth:`slot` as ``<field>_slot``, with the position after the vector's end in place of null."""
@@ -144,8 +146,9 @@ class FeatureSpace:
         What a block adds depends only on the row's label, so it is worked out once per label and looked up.
         """
         point = np.asarray(point, dtype=float)
-        gap = f"(x - {double_sql(point[0])})"
-        terms = [f"{gap} * {gap}"]
+        # A plain number would be compiled into the generated code. Looked up like the rest, it leaves that code the
+        # same for every point, so the iterations of k-means reuse a class that the JVM has already optimised.
+        terms = [f"pow(x - {doubles_sql([point[0]] * 2)}[int(isnan(x))], 2)"]
         for field, block in self.blocks.items():
             squares = point[block] ** 2
             by_label = np.maximum(squares.sum() - squares, 0) + (1 - point[block]) ** 2
@@ -153,7 +156,7 @@ class FeatureSpace:
         return F.expr(" + ".join(terms))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features``, the sparse MLlib vector of each encoded row."""
+        """Add ``features``, each encoded row as a sparse vector, for MLlib's estimators and evaluators."""
         fields = [field for field, labels in self.labels.items() if labels]
         indexes, blocks = [f"{field}_index" for field in fields], [f"{field}_block" for field in fields]
         for field, index in zip(fields, indexes):

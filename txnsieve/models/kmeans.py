@@ -1,29 +1,37 @@
-"""K-means over transaction features. A transaction far from every centre is unusual."""
+"""K-means over transaction features. A transaction far from every centre is unusual.
+
+An iteration is one aggregation over the cached features, with the centres as constants. MLlib's estimator is not
+used: it cannot start from saved centres, and its result depends on how the rows are partitioned.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsieve.functions.expressions import with_columns_once
 from txnsieve.models.features import FeatureSpace, NoTrainingData
+from txnsieve.models.seeding import Summary
 from txnsieve.operators.outliers import OUTLIER_PCT
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.scratch import cached
 from txnsieve.session import concurrently
 
 MAX_ITERATIONS = 20
+# Fitting stops when one more move of the centres would save less than this share of the total squared distance.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class ClusterStats:
-    """For each cluster: its rows, their mean vector, and their total squared distance to the centre."""
+    """For each cluster: its rows, their mean vector, and their total squared distance to the centre and that mean."""
 
     sizes: np.ndarray
     means: np.ndarray
     costs: np.ndarray
+    scatters: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,7 +45,8 @@ class ClusterModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster_no`` and ``distance`` to rows with a finite amount, in a batch or a stream."""
-        return self.assign(self.space.encode(rows)).drop(*self.space.columns)
+        scored = self.assign(self.space.encode(rows)).drop(*self.space.columns)
+        return with_columns_once(scored, {name: F.col(name) for name in ("cluster_no", "distance")})
 
     def assign(self, encoded: DataFrame) -> DataFrame:
         """Add the nearest centre's number, ties to the lowest, and the Euclidean distance to it."""
@@ -48,15 +57,16 @@ class ClusterModel:
             "sqrt(array_min(gaps)) AS distance",
         )
 
-    def calibrated(self, rows: DataFrame, pct: float = OUTLIER_PCT, weight: str | None = None) -> "ClusterModel":
+    def calibrated(self, rows: DataFrame, pct: float = OUTLIER_PCT) -> "ClusterModel":
         """This model with its threshold at the exact percentile of the rows' distances."""
-        return replace(self, threshold=exact_percentile(self.score(rows), "distance", pct, weight))
+        return replace(self, threshold=exact_percentile(self.score(rows), "distance", pct))
 
     def stats(self, points: DataFrame) -> ClusterStats:
         """Summarise encoded rows with a ``weight`` in one pass. An empty cluster's mean is its centre."""
+        slots = ", ".join(["0", *map(self.space.slot_sql, self.space.labels)])
         sums = (
             self.assign(points)
-            .withColumn("slot", F.explode(F.array(F.lit(0), *map(self.space.slot, self.space.labels))))
+            .selectExpr("*", f"explode(array({slots})) AS slot")
             .groupBy("cluster_no", "slot")
             .agg(*map(F.expr, ("sum(weight)", "sum(weight * x)", "sum(weight * distance * distance)")))
         )
@@ -67,29 +77,46 @@ class ClusterModel:
                 sizes[cluster_no], totals[cluster_no, 0], costs[cluster_no] = weight, total, cost
             elif slot is not None:
                 totals[cluster_no, slot] = weight
-        return ClusterStats(sizes, np.divide(totals, sizes[:, None], out=centres, where=sizes[:, None] > 0), costs)
+        means = np.divide(totals, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        return ClusterStats(sizes, means, costs, (costs - sizes * ((means - centres) ** 2).sum(axis=1)).clip(min=0))
 
 
 def fit_kmeans(
     space: FeatureSpace, points: DataFrame, ks: Sequence[int], seed: int = 123, max_iterations: int = MAX_ITERATIONS
-) -> list[ClusterModel]:
-    """Fit one model per k to encoded rows with a ``weight``. Clusters are numbered by rising amount.
+) -> list[tuple[ClusterModel, ClusterStats]]:
+    """Fit one model per k, side by side, to cached :meth:`FeatureSpace.points`.
 
-    The fits share one cached set of vectors and run side by side. Sorting the partitions makes the seeded
-    start repeatable.
+    Clusters are numbered by rising amount. There are fewer than k only if there are fewer distinct points.
     """
-    ordered = points.select(*space.columns, "weight").sortWithinPartitions(*space.columns)
-    with cached(space.assemble(ordered).select("features", "weight")) as vectors:
-        if not vectors.count():
-            raise NoTrainingData("k-means needs at least one row with a finite amount")
+    summary = Summary.of(space, points, seed)
+    if not len(summary.weights):
+        raise NoTrainingData("k-means needs at least one row with a finite amount")
+
+    def fit(k: int) -> tuple[ClusterModel, ClusterStats]:
+        model = ClusterModel(space, sorted(starts[k].tolist()))
+        stats = model.stats(points)
+        for _ in range(max_iterations):
+            model = _filled_up(ClusterModel(space, sorted(stats.means[stats.sizes > 0].tolist())), points, k)
+            stats = model.stats(points)
+            if stats.sizes.all() and stats.scatters.sum() >= (1 - TOLERANCE) * stats.costs.sum():
+                break
+        return model, stats
 
-        def fit(k: int) -> ClusterModel:
-            fitted = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol="weight").fit(vectors)
-            centres = np.array(fitted.clusterCenters())
-            centres[:, 1:] = centres[:, 1:].clip(0, 1)
-            return ClusterModel(space, sorted(centres.tolist()))
+    starts = {k: summary.centres(k, seed) for k in ks}
+    return concurrently(points.sparkSession, fit, ks)
 
-        return concurrently(points.sparkSession, fit, ks)
+
+def _filled_up(model: ClusterModel, points: DataFrame, k: int) -> ClusterModel:
+    """Make up for missing centres with the points that are farthest from the others."""
+    space = model.space
+    while len(model.centres) < k:
+        by_distance = model.assign(points).orderBy(F.desc("distance"), *space.columns)
+        distance, amount, *slots = by_distance.select("distance", "x", *space.slots()).first()
+        if distance <= 1e-12 * abs(amount):
+            break
+        farthest = [amount, *(float(slot in slots) for slot in range(1, space.size))]
+        model = ClusterModel(space, sorted([*model.centres, farthest]))
+    return model
 
 
 def refit_kmeans(
@@ -97,7 +124,7 @@ def refit_kmeans(
 ) -> tuple[ClusterModel, ClusterStats]:
     """Move a model's centres to new rows by Lloyd's algorithm, so that cluster numbers keep their meaning.
 
-    MLlib cannot start from given centres. Returns the uncalibrated model and the last iteration's statistics.
+    Equal rows are folded first, as there are many passes. Returns the uncalibrated model and the last statistics.
     """
     if iterations < 1:
         raise ValueError("refitting takes at least one iteration")

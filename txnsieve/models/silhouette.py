@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsieve.functions.expressions import array_literal
+from txnsieve.functions.expressions import array_literal, doubles_sql, fields_once
 from txnsieve.models.kmeans import ClusterModel, ClusterStats
 from txnsieve.operators.skew import attach
 from txnsieve.scratch import checkpointed
@@ -25,22 +25,17 @@ STRATA_PER_CLUSTER = 1024
 BANDS_PER_UNIT = 16
 
 
-def _score(sums: list[Column], sizes: list[Column]) -> Column:
-    """A row's score, from each cluster's size and the row's summed distance to that cluster's rows."""
-    own_sum, own_size = (F.array(*columns)[F.col("cluster_no")] for columns in (sums, sizes))
-    a = F.try_divide(own_sum, own_size - 1)
-    means = [F.when(F.col("cluster_no") != no, F.try_divide(*pair)) for no, pair in enumerate(zip(sums, sizes))]
-    b = F.array_min(F.array(*means))
-    return F.when(b.isNotNull(), F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-
-
 def _mean_scores(points: DataFrame, sums: list[Column], sizes: list[Column], *keys: str) -> DataFrame:
-    names = [f"sum_{number}" for number in range(len(sums))]
-    score = _score([F.col(name) for name in names], sizes)
+    """Weighted mean scores, from each cluster's size and each row's summed distance to that cluster's rows."""
+    numbers = range(len(sums))
+    own = " ".join(f"WHEN {no} THEN try_divide(sums[{no}], sizes[{no}] - 1)" for no in numbers)
+    others = ", ".join(f"IF(cluster_no = {no}, NULL, try_divide(sums[{no}], sizes[{no}]))" for no in numbers)
+    score = "IF(b IS NULL, NULL, coalesce(try_divide(b - a, greatest(a, b)), 0))"
     return (
-        points.withColumns(dict(zip(names, sums)))
+        points.select("cluster_no", "weight", F.array(*sums).alias("sums"), F.array(*sizes).alias("sizes"))
+        .selectExpr("cluster_no", "weight", f"CASE cluster_no {own} END AS a", f"least(NULL, {others}) AS b")
         .groupBy(*keys)
-        .agg(F.sum("weight").alias("n_rows"), (F.sum(score * F.col("weight")) / F.sum("weight")).alias("silhouette"))
+        .agg(F.expr("sum(weight) AS n_rows"), F.expr(f"sum(weight * {score}) / sum(weight) AS silhouette"))
     )
 
 
@@ -51,13 +46,14 @@ def squared_silhouette(model: ClusterModel, points: DataFrame, stats: ClusterSta
     """
     if np.count_nonzero(stats.sizes) < 2:
         return None
-    scatters = (stats.costs - stats.sizes * ((stats.means - model.centres) ** 2).sum(axis=1)).clip(min=0)
     sizes = [F.lit(float(size)) for size in stats.sizes]
     sums = [
         model.space.squared_distance(mean) * size + float(scatter)
-        for mean, size, scatter in zip(stats.means, sizes, scatters)
+        for mean, size, scatter in zip(stats.means, sizes, stats.scatters)
     ]
-    return _mean_scores(model.assign(points), sums, sizes).first().silhouette
+    # Passing every column through a generator starts a new generated method, so that each stays small enough to compile.
+    assigned = model.assign(points).drop("distance").select(fields_once(F.struct("*")))
+    return _mean_scores(assigned, sums, sizes).first().silhouette
 
 
 def line_silhouettes(rows: DataFrame, column: str, n_clusters: int) -> DataFrame:
@@ -67,41 +63,32 @@ def line_silhouettes(rows: DataFrame, column: str, n_clusters: int) -> DataFrame
     the count and sum of its rows up to x. Those running totals are taken within ranges of the distinct values,
     and each range then gets the totals of the ranges before it, so no task sees more than its own range.
     """
-    value, weight = F.col("value"), F.col("weight")
     points = checkpointed(
         rows.groupBy(F.col(column).cast("double").alias("value"), "cluster_no")
         .agg(F.count("*").alias("weight"))
         .repartitionByRange("value")
         .withColumn("range_no", F.spark_partition_id())
     )
-    totals = {
-        f"{name}_{number}": F.sum(F.when(F.col("cluster_no") == number, term).otherwise(0))
-        for number in range(n_clusters)
-        for name, term in (("count", weight), ("total", weight * value))
-    }
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition. Each column is twice the total before the range, less the total of all ranges.
-    offsets = (
-        points.groupBy("range_no")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(
-            "range_no",
-            *(
-                (2 * F.coalesce(F.sum(name).over(earlier), F.lit(0)) - F.sum(name).over(everything)).alias(name)
-                for name in totals
-            ),
-            *(F.sum(f"count_{number}").over(everything).alias(f"size_{number}") for number in range(n_clusters)),
+    ranges = points.groupBy("cluster_no", "range_no").agg(F.sum("weight"), F.expr("sum(weight * value)")).collect()
+    totals = np.zeros((2, n_clusters, max((row.range_no for row in ranges), default=0) + 1))
+    for cluster_no, range_no, *count_and_sum in ranges:
+        totals[:, cluster_no, range_no] = count_and_sum
+    offsets = 2 * (totals.cumsum(axis=2) - totals) - totals.sum(axis=2, keepdims=True)
+
+    def summed_distance(cluster_no: int) -> Column:
+        so_far = "OVER (PARTITION BY range_no ORDER BY value ROWS UNBOUNDED PRECEDING)"
+        count_balance, sum_balance = (
+            f"({doubles_sql(offset)}[range_no] + 2 * sum(IF(cluster_no = {cluster_no}, {term}, 0)) {so_far})"
+            for term, offset in zip(("weight", "weight * value"), offsets[:, cluster_no])
         )
+        return F.expr(f"greatest(value * {count_balance} - {sum_balance}, 0)")
+
+    sizes = [F.lit(float(size)) for size in totals[0].sum(axis=1)]
+    clusters = _mean_scores(points, [summed_distance(number) for number in range(n_clusters)], sizes, "cluster_no")
+    overall = F.expr("sum(silhouette * n_rows) / sum(n_rows) AS overall_silhouette")
+    return clusters.agg(F.collect_list(F.struct("*")).alias("clusters"), overall).select(
+        F.inline("clusters"), "overall_silhouette"
     )
-    so_far = Window.partitionBy("range_no").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    balances = points.join(F.broadcast(offsets), "range_no").withColumns(
-        {name: F.col(name) + 2 * total.over(so_far) for name, total in totals.items()}
-    )
-    sums = [F.greatest(value * F.col(f"count_{no}") - F.col(f"total_{no}"), F.lit(0.0)) for no in range(n_clusters)]
-    clusters = _mean_scores(balances, sums, [F.col(f"size_{no}") for no in range(n_clusters)], "cluster_no")
-    overall = F.sum(F.col("silhouette") * F.col("n_rows")).over(everything) / F.sum("n_rows").over(everything)
-    return clusters.withColumn("overall_silhouette", overall)
 
 
 def estimated_silhouettes(model: ClusterModel, rows: DataFrame, key: str = "row_no") -> DataFrame:

@@ -76,8 +76,7 @@ def _network(space: FeatureSpace) -> Network:
 def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = SCHEDULE) -> WideAutoencoder:
     """Train on all rows, which have a finite amount and a unique ``key``, for at most the schedule's epochs."""
     space = FeatureSpace.fit(rows, scaler=Scaler.fit(rows))
-    encoded = space.encode(rows)
-    overall = ClusterModel(space, [[0.0] * space.size]).stats(encoded.withColumn("weight", F.lit(1)))
+    overall = ClusterModel(space, [[0.0] * space.size]).stats(space.points(rows))
     n_rows, mean_vector = int(overall.sizes[0]), overall.means[0]
     if not n_rows:
         raise NoTrainingData("the autoencoder needs at least one row with a finite amount")
@@ -88,6 +87,6 @@ def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedul
     steps_per_epoch = n_rows / shard_count(n_rows) / schedule.batch_size
     epochs = min(schedule.epochs, math.ceil(ENOUGH_STEPS / steps_per_epoch))
     schedule = replace(schedule, epochs=epochs, epochs_per_average=math.ceil(epochs / N_AVERAGES))
-    with cached(into_shards(encoded, key, [F.col("x"), *space.slots()], n_rows)) as shards:
+    with cached(into_shards(space.encode(rows), key, [F.col("x"), *space.slots()], n_rows)) as shards:
         weights = train(shards, n_rows, network, start, schedule, every_epoch=False)[-1]
     return WideAutoencoder(space, mean_vector.tolist(), weights.tolist())

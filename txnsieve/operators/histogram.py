@@ -24,22 +24,19 @@ CELLS_PER_PASS = 2**17
 CELL = np.dtype([("low", "f8"), ("high", "f8"), ("count", "i8"), ("total", "f8")])
 
 
-def magnitude_cell(value: Column) -> Column:
+def magnitude_cell(value: Column, per_doubling: int = CELLS_PER_DOUBLING) -> Column:
     """A cell number that never falls as the value rises. The offset keeps the least double's logarithm positive."""
-    return F.coalesce(F.signum(value) * F.rint((F.log2(F.abs(value)) + 1100) * CELLS_PER_DOUBLING), F.lit(0.0))
+    return F.signum(value) * F.rint(F.coalesce(F.log2(F.abs(value)) + 1100, F.lit(0.0)) * per_doubling)
 
 
 class Histogram:
     """The distribution of a column without NaN, as sorted ``cells`` that can be refined on demand.
 
-    Nulls are left out. ``weight`` names a column that says how many rows each row stands for. The rows are read
-    once per pass and must be the same each time.
+    Nulls are left out. The rows are read once per pass and must be the same each time.
     """
 
-    def __init__(self, rows: DataFrame, column: str, weight: str | None = None):
-        self._values = rows.select(
-            F.col(column).cast("double").alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight")
-        )
+    def __init__(self, rows: DataFrame, column: str):
+        self._values = rows.select(F.col(column).cast("double").alias("value"))
         self.cells = self._count(self._values.withColumn("cell", magnitude_cell(F.col("value"))), "cell")
         self.n_rows = int(self.cells["count"].sum())
 
@@ -85,11 +82,7 @@ class Histogram:
     @staticmethod
     def _count(values: DataFrame, *keys: str) -> np.ndarray:
         """Aggregate by cell. Unwanted rows gather in a null cell; a filter would compute the column twice."""
-        counted = values.groupBy(*keys).agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.sum(F.when(F.col("value").isNotNull() & F.col("cell").isNotNull(), F.col("weight"))).alias("count"),
-            F.sum(F.col("value") * F.col("weight")).alias("total"),
-        )
-        table = counted.where(F.col("count") > 0).select(*CELL.names).toArrow().sort_by("low")
+        aggregates = ("min(value) AS low", "max(value) AS high", "count(cell) AS count", "sum(value) AS total")
+        counted = values.groupBy(*keys).agg(*map(F.expr, aggregates))
+        table = counted.where("count > 0").drop(*keys).toArrow().sort_by("low")
         return np.rec.fromarrays([table[name].to_numpy() for name in CELL.names], dtype=CELL).view(np.ndarray)

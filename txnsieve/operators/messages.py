@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.amounts import is_finite, parse_number, to_cents
-from txnsieve.functions.expressions import fields_once
+from txnsieve.functions.expressions import fields_once, with_columns_once
 from txnsieve.functions.text import UNPARSED, json_members, text_members, utf8_text
 from txnsieve.schemas import ADDRESS, MAX_TEXT_LENGTH, MEMBER_NAMES, MONEY, TEXT_FIELDS, TRANSACTION_FIELDS
 
@@ -59,11 +59,8 @@ def parse_records(messages: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``empty``, ``malformed`` (not a JSON object), ``bad_amount`` (an
     amount that is no number or too large; the other fields are kept), ``no_fields`` and ``ok``.
     """
-    typed = (
-        parse_as_text(messages)
-        .select("*", fields_once(F.struct(_amount_as_written().alias("cents"))))
-        .withColumns({"amount_text": F.col("amount"), "amount": F.col("cents")})
-    )
+    texts = parse_as_text(messages).withColumn("amount_text", F.col("amount"))
+    typed = with_columns_once(texts, {"amount": _amount_as_written()})
     status = (
         F.when(F.col("amount_text").isNotNull() & F.col("amount").isNull(), "bad_amount")
         .when(has_some_field(), "ok")

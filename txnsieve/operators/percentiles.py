@@ -18,9 +18,9 @@ SKETCH_ACCURACY = 4000
 PARTS_PER_GROUP = 2**16
 
 
-def exact_percentile(rows: DataFrame, column: str, pct: float, weight: str | None = None) -> float | None:
+def exact_percentile(rows: DataFrame, column: str, pct: float) -> float | None:
     """The interpolated percentile of a column, or ``None`` if it has no values."""
-    return Histogram(rows, column, weight).percentiles([pct])[0]
+    return Histogram(rows, column).percentiles([pct])[0]
 
 
 def percentile_table(rows: DataFrame, column: str, pcts: Sequence[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from txnsieve.schemas import QUARANTINE_SCHEMA
 from txnsieve.scratch import scratch_folder
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.tables import FolderTable
-from txnsieve.sources.tables import read_table
+from txnsieve.sources.tables import read_table, topic_to_parse
 
 
 def history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def scorable_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The topic's retained messages."""
-    return read_table(spark, sf_dir, "topic_messages")
+    """The topic's retained messages, ready to be parsed."""
+    return topic_to_parse(spark, sf_dir).snapshot(spark)
 
 
 def stored(spark: SparkSession, sf_dir: str) -> DataFrame:

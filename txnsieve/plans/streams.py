@@ -15,7 +15,7 @@ from txnsieve.operators.skew import attach
 from txnsieve.plans.inputs import Workspace, autoencoders, history, kmeans_models, scorable_history
 from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, ENVELOPE_SCHEMA, MONEY, RESULT_SCHEMA, TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed
-from txnsieve.sources.tables import retained_topic
+from txnsieve.sources.tables import topic_to_parse
 from txnsieve.sources.topics import FolderTopic
 from txnsieve.streaming import envelopes, ingest, monitors
 from txnsieve.streaming.detect import detect
@@ -27,7 +27,7 @@ def job_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The result table after ingesting every storable record."""
     workspace = Workspace(spark)
     results = workspace.table("results", RESULT_SCHEMA)
-    topic = retained_topic(sf_dir)
+    topic = topic_to_parse(spark, sf_dir)
     ingest.ingest_transactions(spark, topic, results, workspace.quarantine, workspace.checkpoint, drain=True)
     return results.read(spark)
 
@@ -36,7 +36,7 @@ def job_tap_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a callback received: each message's address and envelope value."""
     workspace = Workspace(spark)
     recorder = envelopes.recorder_in(spark, workspace.path("received"))
-    envelopes.tap_envelopes(spark, retained_topic(sf_dir), recorder, workspace.checkpoint, drain=True)
+    envelopes.tap_envelopes(spark, topic_to_parse(spark, sf_dir), recorder, workspace.checkpoint, drain=True)
     return recorder.read(spark)
 
 
@@ -44,7 +44,7 @@ def job_stage_and_flush(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table after all envelope values were staged and the staging table was flushed into it."""
     workspace = Workspace(spark)
     staging, raw = workspace.catalog_table("staged_envelopes"), workspace.table("raw", ENVELOPE_SCHEMA)
-    envelopes.stage_envelopes(spark, retained_topic(sf_dir), staging, workspace.checkpoint, drain=True)
+    envelopes.stage_envelopes(spark, topic_to_parse(spark, sf_dir), staging, workspace.checkpoint, drain=True)
     flush_staging(spark, staging, raw)
     return raw.read(spark)
 
@@ -54,7 +54,7 @@ def stream_route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     results, quarantine = workspace.table("results", ADDRESSED_SCHEMA), workspace.quarantine
     archive = workspace.table("archive", f"{ADDRESS_SCHEMA}, {ENVELOPE_SCHEMA}", "json")
-    ingest.route_messages(spark, retained_topic(sf_dir), results, archive, quarantine, workspace.checkpoint, drain=True)
+    ingest.route_messages(spark, topic_to_parse(spark, sf_dir), results, archive, quarantine, workspace.checkpoint, drain=True)
     routes = {
         "result": (results, F.col("txn_id")),
         "archive": (archive, F.col("transaction")),
@@ -71,14 +71,14 @@ def stream_drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction once, however often it was sent."""
     workspace = Workspace(spark)
     path = workspace.path("transactions")
-    ingest.drop_redelivered(spark, retained_topic(sf_dir), path, workspace.checkpoint, drain=True)
+    ingest.drop_redelivered(spark, topic_to_parse(spark, sf_dir), path, workspace.checkpoint, drain=True)
     return ingest.distinct_transactions(path).read(spark).select(*TRANSACTION_FIELDS)
 
 
 def stream_upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest version of each transaction, with the number of its messages."""
     workspace = Workspace(spark)
-    path, topic = workspace.path("transactions"), retained_topic(sf_dir)
+    path, topic = workspace.path("transactions"), topic_to_parse(spark, sf_dir)
     ingest.apply_corrections(spark, topic, path, workspace.quarantine, workspace.checkpoint, drain=True)
     return ingest.latest_transactions(path).read(spark).drop(*ADDRESS)
 
@@ -87,7 +87,7 @@ def _detect_all(spark: SparkSession, sf_dir: str, workspace: Workspace, model: M
     """Run a detector that subscribed to the end of the topic while it was still empty, so no message is skipped."""
     FolderTopic(workspace.path("empty")).create(spark).backlog(spark, workspace.checkpoint)
     model_path = workspace.saved(model)
-    detect(spark, retained_topic(sf_dir), model_path, workspace.quarantine, workspace.checkpoint, drain=True, **options)
+    detect(spark, topic_to_parse(spark, sf_dir), model_path, workspace.quarantine, workspace.checkpoint, drain=True, **options)
 
 
 def job_detect_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def job_train_then_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
     flagged = train_then_detect(
         spark,
         history(spark, sf_dir),
-        retained_topic(sf_dir),
+        topic_to_parse(spark, sf_dir),
         workspace.model_path,
         workspace.catalog_table("flagged_txns"),
         workspace.quarantine,
@@ -167,14 +167,14 @@ def stream_hourly_alert_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     model_path = workspace.saved(kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir)))
     path = workspace.path("rates")
-    monitors.monitor_alert_rates(spark, retained_topic(sf_dir), model_path, path, workspace.checkpoint, drain=True)
+    monitors.monitor_alert_rates(spark, topic_to_parse(spark, sf_dir), model_path, path, workspace.checkpoint, drain=True)
     return monitors.hourly_rates(path).read(spark)
 
 
 def stream_account_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every account's running profile after the last message."""
     workspace = Workspace(spark)
-    path, topic, n_cores = workspace.path("profiles"), retained_topic(sf_dir), spark.sparkContext.defaultParallelism
+    path, topic, n_cores = workspace.path("profiles"), topic_to_parse(spark, sf_dir), spark.sparkContext.defaultParallelism
     monitors.profile_accounts(spark, topic, path, workspace.checkpoint, state_partitions=n_cores, drain=True)
     return monitors.live_profiles(path).read(spark)
 
@@ -183,6 +183,6 @@ def stream_new_location_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions made where their account has never been in the history."""
     workspace = Workspace(spark)
     columns = f"txn_id string, account_id string, amount {MONEY}, txn_location string, n_known bigint"
-    alerts, topic = workspace.table("alerts", f"{ADDRESS_SCHEMA}, {columns}"), retained_topic(sf_dir)
+    alerts, topic = workspace.table("alerts", f"{ADDRESS_SCHEMA}, {columns}"), topic_to_parse(spark, sf_dir)
     monitors.alert_new_locations(spark, topic, history(spark, sf_dir), alerts, workspace.checkpoint, drain=True)
     return alerts.read(spark)

@@ -10,13 +10,13 @@ from txnsieve.operators.quality import audit_partitions
 from txnsieve.operators.reconcile import reconcile_by_day
 from txnsieve.plans.inputs import Workspace, history, messages, stored
 from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, MEMBER_NAMES, RESULT_SCHEMA, TRANSACTION_FIELDS
-from txnsieve.sources.tables import retained_topic
+from txnsieve.sources.tables import retained_topic, topic_to_parse
 from txnsieve.sources.topics import FolderTopic
 
 
 def decode_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message's metadata, with its key and value as text."""
-    decoded = codec.decode_messages(messages(spark, sf_dir))
+    decoded = codec.decode_messages(retained_topic(sf_dir).snapshot(spark))
     return decoded.select("topic", *ADDRESS, "msg_time", "msg_time_type", "key_str", "value_str")
 
 
@@ -45,7 +45,7 @@ def merge_topic_into_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     results = workspace.table("results", RESULT_SCHEMA)
     results.append(stored(spark, sf_dir))
-    loading.merge_topic(spark, retained_topic(sf_dir), results, workspace.quarantine)
+    loading.merge_topic(spark, topic_to_parse(spark, sf_dir), results, workspace.quarantine)
     return results.read(spark)
 
 

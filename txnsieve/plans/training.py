@@ -57,7 +57,7 @@ def linear_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic scored by a freshly fitted clustering model, and again by that model after saving and loading."""
-    fitted, path = training.fit_detector(scorable_history(spark, sf_dir)), Workspace(spark).model_path
+    fitted, path = training.fit_clusters(scorable_history(spark, sf_dir)), Workspace(spark).model_path
     save_model(spark, fitted, path)
     loaded = load_model(spark, path)
     before = fitted.score(records_with_amount(messages(spark, sf_dir))).withColumnsRenamed(

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve import files
+from txnsieve.session import session_setting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +48,9 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    # Choosing a compression scheme for each column costs more than the few reads of these caches would save.
+    with session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
     try:
         yield rows
     finally:

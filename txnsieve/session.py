@@ -15,6 +15,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, and models with many centres can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Account profiles outgrow the executors' heap, so streaming state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,10 +1,18 @@
 """The standard tables, kept as ``<folder>/<name>.parquet``."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from txnsieve import files
 from txnsieve.schemas import MESSAGE_SCHEMA, RESULT_SCHEMA, transaction_schema
 from txnsieve.sources.topics import FolderTopic
 
+# Spark's default for the smallest split of a file, and the compressed messages that keep a task usefully busy.
+LEAST_SPLIT_BYTES = 4 * 2**20
+BYTES_WORTH_A_TASK = 2**18
+
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 TABLE_SCHEMAS = {
@@ -37,8 +45,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def retained_topic(folder: str) -> FolderTopic:
-    """The ``topic_messages`` table as a read-only topic.
+    """The ``topic_messages`` table as a topic to read from."""
+    return FolderTopic(table_path(folder, "topic_messages"))
+
+
+def topic_to_parse(spark: SparkSession, folder: str) -> FolderTopic:
+    """:func:`retained_topic` for jobs that parse every message.
 
-    The braces make the path a pattern, which a file stream accepts where it would refuse a single file.
+    JSON compresses so well that a topic can take seconds to parse and yet be too small for Spark to split among
+    the cores. Only such a topic is shuffled; a large one is parsed where it is read.
     """
-    return FolderTopic(table_path(folder, "{topic_messages}"))
+    n_cores, n_bytes = spark.sparkContext.defaultParallelism, files.size(spark, table_path(folder, "topic_messages"))
+    n_tasks = min(n_cores, n_bytes // BYTES_WORTH_A_TASK)
+    is_underused = n_tasks >= 2 * math.ceil(n_bytes / LEAST_SPLIT_BYTES)
+    return replace(retained_topic(folder), n_tasks=n_tasks if is_underused else None)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnsieve import files
 from txnsieve.functions.expressions import array_literal
-from txnsieve.schemas import MESSAGE_SCHEMA
+from txnsieve.schemas import ADDRESS, MESSAGE_SCHEMA
 from txnsieve.sinks.tables import FolderTable
 
 Start = Literal["earliest", "latest"]
@@ -72,12 +72,16 @@ def from_kafka_columns(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for replays and for sites without a broker. It has one publisher at a time."""
+    """A topic kept as Parquet files, for replays and for sites without a broker. It has one publisher at a time.
+
+    ``n_tasks`` deals the messages out to that many tasks, for when the files are too few to keep the cores busy.
+    """
 
     path: str
     name: str = "transactions"
     n_partitions: int = 8
     max_files_per_batch: int | None = None
+    n_tasks: int | None = None
 
     def create(self, spark: SparkSession) -> "FolderTopic":
         """Make the folder, so that jobs can subscribe before the first message."""
@@ -85,13 +89,15 @@ class FolderTopic:
         return self
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return self._dealt_out(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if files.is_file(spark, self.path) else self.path
+        messages = self._dealt_out(reader.parquet(path, recursiveFileLookup=True))
         if start == "earliest":
             return messages
         backlog = self.backlog(spark, checkpoint)
@@ -129,3 +135,6 @@ class FolderTopic:
         if not messages.inputFiles():
             return []
         return [list(row) for row in messages.groupBy("msg_partition").max("msg_offset").collect()]
+
+    def _dealt_out(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.n_tasks, *ADDRESS) if self.n_tasks else messages
