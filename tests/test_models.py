@@ -146,11 +146,12 @@ def test_gradients_match_finite_differences(shape):
 
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert np.any(expected)
-    assert_allclose(shape.gradient(weights, inputs), expected, atol=1e-6)
+    assert_allclose(shape.gradients(np.array([-weights, weights]), np.array([inputs] * 2))[1], expected, atol=1e-6)
 
 
 def test_sharded_training_gives_the_same_weights_however_the_input_is_divided(spark, monkeypatch):
     monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
+    monkeypatch.setattr(network, "MIN_ROWS_PER_COPY", 70)
     rows = spark.range(2000).select(F.col("id").alias("row_no"), (F.col("id") % 50 / 10 - 1).alias("z"))
     shape, start = Network(1), autoencoder.ranked_starts(1)[0]
     first, second = (

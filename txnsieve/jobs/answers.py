@@ -11,13 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.functions.times import utc_day
+from txnsieve.functions.times import event_time, utc_day
 from txnsieve.jobs.table_index import card_words
-from txnsieve.operators.cleaning import with_event_time
 from txnsieve.operators.embedding import fill_embeddings, word_vectors
 from txnsieve.operators.reports import named_ids, register_tables
 from txnsieve.operators.similarity import nearest_tables
-from txnsieve.scratch import checkpointed
+from txnsieve.scratch import checkpointed, written
 
 # The first group is the subject and the second the target.
 PHRASINGS = {
@@ -95,16 +94,21 @@ def _folded(text: Column | str) -> Column:
 
 
 def _facts(stored: DataFrame) -> DataFrame:
-    """Each stored row once for every subject that it counts towards."""
+    """Each stored row once for every subject that it counts towards. Texts and times are prepared once for all."""
+    prepared = {
+        "kind": F.concat(_folded("txn_type"), F.lit("s")),
+        "place": _folded("txn_location"),
+        "shop": _folded("merchant"),
+        "day": utc_day(event_time()),
+    }
     subjects = F.expr(
-        "stack(5, 'alerts', NULL, concat(lower(trim(txn_type)), 's'), NULL, 'accounts', account_id, "
-        "'merchants', merchant, 'locations', txn_location) AS (subject, entity)"
+        "stack(5, 'alerts', NULL, kind, NULL, 'accounts', account_id, 'merchants', merchant, "
+        "'locations', txn_location) AS (subject, entity)"
     )
-    rows = with_event_time(stored).withColumns(
-        {"place": _folded("txn_location"), "shop": _folded("merchant"), "day": utc_day(F.col("event_time"))}
-    )
-    return rows.select("txn_id", "amount", "place", "shop", "day", subjects).where(
-        "entity IS NOT NULL OR subject NOT IN ('accounts', 'merchants', 'locations')"
+    return (
+        written(stored.withColumns(prepared).drop("txn_time", "txn_type"))
+        .select("txn_id", "amount", "place", "shop", "day", subjects)
+        .where("entity IS NOT NULL OR subject NOT IN ('accounts', 'merchants', 'locations')")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.functions.expressions import double_sql, fields_once
 from txnsieve.models.features import NoTrainingData, Scaler, is_held_out
-from txnsieve.models.network import Network, Schedule, into_shards, shard_count, train
+from txnsieve.models.network import Network, Schedule, into_shards, train
 from txnsieve.operators.outliers import OUTLIER_PCT
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.scratch import cached
@@ -86,7 +86,7 @@ def fit_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = S
         raise NoTrainingData("the autoencoder needs at least one training row with a finite amount")
     with cached(into_shards(scaled.where(~F.col("held_out")), key, [F.col("z")], n_train)) as shards:
         history = _train_until_alive(shards, n_train, schedule, np.unique(z_range))
-    train_mse, valid_mse = _losses(scaled, n_rows, history)
+    train_mse, valid_mse = _losses(scaled, history)
     for epoch_no, losses in enumerate(zip(train_mse, valid_mse), start=1):
         log.info("epoch %d: training loss %s, held-out loss %s", epoch_no, *losses)
     encoder, decoder = NETWORK.layers(history[-1])
@@ -113,29 +113,33 @@ def _train_until_alive(shards: DataFrame, n_rows: int, schedule: Schedule, extre
     raise RuntimeError("every start left the autoencoder's output constant")
 
 
-def _losses(scaled: DataFrame, n_rows: int, history: np.ndarray) -> list[list[float | None]]:
-    """Training and held-out loss of every epoch's weights, from one pass over the distinct z-scores."""
-    network = NETWORK
+def _reconstruct_all(weights: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The output for many z. Before it is rectified, it is a straight line between the points where a unit turns on."""
+    slopes, biases = NETWORK.layers(weights)[0]
+    bends = -biases[slopes != 0] / slopes[slopes != 0]
+    knots = np.unique([z.min(), *bends.clip(z.min(), z.max()), z.max()])
+    line = replace(NETWORK, rectified_output=False).reconstruct(weights, NETWORK.inputs(knots))
+    return np.interp(z, knots, line[:, 0]).clip(min=0)
+
+
+def _losses(scaled: DataFrame, history: np.ndarray) -> list[list[float | None]]:
+    """Training and held-out loss of every epoch's weights, from one pass over the rows."""
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors, sizes = np.zeros((2, len(history))), np.zeros((2, len(history)))
         for batch in batches:
-            z, *counts = (column.to_numpy() for column in batch.columns)
-            inputs = network.inputs(z)
-            errors = np.array([(network.reconstruct(weights, inputs)[:, 0] - z) ** 2 for weights in history])
-            epochs = np.arange(len(history))
-            for side, count in enumerate(counts):
-                sides, sizes = np.full_like(epochs, side), np.full_like(epochs, count.sum())
-                yield pa.record_batch({"side": sides, "epoch": epochs, "error": errors @ count, "n_rows": sizes})
-
-    losses = [[None] * len(history), [None] * len(history)]
+            z, sides = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for side in np.unique(sides).astype(int):
+                values = np.sort(z[sides == side])
+                errors[side] += [((_reconstruct_all(weights, values) - values) ** 2).sum() for weights in history]
+                sizes[side] += len(values)
+        yield pa.record_batch({"place": np.arange(errors.size), "error": errors.ravel(), "size": sizes.ravel()})
+
     means = (
-        scaled.groupBy("z")
-        .agg(F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_valid"))
-        .repartition(shard_count(n_rows), F.xxhash64("z"))
-        .mapInArrow(squared_errors, "side long, epoch long, error double, n_rows long")
-        .groupBy("side", "epoch")
-        .agg(F.try_divide(F.sum("error"), F.sum("n_rows")))
+        scaled.select("z", "held_out")
+        .mapInArrow(squared_errors, "place long, error double, size double")
+        .groupBy("place")
+        .agg(F.try_divide(F.sum("error"), F.sum("size")))
     )
-    for side, epoch, loss in means.collect():
-        losses[side][epoch] = loss
-    return losses
+    losses = [loss for _, loss in sorted(means.collect())]
+    return [losses[: len(history)], losses[len(history) :]]

@@ -7,8 +7,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsieve.functions.amounts import total_or_zero
-from txnsieve.functions.expressions import array_literal
 from txnsieve.models.autoencoder import AmountAutoencoder, error_floor
 from txnsieve.models.features import field_labels
 from txnsieve.models.kmeans import ClusterModel
@@ -26,25 +24,19 @@ def sweep_thresholds(
     model: ClusterModel, history: DataFrame, live: DataFrame, pcts: Sequence[int] = (90, 95, 98, 99)
 ) -> DataFrame:
     """For thresholds at several percentiles of the history's distances, what would be flagged on either side."""
-    thresholds = Histogram(model.score(history), "distance").percentiles(pcts)
-    options = F.inline(F.arrays_zip(array_literal(pcts, "int"), array_literal(thresholds, "double"))).alias(
-        "pct", "threshold"
+    distances = Histogram(model.score(history), "distance")
+    options = [(pct, value, distances.count_above(value)) for pct, value in zip(pcts, distances.percentiles(pcts))]
+    passed = F.array(*(F.when(exceeds(F.col("distance"), threshold), pct) for pct, threshold, _ in options))
+    flagged = model.score(live).select("account_id", "amount", F.explode(passed).alias("pct")).dropna(subset="pct")
+    live_totals = flagged.groupBy("pct").agg(
+        F.count("*").alias("topic_flagged"),
+        F.count_distinct("account_id").alias("topic_accounts"),
+        F.sum("amount").alias("topic_amount"),
     )
-    sides = history.select("amount", *CATEGORY_FIELDS, F.lit(False).alias("is_live")).unionByName(
-        live.select("amount", *CATEGORY_FIELDS, F.lit(True).alias("is_live"), "account_id", F.expr("amount AS cents")),
-        allowMissingColumns=True,
-    )
-    flagged = model.score(sides).select("*", options).where(F.col("distance") > F.col("threshold"))
-    every_option = literal_rows(history.sparkSession, zip(pcts, thresholds), "pct int, threshold double")
     return (
-        flagged.unionByName(every_option, allowMissingColumns=True)
-        .groupBy("pct", "threshold")
-        .agg(
-            F.count_if(~F.col("is_live")).alias("history_flagged"),
-            F.count_if("is_live").alias("topic_flagged"),
-            F.count_distinct("account_id").alias("topic_accounts"),
-            total_or_zero(F.col("cents")).alias("topic_amount"),
-        )
+        literal_rows(history.sparkSession, options, "pct int, threshold double, history_flagged bigint")
+        .join(live_totals, "pct", "left")
+        .fillna(0, live_totals.columns)
     )
 
 

@@ -16,7 +16,7 @@ from txnsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SCHEDULE = Schedule(learning_rate=0.003)
+SCHEDULE = Schedule(learning_rate=0.003, max_copies_per_task=1)
 # Training ends with the epoch in which every shard has made this many steps; more brings little.
 ENOUGH_STEPS = 1000
 N_AVERAGES = 2

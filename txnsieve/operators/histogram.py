@@ -52,6 +52,14 @@ class Histogram:
             float(low + (high - low) * float(at % 1)) for at, (low, high) in zip(positions, neighbours.reshape(-1, 2))
         ]
 
+    def count_above(self, value: float | None) -> int:
+        """The number of values strictly above ``value``; for a percentile that was just found, no pass is needed."""
+        if value is None:
+            return 0
+        while (is_cut := (self.cells["low"] <= value) & (value < self.cells["high"])).any():
+            self.refine(np.flatnonzero(is_cut))
+        return int(self.cells["count"][self.cells["low"] > value].sum())
+
     def refine(self, cell_numbers: Iterable[int]) -> None:
         """Subdivide the given cells in one pass: by value if they have few rows, else into equal parts."""
         chosen = sorted(set(cell_numbers))

@@ -18,9 +18,14 @@ def value_text() -> Column:
     return utf8_text(F.col("msg_value"))
 
 
+def value_json() -> Column:
+    """The message's value for a JSON parser, which replaces bad bytes itself."""
+    return F.col("msg_value").cast("string")
+
+
 def envelope_value() -> Column:
     """The message's member ``transaction`` as text; null if it is absent or the message is no JSON object."""
-    return F.from_json(value_text(), text_members("transaction"))["transaction"].alias("transaction")
+    return F.from_json(value_json(), text_members("transaction"))["transaction"].alias("transaction")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def parse_as_text(messages: DataFrame) -> DataFrame:
     """Add the seven fields as unvalidated text, the envelope value ``transaction``, and ``is_malformed``."""
-    members = json_members(value_text(), text_members(*MEMBER_NAMES.values(), "transaction"))
+    members = json_members(value_json(), text_members(*MEMBER_NAMES.values(), "transaction"))
     parsed = messages.select("*", fields_once(members).alias(*MEMBER_NAMES, "transaction", UNPARSED))
     return parsed.withColumn("is_malformed", F.col(UNPARSED).isNotNull()).drop(UNPARSED)
 
@@ -49,7 +54,7 @@ def _amount_as_written() -> Column:
     return (
         F.when(F.col("amount").rlike(r"\A-?\d{1,7}(?:\.\d\d?)?\z"), to_cents(F.col("amount")))
         .when(size < 0.001, to_cents(F.lit(0)))
-        .when(size <= 1e16, F.from_json(value_text(), f"{member} {MONEY}")[member])
+        .when(size <= 1e16, F.from_json(value_json(), f"{member} {MONEY}")[member])
     )
 
 

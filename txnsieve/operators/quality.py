@@ -7,28 +7,31 @@ from txnsieve.functions.amounts import is_finite
 from txnsieve.functions.times import event_time, is_late
 from txnsieve.operators.cleaning import with_event_time
 from txnsieve.operators.messages import parse_as_text
+from txnsieve.operators.skew import attach
 from txnsieve.schemas import MAX_TEXT_LENGTH, TRANSACTION_FIELDS
+from txnsieve.scratch import checkpointed
 from txnsieve.sources.literal import literal_rows
 
 OFFSETS_PER_BLOCK = 2**16
 
 
 def reused_ids(rows: DataFrame) -> DataFrame:
-    """Each ``txn_id`` with several rows: how many, in how many different versions, and of how many accounts."""
+    """Each ``txn_id`` with several rows: how many, in how many different versions, and of how many accounts.
+
+    Nearly all ids are unique, so the repeated ones are found first, and only their rows are compared in full.
+    """
+    identified = rows.where(F.col("txn_id").isNotNull())
+    repeated = identified.groupBy("txn_id").count().where(F.col("count") > 1)
     versions = (
-        rows.where(F.col("txn_id").isNotNull())
+        attach(identified, checkpointed(repeated), ["txn_id"], size="count")
         .groupBy(*TRANSACTION_FIELDS)
         .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("row_no"))
     )
-    return (
-        versions.groupBy("txn_id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.count_distinct("account_id").alias("n_accounts"),
-            F.min("row_no").alias("first_row_no"),
-        )
-        .where(F.col("n_rows") > 1)
+    return versions.groupBy("txn_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.count_distinct("account_id").alias("n_accounts"),
+        F.min("row_no").alias("first_row_no"),
     )
 
 

@@ -23,8 +23,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` with a broadcast hint if they are measured to be small, else unchanged."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """``rows`` hinted to be broadcast if they are measured to be small, and else to be shuffled."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "shuffle_merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsieve.functions.expressions import fields_once
 from txnsieve.jobs import loading
 from txnsieve.operators import messages as codec
 from txnsieve.operators.quality import audit_partitions
@@ -60,9 +59,9 @@ def job_publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the history to a new topic, and show its messages as a consumer finds them."""
     topic = FolderTopic(Workspace(spark).path("topic"))
     loading.publish_transactions(history(spark, sf_dir), topic)
-    members = ", ".join(f"{name} {'double' if field == 'amount' else 'string'}" for field, name in MEMBER_NAMES.items())
-    return topic.snapshot(spark).select(
+    published = topic.snapshot(spark).withColumn("members", F.from_json(codec.value_json(), "map<string, string>"))
+    return published.select(
         F.col("msg_key").isNotNull().alias("has_key"),
-        F.size(F.json_object_keys(codec.value_text())).alias("n_members"),
-        fields_once(F.from_json(codec.value_text(), members)).alias(*MEMBER_NAMES),
-    )
+        F.size("members").alias("n_members"),
+        *(F.col("members")[member].alias(field) for field, member in MEMBER_NAMES.items()),
+    ).withColumn("amount", F.col("amount").cast("double"))

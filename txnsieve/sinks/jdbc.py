@@ -96,18 +96,23 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, creating the table if it is missing. A batch that was added before is skipped."""
-        batch = batch or uuid.uuid4().hex
-        with self._connect(rows.sparkSession) as database:
-            if not database.has_table(self.name):
-                self._write(rows.limit(0), self.name)
-            if not database.has_table(self._ledger):
-                database.run(f"CREATE TABLE {self._ledger} (batch_name VARCHAR(128) NOT NULL PRIMARY KEY)")
-            if database.run(f"SELECT COUNT(*) FROM {self._ledger} WHERE batch_name = ?", batch):
+        spark = rows.sparkSession
+        with self._connect(spark) as database:
+            if batch and self._has_seen(database, batch):
                 return
-            columns = ", ".join(self.quoted(rows.sparkSession, name) for name in rows.columns)
-            with self._staged(database, rows) as staging, database.transaction():
-                database.run(f"INSERT INTO {self._ledger} VALUES (?)", batch)
-                database.run(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+            with self._staged(database, rows) as staging:
+                if not database.has_table(self.name):
+                    self._write(rows.limit(0), self.name)
+                columns = ", ".join(self.quoted(spark, name) for name in rows.columns)
+                with database.transaction():
+                    if batch:
+                        database.run(f"INSERT INTO {self._ledger} VALUES (?)", batch)
+                    database.run(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+
+    def _has_seen(self, database: _Database, batch: str) -> bool:
+        if not database.has_table(self._ledger):
+            database.run(f"CREATE TABLE {self._ledger} (batch_name VARCHAR(128) NOT NULL PRIMARY KEY)")
+        return database.run(f"SELECT COUNT(*) FROM {self._ledger} WHERE batch_name = ?", batch) > 0
 
     @property
     def _ledger(self) -> str:
@@ -115,8 +120,9 @@ class JdbcTable:
 
     @contextmanager
     def _staged(self, database: _Database, rows: DataFrame) -> Iterator[str]:
-        """A new table with each row exactly once. A task that committed twice shows as a repeated tag."""
-        tagged, tag = rows.withColumn(ROW_TAG, F.monotonically_increasing_id()), self.quoted(rows.sparkSession, ROW_TAG)
+        """A new table with each row exactly once. A task that committed twice shows as repeated tags."""
+        tagged = rows.withColumn(ROW_TAG, F.monotonically_increasing_id())
+        tag = self.quoted(rows.sparkSession, ROW_TAG)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
             try:
