@@ -23,7 +23,8 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
 
 def _comparable(table: pa.Table) -> pa.Table:
     """The table without time zones, sorted by its exact columns first."""
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    fields = list(zip(table.column_names, types))
     order = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in order])
 

@@ -50,7 +50,15 @@ def history_rows(spark: SparkSession, changes: list[dict]) -> DataFrame:
 MERCHANTS = ["Bakery", "bakery", "Bakery ", "", " ", 'O\'Neil "Deli"', "a\\b", "Café", "Café", "～", "😀", None]
 TYPES = ["Purchase", "Purchase", "Refund", "purchase", "", None]
 LOCATIONS = ["Harbour", "Harbour", "HARBOUR  ", " Harbour", "Ünter, Hill", "ünter, hill", "", "null", None]
-BAD_TIMES = [None, "", "31-02-2024 10:00", "1-4-2024 9:30", "01-04-2024 12:00:01", " 01-04-2024 12:00", "01-04-2024 24:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "31-02-2024 10:00",
+    "1-4-2024 9:30",
+    "01-04-2024 12:00:01",
+    " 01-04-2024 12:00",
+    "01-04-2024 24:00",
+]
 BAD_MESSAGES = [
     None,
     b"",
@@ -98,7 +106,8 @@ def _transactions(draw: random.Random, count: int) -> list[dict]:
 
 def _messages(draw: random.Random, sent: list[dict]) -> list[dict]:
     amounts = ["1,234.565", "-0.005", "1e2", "", 1e20, 51, -50]
-    values = [payload(**row).encode() for row in [*sent, *({"amount": amount} for amount in amounts)]] + BAD_MESSAGES * 2
+    values = [payload(**row).encode() for row in [*sent, *({"amount": amount} for amount in amounts)]]
+    values += BAD_MESSAGES * 2
     draw.shuffle(values)
     return [
         {
@@ -129,7 +138,11 @@ def _embeddings(draw: random.Random, count: int) -> pa.Array:
 
 
 def _kmeans_model(draw: random.Random, model_id: int, centre_amounts: list[float]) -> dict:
-    labels = {"merchants": MERCHANTS[model_id:-1], "txn_types": ["Refund", ""], "txn_locations": ["Harbour"][: model_id % 2]}
+    labels = {
+        "merchants": MERCHANTS[model_id:-1],
+        "txn_types": ["Refund", ""],
+        "txn_locations": ["Harbour"][: model_id % 2],
+    }
     n_slots = sum(map(len, labels.values()))
     centres = [[amount, *(draw.random() for _ in range(n_slots))] for amount in centre_amounts]
     return {"model_id": model_id, **labels, "centres": centres}
@@ -150,7 +163,10 @@ def _lines(files: dict[str, list[str]]) -> list[dict]:
 
 HEADER = ",".join(MEMBER_NAMES.values())
 CSV_FILES = {
-    "plain.csv": [HEADER, *(f"01-02-2024 10:00,T{n},A{n % 3},{n * n / 4},M{n % 5},Purchase,L{n % 2}" for n in range(60))],
+    "plain.csv": [
+        HEADER,
+        *(f"01-02-2024 10:00,T{n},A{n % 3},{n * n / 4},M{n % 5},Purchase,L{n % 2}" for n in range(60)),
+    ],
     "odd name+%41:é.csv": [
         "",
         "   ",

@@ -13,7 +13,8 @@ def test_a_row_exactly_an_hour_or_a_day_earlier_is_outside(spark):
 
 def test_a_run_goes_on_over_gaps_of_ten_minutes_and_over_several_midnights(spark):
     steady = [f"{day:02d}-01-2024 {hour:02d}:{ten}0" for day in (2, 3) for hour in range(24) for ten in range(6)]
-    times = ["01-01-2024 23:39", "01-01-2024 23:50", *steady, "03-01-2024 23:59", "04-01-2024 00:09", "04-01-2024 00:20"]
+    times = ["01-01-2024 23:39", "01-01-2024 23:50", *steady]
+    times += ["03-01-2024 23:59", "04-01-2024 00:09", "04-01-2024 00:20"]
     rows = history_rows(spark, [{"txn_time": time, "txn_location": time[:2], "amount": None} for time in times])
     [run] = accounts.activity_bursts(rows).toArrow().to_pylist()
     assert (f"{run['start_time']:%d %H:%M}", f"{run['end_time']:%d %H:%M}") == ("01 23:50", "04 00:09")

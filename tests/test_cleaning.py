@@ -32,7 +32,8 @@ def test_any_other_form_gives_no_event_time(spark):
 
 def test_cents_come_from_the_shortest_decimal_form(spark):
     draw = random.Random(1)
-    amounts = [1.005, -2.675, 9999999999999998.0, *(draw.uniform(-1, 1) * 10 ** draw.randint(-3, 16) for _ in range(3000))]
+    amounts = [1.005, -2.675, 9999999999999998.0]
+    amounts += [draw.uniform(-1, 1) * 10 ** draw.randint(-3, 16) for _ in range(3000)]
     amounts += [round(draw.uniform(0, 1e6), 3) for _ in range(3000)]
     typed, _ = cleaning.clean_transactions(history_rows(spark, [{"amount": amount} for amount in amounts]))
     expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]

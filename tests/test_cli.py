@@ -58,7 +58,8 @@ def test_every_command_runs(spark, tmp_path, capsys, small_tables):
     run("monitor-accounts ~/topic ~/profiles ~/c12 --drain")
     run("monitor-locations ~/topic ~/loaded ~/alerts ~/c13 --drain")
     run(f"--output ~/sweep query scoring.threshold_sweep {small_tables}")
-    assert [n_rows(name) for name in ("anomalies", "chain", "rates", "profiles", "alerts", "sweep")] == [2, 2, 1, 3, 0, 4]
+    expected = {"anomalies": 2, "chain": 2, "rates": 1, "profiles": 3, "alerts": 0, "sweep": 4}
+    assert {name: n_rows(name) for name in expected} == expected
 
     run(f"reset-table '{database}'")
     run(f"detect ~/topic ~/linear '{database}' ~/quarantine ~/c14 --threshold 0 --start earliest --drain")

@@ -39,7 +39,8 @@ def exports(tmp_path):
 def training_files(tmp_path):
     amounts = np.random.default_rng(4).lognormal(4, 1.5, 900).round(0)
     lines = [f"t,T{n},A,{amount},M{n % 7 // 2},Purchase,{'L' if n % 3 else ''}" for n, amount in enumerate(amounts)]
-    return write_files(tmp_path / "training", {"a.csv": [HEADER, *lines[:500]], "b.csv": [HEADER, *lines[500:], "t,,,"]})
+    files = {"a.csv": [HEADER, *lines[:500]], "b.csv": [HEADER, *lines[500:], "t,,,"]}
+    return write_files(tmp_path / "training", files)
 
 
 def test_loading_sorts_lines_into_table_and_quarantine_and_reports_rejected_files(spark, exports, tmp_path, caplog):
@@ -63,7 +64,8 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, trainin
 
 
 def test_each_file_is_typed_on_its_own(spark, exports):
-    columns = {(row.file_name, row.position_no): row[2:] for row in CsvExports(spark, exports).infer_columns().collect()}
+    inferred = CsvExports(spark, exports).infer_columns()
+    columns = {(row.file_name, row.position_no): row[2:] for row in inferred.collect()}
     assert len(columns) == 7 + 8 + 2
     assert columns["a b+%.csv", 4] == ("Amount", "amount", 4, "string")
     assert columns["wide.csv", 4] == ("d", "amount", 1, "double")

@@ -63,8 +63,8 @@ def test_messages_without_a_record_give_seven_nulls(spark, status, values):
 
 def test_text_is_measured_in_code_points(spark):
     values = [payload(merchant="😀" * 100), payload(merchant="x" * 101), payload(amount=None), "{}"]
-    judged = messages.with_reason(message_rows(spark, values), messages.why_not_scorable()).orderBy("msg_offset")
-    assert [row.reason for row in judged.collect()] == [None, "text_too_long", "no_amount", "no_fields"]
+    checked = messages.with_reason(message_rows(spark, values), messages.why_not_scorable()).orderBy("msg_offset")
+    assert [row.reason for row in checked.collect()] == [None, "text_too_long", "no_amount", "no_fields"]
 
 
 def test_bad_bytes_become_replacement_characters(spark):

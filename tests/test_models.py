@@ -50,7 +50,8 @@ def test_equal_amounts_have_a_z_of_zero(spark):
 
 
 def test_the_split_does_not_depend_on_order_or_partitions(rows):
-    held_out = [set(side.where(is_held_out()).select("row_no").collect()) for side in (rows, rows.repartition(5, "amount"))]
+    layouts = (rows, rows.repartition(5, "amount"))
+    held_out = [set(layout.where(is_held_out()).select("row_no").collect()) for layout in layouts]
     assert held_out[0] == held_out[1] != set(rows.where(is_held_out(seed=1)).select("row_no").collect())
 
 
@@ -107,7 +108,7 @@ def test_squared_silhouette_equals_that_of_mllib(rows):
     model = fit_clusters(rows)
     points = model.space.points(rows)
     expected = ClusteringEvaluator(predictionCol="cluster_no").evaluate(model.space.assemble(model.assign(points)))
-    assert squared_silhouette(model, points, model.stats(points)) == pytest.approx(expected)
+    assert squared_silhouette(points, model, model.stats(points)) == pytest.approx(expected)
 
 
 def test_line_silhouettes_add_up_across_ranges(spark):
@@ -195,7 +196,8 @@ def test_wide_errors_are_those_of_the_full_network_and_survive_saving(spark, row
 
 def test_a_model_path_is_refused_unless_overwriting_is_asked_for(spark, tmp_path):
     path = str(tmp_path / "model")
-    clusters = ClusterModel(FeatureSpace({"merchant": ["", "é'\"😀"]}, Scaler(0.1, 3.0)), [[0.1 + 0.2, 0.0, 1.0]], 2.5, 7)
+    space = FeatureSpace({"merchant": ["", "é'\"😀"]}, Scaler(0.1, 3.0))
+    clusters = ClusterModel(space, [[0.1 + 0.2, 0.0, 1.0]], threshold=2.5, model_id=7)
     with pytest.raises(FileNotFoundError):
         load_model(spark, path)
     save_model(spark, clusters, path)

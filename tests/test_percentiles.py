@@ -57,7 +57,8 @@ def test_group_percentiles_are_exact(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
     groups = {**SHAPES, None: np.arange(21.0), "pair": np.array([1.0, 1000.0])}
-    rows = literal_rows(spark, [(key, value) for key, values in groups.items() for value in values], "g string, x double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = literal_rows(spark, pairs, "g string, x double")
     found = percentiles.exact_group_percentile(rows, ["g"], "x", 95).collect()
     assert len(found) == len(groups)
     for key, group_rows, threshold in found:

@@ -9,8 +9,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force as slow
 from tests.compare import run_duckdb
+from txnsieve.models.network import Network
+from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
 from txnsieve.plans import analysis, history, scoring, streams, topic, training
 from txnsieve.plans.common_sql import RECORDS, TIMED
+from txnsieve.plans.inputs import scorable_history
 from txnsieve.schemas import ADDRESS, CATEGORY_FIELDS, TEXT_FIELDS
 from txnsieve.sources.tables import table_path
 
@@ -202,3 +205,20 @@ def test_trained_detector_stores_exactly_the_distant_records(spark, tables):
     assert found.threshold.nunique() == 1 and beyond_amount.between(0, 6).all()
     assert found.groupby("cluster_no").centre_amount.first().is_monotonic_increasing
     assert found.is_stored.mean() == pytest.approx(0.05, abs=0.04)
+
+
+def test_wide_detector_alerts_on_the_records_that_the_full_network_reconstructs_worst(spark, tables):
+    rows, live = slow.finite_history(tables), records(tables, "scorable")
+    model = fit_wide_autoencoder(scorable_history(spark, tables))
+    network, scaler = Network(model.space.size, rectified_output=False), model.space.scaler
+
+    def errors(side: pd.DataFrame) -> np.ndarray:
+        z = (side.amount.astype(float) - scaler.mean) / scaler.deviation
+        points = slow.vectors(side.assign(amount=z), model.space.labels)
+        outputs = network.reconstruct(np.array(model.weights), np.column_stack([points, np.ones(len(points))]))
+        return ((outputs - points) ** 2).sum(axis=1)
+
+    found = ordered(streams.stream_detect_wide_autoencoder(spark, tables), *ADDRESS)
+    is_flagged = errors(live) > np.percentile(errors(rows), 95) * (1 + 1e-9)
+    assert_array_equal(found[list(ADDRESS)], live[is_flagged][list(ADDRESS)])
+    assert_allclose(found.model_error, errors(live)[is_flagged])

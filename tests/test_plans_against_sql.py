@@ -22,6 +22,7 @@ STATEMENTS = [
     (topic.decode_messages, topic_sql.DECODED_MESSAGES),
     (topic.parse_transaction_typed, topic_sql.TYPED_RECORDS),
     (topic.audit_topic_partitions, topic_sql.PARTITION_AUDIT),
+    (topic.quarantine_reasons, topic_sql.DAILY_REFUSALS),
     (topic.reconcile_topic_with_store, topic_sql.DAILY_RECONCILIATION),
     (topic.merge_topic_into_store, topic_sql.MERGED_STORE),
     (topic.job_backfill_raw, topic_sql.RAW_MESSAGES),
@@ -49,6 +50,8 @@ STATEMENTS = [
     (scoring.cluster_profiles, scoring_sql.CLUSTER_PROFILES),
     (scoring.detector_agreement, scoring_sql.DETECTOR_AGREEMENT),
     (scoring.category_drift, scoring_sql.CATEGORY_DRIFT),
+    (scoring.amount_drift, scoring_sql.AMOUNT_DRIFT),
+    (scoring.model_change_impact, scoring_sql.MODEL_CHANGE),
     (analysis.sql_all_frauds, analysis_sql.ALL_STORED),
     (analysis.sql_activity_over_time, analysis_sql.HOURLY_ACTIVITY),
     (analysis.sql_transaction_lookup, analysis_sql.TRANSACTION_LOOKUP),

@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from txnsieve.models import features
 from txnsieve.operators import accounts, quality, similarity, skew
-from txnsieve.plans import analysis, analysis_sql, history, history_sql, scoring, scoring_sql, streams, streams_sql
-from txnsieve.plans import topic, topic_sql
+from txnsieve.plans import (
+    analysis,
+    analysis_sql,
+    history,
+    history_sql,
+    scoring,
+    scoring_sql,
+    streams,
+    streams_sql,
+    topic,
+    topic_sql,
+)
 from txnsieve.session import session_setting
 from txnsieve.sources.literal import literal_rows
 

@@ -51,7 +51,9 @@ def test_kafka_options_carry_the_start_and_the_callers_settings():
 
 
 def test_kafka_rows_get_the_message_schema(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka_columns(literal_rows(spark, [(None, b"x", "feed", 0, 0, SENT, 0)], schema))
     assert messages.schema == StructType.fromDDL(MESSAGE_SCHEMA)
     assert messages.collect() == message_rows(spark, ["x"]).collect()

@@ -23,8 +23,8 @@ from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
 from txnsieve.sinks.tables import FolderTable, Table
 from txnsieve.sources.topics import FolderTopic, KafkaTopic, Topic
-from txnsieve.streaming import detect as detectors
 from txnsieve.streaming import envelopes, ingest, monitors
+from txnsieve.streaming.detect import detect as run_detector
 
 ARGUMENTS = {
     "topic": {"help": "the topic"},
@@ -224,7 +224,7 @@ def find_anomalies(run: Context):
 def detect(run: Context):
     """Store the live transactions that a saved model flags."""
     options = {name: getattr(run.args, name) for name in ("rule", "threshold", "start")} | run.stream_options
-    return detectors.detect(run.spark, run.topic, run.args.model, run.quarantine, results=run.table(), **options)
+    return run_detector(run.spark, run.topic, run.args.model, run.quarantine, results=run.table(), **options)
 
 
 @command("files", "topic", "model", "table", "quarantine", "checkpoint")

@@ -126,11 +126,12 @@ def interpret(questions: DataFrame) -> DataFrame:
         )
         for intent, pattern in PHRASINGS.items()
     ]
-    read = questions.select("question_id", named_ids(F.col("question")).alias("ids"), F.coalesce(*readings).alias("as"))
+    intent = F.when(F.size("ids") > 0, "lookup").when(F.col("subject").isin(*SUBJECTS), F.col("intent"))
     return (
-        read.select("question_id", "ids", "as.*")
+        questions.withColumns({"ids": named_ids(F.col("question")), "reading": F.coalesce(*readings)})
+        .select("question_id", "ids", "reading.*")
         .replace(list(ALERT_SYNONYMS), "alerts", "subject")
-        .withColumn("intent", F.when(F.size("ids") > 0, "lookup").when(F.col("subject").isin(*SUBJECTS), F.col("intent")))
+        .withColumn("intent", intent)
     )
 
 

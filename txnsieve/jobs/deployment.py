@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve import files
-from txnsieve.jobs.training import Source, fit_clusters, training_records
+from txnsieve.jobs.training import Source, fit_clusters, training_features
 from txnsieve.models.store import save_model
-from txnsieve.operators.cleaning import with_finite_amount
 from txnsieve.operators.reports import run_sql
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
@@ -31,11 +30,13 @@ def train_then_detect(
     """
 
     def prepare() -> str:
-        rows = with_finite_amount(training_records(spark, source))
+        rows = training_features(spark, source)
         save_model(spark, fit_clusters(rows).calibrated(rows), model_path, overwrite=True)
         results.reset(spark)
         return model_path
 
     saved_path = files.remember(spark, f"{checkpoint}/model-path.json", prepare)
-    detect(spark, topic, saved_path, quarantine, checkpoint, results=results, scores=scores, start="earliest", drain=True)
+    detect(
+        spark, topic, saved_path, quarantine, checkpoint, results=results, scores=scores, start="earliest", drain=True
+    )
     return run_sql(spark, "SELECT * FROM flagged_txns", {"flagged_txns": results.read(spark)})

@@ -6,8 +6,7 @@ transaction fields.
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from txnsieve.operators.cleaning import rename_by_position, with_finite_amount
 from txnsieve.operators.outliers import OUTLIER_PCT
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
-from txnsieve.scratch import cached
+from txnsieve.scratch import cached, written
 from txnsieve.session import concurrently
 from txnsieve.sources.csv_files import CsvExports
 from txnsieve.sources.literal import literal_rows
@@ -35,11 +34,28 @@ log = logging.getLogger(__name__)
 Source = str | DataFrame
 
 
+@dataclass(frozen=True)
+class ClusterFit:
+    """A model fitted with k centres, and how it divides its training rows."""
+
+    k: int
+    model: ClusterModel
+    stats: ClusterStats
+    silhouette: float | None
+
+
 def training_records(spark: SparkSession, source: Source) -> DataFrame:
-    """The source's transactions: taken by name if it has all seven fields, else by position."""
+    """The source's transactions with their ``event_time``. Fields go by name if all are there, else by position."""
     rows = CsvExports(spark, source).records() if isinstance(source, str) else source
     named = rows if set(TRANSACTION_FIELDS) <= set(rows.columns) else rename_by_position(rows)
-    return named.select(*TRANSACTION_FIELDS).withColumn("amount", F.col("amount").try_cast("double"))
+    converted = {"amount": F.col("amount").try_cast("double"), "event_time": event_time()}
+    return named.select(*TRANSACTION_FIELDS).withColumns(converted)
+
+
+def training_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Amount and categories of the records with a finite amount. CSV is parsed once, however often they are read."""
+    features = with_finite_amount(training_records(spark, source)).select("amount", *CATEGORY_FIELDS)
+    return written(features) if isinstance(source, str) else features
 
 
 def train_linear(spark: SparkSession, source: Source, model_path: str) -> DataFrame:
@@ -50,7 +66,7 @@ def train_linear(spark: SparkSession, source: Source, model_path: str) -> DataFr
     """
     require_new_path(spark, model_path)
     is_usable = is_finite(F.col("amount"))
-    with cached(training_records(spark, source).select("amount", event_time().alias("event_time"))) as records:
+    with cached(training_records(spark, source).select("amount", "event_time")) as records:
         is_timed = is_usable & F.col("event_time").isNotNull()
         n_records, n_train, n_timed = records.agg(F.count("*"), F.count_if(is_usable), F.count_if(is_timed)).first()
         fitted = (None, None, None)
@@ -82,24 +98,22 @@ def fit_clusters(rows: DataFrame, k: int = 3, seed: int = 123, scaler: Scaler =
     return model
 
 
-def _train_best_kmeans(
+def _train_and_rank(
     spark: SparkSession, source: Source, model_path: str, ks: Sequence[int], seed: int
-) -> tuple[dict[int, tuple[ClusterModel, ClusterStats, float | None]], int]:
-    """Fit and judge a model for each k, and save the calibrated best. Returns all of them and the best k."""
-    features = with_finite_amount(training_records(spark, source)).select("amount", *CATEGORY_FIELDS)
-    # Labels and points take a pass each, and CSV is too slow to parse twice.
-    with cached(features) if isinstance(source, str) else nullcontext():
-        space = FeatureSpace.fit(features)
-        with cached(space.points(features)) as points:
-            fits = fit_kmeans(space, points, ks, seed)
-            silhouettes = concurrently(spark, lambda fit: squared_silhouette(fit[0], points, fit[1]), fits)
-            judged = {k: (*fit, silhouette) for k, fit, silhouette in zip(ks, fits, silhouettes)}
-            best_k = max(sorted(ks), key=lambda k: -1 if judged[k][2] is None else judged[k][2])
-            best, _, silhouette = judged[best_k]
-            threshold = exact_percentile(best.assign(points), "distance", OUTLIER_PCT)
-    log.info("saving k-means with %d centres, silhouette %s and threshold %s", best_k, silhouette, threshold)
-    save_model(spark, replace(best, threshold=threshold), model_path, overwrite=True)
-    return judged, best_k
+) -> list[ClusterFit]:
+    """Fit a model for each k, and save the best with its threshold. Returns the fits by falling silhouette."""
+    features = training_features(spark, source)
+    space = FeatureSpace.fit(features)
+    with cached(space.points(features)) as points:
+        models = fit_kmeans(space, points, ks, seed)
+        silhouettes = concurrently(spark, lambda fitted: squared_silhouette(points, *fitted), models)
+        fits = [ClusterFit(k, *fitted, silhouette) for k, fitted, silhouette in zip(ks, models, silhouettes)]
+        fits.sort(key=lambda fit: (-(fit.silhouette or 0), fit.k))
+        best = fits[0]
+        threshold = exact_percentile(best.model.assign(points), "distance", OUTLIER_PCT)
+    log.info("saving k-means with %d centres, silhouette %s and threshold %s", best.k, best.silhouette, threshold)
+    save_model(spark, replace(best.model, threshold=threshold), model_path, overwrite=True)
+    return fits
 
 
 def train_kmeans(spark: SparkSession, source: Source, model_path: str, k: int = 3, seed: int = 123) -> DataFrame:
@@ -107,12 +121,11 @@ def train_kmeans(spark: SparkSession, source: Source, model_path: str, k: int =
 
     Returns one row per cluster and slot: the centre's coordinate, the cluster's size and the model's silhouette.
     """
-    fits, _ = _train_best_kmeans(spark, source, model_path, [k], seed)
-    model, stats, silhouette = fits[k]
+    [fit] = _train_and_rank(spark, source, model_path, [k], seed)
     report = (
-        (cluster_no, slot_no, field, label, centre[slot_no], int(stats.sizes[cluster_no]), silhouette)
-        for cluster_no, centre in enumerate(model.centres)
-        for slot_no, (field, label) in enumerate(model.space.slot_names())
+        (cluster_no, slot_no, field, label, centre[slot_no], fit.stats.sizes[cluster_no], fit.silhouette)
+        for cluster_no, centre in enumerate(fit.model.centres)
+        for slot_no, (field, label) in enumerate(fit.model.space.slot_names())
     )
     schema = (
         "cluster_no int, slot_no int, slot_field string, slot_label string, coordinate double, "
@@ -125,11 +138,11 @@ def choose_k(
     spark: SparkSession, source: Source, model_path: str, ks: Sequence[int] = range(2, 7), seed: int = 123
 ) -> DataFrame:
     """Cluster with each k and save the model with the best silhouette. Returns one row per k and cluster."""
-    fits, best_k = _train_best_kmeans(spark, source, model_path, ks, seed)
+    fits = _train_and_rank(spark, source, model_path, ks, seed)
     report = (
-        (k, cluster_no, int(stats.sizes.sum()), centre[0], int(size), stats.costs.sum(), silhouette, k == best_k)
-        for k, (model, stats, silhouette) in fits.items()
-        for cluster_no, (centre, size) in enumerate(zip(model.centres, stats.sizes))
+        (fit.k, number, fit.stats.sizes.sum(), centre[0], size, fit.stats.costs.sum(), fit.silhouette, fit is fits[0])
+        for fit in fits
+        for number, (centre, size) in enumerate(zip(fit.model.centres, fit.stats.sizes))
     )
     schema = (
         "k int, cluster_no int, n_rows bigint, centre_amount double, cluster_rows bigint, cost double, "

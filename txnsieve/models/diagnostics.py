@@ -1,4 +1,4 @@
-"""Reports for judging models before and after they go live. All inputs are rows with a finite amount."""
+"""Reports on models before and after they go live. All inputs are rows with a finite amount."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsieve.functions.expressions import array_literal
 from txnsieve.models.autoencoder import AmountAutoencoder, error_floor
 from txnsieve.models.features import field_labels
 from txnsieve.models.kmeans import ClusterModel
@@ -90,19 +91,25 @@ def compare_detectors(
     )
 
 
-def compare_categories(model: ClusterModel, history: DataFrame, live: DataFrame) -> DataFrame:
-    """Each label's rows and share in the history and the topic, and whether the model knows it."""
-    labels = history.select(field_labels(), F.lit(False).alias("is_live")).union(live.select(field_labels(), F.lit(True)))
-    counts = labels.groupBy("field_name", "label").agg(
+def _side_shares(sides: DataFrame, value: str) -> DataFrame:
+    """For each ``field_name`` and value, its rows and its share of the field's rows on either side of ``is_live``."""
+    counts = sides.groupBy("field_name", value).agg(
         F.count_if(~F.col("is_live")).alias("history_rows"), F.count_if("is_live").alias("topic_rows")
     )
     shares = {
         f"{side}_share": F.try_divide(f"{side}_rows", F.sum(f"{side}_rows").over(Window.partitionBy("field_name")))
         for side in ("history", "topic")
     }
+    return counts.withColumns(shares)
+
+
+def compare_categories(model: ClusterModel, history: DataFrame, live: DataFrame) -> DataFrame:
+    """Each label's rows and share in the history and the topic, and whether the model knows it."""
+    labels = field_labels()
+    sides = history.select(labels, F.lit(False).alias("is_live")).union(live.select(labels, F.lit(True)))
     known = literal_rows(history.sparkSession, model.space.slot_names()[1:], "field_name string, label string")
     return (
-        counts.withColumns(shares)
+        _side_shares(sides, "label")
         .where(F.col("label").isNotNull())
         .join(known.withColumn("is_known", F.lit(True)), ["field_name", "label"], "left")
         .fillna({"is_known": False})
@@ -112,13 +119,13 @@ def compare_categories(model: ClusterModel, history: DataFrame, live: DataFrame)
 def compare_cluster_models(models: Sequence[ClusterModel], rows: DataFrame) -> DataFrame:
     """One row per model, with its non-empty clusters and its silhouette under squared distance."""
 
-    def judge(model: ClusterModel) -> tuple:
+    def evaluate(model: ClusterModel) -> tuple:
         points = model.space.points(rows)
         stats = model.stats(points)
         n_rows, n_clusters = int(stats.sizes.sum()), int(np.count_nonzero(stats.sizes))
-        return model.model_id, n_rows, n_clusters, squared_silhouette(model, points, stats)
+        return model.model_id, n_rows, n_clusters, squared_silhouette(points, model, stats)
 
-    report = concurrently(rows.sparkSession, judge, models)
+    report = concurrently(rows.sparkSession, evaluate, models)
     return literal_rows(rows.sparkSession, report, "model_id bigint, n_rows bigint, n_clusters int, silhouette double")
 
 
@@ -148,4 +155,39 @@ def errors_by_group(model: LinearModel, rows: DataFrame, group: str) -> DataFram
         .groupBy(group)
         .agg(F.count("*").alias("n_rows"), F.avg("prediction").alias("prediction"), rmse().alias("rmse"))
     )
-    return groups.withColumn("overall_rmse", groups.selectExpr("sqrt(sum(n_rows * rmse * rmse) / sum(n_rows))").scalar())
+    overall = groups.selectExpr("sqrt(sum(n_rows * rmse * rmse) / sum(n_rows))")
+    return groups.withColumn("overall_rmse", overall.scalar())
+
+
+def compare_amounts(history: DataFrame, live: DataFrame) -> DataFrame:
+    """How the topic's amounts fall between the history's deciles, to tell when a model needs retraining.
+
+    One row per non-empty band, which reaches from above ``low`` up to ``high``. The ``shift`` values add up to the
+    population stability index; a band that is empty on one side has none.
+    """
+    edges = sorted(set(Histogram(history, "amount").percentiles(range(10, 100, 10))) - {None})
+    band_no = sum(((F.col("amount") > edge).cast("int") for edge in edges), F.lit(0)).alias("band_no")
+    sides = history.select(band_no, F.lit(False).alias("is_live")).union(live.select(band_no, F.lit(True)))
+    bounds = array_literal([None, *edges, None], "double")
+    return _side_shares(sides.withColumn("field_name", F.lit("amount")), "band_no").select(
+        "band_no",
+        bounds[F.col("band_no")].alias("low"),
+        bounds[F.col("band_no") + 1].alias("high"),
+        "history_rows",
+        "topic_rows",
+        F.expr("(topic_share - history_share) * ln(try_divide(topic_share, history_share)) AS shift"),
+    )
+
+
+def compare_versions(old: ClusterModel, new: ClusterModel, history: DataFrame, live: DataFrame) -> DataFrame:
+    """What a change of model would do to live rows: their number and amount by cluster and flag, before and after.
+
+    Each model is calibrated on the history.
+    """
+    models = concurrently(history.sparkSession, lambda model: model.calibrated(history), [old, new])
+    for name, model in zip(("old", "new"), models):
+        flagged = model.score(live).withColumn(f"{name}_flagged", exceeds(F.col("distance"), model.threshold))
+        live = flagged.withColumnRenamed("cluster_no", f"{name}_cluster").drop("distance")
+    return live.groupBy("old_cluster", "new_cluster", "old_flagged", "new_flagged").agg(
+        F.count("*").alias("n_rows"), F.sum("amount").alias("total_amount")
+    )

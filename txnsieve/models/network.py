@@ -129,7 +129,11 @@ def train(
     return np.array(history[1:])
 
 
-def _shard_trainer(network: Network, schedule: Schedule, start: np.ndarray, epochs: range, reported: range, n_rows: int):
+def _shard_trainer(
+    network: Network, schedule: Schedule, start: np.ndarray, epochs: range, reported: range, n_rows: int
+):
+    """A task that trains on its shard, and gives its share of the average weights after each reported epoch."""
+
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:

@@ -39,7 +39,7 @@ def _mean_scores(points: DataFrame, sums: list[Column], sizes: list[Column], *ke
     )
 
 
-def squared_silhouette(model: ClusterModel, points: DataFrame, stats: ClusterStats) -> float | None:
+def squared_silhouette(points: DataFrame, model: ClusterModel, stats: ClusterStats) -> float | None:
     """The exact mean score under squared distance, for encoded rows with a ``weight`` and their ``stats``.
 
     The mean squared distance to a cluster's rows is the squared distance to their mean plus their variance.
@@ -51,7 +51,7 @@ def squared_silhouette(model: ClusterModel, points: DataFrame, stats: ClusterSta
         model.space.squared_distance(mean) * size + float(scatter)
         for mean, size, scatter in zip(stats.means, sizes, stats.scatters)
     ]
-    # Passing every column through a generator starts a new generated method, so that each stays small enough to compile.
+    # Passing every column through a generator starts a new generated method, which keeps each one compilable.
     assigned = model.assign(points).drop("distance").select(fields_once(F.struct("*")))
     return _mean_scores(assigned, sums, sizes).first().silhouette
 

@@ -10,7 +10,7 @@ from txnsieve.functions.expressions import fields_once
 from txnsieve.functions.times import event_time
 from txnsieve.schemas import TRANSACTION_FIELDS
 
-# The least magnitude that decimal(18,2) cannot hold. No smaller double rounds up to it.
+# The least magnitude that decimal(18,2) cannot hold. No smaller double reaches it when rounded.
 MONEY_LIMIT = 1e16
 
 

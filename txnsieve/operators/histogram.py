@@ -82,7 +82,7 @@ class Histogram:
             ends = self.cells["count"].cumsum()
             numbers = np.searchsorted(ends, ranks, side="right")
             cells, to_end = self.cells[numbers], ends[numbers] - ranks
-            is_known = (cells["low"] == cells["high"]) | (to_end == 1) | (to_end == cells["count"])
+            is_known = ~(cells["low"] < cells["high"]) | (to_end == 1) | (to_end == cells["count"])
             if is_known.all():
                 return np.where(to_end == 1, cells["high"], cells["low"])
             self.refine(numbers[~is_known])

@@ -102,14 +102,14 @@ def with_reason(messages: DataFrame, reason: Column, *kept: str) -> DataFrame:
 
     Only refused messages keep their raw value, which makes the result cheap to cache.
     """
-    judged = parse_records(messages).withColumn("reason", reason)
+    checked = parse_records(messages).withColumn("reason", reason)
     raw_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-    return judged.select(*ADDRESS, *TRANSACTION_FIELDS, *kept, raw_value, "reason")
+    return checked.select(*ADDRESS, *TRANSACTION_FIELDS, *kept, raw_value, "reason")
 
 
-def set_aside(judged: DataFrame) -> DataFrame:
+def set_aside(checked: DataFrame) -> DataFrame:
     """The refused messages of :func:`with_reason`, as rows of a quarantine."""
-    return judged.where(F.col("reason").isNotNull()).select(*ADDRESS, "msg_value", "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*ADDRESS, "msg_value", "reason")
 
 
 def storable_records(messages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.amounts import is_finite
-from txnsieve.functions.times import event_time, is_late
+from txnsieve.functions.times import event_time, is_late, utc_day
 from txnsieve.operators.cleaning import with_event_time
-from txnsieve.operators.messages import parse_as_text
+from txnsieve.operators.messages import parse_as_text, why_not_scorable, with_reason
 from txnsieve.operators.skew import attach
-from txnsieve.schemas import MAX_TEXT_LENGTH, TRANSACTION_FIELDS
+from txnsieve.schemas import ADDRESS, MAX_TEXT_LENGTH, TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed
 from txnsieve.sources.literal import literal_rows
 
@@ -109,3 +109,21 @@ def audit_partitions(messages: DataFrame) -> DataFrame:
             F.sum("n_late").alias("n_late"),
         )
     )
+
+
+def refusals_by_day(messages: DataFrame) -> DataFrame:
+    """The messages that a detector would quarantine, per day of sending and reason, with the first one's address."""
+    first = F.min(F.struct(*ADDRESS))
+    return (
+        with_reason(messages, why_not_scorable(), "msg_time", "transaction")
+        .where(F.col("reason").isNotNull())
+        .groupBy(
+            utc_day(F.col("msg_time")).alias("sent_day"),
+            F.when(F.col("transaction").isNull(), F.col("reason")).otherwise("envelope").alias("reason"),
+        )
+        .agg(
+            F.count("*").alias("n_messages"),
+            first["msg_partition"].alias("first_partition"),
+            first["msg_offset"].alias("first_offset"),
+        )
+    )

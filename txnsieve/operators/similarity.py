@@ -137,9 +137,9 @@ def similar_questions(questions: DataFrame, k: int = 3) -> DataFrame:
         neighbours = np.concatenate([ids, spare_ids[is_new]])[positions]
         is_other = neighbours != ids[:, None]
         askers = np.repeat(ids, is_other.sum(axis=1))
-        return pa.table([askers, neighbours[is_other], similarities[is_other]], names=columns)
+        found = {"question_id": askers, "neighbour_id": neighbours[is_other], "similarity": similarities[is_other]}
+        return pa.table(found)
 
-    columns = ["question_id", "neighbour_id", "similarity"]
     matches = (
         _small_cells(points)
         .groupBy("cell")
@@ -169,9 +169,10 @@ def _split_cells(points: DataFrame, depth: int) -> DataFrame:
     fewest, most = PIVOTS_PER_SPLIT
     n_pivots = F.least(F.greatest(F.col("count") * n_homes / MEAN_CELL_ROWS, F.lit(fewest)), F.lit(most))
     n_chunks = F.ceil(F.col("count") / VECTORS_PER_TASK)
-    pivots = points.where(uniform_draw(depth, "question_id", "cell") * F.col("count") < n_pivots).select(
-        *(F.col(name).alias(name) for name in ("question_id", "embedding", "cell")), _every_part(n_chunks).alias("chunk")
-    )
+    is_pivot = uniform_draw(depth, "question_id", "cell") * F.col("count") < n_pivots
+    # The aliases let Spark tell the two sides of the cogroup apart.
+    own_columns = [F.col(name).alias(name) for name in ("question_id", "embedding", "cell")]
+    pivots = points.where(is_pivot).select(*own_columns, _every_part(n_chunks).alias("chunk"))
 
     def move(members: pa.Table, drawn: pa.Table) -> pa.Table:
         members = members.select(["question_id", "embedding", "cell"]).sort_by("question_id")

@@ -1,7 +1,5 @@
 """Queries that analysts run on the result table and the table catalogue."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def sql_all_frauds(spark: SparkSession, sf_dir: str, table: JdbcTable | None = N
     The default is a Derby database inside this process, which executors on other machines cannot see. On a
     cluster, pass a table of a database server.
     """
-    table = table or JdbcTable(f"jdbc:derby:memory:txnsieve_{uuid.uuid4().hex};create=true", "flagged_txns")
+    table = table or Workspace(spark).embedded_table("flagged_txns")
     table.append(stored(spark, sf_dir))
     rows = table.read(spark, range_predicates(table.quoted(spark, "amount"), AMOUNT_BOUNDARIES))
     return reports.run_sql(spark, "SELECT * FROM flagged_txns", {"flagged_txns": rows})

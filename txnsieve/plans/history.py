@@ -27,7 +27,8 @@ def amount_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_merchant_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of each merchant's median and upper amount percentiles."""
-    return percentiles.estimated_group_percentiles(scorable_history(spark, sf_dir), ["merchant"], "amount", (50, 95, 99))
+    rows = scorable_history(spark, sf_dir)
+    return percentiles.estimated_group_percentiles(rows, ["merchant"], "amount", (50, 95, 99))
 
 
 def merchant_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,5 +75,7 @@ def profile_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "topic_messages": parse_records(messages(spark, sf_dir)).where(has_some_field()),
         "stored_txns": stored(spark, sf_dir),
     }
-    profiles = (quality.field_quality(rows).select(F.lit(name).alias("source_name"), "*") for name, rows in sources.items())
+    profiles = (
+        quality.field_quality(rows).select(F.lit(name).alias("source_name"), "*") for name, rows in sources.items()
+    )
     return reduce(DataFrame.union, profiles)

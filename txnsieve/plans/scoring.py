@@ -1,4 +1,4 @@
-"""Queries that apply and judge the saved models."""
+"""Queries that apply and evaluate the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +94,14 @@ def category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Category frequencies in the history and the topic, and the labels that the current model does not know."""
     live = records_with_amount(messages(spark, sf_dir))
     return diagnostics.compare_categories(kmeans_models(spark, sf_dir)[-1], scorable_history(spark, sf_dir), live)
+
+
+def amount_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the topic's amounts have moved from the history's, decile by decile."""
+    return diagnostics.compare_amounts(scorable_history(spark, sf_dir), records_with_amount(messages(spark, sf_dir)))
+
+
+def model_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which live transactions change cluster or flag between the oldest and the current clustering model."""
+    models, live = kmeans_models(spark, sf_dir), scorable_records(messages(spark, sf_dir))
+    return diagnostics.compare_versions(models[0], models[-1], scorable_history(spark, sf_dir), live)

@@ -28,7 +28,8 @@ dated AS (
     FROM finite
 )
 SELECT row_no, event_day, model_id, cluster_no, distance
-FROM (FROM {clustered("dated")} WHERE is_recent UNION ALL FROM {clustered("dated", OLDEST_KMEANS)} WHERE NOT is_recent)"""
+FROM (FROM {clustered("dated")} WHERE is_recent
+      UNION ALL FROM {clustered("dated", OLDEST_KMEANS)} WHERE NOT is_recent)"""
 
 THRESHOLD_SWEEP = f"""
 WITH {FINITE}, {RECORDS}, past AS {clustered("finite")},
@@ -93,3 +94,30 @@ SELECT model_id, count(z) AS n_rows, avg(squared_error) AS mse, avg(z * z * (z <
        count(*) FILTER (reconstruction = 0) AS n_zero
 FROM autoencoder_models LEFT JOIN {reconstructed("with_amount", "autoencoder_models")} USING (model_id)
 GROUP BY model_id"""
+
+AMOUNT_DRIFT = f"""
+WITH {FINITE}, {RECORDS},
+deciles AS (SELECT DISTINCT {percentile("amount", "pct")} AS edge FROM range(10, 100, 10) p(pct), finite GROUP BY pct),
+sides AS (SELECT false AS is_live, amount FROM finite UNION ALL SELECT true, amount FROM with_amount),
+bands AS (
+    SELECT len([edge FOR edge IN edges IF edge < amount])::INT AS band_no,
+           edges[band_no] AS low, edges[band_no + 1] AS high,
+           count(*) FILTER (NOT is_live) AS history_rows, count(*) FILTER (is_live) AS topic_rows
+    FROM sides, (SELECT coalesce(list(edge ORDER BY edge), []) AS edges FROM deciles) GROUP BY band_no, edges
+),
+shares AS (
+    SELECT *, nullif(history_rows, 0) / sum(history_rows) OVER () AS past,
+           nullif(topic_rows, 0) / sum(topic_rows) OVER () AS present
+    FROM bands
+)
+SELECT * EXCLUDE (past, present), (present - past) * ln(present / past) AS shift FROM shares"""
+
+MODEL_CHANGE = f"""
+WITH {FINITE}, {RECORDS},
+old_limit AS (SELECT {percentile("distance", 95)} AS threshold FROM {clustered("finite", OLDEST_KMEANS)}),
+new_limit AS (SELECT {percentile("distance", 95)} AS threshold FROM {clustered("finite")})
+SELECT o.cluster_no AS old_cluster, n.cluster_no AS new_cluster, o.distance > old_limit.threshold AS old_flagged,
+       n.distance > new_limit.threshold AS new_flagged, count(*) AS n_rows, sum(o.amount)::DECIMAL(28,2) AS total_amount
+FROM {clustered("scorable", OLDEST_KMEANS)} o JOIN {clustered("scorable")} n USING (msg_partition, msg_offset),
+     old_limit, new_limit
+GROUP BY ALL"""

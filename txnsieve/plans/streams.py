@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.functions.expressions import array_literal
+from txnsieve.jobs.anomalies import wide_autoencoder_anomalies
 from txnsieve.jobs.deployment import train_then_detect
 from txnsieve.jobs.loading import flush_staging
 from txnsieve.models.linear import fit_categories, fit_numeric
@@ -23,38 +24,54 @@ from txnsieve.streaming.detect import detect
 ADDRESSED_SCHEMA = f"{ADDRESS_SCHEMA}, {RESULT_SCHEMA}"
 
 
+class Replay(Workspace):
+    """A workspace for one streaming job on the retained topic."""
+
+    def __init__(self, spark: SparkSession, sf_dir: str):
+        super().__init__(spark)
+        self.topic = topic_to_parse(spark, sf_dir)
+
+    def detect(self, model: Model | None = None, **options) -> None:
+        """Run a detector that subscribed to the end of the topic while it was still empty, so it skips no message.
+
+        It uses the given model, or else the one that is already saved in the workspace.
+        """
+        FolderTopic(self.path("empty")).create(self._spark).backlog(self._spark, self.checkpoint)
+        model_path = self.saved(model) if model else self.model_path
+        detect(self._spark, self.topic, model_path, self.quarantine, self.checkpoint, drain=True, **options)
+
+
 def job_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The result table after ingesting every storable record."""
-    workspace = Workspace(spark)
-    results = workspace.table("results", RESULT_SCHEMA)
-    topic = topic_to_parse(spark, sf_dir)
-    ingest.ingest_transactions(spark, topic, results, workspace.quarantine, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    results = run.table("results", RESULT_SCHEMA)
+    ingest.ingest_transactions(spark, run.topic, results, run.quarantine, run.checkpoint, drain=True)
     return results.read(spark)
 
 
 def job_tap_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a callback received: each message's address and envelope value."""
-    workspace = Workspace(spark)
-    recorder = envelopes.recorder_in(spark, workspace.path("received"))
-    envelopes.tap_envelopes(spark, topic_to_parse(spark, sf_dir), recorder, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    recorder = envelopes.recorder_in(spark, run.path("received"))
+    envelopes.tap_envelopes(spark, run.topic, recorder, run.checkpoint, drain=True)
     return recorder.read(spark)
 
 
 def job_stage_and_flush(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table after all envelope values were staged and the staging table was flushed into it."""
-    workspace = Workspace(spark)
-    staging, raw = workspace.catalog_table("staged_envelopes"), workspace.table("raw", ENVELOPE_SCHEMA)
-    envelopes.stage_envelopes(spark, topic_to_parse(spark, sf_dir), staging, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    staging, raw = run.catalog_table("staged_envelopes"), run.table("raw", ENVELOPE_SCHEMA)
+    envelopes.stage_envelopes(spark, run.topic, staging, run.checkpoint, drain=True)
     flush_staging(spark, staging, raw)
     return raw.read(spark)
 
 
 def stream_route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each message went, with its id, envelope value or raw text."""
-    workspace = Workspace(spark)
-    results, quarantine = workspace.table("results", ADDRESSED_SCHEMA), workspace.quarantine
-    archive = workspace.table("archive", f"{ADDRESS_SCHEMA}, {ENVELOPE_SCHEMA}", "json")
-    ingest.route_messages(spark, topic_to_parse(spark, sf_dir), results, archive, quarantine, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    results, quarantine = run.table("results", ADDRESSED_SCHEMA), run.quarantine
+    archive = run.table("archive", f"{ADDRESS_SCHEMA}, {ENVELOPE_SCHEMA}", "json")
+    ingest.route_messages(spark, run.topic, results, archive, quarantine, run.checkpoint, drain=True)
     routes = {
         "result": (results, F.col("txn_id")),
         "archive": (archive, F.col("transaction")),
@@ -69,88 +86,90 @@ def stream_route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction once, however often it was sent."""
-    workspace = Workspace(spark)
-    path = workspace.path("transactions")
-    ingest.drop_redelivered(spark, topic_to_parse(spark, sf_dir), path, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    path = run.path("transactions")
+    ingest.drop_redelivered(spark, run.topic, path, run.checkpoint, drain=True)
     return ingest.distinct_transactions(path).read(spark).select(*TRANSACTION_FIELDS)
 
 
 def stream_upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest version of each transaction, with the number of its messages."""
-    workspace = Workspace(spark)
-    path, topic = workspace.path("transactions"), topic_to_parse(spark, sf_dir)
-    ingest.apply_corrections(spark, topic, path, workspace.quarantine, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    path = run.path("transactions")
+    ingest.apply_corrections(spark, run.topic, path, run.quarantine, run.checkpoint, drain=True)
     return ingest.latest_transactions(path).read(spark).drop(*ADDRESS)
 
 
-def _detect_all(spark: SparkSession, sf_dir: str, workspace: Workspace, model: Model, **options) -> None:
-    """Run a detector that subscribed to the end of the topic while it was still empty, so no message is skipped."""
-    FolderTopic(workspace.path("empty")).create(spark).backlog(spark, workspace.checkpoint)
-    model_path = workspace.saved(model)
-    detect(spark, topic_to_parse(spark, sf_dir), model_path, workspace.quarantine, workspace.checkpoint, drain=True, **options)
-
-
 def job_detect_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the self-regression detector stores at a threshold of 0: every record that it can score."""
-    workspace = Workspace(spark)
-    results = workspace.table("results", RESULT_SCHEMA)
-    _detect_all(spark, sf_dir, workspace, fit_numeric(scorable_history(spark, sf_dir)), results=results, threshold=0.0)
+    run = Replay(spark, sf_dir)
+    results = run.table("results", RESULT_SCHEMA)
+    run.detect(fit_numeric(scorable_history(spark, sf_dir)), results=results, threshold=0.0)
     return results.read(spark)
 
 
 def job_detect_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions farther from every centre than 95% of the history."""
-    workspace = Workspace(spark)
-    results = workspace.table("results", RESULT_SCHEMA)
+    run = Replay(spark, sf_dir)
+    results = run.table("results", RESULT_SCHEMA)
     model = kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir))
-    _detect_all(spark, sf_dir, workspace, model, results=results)
+    run.detect(model, results=results)
     return results.read(spark)
 
 
 def job_detect_kmeans_residual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions whose amount is 50 or more from their cluster number, as older deployments flag them."""
-    workspace = Workspace(spark)
-    results, alerts = workspace.table("results"), workspace.table("alerts", f"{ADDRESSED_SCHEMA}, prediction int")
+    run = Replay(spark, sf_dir)
+    results, alerts = run.table("results"), run.table("alerts", f"{ADDRESSED_SCHEMA}, prediction int")
     model = kmeans_models(spark, sf_dir)[-1]
-    _detect_all(spark, sf_dir, workspace, model, results=results, alerts=alerts, rule="residual", threshold=50.0)
+    run.detect(model, results=results, alerts=alerts, rule="residual", threshold=50.0)
     return alerts.read(spark)
 
 
 def stream_detect_type_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions whose amount is 50 or more from the mean of their type."""
-    workspace = Workspace(spark)
+    run = Replay(spark, sf_dir)
     columns = f"txn_id string, txn_type string, amount {MONEY}, prediction double, residual double"
-    alerts = workspace.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
-    _detect_all(spark, sf_dir, workspace, fit_categories(scorable_history(spark, sf_dir), ["txn_type"]), alerts=alerts)
+    alerts = run.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
+    run.detect(fit_categories(scorable_history(spark, sf_dir), ["txn_type"]), alerts=alerts)
     return alerts.read(spark)
 
 
 def stream_detect_autoencoder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions that the current autoencoder reconstructs worse than 95% of the history."""
-    workspace = Workspace(spark)
+    run = Replay(spark, sf_dir)
     columns = f"txn_id string, account_id string, amount {MONEY}, squared_error double, threshold double"
-    alerts = workspace.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
+    alerts = run.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
     model = autoencoders(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir))
-    _detect_all(spark, sf_dir, workspace, model, alerts=alerts)
+    run.detect(model, alerts=alerts)
+    return alerts.read(spark)
+
+
+def stream_detect_wide_autoencoder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live transactions whose mix of amount and categories a newly trained autoencoder reconstructs badly."""
+    run = Replay(spark, sf_dir)
+    alerts = run.table("alerts", f"{ADDRESSED_SCHEMA}, model_error double, threshold double")
+    wide_autoencoder_anomalies(history(spark, sf_dir), run.model_path)
+    run.detect(alerts=alerts)
     return alerts.read(spark)
 
 
 def job_train_then_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live transaction's score under a newly trained detector, and whether SQL finds it in the result table."""
-    workspace = Workspace(spark)
-    scores = workspace.table("scores", f"{ADDRESSED_SCHEMA}, cluster_no int, distance double, threshold double")
+    run = Replay(spark, sf_dir)
+    scores = run.table("scores", f"{ADDRESSED_SCHEMA}, cluster_no int, distance double, threshold double")
     flagged = train_then_detect(
         spark,
         history(spark, sf_dir),
-        topic_to_parse(spark, sf_dir),
-        workspace.model_path,
-        workspace.catalog_table("flagged_txns"),
-        workspace.quarantine,
-        workspace.checkpoint,
+        run.topic,
+        run.model_path,
+        run.catalog_table("flagged_txns"),
+        run.quarantine,
+        run.checkpoint,
         scores,
     )
     copies = checkpointed(flagged.groupBy(*TRANSACTION_FIELDS).count())
-    centre_amounts = array_literal([centre[0] for centre in load_model(spark, workspace.model_path).centres], "double")
+    centre_amounts = array_literal([centre[0] for centre in load_model(spark, run.model_path).centres], "double")
     return attach(scores.read(spark), copies, TRANSACTION_FIELDS, size="count", how="left").select(
         *ADDRESS,
         "amount",
@@ -164,25 +183,25 @@ def job_train_then_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_alert_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour of event time, the transactions that the clustering detector scored and flagged, and the late ones."""
-    workspace = Workspace(spark)
-    model_path = workspace.saved(kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir)))
-    path = workspace.path("rates")
-    monitors.monitor_alert_rates(spark, topic_to_parse(spark, sf_dir), model_path, path, workspace.checkpoint, drain=True)
+    run = Replay(spark, sf_dir)
+    model_path = run.saved(kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir)))
+    path = run.path("rates")
+    monitors.monitor_alert_rates(spark, run.topic, model_path, path, run.checkpoint, drain=True)
     return monitors.hourly_rates(path).read(spark)
 
 
 def stream_account_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every account's running profile after the last message."""
-    workspace = Workspace(spark)
-    path, topic, n_cores = workspace.path("profiles"), topic_to_parse(spark, sf_dir), spark.sparkContext.defaultParallelism
-    monitors.profile_accounts(spark, topic, path, workspace.checkpoint, state_partitions=n_cores, drain=True)
+    run = Replay(spark, sf_dir)
+    path, n_cores = run.path("profiles"), spark.sparkContext.defaultParallelism
+    monitors.profile_accounts(spark, run.topic, path, run.checkpoint, state_partitions=n_cores, drain=True)
     return monitors.live_profiles(path).read(spark)
 
 
 def stream_new_location_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions made where their account has never been in the history."""
-    workspace = Workspace(spark)
+    run = Replay(spark, sf_dir)
     columns = f"txn_id string, account_id string, amount {MONEY}, txn_location string, n_known bigint"
-    alerts, topic = workspace.table("alerts", f"{ADDRESS_SCHEMA}, {columns}"), topic_to_parse(spark, sf_dir)
-    monitors.alert_new_locations(spark, topic, history(spark, sf_dir), alerts, workspace.checkpoint, drain=True)
+    alerts = run.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
+    monitors.alert_new_locations(spark, run.topic, history(spark, sf_dir), alerts, run.checkpoint, drain=True)
     return alerts.read(spark)

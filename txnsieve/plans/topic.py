@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.jobs import loading
 from txnsieve.operators import messages as codec
-from txnsieve.operators.quality import audit_partitions
+from txnsieve.operators.quality import audit_partitions, refusals_by_day
 from txnsieve.operators.reconcile import reconcile_by_day
 from txnsieve.plans.inputs import Workspace, history, messages, stored
 from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, MEMBER_NAMES, RESULT_SCHEMA, TRANSACTION_FIELDS
@@ -34,6 +34,11 @@ def audit_topic_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_partitions(messages(spark, sf_dir))
 
 
+def quarantine_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why messages cannot be scored, day by day, to notice a producer that starts sending bad ones."""
+    return refusals_by_day(messages(spark, sf_dir))
+
+
 def reconcile_topic_with_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, the topic's transactions that the result table lacks, and those that it holds beyond them."""
     return reconcile_by_day(codec.storable_records(messages(spark, sf_dir)), stored(spark, sf_dir))

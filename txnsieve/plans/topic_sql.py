@@ -26,6 +26,17 @@ SELECT msg_partition, count(*) AS n_messages, min(msg_offset) AS first_offset, m
 FROM (SELECT *, lag(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS time_before FROM records)
 GROUP BY msg_partition"""
 
+DAILY_REFUSALS = f"""
+WITH {RECORDS}
+SELECT msg_time::DATE AS sent_day,
+       CASE WHEN "transaction" IS NOT NULL THEN 'envelope' WHEN NOT has_field THEN status
+            WHEN longest > 100 THEN 'text_too_long' ELSE 'no_amount' END AS reason,
+       count(*) AS n_messages, min(msg_partition) AS first_partition,
+       first(msg_offset ORDER BY msg_partition, msg_offset) AS first_offset
+FROM records JOIN ({TYPED_RECORDS}) USING (msg_partition, msg_offset)
+WHERE records.amount IS NULL OR longest > 100
+GROUP BY sent_day, reason"""
+
 DAILY_RECONCILIATION = f"""
 WITH {RECORDS},
 sent AS (SELECT {FIELDS} FROM storable),

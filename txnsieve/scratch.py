@@ -55,3 +55,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`cached`, and filled at once. Jobs that start side by side on an empty cache would each compute it."""
+    with cached(rows):
+        rows.select().write.format("noop").mode("append").save()
+        yield rows

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods, and models with many centres can generate them.
@@ -50,6 +51,12 @@ def session_setting(spark: SparkSession, key: str, value: object | None) -> Iter
         spark.conf.set(key, previous)
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists many paths with one task per core, instead of one per path."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

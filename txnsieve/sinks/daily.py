@@ -6,24 +6,29 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnsieve import files
+from txnsieve.session import listing_by_core
 from txnsieve.sources.literal import literal_rows
 
 # Spark's folder name for the rows whose partition column is null.
 NO_DAY_FOLDER = "event_day=__HIVE_DEFAULT_PARTITION__"
+TASKS_PER_DAY = 8
 
 
-def _write_by_day(rows: DataFrame, path: str) -> None:
-    """Write one folder per day. Rebalancing spreads a busy day over several tasks."""
-    rows.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
+def _write_by_day(rows: DataFrame, path: str, n_salts: int = 1) -> None:
+    """Write one folder per day. A busy day is shared among ``n_salts`` tasks, and among more if they are overfull."""
+    salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+    salted.hint("rebalance", "event_day", "salt").drop("salt").write.partitionBy("event_day").parquet(path)
 
 
 def _read_folders(spark: SparkSession, path: str, schema: str, folders: Collection[str]) -> DataFrame:
     empty = literal_rows(spark, [], schema)
     if not folders:
         return empty
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*empty.columns)
+    with listing_by_core(spark):
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*empty.columns)
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,8 @@ class DailyTable:
         spark = rows.sparkSession
         revisions = files.names_in(spark, self.path, prefix="revision=")
         number = int(revisions[-1].removeprefix("revision=")) + 1 if revisions else 0
-        files.create_atomically(spark, f"{self.path}/revision={number:09d}", lambda draft: _write_by_day(rows, draft))
+        target = f"{self.path}/revision={number:09d}"
+        files.create_atomically(spark, target, lambda draft: _write_by_day(rows, draft, TASKS_PER_DAY))
 
     def last_day(self, spark: SparkSession) -> date | None:
         """The latest day that has rows, found without reading any."""

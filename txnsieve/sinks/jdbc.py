@@ -70,7 +70,6 @@ class JdbcTable:
     """A database table.
 
     ``options`` are Spark's JDBC options, such as ``user``, ``password``, ``batchsize`` and ``numPartitions``.
-    The database's JDBC jar must be on the application's class path.
     """
 
     url: str = field(repr=False)
@@ -83,7 +82,7 @@ class JdbcTable:
 
     def quoted(self, spark: SparkSession, column: str) -> str:
         """A column's name as this database's SQL spells it."""
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
 
     def reset(self, spark: SparkSession) -> None:
         """Replace the table by an empty result table, and forget which batches it has seen."""
@@ -140,8 +139,11 @@ class JdbcTable:
 
     @contextmanager
     def _connect(self, spark: SparkSession) -> Iterator[_Database]:
-        properties = spark._jvm.java.util.Properties()
-        for key, value in self.options.items():
-            properties.setProperty(key, value)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        """Connect as Spark's own reader would, so that the same jars and logins apply."""
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": self.name})
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
             yield _Database(connection)
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -4,6 +4,7 @@ The model and its threshold are loaded once per start and become constants in th
 no state, no shuffle and no Python worker, and messages never move the threshold.
 """
 
+import logging
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from txnsieve.models.wide_autoencoder import WideAutoencoder
 from txnsieve.operators.messages import records_with_amount, set_aside, why_not_scorable, with_reason
 from txnsieve.operators.outliers import SCORE_DECIMALS, exceeds
 from txnsieve.schemas import ADDRESS, TRANSACTION_FIELDS
-from txnsieve.scratch import cached
+from txnsieve.scratch import computed
 from txnsieve.sinks.tables import Table, append_each
 from txnsieve.sources.topics import Start, Topic
 from txnsieve.streaming.runner import for_each_batch, to_files
 
+log = logging.getLogger(__name__)
+
 Rule = Literal["distance", "residual"]
 
 RESIDUAL_THRESHOLD = 50.0
@@ -48,6 +51,8 @@ def flag(records: DataFrame, model: Model, rule: Rule | None = None, threshold:
     if rule == "distance" and type(model) in DISTANCES:
         column, decimals = DISTANCES[type(model)]
         threshold = model.threshold if threshold is None else threshold
+        if threshold is None:
+            log.warning("the model was never calibrated and no threshold is given, so nothing will be flagged")
         is_flagged = exceeds(F.col(column), threshold, decimals)
     elif rule == "residual" and isinstance(model, (LinearModel, ClusterModel)):
         scored = scored.withColumnRenamed("cluster_no", "prediction")
@@ -83,7 +88,7 @@ def detect(
     model = load_model(spark, model_path)
 
     def store(messages: DataFrame, batch: str) -> None:
-        with cached(messages):
+        with computed(messages):
             records = messages.where(F.col("reason").isNull()).select(*ADDRESS, *TRANSACTION_FIELDS)
             scored = flag(records, model, rule, threshold)
             outputs = [
@@ -94,8 +99,8 @@ def detect(
             ]
             append_each([(table, rows) for table, rows in outputs if table], batch)
 
-    judged = with_reason(topic.stream(spark, checkpoint, start), why_not_scorable())
-    return for_each_batch(judged, store, checkpoint, drain=drain)
+    checked = with_reason(topic.stream(spark, checkpoint, start), why_not_scorable())
+    return for_each_batch(checked, store, checkpoint, drain=drain)
 
 
 def log_cluster_scores(

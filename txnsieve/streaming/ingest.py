@@ -8,7 +8,7 @@ from txnsieve.functions.times import event_time, utc_day
 from txnsieve.operators.messages import decode_messages, set_aside, storable_records, why_not_storable, with_reason
 from txnsieve.operators.skew import join_null_safe
 from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, RESULT_SCHEMA, TRANSACTION_FIELDS
-from txnsieve.scratch import cached
+from txnsieve.scratch import cached, computed
 from txnsieve.sinks.daily import DailyLog
 from txnsieve.sinks.keyed import KeyedTable
 from txnsieve.sinks.tables import Table, append_each
@@ -25,12 +25,12 @@ def ingest_transactions(
     """Append every storable record to the result table, and every other message to the quarantine."""
 
     def store(messages: DataFrame, batch: str) -> None:
-        with cached(messages):
+        with computed(messages):
             accepted = messages.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS)
             append_each([(results, accepted), (quarantine, set_aside(messages))], batch)
 
-    judged = with_reason(topic.stream(spark, checkpoint), why_not_storable())
-    return for_each_batch(judged, store, checkpoint, drain=drain)
+    checked = with_reason(topic.stream(spark, checkpoint), why_not_storable())
+    return for_each_batch(checked, store, checkpoint, drain=drain)
 
 
 def route_messages(
@@ -49,7 +49,7 @@ def route_messages(
     """
 
     def route(messages: DataFrame, batch: str) -> None:
-        with cached(messages):
+        with computed(messages):
             records, others = messages.where(F.col("reason").isNull()), messages.where(F.col("reason").isNotNull())
             has_envelope = F.col("transaction").isNotNull()
             outputs = [
@@ -59,8 +59,8 @@ def route_messages(
             ]
             append_each(outputs, batch)
 
-    judged = with_reason(topic.stream(spark, checkpoint), why_not_storable(), "transaction")
-    return for_each_batch(judged, route, checkpoint, drain=drain)
+    checked = with_reason(topic.stream(spark, checkpoint), why_not_storable(), "transaction")
+    return for_each_batch(checked, route, checkpoint, drain=drain)
 
 
 def follow_from_latest(
@@ -124,5 +124,5 @@ def apply_corrections(
 
     lacks_identity = F.expr(" OR ".join(f"{field} IS NULL" for field in IDENTITY))
     reason = why_not_storable().when(lacks_identity, "no_identity")
-    judged = with_reason(topic.stream(spark, checkpoint), reason, "msg_time")
-    return for_each_batch(judged, upsert, checkpoint, drain=drain)
+    checked = with_reason(topic.stream(spark, checkpoint), reason, "msg_time")
+    return for_each_batch(checked, upsert, checkpoint, drain=drain)
