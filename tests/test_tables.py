@@ -120,7 +120,7 @@ def test_a_keyed_table_keeps_the_latest_rows_across_folds_and_replays(spark, tmp
         table.upsert(literal_rows(spark, [("a", -1)], schema), "job-0")
         expected |= dict.fromkeys(keys, number)
         assert content(table.read(spark)) == Counter(expected.items())
-    assert len(list(tmp_path.glob("table/*.whole.*"))) == 2
+    assert [folder.rpartition(".")[2] for folder in table.absorbed_folders(spark)] == ["job-0", "job-1", "job-2"]
 
 
 DAY_SCHEMA = "n bigint, event_day date"

@@ -3,13 +3,20 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve import files
 from txnsieve.session import session_setting
 
+CACHE_SETTINGS = {
+    # Choosing a compression scheme for each column costs more than the few reads of these caches would save.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A cached aggregate gets as many partitions as its size needs, and not the session's fixed number.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -48,8 +55,9 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    # Choosing a compression scheme for each column costs more than the few reads of these caches would save.
-    with session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+    with ExitStack() as settings:
+        for key, value in CACHE_SETTINGS.items():
+            settings.enter_context(session_setting(rows.sparkSession, key, value))
         rows.persist()
     try:
         yield rows

@@ -15,50 +15,66 @@ from txnsieve.sources.literal import literal_rows
 class KeyedTable:
     """Each batch writes only its own rows, and reading combines the rows that share a key.
 
-    By default the latest batch wins; ``combine`` can fold them in another way. Every ``fold_every`` batches
-    the whole table is written instead, so a read never combines more than that many rows for a key. Folders
-    before the latest ``whole`` one are no longer read and can be retired. One stream writes at a time.
+    By default the latest batch wins; ``combine`` can fold them in another way. With ``fold_every`` at 16, each 16th
+    batch also absorbs the 15 before it, each 256th the 255 before it, and so on. A read therefore opens few folders
+    and a row is rewritten few times, however long the stream runs. One stream writes at a time.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 64
+    fold_every: int = 16
+
+    def __post_init__(self):
+        if self.fold_every < 2:
+            raise ValueError("a fold takes at least two batches")
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Insert or update rows with distinct keys. Returns false, and does nothing, for a batch applied before."""
         spark = rows.sparkSession
         versions = self._versions(spark)
-        if any(name.split(".", 2)[2] == batch for name in versions):
+        if any(name.partition(".")[2] == batch for name in versions.values()):
             return False
-        number = int(versions[-1].split(".")[0].removeprefix("v")) + 1 if versions else 0
-        current, kind = self._current(versions), "changes"
-        if len(current) >= self.fold_every:
-            changes = self._scan(spark, current).unionByName(rows.withColumn("version", F.lit(number)))
-            rows, kind = self._combined(changes), "whole"
-        numbered = rows.withColumn("version", F.lit(number).cast("bigint"))
-        files.create_atomically(spark, f"{self.path}/v{number:012d}.{kind}.{batch}", numbered.write.parquet)
+        number = max(versions, default=0) + 1
+        absorbed = [versions[older] for older in self._in_use(number - 1) if older not in self._in_use(number)]
+        version = F.lit(number).cast("bigint")
+        if absorbed:
+            rows = self._combined(self._scan(spark, absorbed).unionByName(rows.withColumn("version", version)))
+        writer = rows.withColumn("version", version).write
+        files.create_atomically(spark, f"{self.path}/v{number:012d}.{batch}", writer.parquet)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's present rows."""
-        current = self._current(self._versions(spark))
-        if not current:
+        versions = self._versions(spark)
+        if not versions:
             return literal_rows(spark, [], self.schema)
-        changes = self._scan(spark, current)
-        return changes.drop("version") if len(current) == 1 else self._combined(changes)
+        names = [versions[number] for number in self._in_use(max(versions))]
+        changes = self._scan(spark, names)
+        return changes.drop("version") if len(names) == 1 else self._combined(changes)
+
+    def absorbed_folders(self, spark: SparkSession) -> list[str]:
+        """The folders that new reads no longer open, and that can therefore be retired."""
+        versions = self._versions(spark)
+        in_use = self._in_use(max(versions, default=0))
+        return [f"{self.path}/{name}" for number, name in versions.items() if number not in in_use]
 
-    def _versions(self, spark: SparkSession) -> list[str]:
-        return files.names_in(spark, self.path, prefix="v")
+    def _versions(self, spark: SparkSession) -> dict[int, str]:
+        return {int(name[1:].partition(".")[0]): name for name in files.names_in(spark, self.path, prefix="v")}
 
-    @staticmethod
-    def _current(versions: list[str]) -> list[str]:
-        wholes = [position for position, name in enumerate(versions) if name.split(".")[1] == "whole"]
-        return versions[max(wholes, default=0) :]
+    def _in_use(self, last: int) -> list[int]:
+        """The versions that together cover the batches from 1 to ``last``."""
+        numbers, span = [], 1
+        while last:
+            while last % (span * self.fold_every) == 0:
+                span *= self.fold_every
+            numbers.append(last)
+            last -= span
+        return numbers
 
-    def _scan(self, spark: SparkSession, versions: list[str]) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, version bigint").parquet(*(f"{self.path}/{v}" for v in versions))
+    def _scan(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        return spark.read.schema(f"{self.schema}, version bigint").parquet(*(f"{self.path}/{name}" for name in names))
 
     def _combined(self, changes: DataFrame) -> DataFrame:
         columns = StructType.fromDDL(self.schema).names

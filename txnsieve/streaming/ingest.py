@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnsieve.functions.times import event_time, utc_day
 from txnsieve.operators.messages import decode_messages, set_aside, storable_records, why_not_storable, with_reason
-from txnsieve.operators.skew import join_null_safe
+from txnsieve.operators.skew import fits_broadcast, join_null_safe
 from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, RESULT_SCHEMA, TRANSACTION_FIELDS
 from txnsieve.scratch import cached, computed
 from txnsieve.sinks.daily import DailyLog
@@ -82,13 +82,16 @@ def drop_redelivered(
     """Store each distinct record once, however long after the first a copy of it arrives.
 
     Streaming state would have to hold every record ever seen. The table itself is the memory instead: copies share
-    their event day, so a batch is compared only with its own days. That also makes a replay add nothing.
+    their event day, so a batch is compared only with its own days, which a small batch does without shuffling them.
+    That also makes a replay add nothing.
     """
     table = distinct_transactions(table_path)
 
     def store_unseen(records: DataFrame, _: str) -> None:
         with cached(records.distinct().withColumn("event_day", utc_day(event_time()))) as arrivals:
             seen = table.read(records.sparkSession, days_of=arrivals).drop("event_day")
+            if fits_broadcast(arrivals):
+                seen = join_null_safe(seen, F.broadcast(arrivals), TRANSACTION_FIELDS, "left_semi")
             table.append(join_null_safe(arrivals, seen, TRANSACTION_FIELDS, "left_anti"))
 
     stream = storable_records(topic.stream(spark, checkpoint)).select(*TRANSACTION_FIELDS)
