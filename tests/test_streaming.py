@@ -88,6 +88,14 @@ def test_ingest_stores_or_quarantines_each_message_once(spark, site, awkward_tab
     assert results.read(spark).count() + site.quarantine.read(spark).count() == site.topic.snapshot(spark).count()
 
 
+def test_a_backlog_is_drained_in_batches_of_bounded_size(spark, site, awkward_tables):
+    topic = FolderTopic(f"{awkward_tables}/topic_messages.parquet", max_batch_bytes=1)
+    results = FolderTable(site.path("results"))
+    query = ingest.ingest_transactions(spark, topic, results, site.quarantine, site.checkpoint, drain=True)
+    assert len(query.recentProgress) == 3
+    assert_matches_sql(results.read(spark), streams_sql.STORABLE_RECORDS, awkward_tables)
+
+
 def test_a_failure_between_the_routes_of_a_batch_neither_loses_nor_repeats(spark, site):
     results, archive = FolderTable(site.path("results")), FolderTable(site.path("archive"), format="json")
     outputs = (results, FailsOnce(archive), site.quarantine)

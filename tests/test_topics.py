@@ -44,6 +44,7 @@ def test_kafka_options_carry_the_start_and_the_callers_settings():
     assert topic.read_options("latest") == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "kafka.sasl.jaas.config": "login",
+        "maxOffsetsPerTrigger": "500000000",
         "subscribe": "feed",
         "startingOffsets": "latest",
     }

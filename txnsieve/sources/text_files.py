@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.functions.text import utf8_text
+from txnsieve.sources.topics import MAX_BATCH_BYTES
 
 
 def file_name() -> Column:
@@ -40,5 +41,5 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. As a stream, each file is read once when it appears."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES) if streaming else spark.read
     return _visible(reader.text(folder)).select(file_name(), F.col("value").alias("line_text"))

@@ -17,6 +17,11 @@ from txnsieve.sinks.tables import FolderTable
 
 Start = Literal["earliest", "latest"]
 
+# A long backlog is worked off in batches of this size, so that each fits the executors' caches and a failure
+# repeats little.
+MAX_BATCH_MESSAGES = 500_000_000
+MAX_BATCH_BYTES = 32 * 2**30
+
 
 class Topic(Protocol):
     """A partitioned log of messages."""
@@ -41,7 +46,8 @@ class KafkaTopic:
 
     def read_options(self, start: Start = "earliest") -> dict[str, str]:
         """The connector's options for reading from ``start``."""
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": start}
+        subscription = {"subscribe": self.name, "startingOffsets": start}
+        return {"maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES), **self._connection(), **subscription}
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         return from_kafka_columns(spark.read.format("kafka").options(**self.read_options()).load())
@@ -80,7 +86,7 @@ class FolderTopic:
     path: str
     name: str = "transactions"
     n_partitions: int = 8
-    max_files_per_batch: int | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
     n_tasks: int | None = None
 
     def create(self, spark: SparkSession) -> "FolderTopic":
@@ -92,9 +98,7 @@ class FolderTopic:
         return self._dealt_out(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", self.max_batch_bytes)
         # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if files.is_file(spark, self.path) else self.path
         messages = self._dealt_out(reader.parquet(path, recursiveFileLookup=True))
