@@ -8,7 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.samples import BAD_TIMES, history_rows
+from txnsieve.jobs.loading import clean_history
 from txnsieve.operators import cleaning
+from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources.literal import literal_rows
 
 
@@ -23,6 +25,12 @@ def test_event_times_are_utc(spark):
     assert event_times(spark, texts) == expected
 
 
+def test_times_from_before_the_modern_calendar_survive_writing(spark, tmp_path):
+    table, quarantine = FolderTable(str(tmp_path / "table")), FolderTable(str(tmp_path / "quarantine"))
+    clean_history(history_rows(spark, [{"txn_time": "02-01-0024 10:00"}]), table, quarantine)
+    assert table.read(spark).toArrow()["event_time"].to_pylist() == [datetime(24, 1, 2, 10, tzinfo=timezone.utc)]
+
+
 def test_any_other_form_gives_no_event_time(spark):
     impossible = ["29-02-2023 10:00", "00-01-2024 10:00", "01-13-2024 10:00", "01-01-2024 10:60", "01-01-0000 10:00"]
     misspelt = ["+1-01-2024 10:00", " 1-01-2024 10:00", "01-01-2024 10:0 ", "01-01-2024T10:00", "01/01/2024 10:00"]

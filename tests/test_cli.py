@@ -72,3 +72,9 @@ def test_every_command_runs(spark, tmp_path, capsys, small_tables):
 def test_a_job_must_be_named():
     with pytest.raises(SystemExit):
         cli.main([])
+
+
+@pytest.mark.parametrize("line", ["reset-table folder", "flush folder raw"])
+def test_a_table_of_the_wrong_kind_is_explained(spark, line):
+    with pytest.raises(SystemExit, match="catalog:"):
+        cli.main(line.split(), spark)

@@ -63,6 +63,11 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, trainin
         assert Counter(row.status for row in records.collect()) == {"loaded": 900, "short": 1}
 
 
+def test_the_status_does_not_depend_on_which_columns_are_selected(spark, exports):
+    counts = CsvExports(spark, exports).records().groupBy("status").count()
+    assert dict(counts.collect()) == {"loaded": 3, "bad_amount": 2, "short": 1}
+
+
 def test_each_file_is_typed_on_its_own(spark, exports):
     inferred = CsvExports(spark, exports).infer_columns()
     columns = {(row.file_name, row.position_no): row[2:] for row in inferred.collect()}

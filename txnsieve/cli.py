@@ -84,6 +84,20 @@ class Context:
             return CatalogTable(*address.removeprefix("catalog:").split(".", 1))
         return FolderTable(address, schema)
 
+    def result_table(self) -> CatalogTable | JdbcTable:
+        """The command's table, which must be of a kind that can be reset."""
+        table = self.table()
+        if isinstance(table, FolderTable):
+            raise SystemExit("a folder cannot be reset; name a catalog: or jdbc: table")
+        return table
+
+    def staging_table(self) -> CatalogTable:
+        """The command's staging table, which must be in the catalog."""
+        table = self.table("staging")
+        if not isinstance(table, CatalogTable):
+            raise SystemExit("name the staging table as catalog:<database>.<name>")
+        return table
+
 
 Command = Callable[[Context], DataFrame | StreamingQuery | None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -108,7 +122,7 @@ def publish(run: Context):
 @command("table")
 def reset_table(run: Context):
     """Drop and recreate a result table in the catalog or a database."""
-    run.table().reset(run.spark)
+    run.result_table().reset(run.spark)
 
 
 @command("files", "table", "quarantine")
@@ -187,13 +201,13 @@ def compact(run: Context):
 @command("topic", "staging", "checkpoint", "--drain")
 def stage(run: Context):
     """Stage envelopes in a table that SQL can query."""
-    return envelopes.stage_envelopes(run.spark, run.topic, run.table("staging"), **run.stream_options)
+    return envelopes.stage_envelopes(run.spark, run.topic, run.staging_table(), **run.stream_options)
 
 
 @command("staging", "table")
 def flush(run: Context):
     """Append a snapshot of the staging table to a raw table."""
-    loading.flush_staging(run.spark, run.table("staging"), run.table())
+    loading.flush_staging(run.spark, run.staging_table(), run.table())
 
 
 @command("files", "model")
@@ -232,7 +246,7 @@ def train_then_detect(run: Context):
     """Reset the result table, train, detect over the whole topic, and report the stored rows."""
     args = run.args
     return deployment.train_then_detect(
-        run.spark, args.files, run.topic, args.model, run.table(), run.quarantine, args.checkpoint
+        run.spark, args.files, run.topic, args.model, run.result_table(), run.quarantine, args.checkpoint
     )
 
 

@@ -1,7 +1,8 @@
 """Reading CSV exports whose headers differ from file to file.
 
 Columns are taken by position, so header names do not matter. A file whose header has fewer than seven
-fields cannot be mapped and is rejected. Lines of nothing but white space are skipped.
+fields cannot be mapped and is rejected. Lines of nothing but white space are skipped. Spark's
+``CSVHeaderChecker`` warns about every file, since no header has these column names; that is expected.
 """
 
 import logging
@@ -118,7 +119,8 @@ class CsvExports:
 
     def _read_fields(self, names: list[str]) -> DataFrame:
         """The leading fields of each line as text. ``uneven_line`` keeps a line with more or fewer fields."""
-        scan = self.spark.read.csv(
+        # A parser that skips unselected columns no longer notices how many fields a line has.
+        scan = self.spark.read.option("columnPruning", False).csv(
             self.path,
             schema=_text_schema([*names, "uneven_line"]),
             header=True,
