@@ -13,6 +13,7 @@ from txnsieve.models.store import load_model
 from txnsieve.schemas import ENVELOPE_SCHEMA
 from txnsieve.session import session_setting
 from txnsieve.sinks.tables import FolderTable
+from txnsieve.sources import csv_files
 from txnsieve.sources.csv_files import CsvExports
 from txnsieve.sources.json_files import read_json_lines
 from txnsieve.sources.text_files import list_files, read_whole_files
@@ -63,6 +64,14 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, trainin
         assert Counter(row.status for row in records.collect()) == {"loaded": 900, "short": 1}
 
 
+@pytest.mark.parametrize("max_named_files", [csv_files.MAX_NAMED_FILES, 1])
+def test_rejected_files_give_no_records_however_many_there_are(spark, tmp_path, monkeypatch, max_named_files):
+    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", max_named_files)
+    narrow = dict.fromkeys(["a b+%41é.csv", "x[1]#.csv"], ["a,b", "1,2,3,4,5,6,7"])
+    folder = write_files(tmp_path / "odd names", {**narrow, "kept.csv": [HEADER, "1,2,3,4,5,6,7"]})
+    assert [row.file_name for row in CsvExports(spark, folder).records().collect()] == ["kept.csv"]
+
+
 def test_the_status_does_not_depend_on_which_columns_are_selected(spark, exports):
     counts = CsvExports(spark, exports).records().groupBy("status").count()
     assert dict(counts.collect()) == {"loaded": 3, "bad_amount": 2, "short": 1}

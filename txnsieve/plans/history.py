@@ -10,13 +10,14 @@ from txnsieve.operators import accounts, outliers, percentiles, quality
 from txnsieve.operators.messages import has_some_field, parse_records
 from txnsieve.plans.inputs import Workspace, history, messages, scorable_history, stored
 from txnsieve.schemas import RESULT_SCHEMA
+from txnsieve.sources.tables import history_to_rewrite
 
 
 def clean_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history as a typed table with event times and cent amounts, less the rows without a usable amount."""
     workspace = Workspace(spark)
     table = workspace.table("clean", f"row_no bigint, event_time timestamp, {RESULT_SCHEMA}")
-    loading.clean_history(history(spark, sf_dir), table, workspace.table("dropped"))
+    loading.clean_history(history_to_rewrite(spark, sf_dir), table, workspace.table("dropped"))
     return table.read(spark)
 
 

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 DIALECT = {"quote": '"', "escape": '"'}
 # Column types from narrowest to widest.
 COLUMN_TYPES = ("bigint", "double", "string")
-NAMES_IN_WARNING = 20
+MAX_NAMED_FILES = 100
 
 
 def _field_count(line: Column) -> Column:
@@ -74,12 +74,7 @@ class CsvExports:
         ``status`` is ``short`` (fewer than seven fields), ``bad_amount`` (an amount that is no finite number)
         or ``loaded``. Empty fields are null and nothing is trimmed. Rejected files are logged.
         """
-        lines = self._read_fields(list(TRANSACTION_FIELDS))
-        rejected = self.rejected_files()
-        names = [row.file_name for row in rejected.select("file_name").orderBy("file_name").take(NAMES_IN_WARNING)]
-        if names:
-            log.warning("rejected CSV files with fewer than seven columns, starting with: %s", ", ".join(names))
-            lines = lines.join(broadcast_if_small(rejected.select("file_path")), "file_path", "left_anti")
+        lines = self._without_rejected(self._read_fields(list(TRANSACTION_FIELDS)))
         is_short = F.col("txn_location").isNull() & (_field_count(F.col("uneven_line")) < len(TRANSACTION_FIELDS))
         status = (
             F.when(is_short, "short")
@@ -117,6 +112,17 @@ class CsvExports:
             F.coalesce(F.get(array_literal(COLUMN_TYPES, "string"), "type_no"), F.lit("string")).alias("data_type"),
         )
 
+    def _without_rejected(self, lines: DataFrame) -> DataFrame:
+        """Log the rejected files and leave out their lines. If they are few, they are not even opened again."""
+        rejected = self.rejected_files().select("file_path", "file_name")
+        first = rejected.orderBy("file_path").take(MAX_NAMED_FILES + 1)
+        if first:
+            names = ", ".join(row.file_name for row in first[:MAX_NAMED_FILES])
+            log.warning("rejected CSV files with fewer than seven columns, starting with: %s", names)
+        if len(first) > MAX_NAMED_FILES:
+            return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
+        return lines.where(~F.col("file_path").isin([row.file_path for row in first]))
+
     def _read_fields(self, names: list[str]) -> DataFrame:
         """The leading fields of each line as text. ``uneven_line`` keeps a line with more or fewer fields."""
         # A parser that skips unselected columns no longer notices how many fields a line has.

@@ -9,7 +9,7 @@ from txnsieve import files
 from txnsieve.schemas import MESSAGE_SCHEMA, RESULT_SCHEMA, transaction_schema
 from txnsieve.sources.topics import FolderTopic
 
-# Spark's default for the smallest split of a file, and the compressed messages that keep a task usefully busy.
+# Spark's default for the smallest split of a file, and the compressed bytes that keep a task usefully busy.
 LEAST_SPLIT_BYTES = 4 * 2**20
 BYTES_WORTH_A_TASK = 2**18
 
@@ -50,12 +50,23 @@ def retained_topic(folder: str) -> FolderTopic:
 
 
 def topic_to_parse(spark: SparkSession, folder: str) -> FolderTopic:
-    """:func:`retained_topic` for jobs that parse every message.
+    """:func:`retained_topic` for jobs that parse every message."""
+    return replace(retained_topic(folder), n_tasks=_tasks_to_deal_to(spark, table_path(folder, "topic_messages")))
 
-    JSON compresses so well that a topic can take seconds to parse and yet be too small for Spark to split among
-    the cores. Only such a topic is shuffled; a large one is parsed where it is read.
+
+def history_to_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``txn_history`` table for jobs that convert and write every field."""
+    history = read_table(spark, folder, "txn_history")
+    n_tasks = _tasks_to_deal_to(spark, table_path(folder, "txn_history"))
+    return history.repartition(n_tasks, "row_no") if n_tasks else history
+
+
+def _tasks_to_deal_to(spark: SparkSession, path: str) -> int | None:
+    """How many tasks should share a table that is too small for Spark to split among the cores; else ``None``.
+
+    Text compresses so well that such a table can still keep one core busy for seconds. A large table is never
+    shuffled for this.
     """
-    n_cores, n_bytes = spark.sparkContext.defaultParallelism, files.size(spark, table_path(folder, "topic_messages"))
-    n_tasks = min(n_cores, n_bytes // BYTES_WORTH_A_TASK)
-    is_underused = n_tasks >= 2 * math.ceil(n_bytes / LEAST_SPLIT_BYTES)
-    return replace(retained_topic(folder), n_tasks=n_tasks if is_underused else None)
+    n_bytes = files.size(spark, path)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_WORTH_A_TASK)
+    return n_tasks if n_tasks >= 2 * max(math.ceil(n_bytes / LEAST_SPLIT_BYTES), 1) else None
