@@ -176,6 +176,12 @@ def test_reported_losses_are_those_of_the_delivered_model(rows):
     assert losses == pytest.approx({False: fit.train_mse[-1], True: fit.valid_mse[-1]})
 
 
+def test_one_huge_amount_that_training_never_sees_is_still_reconstructed(rows):
+    unseen = rows.where(is_held_out()).first().row_no
+    fit = autoencoder.fit_autoencoder(rows.withColumn("amount", F.expr(f"IF(row_no = {unseen}, 1e9, amount)")))
+    assert fit.valid_mse[-1] * fit.n_valid / fit.n_rows < fit.floor_mse + 0.1
+
+
 def test_a_start_with_a_constant_output_is_replaced(rows, monkeypatch, caplog):
     good = autoencoder.ranked_starts(42)[0]
     monkeypatch.setattr(autoencoder, "ranked_starts", lambda _: [np.zeros_like(good), good])

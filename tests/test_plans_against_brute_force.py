@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force as slow
 from tests.compare import run_duckdb
+from tests.samples import history_rows
 from txnsieve.models.network import Network
 from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
 from txnsieve.plans import analysis, history, scoring, streams, topic, training
@@ -222,3 +223,13 @@ def test_wide_detector_alerts_on_the_records_that_the_full_network_reconstructs_
     is_flagged = errors(live) > np.percentile(errors(rows), 95) * (1 + 1e-9)
     assert_array_equal(found[list(ADDRESS)], live[is_flagged][list(ADDRESS)])
     assert_allclose(found.model_error, errors(live)[is_flagged])
+
+
+@pytest.mark.parametrize(
+    "query", [training.linear_fit_categories, training.kmeans_scaled_outliers, training.autoencoder_wide_outliers]
+)
+def test_no_training_rows_give_no_scored_rows(spark, tmp_path, query):
+    for name, amount in (("none", math.nan), ("one", 1.0)):
+        history_rows(spark, [{"amount": amount}]).write.parquet(table_path(str(tmp_path / name), "txn_history"))
+    empty, single = query(spark, str(tmp_path / "none")), query(spark, str(tmp_path / "one"))
+    assert (empty.count(), single.count(), empty.dtypes) == (0, 1, single.dtypes)

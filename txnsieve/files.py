@@ -38,12 +38,18 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder with its parents, if missing, and return its full URI."""
+    """Create a folder with its parents, if missing, and return its full path."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full path as an escaped URI, the form that PyArrow's file systems take."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 NETWORK = Network(width=1)
-STARTS_DRAWN = 64
+STARTS_DRAWN = 1024
 STARTS_TRAINED = 4
 
 
@@ -82,8 +82,10 @@ def fit_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = S
         F.count("*"), F.count_if("held_out"), F.avg(error_floor()), F.min("z"), F.max("z")
     ).first()
     n_train = n_rows - n_valid
+    if not n_rows:
+        raise NoTrainingData("the autoencoder needs at least one row with a finite amount")
     if not n_train:
-        raise NoTrainingData("the autoencoder needs at least one training row with a finite amount")
+        raise ValueError(f"all {n_rows} rows were held out; use more rows or another seed")
     with cached(into_shards(scaled.where(~F.col("held_out")), key, [F.col("z")], n_train)) as shards:
         history = _train_until_alive(shards, n_train, schedule, np.unique(z_range))
     train_mse, valid_mse = _losses(scaled, history)
@@ -95,7 +97,11 @@ def fit_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = S
 
 
 def ranked_starts(seed: int) -> list[np.ndarray]:
-    """The most promising of many random starts. About half of all starts give 0 for every z, and cannot learn."""
+    """The most promising of many random starts.
+
+    About half of all starts give 0 for every positive z, and cannot learn. A good one also matters when a few huge
+    amounts hold nearly all the variance, since training then seldom sees a z that it could learn from.
+    """
     random = np.random.default_rng(seed)
     probe = NETWORK.inputs(np.array([-1.0, 1.0]))
     starts = [NETWORK.random_weights(random) for _ in range(STARTS_DRAWN)]

@@ -1,10 +1,14 @@
 """What the ready-made queries read, and where they write."""
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txnsieve.models.autoencoder import AmountAutoencoder
+from txnsieve.models.features import NoTrainingData
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.store import Model, import_autoencoders, import_kmeans_models, save_model
 from txnsieve.operators.cleaning import with_finite_amount
@@ -13,8 +17,11 @@ from txnsieve.scratch import scratch_folder
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
 from txnsieve.sinks.tables import FolderTable
+from txnsieve.sources.literal import literal_rows
 from txnsieve.sources.tables import read_table, topic_to_parse
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training data as loaded."""
@@ -46,6 +53,22 @@ def autoencoders(spark: SparkSession, sf_dir: str) -> list[AmountAutoencoder]:
     return import_autoencoders(read_table(spark, sf_dir, "autoencoder_models"))
 
 
+def one_row_per_training_row(schema: str) -> Callable[[Query], Query]:
+    """Mark a query that scores the rows it trains on. Without any there is no model, but the result is simply empty."""
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+            try:
+                return query(spark, sf_dir).select(*StructType.fromDDL(schema).names)
+            except NoTrainingData:
+                return literal_rows(spark, [], schema)
+
+        return run
+
+    return decorate
+
+
 class Workspace:
     """A fresh folder for one run's tables, model and checkpoint."""
 

@@ -9,7 +9,14 @@ from txnsieve.models.features import FeatureSpace, Scaler, is_held_out, number_l
 from txnsieve.models.linear import fit_categories
 from txnsieve.models.store import load_model, save_model
 from txnsieve.operators.messages import records_with_amount
-from txnsieve.plans.inputs import Workspace, history, kmeans_models, messages, scorable_history
+from txnsieve.plans.inputs import (
+    Workspace,
+    history,
+    kmeans_models,
+    messages,
+    one_row_per_training_row,
+    scorable_history,
+)
 from txnsieve.schemas import ADDRESS, TRANSACTION_FIELDS
 
 
@@ -43,10 +50,10 @@ def split_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scorable_history(spark, sf_dir).select("row_no", "amount", side.alias("side"))
 
 
+@one_row_per_training_row("row_no bigint, amount double, prediction double, residual double, rmse double")
 def linear_fit_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's expected amount, given its merchant, type and location, and its residual."""
-    scored = training.train_category_model(history(spark, sf_dir), Workspace(spark).model_path)
-    return scored.select("row_no", "amount", "prediction", "residual", "rmse")
+    return training.train_category_model(history(spark, sf_dir), Workspace(spark).model_path)
 
 
 def linear_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,10 +91,10 @@ def kmeans_choose_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.choose_k(spark, history(spark, sf_dir), Workspace(spark).model_path)
 
 
+@one_row_per_training_row("row_no bigint, z double, cluster_no int, distance double, is_anomaly boolean")
 def kmeans_scaled_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's distance under a clustering of standardised amounts and categories; the farthest 5% flagged."""
-    scored = anomalies.scaled_kmeans_anomalies(history(spark, sf_dir), Workspace(spark).model_path)
-    return scored.select("row_no", "z", "cluster_no", "distance", "is_anomaly")
+    return anomalies.scaled_kmeans_anomalies(history(spark, sf_dir), Workspace(spark).model_path)
 
 
 def amount_kmeans_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,6 +108,7 @@ def autoencoder_training_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_autoencoder(history(spark, sf_dir), Workspace(spark).model_path)
 
 
+@one_row_per_training_row("row_no bigint, z double, baseline_error double, model_error double, is_anomaly boolean")
 def autoencoder_wide_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's error under an autoencoder of amount and categories; the worst 5% flagged."""
     return anomalies.wide_autoencoder_anomalies(history(spark, sf_dir), Workspace(spark).model_path)
