@@ -17,7 +17,7 @@ from txnsieve.models.store import Model, save_model
 from txnsieve.models.two_means import assign_nearer, best_split_start, fit_two_means, percentile_start
 from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
 from txnsieve.operators.cleaning import with_event_time, with_finite_amount, without_finite_amount
-from txnsieve.operators.histogram import Histogram
+from txnsieve.operators.histogram import score_histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, above_percentile, exceeds
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import TRANSACTION_FIELDS
@@ -36,16 +36,16 @@ def amount_outliers(history: DataFrame, iterations: int = 5) -> DataFrame:
     """The 5% of rows whose standardised amount is farthest from two centres that start at its quartiles."""
     rows = with_finite_amount(history)
     scaled = rows.withColumn("z", Scaler.fit(rows).z())
-    histogram = Histogram(scaled, "z")
-    centres = fit_two_means(histogram, percentile_start(histogram, 25, 75), iterations)
+    with score_histogram(scaled, "z") as histogram:
+        centres = fit_two_means(histogram, percentile_start(histogram, 25, 75), iterations)
     return above_percentile(assign_nearer(scaled, "z", centres), "distance")
 
 
 def reconstruction_outliers(history: DataFrame, model: AmountAutoencoder) -> DataFrame:
     """The 5% of rows whose reconstruction is farthest from two centres that start at its extremes."""
     scored = model.score(with_finite_amount(history))
-    histogram = Histogram(scored, "reconstruction")
-    centres = fit_two_means(histogram, percentile_start(histogram, 0, 100))
+    with score_histogram(scored, "reconstruction") as histogram:
+        centres = fit_two_means(histogram, percentile_start(histogram, 0, 100))
     return above_percentile(assign_nearer(scored, "reconstruction", centres), "distance")
 
 
@@ -58,8 +58,9 @@ def autoencoder_anomalies(spark: SparkSession, source: Source, schedule: Schedul
     # Once written, the row numbers stay the same in every pass, whichever tasks are retried.
     rows = written(records.withColumn("row_no", F.monotonically_increasing_id()))
     scored = fit_autoencoder(rows, schedule=schedule).model.score(rows)
-    histogram = Histogram(scored, "reconstruction")
-    clustered = assign_nearer(scored, "reconstruction", fit_two_means(histogram, best_split_start(histogram)))
+    with score_histogram(scored, "reconstruction") as histogram:
+        centres = fit_two_means(histogram, best_split_start(histogram))
+    clustered = assign_nearer(scored, "reconstruction", centres)
     silhouette = line_silhouettes(clustered, "reconstruction", 2).first().overall_silhouette
     return clustered.select(
         *TRANSACTION_FIELDS,

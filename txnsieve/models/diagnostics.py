@@ -13,7 +13,7 @@ from txnsieve.models.features import field_labels
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel, rmse
 from txnsieve.models.silhouette import squared_silhouette
-from txnsieve.operators.histogram import Histogram
+from txnsieve.operators.histogram import Histogram, score_histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, SCORE_DECIMALS, exceeds
 from txnsieve.schemas import CATEGORY_FIELDS
 from txnsieve.scratch import checkpointed
@@ -25,8 +25,8 @@ def sweep_thresholds(
     model: ClusterModel, history: DataFrame, live: DataFrame, pcts: Sequence[int] = (90, 95, 98, 99)
 ) -> DataFrame:
     """For thresholds at several percentiles of the history's distances, what would be flagged on either side."""
-    distances = Histogram(model.score(history), "distance")
-    options = [(pct, value, distances.count_above(value)) for pct, value in zip(pcts, distances.percentiles(pcts))]
+    with score_histogram(model.score(history), "distance") as distances:
+        options = [(pct, value, distances.count_above(value)) for pct, value in zip(pcts, distances.percentiles(pcts))]
     passed = F.array(*(F.when(exceeds(F.col("distance"), threshold), pct) for pct, threshold, _ in options))
     flagged = model.score(live).select("account_id", "amount", F.explode(passed).alias("pct")).dropna(subset="pct")
     live_totals = flagged.groupBy("pct").agg(

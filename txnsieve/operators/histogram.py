@@ -7,7 +7,8 @@ of rows and three for trillions; ties only make it faster.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.expressions import double_sql
+from txnsieve.scratch import cached
 
 # First-pass cells are about 1% wide, so all doubles together fall into fewer than 300,000 of them.
 CELLS_PER_DOUBLING = 64
@@ -94,3 +96,10 @@ class Histogram:
         counted = values.groupBy(*keys).agg(*map(F.expr, aggregates))
         table = counted.where("count > 0").drop(*keys).toArrow().sort_by("low")
         return np.rec.fromarrays([table[name].to_numpy() for name in CELL.names], dtype=CELL).view(np.ndarray)
+
+
+@contextmanager
+def score_histogram(rows: DataFrame, column: str) -> Iterator[Histogram]:
+    """The histogram of a column that is costly to compute, which is cached for the passes within the block."""
+    with cached(rows.select(column)) as values:
+        yield Histogram(values, column)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.expressions import array_literal
-from txnsieve.operators.histogram import Histogram, magnitude_cell
+from txnsieve.operators.histogram import Histogram, magnitude_cell, score_histogram
 from txnsieve.operators.skew import attach
 from txnsieve.scratch import checkpointed
 from txnsieve.sources.literal import literal_rows
@@ -20,7 +20,8 @@ PARTS_PER_GROUP = 2**16
 
 def exact_percentile(rows: DataFrame, column: str, pct: float) -> float | None:
     """The interpolated percentile of a column, or ``None`` if it has no values."""
-    return Histogram(rows, column).percentiles([pct])[0]
+    with score_histogram(rows, column) as histogram:
+        return histogram.percentiles([pct])[0]
 
 
 def percentile_table(rows: DataFrame, column: str, pcts: Sequence[int]) -> DataFrame:
@@ -67,6 +68,7 @@ def exact_group_percentile(rows: DataFrame, keys: Sequence[str], column: str, pc
             "next_value": F.lit(None).cast("double"),
         }
     )
+    # Each pass keeps one cell per group and divides it; the last one divides it into single values.
     is_exact = False
     while not is_exact:
         targets = checkpointed(_cell_at(cells, keys, rank))
@@ -74,6 +76,7 @@ def exact_group_percentile(rows: DataFrame, keys: Sequence[str], column: str, pc
         inside = attach(values, targets, keys, size="group_rows").where(value.between(low, high))
         cells = _count_cells(inside, [*keys, "group_rows", "n_below", "next_value"], part)
 
+    # The upper neighbour differs from the value at the rank only if the rank is that value's last.
     above = F.when(rank + 1 == F.col("n_below") + F.col("count"), F.coalesce("next_value", low)).otherwise(low)
     return _cell_at(cells, keys, rank).select(*keys, "group_rows", (low + (above - low) * fraction).alias("threshold"))
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -16,6 +17,7 @@ CACHE_SETTINGS = {
     # A cached aggregate gets as many partitions as its size needs, and not the session's fixed number.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_changing_settings = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +57,7 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    with ExitStack() as settings:
+    with _changing_settings, ExitStack() as settings:
         for key, value in CACHE_SETTINGS.items():
             settings.enter_context(session_setting(rows.sparkSession, key, value))
         rows.persist()
