@@ -51,7 +51,9 @@ class _CoverSample:
 
     def __init__(self, keys: np.ndarray, n_bytes: int, depth: int | None):
         positions = np.add.outer(np.arange(0, n_bytes + PERIOD, PERIOD), COVER).ravel()
-        ranks, n_periods = _dense_ranks(_prefix_codes(keys, positions)), 1
+        # The bytes that are left tell a suffix that ends from one that goes on with zeros.
+        n_left = np.minimum(n_bytes - positions, PERIOD) + 2 * PERIOD
+        ranks, n_periods = _dense_ranks(_paired(_prefix_codes(keys, positions), n_left)), 1
         while ranks.max() + 1 < len(ranks) and (depth is None or n_periods * PERIOD < depth):
             # Suffixes that end within the step come first, the shortest before the others.
             step = min(n_periods * len(COVER), len(ranks))
@@ -99,7 +101,7 @@ def _prefix_codes(keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) << 32 | second
+    return first * np.int64(second.max() + 1) + second
 
 
 def _dense_ranks(values: np.ndarray) -> np.ndarray:
