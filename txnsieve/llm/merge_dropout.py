@@ -5,15 +5,15 @@ tie. A candidate is skipped if a hash of the seed, the row's key, its position a
 dropout rate. There is no random state, so a row is segmented alike in any partition and in any retry.
 
 A text falls into *runs* wherever no piece holds two neighbouring characters. Runs do not affect each other, so the
-agendas of all short ones advance together, as the rows of a matrix; a long run has a heap.
+agendas of all short ones advance together, as the columns of a matrix; a long run has a heap.
 """
 
 import heapq
+import random
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -27,9 +27,39 @@ DEFAULT_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SPACE_MARK = "▁"
 # The lengths of the runs that share a matrix.
-RUN_WIDTHS = (1, 4, 8, 16, 64)
-NO_MERGE = np.iinfo(np.int32).max
-CHUNK_LENGTH = 2**18
+RUN_WIDTHS = (1, 3, 5, 8, 12, 16, 64)
+MATRIX_CELLS = 2**15
+CHUNK_LENGTH = 2**19
+# A candidate's priority is the rank of its piece's score, above its position.
+POSITION_BITS = 32
+NO_MERGE = 2**62
+SLOTS_PER_PAIR = 8
+
+
+class _PairTable:
+    """A perfect hash from pairs of ids to a value, by row displacement: a pair's slot is ``shift[left] + right``."""
+
+    def __init__(self, rows: dict[int, dict[int, int]], n_ids: int):
+        n_shifts = SLOTS_PER_PAIR * sum(map(len, rows.values())) + 1
+        self._shifts = np.zeros(n_ids, np.int64)
+        self._owners, self._values = np.full((2, n_shifts + n_ids), -1, np.int32)
+        draws, taken = random.Random(0), set()
+        for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+            shift = 0
+            while not taken.isdisjoint(slots := [shift + right for right in row]):
+                shift = draws.randrange(n_shifts)
+            taken.update(slots)
+            self._shifts[left], self._owners[slots], self._values[slots] = shift, left, list(row.values())
+
+    def get(self, left: np.ndarray, right: np.ndarray, default: int) -> np.ndarray:
+        """The value of each pair, or ``default``."""
+        slots = self._shifts.take(left) + right
+        return np.where(self._owners.take(slots) == left, self._values.take(slots), np.intp(default))
+
+    def get_one(self, left: int, right: int, default: int) -> int:
+        """The value of a single pair, or ``default``."""
+        slot = self._shifts.item(left) + right
+        return self._values.item(slot) if self._owners.item(slot) == left else default
 
 
 class PieceModel:
@@ -51,21 +81,20 @@ class PieceModel:
 
         # The id n_ids stands for any character that is no piece; it is also the last entry of this table.
         characters = {ord(piece): piece_id for piece, piece_id in ids.items() if len(piece) == 1}
-        self._character_ids = np.full(max(characters) + 2, self.n_ids, np.int32)
+        self._character_ids = np.full(max(characters) + 2, self.n_ids)
         self._character_ids[list(characters)] = list(characters.values())
 
         # Pairs of pieces that merge, and pairs of characters that only lie side by side in a longer piece.
         pairs = {pair: self.n_ids for piece in ids for pair in pairwise(piece)}
         pairs |= {(piece[:at], piece[at:]): piece_id for piece, piece_id in ids.items() for at in range(1, len(piece))}
-        known = {pair: merged for pair, merged in pairs.items() if pair[0] in ids and pair[1] in ids}
-        self._pairs = pd.Index([ids[left] * (self.n_ids + 1) + ids[right] for left, right in known])
-        self._merged = np.array([*known.values(), self.n_ids], np.int32)
+        rows = {}
+        for (left, right), merged in pairs.items():
+            if left in ids and right in ids:
+                rows.setdefault(ids[left], {})[ids[right]] = merged
+        self.pairs = _PairTable(rows, self.n_ids + 1)
         ranks = np.unique(-np.array(model.get_score(list(range(self.n_ids)))), return_inverse=True)[1]
-        self.ranks = np.append(ranks, NO_MERGE).astype(np.int32)
-
-    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that each pair of pieces merges into, or ``n_ids``."""
-        return self._merged[self._find(left, right)]
+        self.priorities = np.append(ranks << POSITION_BITS, NO_MERGE)
+        self.piece_hashes = mix(np.arange(self.n_ids)) | 1
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text, with the merges skipped that its key selects."""
@@ -73,13 +102,13 @@ class PieceModel:
         lengths = np.array([len(text) for text in prefixed])
         offsets, joined = offsets_of(lengths), "".join(prefixed)
         symbols = self._character_ids.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
-        pair_no = self._find(symbols[:-1], symbols[1:])
-        is_border = np.ones(len(symbols) + 1, bool)
-        is_border[1:-1] = pair_no < 0
+        offers = self.pairs.get(symbols, np.roll(symbols, -1), -1)
+        is_border = np.append(True, offers < 0)
         is_border[offsets] = True
+        offers[is_border[1:]] = self.n_ids
 
         places = ranges(mix(keys).view(np.int64), lengths)
-        _Agenda(self, symbols, self._merged[pair_no], places, dropout).work_off(np.flatnonzero(is_border))
+        _Agenda(self, symbols, offers, places, dropout).work_off(np.flatnonzero(is_border))
 
         # An unknown character becomes the pieces of its bytes.
         data = np.frombuffer(joined.encode(), np.uint8)
@@ -87,7 +116,7 @@ class PieceModel:
         unknown = np.flatnonzero(symbols == self.n_ids)
         n_pieces = (symbols >= 0).astype(np.int64)
         n_pieces[unknown] = byte_offsets[unknown + 1] - byte_offsets[unknown]
-        ids = np.repeat(symbols, n_pieces)
+        ids = np.repeat(symbols.astype(np.int32), n_pieces)
         ids[ids == self.n_ids] = self._byte_ids[data[ranges(byte_offsets[unknown], n_pieces[unknown])]]
         return pa.ListArray.from_arrays(offsets_of(n_pieces)[offsets], ids)
 
@@ -99,90 +128,76 @@ class PieceModel:
         texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(borders.tolist()))
         return pa.array([text.removeprefix(" ") for text in texts], pa.string())
 
-    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pairs.get_indexer(left.astype(np.int64) * (self.n_ids + 1) + right)
-
-    def merges_by_pair(self) -> dict[tuple[int, int], int]:
-        """:meth:`merged` as a dictionary, for looking up one pair at a time."""
-        pairs = zip(self._pairs.tolist(), self._merged.tolist())
-        return {divmod(pair, self.n_ids + 1): merged for pair, merged in pairs if merged < self.n_ids}
-
 
 class _Agenda:
-    """Merges ``symbols`` in place: a merged piece stands at its first character, and -1 at its others."""
+    """Merges ``symbols`` in place: a merged piece stands at its first character, and -1 at its others.
+
+    ``offers`` holds the piece that each symbol would form with the next, and ``places`` each one's keyed position.
+    """
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, offers: np.ndarray, places: np.ndarray, dropout: float):
-        self._model, self._symbols, self._places = model, symbols, places
-        # For each symbol, the piece that it would form with the next one.
-        self._offers = np.append(offers, np.full(RUN_WIDTHS[-1], model.n_ids, np.int32))
+        self._model, self._symbols, self._offers, self._places = model, symbols, offers, places
         self._skip_below = round(dropout * 2**32)
-        self._next = np.arange(1, len(symbols) + 1)
-        self._previous = np.arange(-1, len(symbols) - 1)
 
     def work_off(self, borders: np.ndarray) -> None:
         """Apply or skip every candidate of the runs between ``borders``."""
         starts, lengths = borders[:-1], np.diff(borders)
         for narrower, width in pairwise(RUN_WIDTHS):
-            fits = (lengths > narrower) & (lengths <= width)
-            self._work_off_matrix(starts[fits], lengths[fits], width)
+            fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            for first in range(0, len(fitting), MATRIX_CELLS // width):
+                runs = fitting[first : first + MATRIX_CELLS // width]
+                self._work_off_matrix(starts[runs], lengths[runs])
         is_long = lengths > RUN_WIDTHS[-1]
-        if is_long.any():
-            merges = self._model.merges_by_pair()
-            for start, length in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
-                self._work_off_heap(slice(start, start + length), merges)
+        for start, length in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
+            self._work_off_heap(slice(start, start + length))
 
-    def _is_applied(self, place_hash, piece_hash):
-        """The keyed decision, for arrays or single integers: the top half of a product of two hashes."""
+    def _is_applied(self, place_hash: np.ndarray | int, piece_hash: np.ndarray | int) -> np.ndarray | bool:
+        """The keyed decision: the top half of a product of two hashes, against the dropout rate."""
         return (place_hash * piece_hash & (2**64 - 1)) >> 32 >= self._skip_below
 
-    def _work_off_matrix(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
-        """Row r, column c ranks the candidate that starts at character c of run r. Each step pops every row's best."""
-        model, symbols, offers = self._model, self._symbols, self._offers
-        agendas = model.ranks[np.lib.stride_tricks.sliding_window_view(offers, width)[starts]]
-        agendas[np.arange(1, width + 1) >= lengths[:, None]] = NO_MERGE
-        cells, rows = agendas.reshape(-1), np.arange(len(starts))
-
-        def offer(left: np.ndarray, right: np.ndarray, row_origin: np.ndarray) -> None:
-            offers[left] = merged = model.merged(symbols[left], symbols[right])
-            cells[row_origin + left] = model.ranks[merged]
-
-        while len(rows):
-            popped = rows * width + agendas.take(rows, axis=0).argmin(axis=1)
-            is_open = cells[popped] != NO_MERGE
-            rows, popped = rows[is_open], popped[is_open]
-            cells[popped] = NO_MERGE
-            origin = rows * width - starts[rows]
-            left = popped - origin
-            applied = np.flatnonzero(self._is_applied(mix(self._places[left]), mix(offers[left]) | 1))
-
-            run, origin, left = rows[applied], origin[applied], left[applied]
-            right, before = self._next[left], self._previous[left]
-            self._next[left] = after = self._next[right]
-            symbols[left], symbols[right], cells[origin + right] = offers[left], -1, NO_MERGE
-            inner = np.flatnonzero(after < starts[run] + lengths[run])
-            self._previous[after[inner]] = left[inner]
-            offer(left[inner], after[inner], origin[inner])
-            inner = np.flatnonzero(before >= starts[run])
-            offer(before[inner], left[inner], origin[inner])
-
-    def _work_off_heap(self, run: slice, merges: dict[tuple[int, int], int]) -> None:
-        symbols, place_hashes = [*self._symbols[run].tolist(), -1], mix(self._places[run]).tolist()
+    def _work_off_matrix(self, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Each run is a column, ended by symbols that never merge. Each step pops every column's best candidate."""
+        model, n_runs, depth = self._model, len(starts), np.arange(lengths.max() + 1)[:, None]
+        is_inside = (depth < lengths).ravel()
+        source = np.minimum(starts + depth, starts + lengths - 1).ravel()
+        symbols = np.where(is_inside, self._symbols.take(source), model.n_ids)
+        offers, places, cells = self._offers.take(source), self._places.take(source), np.arange(len(source))
+        agenda = model.priorities.take(offers) + cells
+        following, preceding = cells + n_runs, np.roll(cells, n_runs)
+
+        def offer(cell: np.ndarray, left_symbol: np.ndarray, right_symbol: np.ndarray) -> None:
+            offers[cell] = piece = model.pairs.get(left_symbol, right_symbol, model.n_ids)
+            agenda[cell] = model.priorities.take(piece) + cell
+
+        while (is_open := (best := agenda.reshape(-1, n_runs).min(axis=0)) < NO_MERGE).any():
+            left = best.compress(is_open) & (2**POSITION_BITS - 1)
+            agenda[left] = NO_MERGE
+            left = left.compress(self._is_applied(mix(places[left]), model.piece_hashes.take(offers[left])))
+            merged, right, before = offers[left], following[left], preceding[left]
+            following[left] = after = following[right]
+            symbols[left], symbols[right], agenda[right], preceding[after] = merged, -1, NO_MERGE, left
+            offer(left, merged, symbols[after])
+            offer(before, symbols[before], merged)
+        self._symbols[source.compress(is_inside)] = symbols.compress(is_inside)
+
+    def _work_off_heap(self, run: slice) -> None:
+        model, none = self._model, self._model.n_ids
+        symbols, offers = [*self._symbols[run].tolist(), none], self._offers[run].tolist()
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        ranks, piece_hashes = self._model.ranks, mix(np.arange(self._model.n_ids)) | 1
-        agenda = []
-
-        def offer(left: int) -> None:
-            if (merged := merges.get((symbols[left], symbols[following[left]]))) is not None:
-                heapq.heappush(agenda, (int(ranks[merged]), left, merged))
-
-        for left in range(len(place_hashes)):
-            offer(left)
-        while agenda:
-            _, left, merged = heapq.heappop(agenda)
-            right = following[left]
-            is_current = merges.get((symbols[left], symbols[right])) == merged
-            if is_current and self._is_applied(place_hashes[left], int(piece_hashes[merged])):
-                symbols[left], symbols[right] = merged, -1
+        place_hashes = mix(self._places[run])
+        agenda = np.sort(model.priorities[self._offers[run]] + np.arange(len(offers))).tolist()
+
+        def offer(cell: int) -> None:
+            offers[cell] = model.pairs.get_one(symbols[cell], symbols[following[cell]], none)
+            if offers[cell] != none:
+                heapq.heappush(agenda, model.priorities.item(offers[cell]) + cell)
+
+        while (best := heapq.heappop(agenda)) < NO_MERGE:
+            left = best & (2**POSITION_BITS - 1)
+            merged, right = offers[left], following[left]
+            is_current = model.priorities.item(merged) + left == best
+            if is_current and self._is_applied(place_hashes.item(left), model.piece_hashes.item(merged)):
+                symbols[left], symbols[right], offers[right] = merged, -1, none
                 following[left], preceding[following[right]] = following[right], left
                 offer(left)
                 if left:
