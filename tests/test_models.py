@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as slow
 from tests.samples import history_rows
 from txnsieve.jobs.training import fit_clusters
-from txnsieve.models import autoencoder, network, seeding
+from txnsieve.models import autoencoder, network, seeding, wide_autoencoder
 from txnsieve.models.features import FeatureSpace, NoTrainingData, Scaler, is_held_out
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel, fit_categories, fit_numeric
@@ -147,12 +147,11 @@ def test_gradients_match_finite_differences(shape):
 
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert np.any(expected)
-    assert_allclose(shape.gradients(np.array([-weights, weights]), np.array([inputs] * 2))[1], expected, atol=1e-6)
+    assert_allclose(shape.gradient(weights, inputs), expected, atol=1e-6)
 
 
 def test_sharded_training_gives_the_same_weights_however_the_input_is_divided(spark, monkeypatch):
     monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
-    monkeypatch.setattr(network, "MIN_ROWS_PER_COPY", 70)
     rows = spark.range(2000).select(F.col("id").alias("row_no"), (F.col("id") % 50 / 10 - 1).alias("z"))
     shape, start = Network(1), autoencoder.ranked_starts(1)[0]
     first, second = (
@@ -163,6 +162,28 @@ def test_sharded_training_gives_the_same_weights_however_the_input_is_divided(sp
     assert_array_equal(first, second)
 
 
+@pytest.mark.parametrize("n_rows", [100, 400_000])
+def test_the_schedule_is_the_callers_at_any_size(spark, monkeypatch, n_rows):
+    used = []
+
+    def record(shards, n_rows, shape, start, schedule, every_epoch):
+        used.append(schedule)
+        return [start]
+
+    monkeypatch.setattr(wide_autoencoder, "train", record)
+    labels = (F.lit("x").alias(name) for name in ("merchant", "txn_type", "txn_location"))
+    fit_wide_autoencoder(spark.range(n_rows).select(F.col("id").alias("row_no"), F.sin("id").alias("amount"), *labels))
+    assert used == [wide_autoencoder.WIDE_SCHEDULE]
+
+
+def test_one_network_sees_every_row_of_its_shard_in_each_epoch(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(Network, "gradient", lambda _, weights, inputs: sizes.append(len(inputs)) or 0 * weights)
+    start = autoencoder.ranked_starts(1)[0]
+    assert len(list(network._adam_epochs(Network(1), SHORT, start, range(2), [np.ones(12_800, np.float32)]))) == 2
+    assert sizes == [128] * 200
+
+
 def test_held_out_rows_never_change_the_weights(rows, monkeypatch):
     monkeypatch.setattr(Scaler, "fit", lambda _: Scaler(100.0, 300.0))
     changed = rows.withColumn("amount", F.when(is_held_out(), 5000.0).otherwise(F.col("amount")))

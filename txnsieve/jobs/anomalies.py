@@ -15,7 +15,7 @@ from txnsieve.models.network import Schedule
 from txnsieve.models.silhouette import line_silhouettes
 from txnsieve.models.store import Model, save_model
 from txnsieve.models.two_means import assign_nearer, best_split_start, fit_two_means, percentile_start
-from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
+from txnsieve.models.wide_autoencoder import WIDE_SCHEDULE, fit_wide_autoencoder
 from txnsieve.operators.cleaning import with_event_time, with_finite_amount, without_finite_amount
 from txnsieve.operators.histogram import score_histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, above_percentile, exceeds
@@ -86,10 +86,10 @@ def scaled_kmeans_anomalies(history: DataFrame, model_path: str, k: int = 3, see
     )
 
 
-def wide_autoencoder_anomalies(history: DataFrame, model_path: str) -> DataFrame:
+def wide_autoencoder_anomalies(history: DataFrame, model_path: str, schedule: Schedule = WIDE_SCHEDULE) -> DataFrame:
     """Train an autoencoder on amount and categories, save it, and flag the 5% of rows that it reconstructs worst."""
     rows = with_finite_amount(history)
-    model = fit_wide_autoencoder(rows)
+    model = fit_wide_autoencoder(rows, schedule=schedule)
     errors = written(model.score(rows).select("row_no", "z", "baseline_error", "model_error"))
     model = replace(model, threshold=exact_percentile(errors, "model_error", OUTLIER_PCT))
     save_model(history.sparkSession, model, model_path, overwrite=True)

@@ -3,9 +3,6 @@
 Rows are hashed into shards of bounded size. Each task runs mini-batch Adam on one shard for a few epochs,
 Spark averages the shards' weights, and the next epochs start from that average (McMahan et al., 2017,
 "Communication-Efficient Learning of Deep Networks from Decentralized Data"). Only weights are collected.
-
-A small network's step costs less than the NumPy calls that make it, so a task with enough rows steps several
-copies of the network at once, each on batches of its own, and averages them likewise.
 """
 
 import math
@@ -24,20 +21,21 @@ ship_with_tasks(__name__)
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_ROWS = 2**20
 SHARD_MULTIPLE = 8
-MIN_ROWS_PER_COPY = 2048
 # Weights are added up as integers of this scale, so the order in which shards finish changes nothing.
 WEIGHT_SCALE = 2.0**48
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and in what steps a network is trained."""
+    """How long and in what steps a network is trained, whatever the number of rows.
+
+    The shards' weights are averaged every ``epochs_per_average`` epochs, and Adam's moments then start afresh.
+    """
 
     epochs: int = 50
     batch_size: int = 128
     learning_rate: float = 0.001
     epochs_per_average: int = 10
-    max_copies_per_task: int = 16
     seed: int = 42
 
 
@@ -51,9 +49,8 @@ class Network:
 
     def layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of the encoder's and the decoder's matrix; the last row of each is its bias."""
-        middle, copies = (self.width + 1) * self.hidden, weights.shape[:-1]
-        encoder, decoder = weights[..., :middle], weights[..., middle:]
-        return encoder.reshape(*copies, -1, self.hidden), decoder.reshape(*copies, -1, self.width)
+        middle = (self.width + 1) * self.hidden
+        return weights[:middle].reshape(-1, self.hidden), weights[middle:].reshape(-1, self.width)
 
     def random_weights(self, random: np.random.Generator) -> np.ndarray:
         """Glorot-uniform weights with zero biases."""
@@ -78,21 +75,19 @@ class Network:
         output = np.maximum(hidden, 0, out=hidden) @ decoder[:-1] + decoder[-1]
         return np.maximum(output, 0) if self.rectified_output else output
 
-    def gradients(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """For each copy's weights and batch of inputs, the gradient of the mean squared error."""
+    def gradient(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The gradient of the mean squared error on a batch of inputs."""
         encoder, decoder = self.layers(weights)
         hidden = inputs @ encoder
         is_active = hidden > 0
         hidden *= is_active
-        output = hidden @ decoder[:, :-1] + decoder[:, -1:]
-        error = (output - inputs[..., :-1]) * (2 / output[0].size)
+        output = hidden @ decoder[:-1] + decoder[-1]
+        error = (output - inputs[:, :-1]) * (2 / output.size)
         if self.rectified_output:
             error *= output > 0
-        product = np.multiply if self.width == 1 else np.matmul
-        hidden_error = product(error, decoder[:, :-1].mT)
+        hidden_error = np.dot(error, decoder[:-1].T)
         hidden_error *= is_active
-        parts = (inputs.mT @ hidden_error, hidden.mT @ error, error.sum(axis=1))
-        return np.concatenate([part.reshape(len(weights), -1) for part in parts], axis=1)
+        return np.concatenate([(inputs.T @ hidden_error).ravel(), (hidden.T @ error).ravel(), error.sum(axis=0)])
 
 
 def shard_count(n_rows: int) -> int:
@@ -151,30 +146,25 @@ def _adam_epochs(
     network: Network, schedule: Schedule, start: np.ndarray, epochs: range, features: list[np.ndarray]
 ) -> Iterator[np.ndarray]:
     """The weights after each epoch of Adam (Kingma and Ba, 2015) on one shard."""
-    n_rows = len(features[0])
-    n_copies = min(max(n_rows // MIN_ROWS_PER_COPY, 1), schedule.max_copies_per_task)
-    weights = np.tile(start.astype(np.float32), (n_copies, 1))
+    weights = start.astype(np.float32)
     mean, variance, n_steps = np.zeros_like(weights), np.zeros_like(weights), 0
     for epoch in epochs:
-        order = np.random.default_rng([schedule.seed, epoch]).permutation(n_rows)
-        # The copies need equally many rows, so the last may repeat a few of the first.
-        dealt = np.resize(order, (n_copies, math.ceil(n_rows / n_copies)))
-        for inputs in _batches(network, features, dealt, schedule.batch_size):
+        order = np.random.default_rng([schedule.seed, epoch]).permutation(len(features[0]))
+        for inputs in _batches(network, features, order, schedule.batch_size):
             # The tiny offset keeps the moments of dead units from decaying into slow subnormal numbers.
-            gradient = network.gradients(weights, inputs) + 1e-15
+            gradient = network.gradient(weights, inputs) + 1e-15
             n_steps += 1
             mean += 0.1 * (gradient - mean)
             variance += 0.001 * (gradient * gradient - variance)
             rate = schedule.learning_rate * math.sqrt(1 - 0.999**n_steps) / (1 - 0.9**n_steps)
             weights -= rate * mean / (np.sqrt(variance) + 1e-7)
-        yield weights.mean(axis=0, dtype=float)
+        yield weights.astype(float)
 
 
-def _batches(network: Network, features: list[np.ndarray], dealt: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
-    """A batch of input vectors per copy for each step, from the row numbers dealt to each copy."""
+def _batches(network: Network, features: list[np.ndarray], order: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
+    """The input vectors of each step, for the rows in the given order."""
     chunk_size = batch_size * max(256 // network.width, 1)
-    for chunk in range(0, dealt.shape[1], chunk_size):
-        rows = dealt[:, chunk : chunk + chunk_size]
-        inputs = network.inputs(*(column[rows.ravel()] for column in features)).reshape(*rows.shape, -1)
-        for first in range(0, rows.shape[1], batch_size):
-            yield inputs[:, first : first + batch_size]
+    for chunk in range(0, len(order), chunk_size):
+        inputs = network.inputs(*(column[order[chunk : chunk + chunk_size]] for column in features))
+        for first in range(0, len(inputs), batch_size):
+            yield inputs[first : first + batch_size]

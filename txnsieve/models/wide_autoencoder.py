@@ -1,7 +1,6 @@
 """An autoencoder of whole feature vectors, with a linear output. It also notices rare mixes of categories."""
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +9,13 @@ from pyspark.sql import functions as F
 
 from txnsieve.models.features import FeatureSpace, NoTrainingData, Scaler
 from txnsieve.models.kmeans import ClusterModel
-from txnsieve.models.network import Network, Schedule, into_shards, shard_count, train
+from txnsieve.models.network import Network, Schedule, into_shards, train
 from txnsieve.scratch import cached
 from txnsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SCHEDULE = Schedule(learning_rate=0.003, max_copies_per_task=1)
-# Training ends with the epoch in which every shard has made this many steps; more brings little.
-ENOUGH_STEPS = 1000
-N_AVERAGES = 2
+WIDE_SCHEDULE = Schedule(learning_rate=0.003)
 
 
 @dataclass(frozen=True)
@@ -73,8 +69,8 @@ def _network(space: FeatureSpace) -> Network:
     return Network(space.size, rectified_output=False)
 
 
-def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = SCHEDULE) -> WideAutoencoder:
-    """Train on all rows, which have a finite amount and a unique ``key``, for at most the schedule's epochs."""
+def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = WIDE_SCHEDULE) -> WideAutoencoder:
+    """Train on all rows, which have a finite amount and a unique ``key``, for the schedule's epochs."""
     space = FeatureSpace.fit(rows, scaler=Scaler.fit(rows))
     overall = ClusterModel(space, [[0.0] * space.size]).stats(space.points(rows))
     n_rows, mean_vector = int(overall.sizes[0]), overall.means[0]
@@ -84,9 +80,6 @@ def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedul
     network = _network(space)
     start = network.random_weights(np.random.default_rng(schedule.seed))
     network.layers(start)[1][-1] = mean_vector
-    steps_per_epoch = n_rows / shard_count(n_rows) / schedule.batch_size
-    epochs = min(schedule.epochs, math.ceil(ENOUGH_STEPS / steps_per_epoch))
-    schedule = replace(schedule, epochs=epochs, epochs_per_average=math.ceil(epochs / N_AVERAGES))
     with cached(into_shards(space.encode(rows), key, [F.col("x"), *space.slots()], n_rows)) as shards:
         weights = train(shards, n_rows, network, start, schedule, every_epoch=False)[-1]
     return WideAutoencoder(space, mean_vector.tolist(), weights.tolist())
