@@ -1,5 +1,6 @@
 """Reading CSV exports and JSON archives from real folders. The damaged lines are made up for the tests."""
 
+import gzip
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources import csv_files
 from txnsieve.sources.csv_files import CsvExports
 from txnsieve.sources.json_files import read_json_lines
-from txnsieve.sources.text_files import list_files, read_whole_files
+from txnsieve.sources.text_files import list_folder, read_whole_files
 
 
 def write_files(folder, files: dict[str, list[str]]) -> str:
@@ -64,14 +65,46 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, trainin
         assert Counter(row.status for row in records.collect()) == {"loaded": 900, "short": 1}
 
 
-@pytest.mark.parametrize("max_named_files", [csv_files.MAX_NAMED_FILES, 1])
-def test_rejected_files_give_no_records_however_many_there_are(spark, tmp_path, monkeypatch, max_named_files):
-    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", max_named_files)
+@pytest.mark.parametrize("max_filtered_files", [csv_files.MAX_FILTERED_FILES, 1])
+def test_rejected_files_give_no_records_however_many_there_are(spark, tmp_path, monkeypatch, max_filtered_files):
+    monkeypatch.setattr(csv_files, "MAX_FILTERED_FILES", max_filtered_files)
     narrow = dict.fromkeys(["a b+%41é.csv", "x[1]#.csv"], ["a,b", "1,2,3,4,5,6,7"])
     folder = write_files(tmp_path / "odd names", {**narrow, "kept.csv": [HEADER, "1,2,3,4,5,6,7"]})
     assert [row.file_name for row in CsvExports(spark, folder).records().collect()] == ["kept.csv"]
 
 
+def test_wide_lines_tab_lines_tab_headers_and_hidden_names(spark, tmp_path):
+    files = {
+        "lines.csv": [HEADER, "t,wide,A,1" + ",x" * 25_000, f't,"quoted",A,2,"{"y" * 50_000}"' + ',""' * 25_000, "\t"],
+        "tab header.csv": ["\t", HEADER, "t,rejected,A,3,m,y,l"],
+        "_x.csv": ["\ufeff", HEADER, "t,hidden,A,4,m,y,l\r"],
+        "_SUCCESS": [HEADER, "t,bookkeeping,A,5,m,y,l"],
+    }
+    folder = write_files(tmp_path / "exports", files)
+    (tmp_path / "exports" / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nt,packed,A,6,m,y,l".encode()))
+    exports = CsvExports(spark, folder)
+    statuses = Counter(map(tuple, exports.records().select("txn_id", "status").collect()))
+    assert statuses == Counter([(None, "short"), *((name, "loaded") for name in ("wide", "quoted", "hidden", "packed"))])
+    assert [row.file_name for row in exports.rejected_files().collect()] == ["tab header.csv"]
+
+
+def test_finding_a_header_reads_no_further(spark, tmp_path):
+    # The end of this file is cut off, which any reader that got there would report.
+    lines = "".join(f"t,T{n},A,{n * n},m,y,l\n" for n in range(200_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{lines}".encode(), 1)[:-1000])
+    assert [row.header for row in CsvExports(spark, str(tmp_path)).headers.collect()] == [HEADER]
+
+
+def test_training_reports_every_one_of_many_rejected_files(spark, tmp_path, caplog):
+    narrow = {f"narrow-{number}.csv": ["a,b"] for number in range(101)}
+    folder = write_files(tmp_path / "exports", {**narrow, "kept.csv": [HEADER, "1,2,3,4,5,6,7"]})
+    report = FolderTable(str(tmp_path / "rejected"))
+    training.train_linear(spark, CsvExports(spark, folder, report), str(tmp_path / "model"))
+    assert {row.file_name for row in report.read(spark).collect()} == set(narrow)
+    CsvExports(spark, folder).records()
+    assert all(name in caplog.text for name in narrow)
+
+
 def test_the_status_does_not_depend_on_which_columns_are_selected(spark, exports):
     counts = CsvExports(spark, exports).records().groupBy("status").count()
     assert dict(counts.collect()) == {"loaded": 3, "bad_amount": 2, "short": 1}
@@ -152,9 +185,20 @@ def test_the_schema_is_inferred_when_none_is_given(spark, archive):
 def test_files_are_listed_and_read_whole(spark, archive, tmp_path):
     (tmp_path / "archive" / "unfinished").write_text("a\nb")
     text = (tmp_path / "archive" / "one.json").read_text(encoding="utf-8")
-    expected = [("one.json", len(text.encode()), 4, text), ("unfinished", 3, 2, "a\nb")]
+    (tmp_path / "archive" / "empty").touch()
+    expected = [("empty", 0, 0, ""), ("one.json", len(text.encode()), 4, text), ("unfinished", 3, 2, "a\nb")]
     assert sorted(read_whole_files(spark, archive).collect()) == expected
-    assert sorted(row[:2] for row in list_files(spark, archive).collect()) == [row[:2] for row in expected]
+
+
+def test_no_entry_is_left_out_of_a_listing(spark, tmp_path):
+    folder = write_files(tmp_path / "a folder", {"a:b é": ["é"], ".a.crc": ["x"], "empty": []})
+    write_files(tmp_path / "a folder" / "_sub", {"inner": ["x"]})
+    assert sorted(row[:4] for row in list_folder(spark, folder).collect()) == [
+        (".a.crc", False, True, 2),
+        ("_sub", True, True, None),
+        ("a:b é", False, False, 3),
+        ("empty", False, False, 0),
+    ]
 
 
 def test_compacting_again_adds_only_new_files(spark, archive, tmp_path):

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def uri_in(folder_uri: str, name: str) -> str:
+    """The URI of a folder's entry, whatever characters its name has."""
+    return f"{folder_uri}/{quote(name)}"
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -1,7 +1,7 @@
 """Jobs that train, evaluate and save models.
 
-A training job's ``source`` is the path of CSV exports, or a DataFrame whose first seven columns are the
-transaction fields.
+A training job's ``source`` is the path of CSV exports, a ``CsvExports`` with a table for its rejected files, or a
+DataFrame whose first seven columns are the transaction fields.
 """
 
 import logging
@@ -31,7 +31,7 @@ from txnsieve.sources.literal import literal_rows
 
 log = logging.getLogger(__name__)
 
-Source = str | DataFrame
+Source = str | CsvExports | DataFrame
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ class ClusterFit:
 
 def training_records(spark: SparkSession, source: Source) -> DataFrame:
     """The source's transactions with their ``event_time``. Fields go by name if all are there, else by position."""
-    rows = CsvExports(spark, source).records() if isinstance(source, str) else source
+    source = CsvExports(spark, source) if isinstance(source, str) else source
+    rows = source if isinstance(source, DataFrame) else source.records()
     named = rows if set(TRANSACTION_FIELDS) <= set(rows.columns) else rename_by_position(rows)
     converted = {"amount": F.col("amount").try_cast("double"), "event_time": event_time()}
     return named.select(*TRANSACTION_FIELDS).withColumns(converted)
@@ -55,7 +56,7 @@ def training_records(spark: SparkSession, source: Source) -> DataFrame:
 def training_features(spark: SparkSession, source: Source) -> DataFrame:
     """Amount and categories of the records with a finite amount. CSV is parsed once, however often they are read."""
     features = with_finite_amount(training_records(spark, source)).select("amount", *CATEGORY_FIELDS)
-    return written(features) if isinstance(source, str) else features
+    return features if isinstance(source, DataFrame) else written(features)
 
 
 def train_linear(spark: SparkSession, source: Source, model_path: str) -> DataFrame:

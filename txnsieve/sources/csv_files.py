@@ -1,68 +1,66 @@
 """Reading CSV exports whose headers differ from file to file.
 
-Columns are taken by position, so header names do not matter. A file whose header has fewer than seven
-fields cannot be mapped and is rejected. Lines of nothing but white space are skipped. Spark's
-``CSVHeaderChecker`` warns about every file, since no header has these column names; that is expected.
+A file's first line that holds more than spaces is its header. Columns are taken by position, so header names do not
+matter, and a file whose header has fewer than seven fields cannot be mapped and is rejected. A field may stand in
+quotes, with a doubled quote for a quote; a backslash is plain text.
+
+Lines are read as text and split by expressions, because Spark's CSV reader drops lines of tabs and fails on very wide
+ones. Headers are read by the executors through PyArrow, which stops at the header, so the files must lie on a store
+that PyArrow can open too.
 """
 
 import logging
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsieve import files
 from txnsieve.functions.amounts import DECIMAL_NUMBER, parse_number
-from txnsieve.functions.expressions import array_literal
+from txnsieve.functions.expressions import array_literal, with_columns_once
 from txnsieve.operators.skew import broadcast_if_small
 from txnsieve.schemas import TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed
-from txnsieve.sources.text_files import file_name
+from txnsieve.session import ship_with_tasks
+from txnsieve.sinks.tables import Table
+from txnsieve.sources.literal import literal_rows
+from txnsieve.sources.text_files import HIDDEN_PREFIXES, file_name, folder_entries, open_text
 
+ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-# A doubled quote stands for a quote; a backslash is plain text.
-DIALECT = {"quote": '"', "escape": '"'}
+# One field with the comma after it.
+FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # Column types from narrowest to widest.
 COLUMN_TYPES = ("bigint", "double", "string")
-MAX_NAMED_FILES = 100
-
-
-def _field_count(line: Column) -> Column:
-    return F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
-
-
-def _text_schema(names: list[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
-def _narrowest_type(value: Column) -> Column:
-    return (
-        F.when(value.rlike(r"\A[+-]?\d{1,18}\z"), COLUMN_TYPES.index("bigint"))
-        .when(value.rlike(DECIMAL_NUMBER) | (value == "NaN"), COLUMN_TYPES.index("double"))
-        .otherwise(COLUMN_TYPES.index("string"))
-    )
+FILE_SCHEMA = "file_path string, file_name string"
+# Up to this many rejected files are left out by a filter, and more by a join.
+MAX_FILTERED_FILES = 100
+LINES_PER_BATCH = 10_000
 
 
 class CsvExports:
-    """The CSV files at a path, which may be a file, a folder or a pattern."""
+    """The CSV files at a path, which may be a file, a folder or a pattern.
+
+    In a folder, a name that starts with a dot or an underscore is bookkeeping unless it ends in ``.csv``. Rejected
+    files are appended to the table ``rejected``, or else logged one by one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, rejected: Table | None = None):
+        self.spark, self.path, self.rejected = spark, path, rejected
 
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file: ``file_path``, ``file_name``, ``header`` and its ``n_fields``.
-
-        Like Spark's CSV reader, this looks for the header in a file's first split.
-        """
-        lines = (
-            self.spark.read.text(self.path)
-            .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
-            .select("_metadata.file_path", file_name(), "value", F.monotonically_increasing_id().alias("position"))
-        )
-        headers = lines.groupBy("file_path", "file_name").agg(F.min_by("value", "position").alias("header"))
-        return checkpointed(headers.withColumn("n_fields", _field_count(F.col("header"))))
+        """One row per file that has a header: ``file_path``, ``file_name``, ``header`` and its ``n_fields``."""
+        listed = self.spark.read.format("binaryFile").load(self.path).select("_metadata.file_path", file_name())
+        if self._hidden_files is not None:
+            listed = listed.union(self._hidden_files)
+        headers = listed.mapInArrow(_read_headers, f"{FILE_SCHEMA}, header string").dropna()
+        return checkpointed(headers.withColumn("n_fields", F.size(_raw_fields(F.col("header")))))
 
     def rejected_files(self) -> DataFrame:
         """The rows of :attr:`headers` that are too narrow for a transaction."""
@@ -72,16 +70,19 @@ class CsvExports:
         """One row per line of the accepted files: ``file_name``, the seven fields and ``status``.
 
         ``status`` is ``short`` (fewer than seven fields), ``bad_amount`` (an amount that is no finite number)
-        or ``loaded``. Empty fields are null and nothing is trimmed. Rejected files are logged.
+        or ``loaded``. Empty fields are null and nothing is trimmed. Every rejected file is reported.
         """
-        lines = self._without_rejected(self._read_fields(list(TRANSACTION_FIELDS)))
-        is_short = F.col("txn_location").isNull() & (_field_count(F.col("uneven_line")) < len(TRANSACTION_FIELDS))
+        n_fields = len(TRANSACTION_FIELDS)
+        lines = self._without_rejected(self._body_lines())
+        split = with_columns_once(lines, {"raw": _raw_fields(F.col("line"), n_fields + 1)})
+        fields = {name: _unquoted(F.get("raw", place)) for place, name in enumerate(TRANSACTION_FIELDS)}
+        converted = {"amount_text": F.col("amount"), "amount": parse_number(F.col("amount"))}
         status = (
-            F.when(is_short, "short")
+            F.when(F.size("raw") < n_fields, "short")
             .when(F.col("amount_text").isNotNull() & F.col("amount").isNull(), "bad_amount")
             .otherwise("loaded")
         )
-        typed = lines.withColumns({"amount_text": F.col("amount"), "amount": parse_number(F.col("amount"))})
+        typed = split.withColumns(fields).withColumns(converted)
         return typed.select("file_name", *TRANSACTION_FIELDS, status.alias("status"))
 
     def infer_columns(self) -> DataFrame:
@@ -89,48 +90,108 @@ class CsvExports:
 
         Each file is typed on its own, from all of its values, and rejected files are included.
         """
-        width = self.headers.agg(F.max("n_fields")).first()[0] or 1
-        names = [f"field_{position}" for position in range(width)]
+        value = _unquoted(F.col("raw"))
         usage = (
-            self._read_fields(names)
-            .select("file_path", F.posexplode(F.array(*names)).alias("position", "value"))
-            .where(F.col("value").isNotNull())
+            self._body_lines()
+            .select("file_path", F.posexplode(_raw_fields(F.col("line"))).alias("position", "raw"))
+            .where(value.isNotNull())
             .groupBy("file_path", "position")
-            .agg(F.count("*").alias("n_filled"), F.max(_narrowest_type(F.col("value"))).alias("type_no"))
+            .agg(F.count("*").alias("n_filled"), F.max(_narrowest_type(value)).alias("type_no"))
         )
-        header_names = F.slice(F.array(*(F.col("names")[name] for name in names)), 1, F.col("n_fields"))
-        columns = self.headers.withColumn("names", F.from_csv("header", _text_schema(names), DIALECT)).select(
-            "file_path", "file_name", "n_fields", F.posexplode(header_names).alias("position", "header_name")
+        columns = self.headers.select(
+            "file_path", "file_name", "n_fields", F.posexplode(_raw_fields(F.col("header"))).alias("position", "raw")
         )
         target = F.get(array_literal(TRANSACTION_FIELDS, "string"), "position")
         return columns.join(usage, ["file_path", "position"], "left").select(
             "file_name",
             (F.col("position") + 1).alias("position_no"),
-            "header_name",
+            value.alias("header_name"),
             F.when(F.col("n_fields") >= len(TRANSACTION_FIELDS), target).alias("target_name"),
             F.coalesce("n_filled", F.lit(0)).alias("n_filled"),
             F.coalesce(F.get(array_literal(COLUMN_TYPES, "string"), "type_no"), F.lit("string")).alias("data_type"),
         )
 
+    @cached_property
+    def _hidden_files(self) -> DataFrame | None:
+        """The exports that Spark's readers refuse for their names; they do take an underscore with an equals sign."""
+        names = [entry.base_name for entry in folder_entries(self.spark, self.path) if entry.is_file]
+        hidden = [name for name in names if name.startswith(HIDDEN_PREFIXES) and name.lower().endswith(".csv")]
+        hidden = [name for name in hidden if name.startswith(".") or "=" not in name]
+        if not hidden:
+            return None
+        folder = files.as_uri(self.spark, self.path)
+        return literal_rows(self.spark, [(files.uri_in(folder, name), name) for name in hidden], FILE_SCHEMA)
+
+    def _body_lines(self) -> DataFrame:
+        """``file_path``, ``file_name`` and ``line`` of the lines after each header that hold more than spaces."""
+        lines = self.spark.read.text(self.path).select(
+            "_metadata.file_path", file_name(), "_metadata.file_block_start", F.col("value").alias("line")
+        )
+        if self._hidden_files is not None:
+            schema = f"{FILE_SCHEMA}, file_block_start bigint, line string"
+            lines = lines.union(self._hidden_files.mapInArrow(_read_lines, schema))
+        # The lines of a split reach their task in order, so the header is the first line of a file's first split.
+        starts_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
+        is_header = starts_split(F.xxhash64("file_path", "file_block_start")) & (F.col("file_block_start") == 0)
+        marked = lines.where(F.trim("line") != "").withColumn("is_header", is_header)
+        return marked.where(~F.col("is_header")).select("file_path", "file_name", "line")
+
     def _without_rejected(self, lines: DataFrame) -> DataFrame:
-        """Log the rejected files and leave out their lines. If they are few, they are not even opened again."""
+        """Report the rejected files and leave out their lines."""
         rejected = self.rejected_files().select("file_path", "file_name")
-        first = rejected.orderBy("file_path").take(MAX_NAMED_FILES + 1)
-        if first:
-            names = ", ".join(row.file_name for row in first[:MAX_NAMED_FILES])
-            log.warning("rejected CSV files with fewer than seven columns, starting with: %s", names)
-        if len(first) > MAX_NAMED_FILES:
-            return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
-        return lines.where(~F.col("file_path").isin([row.file_path for row in first]))
-
-    def _read_fields(self, names: list[str]) -> DataFrame:
-        """The leading fields of each line as text. ``uneven_line`` keeps a line with more or fewer fields."""
-        # A parser that skips unselected columns no longer notices how many fields a line has.
-        scan = self.spark.read.option("columnPruning", False).csv(
-            self.path,
-            schema=_text_schema([*names, "uneven_line"]),
-            header=True,
-            columnNameOfCorruptRecord="uneven_line",
-            **DIALECT,
-        )
-        return scan.select("_metadata.file_path", file_name(), "*")
+        first = rejected.orderBy("file_path").take(MAX_FILTERED_FILES + 1)
+        are_few = len(first) <= MAX_FILTERED_FILES
+        if self.rejected:
+            self.rejected.append(self.rejected_files())
+        else:
+            for row in first if are_few else rejected.toLocalIterator():
+                log.warning("rejected a CSV file with fewer than seven columns: %s", row.file_name)
+        if are_few:
+            return lines.where(~F.col("file_path").isin([row.file_path for row in first]))
+        return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
+
+
+def _raw_fields(line: Column, limit: int = -1) -> Column:
+    """A line's fields with their quotes. Of a line without quotes, at most ``limit`` are told apart."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", limit))
+
+
+def _unquoted(raw: Column) -> Column:
+    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
+    return F.when(raw.isin("", '""'), None).when(is_quoted, inner).otherwise(raw)
+
+
+def _narrowest_type(value: Column) -> Column:
+    return (
+        F.when(value.rlike(r"\A[+-]?\d{1,18}\z"), COLUMN_TYPES.index("bigint"))
+        .when(value.rlike(DECIMAL_NUMBER) | (value == "NaN"), COLUMN_TYPES.index("double"))
+        .otherwise(COLUMN_TYPES.index("string"))
+    )
+
+
+def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    previous = None
+    for batch in batches:
+        keys = batch.to_numpy()
+        yield pa.array(np.append(keys[0] != previous, keys[1:] != keys[:-1]))
+        previous = keys[-1]
+
+
+def _read_header(uri: str) -> str | None:
+    with open_text(uri) as text:
+        return next((line.removesuffix("\n") for line in text if line.strip(" \n")), None)
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for listed in batches:
+        yield listed.append_column("header", pa.array(map(_read_header, listed["file_path"].to_pylist()), pa.string()))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for listed in batches for file in listed.to_pylist()):
+        with open_text(file["file_path"]) as text:
+            while lines := [line.removesuffix("\n") for line in islice(text, LINES_PER_BATCH)]:
+                constants = {name: pa.repeat(value, len(lines)) for name, value in file.items()}
+                yield pa.record_batch({**constants, "file_block_start": pa.repeat(0, len(lines)), "line": lines})

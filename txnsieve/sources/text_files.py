@@ -1,14 +1,48 @@
 """Listing a folder and reading its files as raw text.
 
-Files whose names start with a dot or an underscore are unfinished or bookkeeping, and are skipped.
+Files whose names start with a dot or an underscore are unfinished or bookkeeping. They are listed, but not read.
 """
 
+import io
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsieve import files
 from txnsieve.functions.text import utf8_text
+from txnsieve.session import ship_with_tasks
+from txnsieve.sources.literal import literal_rows
 from txnsieve.sources.topics import MAX_BATCH_BYTES
 
+ship_with_tasks(__name__)
+
+HIDDEN_PREFIXES = (".", "_")
+ENTRY_SCHEMA = "entry_name string, is_folder boolean, is_hidden boolean, n_bytes bigint, modified timestamp"
+
+
+def _in_arrow_store(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI as Spark spells it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%:/@")))
+
+
+def open_text(uri: str) -> io.TextIOBase:
+    """A file as lines of UTF-8 text that are read only as far as they are used. Works on executors too."""
+    file_system, path = _in_arrow_store(uri)
+    return io.TextIOWrapper(file_system.open_input_stream(path), encoding="utf-8-sig", errors="replace")
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[FileInfo]:
+    """Everything directly in a folder, or nothing if ``path`` is none.
+
+    Spark's own listing leaves out empty and hidden files, and Hadoop's those that look like checksums.
+    """
+    file_system, folder = _in_arrow_store(files.as_uri(spark, path))
+    is_folder = file_system.get_file_info(folder).type == FileType.Directory
+    return file_system.get_file_info(FileSelector(folder)) if is_folder else []
+
 
 def file_name() -> Column:
     """The name of the file that a scanned row came from. Spark reports it percent-encoded."""
@@ -18,24 +52,30 @@ def file_name() -> Column:
 
 
 def _visible(scan: DataFrame) -> DataFrame:
-    return scan.where(~F.substring("_metadata.file_name", 1, 1).isin(".", "_"))
+    return scan.where(~F.substring("_metadata.file_name", 1, 1).isin(*HIDDEN_PREFIXES))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, size and modification time of every non-empty file, without opening any."""
-    return _visible(spark.read.format("binaryFile").load(folder)).select(
-        file_name(), F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified")
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of ``ENTRY_SCHEMA`` per file or subfolder directly in a folder, without opening any."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    entries = (
+        (entry.base_name, not entry.is_file, entry.base_name.startswith(HIDDEN_PREFIXES), entry.size, entry.mtime)
+        for entry in folder_entries(spark, folder)
     )
+    return literal_rows(spark, entries, ENTRY_SCHEMA)
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file, with its size, line count and text. Use :func:`read_lines` for huge files."""
+    """One row per file, with its size, line count and text. Use :func:`read_lines` for huge files."""
+    empty = list_folder(spark, folder).where("n_bytes = 0 AND NOT is_hidden").selectExpr("entry_name", "0", "0", "''")
     line_feeds = F.octet_length("content") - F.octet_length(F.replace("content", F.lit("\n")))
     unfinished_line = (~F.col("content").endswith("\n")).cast("bigint")
     return (
         _visible(spark.read.format("binaryFile").load(folder))
         .select(file_name(), F.col("length").alias("n_bytes"), utf8_text(F.col("content")).alias("content"))
         .select("file_name", "n_bytes", (line_feeds + unfinished_line).alias("n_lines"), "content")
+        .union(empty)
     )
 
 
