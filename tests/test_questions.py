@@ -3,41 +3,63 @@
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from txnsieve.jobs.answers import answer_questions
 from txnsieve.jobs.table_index import card_words
-from txnsieve.operators import similarity
+from txnsieve.operators import neighbours, similarity
 from txnsieve.operators.embedding import fill_embeddings, word_vectors
 from txnsieve.plans import analysis
 from txnsieve.schemas import RESULT_SCHEMA
+from txnsieve.scratch import written
 from txnsieve.sources.literal import literal_rows
 from txnsieve.sources.tables import TABLE_SCHEMAS, read_table
 
 
+def embedded(spark, vectors):
+    flat = pa.array(vectors.astype(np.float32).ravel())
+    embeddings = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * 64, flat)
+    return spark.createDataFrame(pa.table({"question_id": np.arange(len(vectors)), "embedding": embeddings}))
+
+
+def share_near_enough(questions, vectors, n_checked: int) -> float:
+    found = neighbours.similar_questions(questions).orderBy("question_id", "rank_no").toArrow().to_pandas()
+    assert len(found) == 3 * len(vectors)
+    found, vectors = found[: 3 * n_checked], vectors.astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units[:n_checked] @ units.T
+    np.fill_diagonal(cosines, -9)
+    np.testing.assert_allclose(found.similarity, cosines[found.question_id, found.neighbour_id])
+    return (found.similarity >= -np.sort(np.partition(-cosines, 3)[:, :3]).ravel() - 0.05).mean()
+
+
 def test_cells_stay_small_and_neighbours_good_when_a_third_are_copies(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_CELL_ROWS", 300)
-    monkeypatch.setattr(similarity, "MEAN_CELL_ROWS", 150)
-    monkeypatch.setattr(similarity, "VECTORS_PER_TASK", 1000)
+    for name, value in {"MAX_CELL_ROWS": 200, "MEAN_CELL_ROWS": 150, "MAX_PIVOTS_PER_SET": 20}.items():
+        monkeypatch.setattr(neighbours, name, value)
     random = np.random.default_rng(8)
     vectors = random.normal(size=(6, 64))[random.integers(0, 6, 3000)] + 0.8 * random.normal(size=(3000, 64))
     vectors[:1000] = vectors[0]
-    vectors = vectors.astype(np.float32)
-    questions = literal_rows(spark, enumerate(vectors), "question_id bigint, embedding array<float>")
-    assert similarity._small_cells(questions).groupBy("cell").count().agg(F.max("count")).first()[0] <= 300
-
-    found = similarity.similar_questions(questions).orderBy("question_id", "rank_no").toPandas()
-    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    cosines = units @ units.T - 9 * np.eye(3000)
-    best = -np.sort(-cosines)[:, :3]
-    np.testing.assert_allclose(found.similarity, cosines[found.question_id, found.neighbour_id])
-    assert (found.similarity >= best.ravel() - 0.05).mean() >= 0.95
+    questions = embedded(spark, vectors)
+    sizes = neighbours.in_cells(questions, 3000, 4, 0).groupBy("cell", "part").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 300
+    assert share_near_enough(questions, vectors, 3000) >= 0.95
+
+
+def test_neighbours_are_good_among_many_unclustered_vectors(spark):
+    vectors = np.random.default_rng(1).normal(size=(30_000, 64))
+    assert share_near_enough(written(embedded(spark, vectors)), vectors, 500) >= 0.9
+
+
+def test_even_few_questions_are_searched_in_several_cells(spark):
+    questions = embedded(spark, np.random.default_rng(2).normal(size=(100, 64)))
+    assert neighbours.in_cells(questions, 100, 4, 0).select("cell").distinct().count() == neighbours.MIN_CELLS
 
 
 def test_a_question_gets_all_others_if_there_are_fewer_than_three(spark):
     questions = literal_rows(spark, enumerate(np.eye(2, 64)), "question_id bigint, embedding array<float>")
-    assert sorted(similarity.similar_questions(questions).collect()) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
-    assert similarity.similar_questions(questions.limit(0)).collect() == []
+    assert sorted(neighbours.similar_questions(questions).collect()) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
+    assert neighbours.similar_questions(questions.limit(0)).collect() == []
 
 
 def test_held_out_cards_are_embedded_near_their_true_embeddings(spark, small_tables):

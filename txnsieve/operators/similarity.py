@@ -6,8 +6,6 @@ best few, so pairs never become rows.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.amounts import is_finite
-from txnsieve.functions.expressions import uniform_draw
-from txnsieve.operators.skew import attach
-from txnsieve.scratch import checkpointed, written
 from txnsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,11 +24,6 @@ MAX_BROADCAST_CARDS = 50_000
 VECTORS_PER_TASK = 20_000
 SIMILARITIES_AT_ONCE = 2**18
 
-MAX_CELL_ROWS = 4096
-MEAN_CELL_ROWS = 512
-PIVOTS_PER_SPLIT = (16, 1024)
-CELLS_PER_QUESTION = 3
-
 
 def is_usable(embedding: Column) -> Column:
     """Whether an embedding has ``DIMENSIONS`` finite entries that are not all zero."""
@@ -42,12 +32,13 @@ def is_usable(embedding: Column) -> Column:
     return F.coalesce(is_whole & is_finite(low) & is_finite(high) & ((low != 0) | (high != 0)), F.lit(False))
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
+def unit_vectors(rows: pa.Table) -> np.ndarray:
+    """The rows' usable embeddings, each scaled to length 1."""
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, DIMENSIONS)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _best_matches(
+def best_matches(
     vectors: np.ndarray, candidates: np.ndarray, k: int, decimals: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each vector, the positions of its k most similar candidates, ties to the first, and the similarities."""
@@ -63,7 +54,8 @@ def _best_matches(
     return positions, np.einsum("id,ikd->ik", vectors, candidates[positions])
 
 
-def _keep_best(matches: DataFrame, match_id: str, k: int) -> DataFrame:
+def keep_best(matches: DataFrame, match_id: str, k: int) -> DataFrame:
+    """Each question's k matches with the highest ``similarity``, with their ``rank_no``."""
     order = Window.partitionBy("question_id").orderBy(F.round("similarity", RANK_DECIMALS).desc(), match_id)
     return matches.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
 
@@ -80,7 +72,7 @@ def nearest_tables(questions: DataFrame, cards: DataFrame, k: int = 3) -> DataFr
 
     def search(asked: pa.Table, catalogue: pa.Table) -> pa.Table:
         catalogue = catalogue.sort_by("table_id")
-        positions, similarities = _best_matches(_unit_vectors(asked), _unit_vectors(catalogue), k, RANK_DECIMALS)
+        positions, similarities = best_matches(unit_vectors(asked), unit_vectors(catalogue), k, RANK_DECIMALS)
         asker, rank = np.indices(positions.shape, dtype=np.int32).reshape(2, -1)
         return pa.table(
             {
@@ -106,92 +98,12 @@ def nearest_tables(questions: DataFrame, cards: DataFrame, k: int = 3) -> DataFr
     asked = questions.withColumn("chunk", _part_of("question_id", n_chunks)).withColumn("block", _every_part(n_blocks))
     listed = cards.withColumn("chunk", _every_part(n_chunks)).withColumn("block", _part_of("table_id", n_blocks))
     matches = asked.groupBy("chunk", "block").cogroup(listed.groupBy("chunk", "block")).applyInArrow(search, schema)
-    return _keep_best(matches, "table_id", k)
+    return keep_best(matches, "table_id", k)
 
 
-def _part_of(key: str, n_parts: Column | int) -> Column:
+def _part_of(key: str, n_parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("int")
 
 
-def _every_part(n_parts: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts).cast("int") - 1))
-
-
-def similar_questions(questions: DataFrame, k: int = 3) -> DataFrame:
-    """For each question with a usable embedding, k other questions that are near it, with their true similarity.
-
-    Questions are gathered into cells around randomly drawn pivots. Each joins its ``CELLS_PER_QUESTION`` nearest
-    cells, so neighbours parted by one boundary still meet in another cell. Cells above ``MAX_CELL_ROWS`` are
-    divided again, and only then searched, so the work grows in step with the number of questions. A few fixed
-    questions join every search, which gives k neighbours even to a question alone in its cells.
-    """
-    points = questions.where(is_usable(F.col("embedding"))).select("question_id", "embedding")
-    spares = points.orderBy("question_id").limit(k + 1).toArrow()
-    spare_ids, spare_vectors = spares["question_id"].to_numpy(), _unit_vectors(spares)
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("question_id")
-        ids, vectors = cell["question_id"].to_numpy(), _unit_vectors(cell)
-        is_new = ~np.isin(spare_ids, ids)
-        positions, similarities = _best_matches(vectors, np.vstack([vectors, spare_vectors[is_new]]), k + 1)
-        neighbours = np.concatenate([ids, spare_ids[is_new]])[positions]
-        is_other = neighbours != ids[:, None]
-        askers = np.repeat(ids, is_other.sum(axis=1))
-        found = {"question_id": askers, "neighbour_id": neighbours[is_other], "similarity": similarities[is_other]}
-        return pa.table(found)
-
-    matches = (
-        _small_cells(points)
-        .groupBy("cell")
-        .applyInArrow(search, "question_id bigint, neighbour_id bigint, similarity double")
-        .repartition("question_id")
-        .groupBy("question_id", "neighbour_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return _keep_best(matches, "neighbour_id", k).select("question_id", "rank_no", "neighbour_id", "similarity")
-
-
-def _small_cells(points: DataFrame) -> DataFrame:
-    """The points, some of them several times, each in a ``cell`` of at most ``MAX_CELL_ROWS``."""
-    pending, finished = points.withColumn("cell", F.lit(0).cast("bigint")), []
-    for depth in count():
-        crowded = checkpointed(pending.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, finished, pending)
-        sized = attach(pending, crowded, ["cell"], size="count", how="left")
-        finished.append(sized.where(F.col("count").isNull()).drop("count"))
-        pending = written(_split_cells(sized.where(F.col("count").isNotNull()), depth))
-
-
-def _split_cells(points: DataFrame, depth: int) -> DataFrame:
-    """Move each point to the cells of its nearest pivots, which are drawn from its present cell."""
-    n_homes = 1 if depth else CELLS_PER_QUESTION
-    fewest, most = PIVOTS_PER_SPLIT
-    n_pivots = F.least(F.greatest(F.col("count") * n_homes / MEAN_CELL_ROWS, F.lit(fewest)), F.lit(most))
-    n_chunks = F.ceil(F.col("count") / VECTORS_PER_TASK)
-    is_pivot = uniform_draw(depth, "question_id", "cell") * F.col("count") < n_pivots
-    # The aliases let Spark tell the two sides of the cogroup apart.
-    own_columns = [F.col(name).alias(name) for name in ("question_id", "embedding", "cell")]
-    pivots = points.where(is_pivot).select(*own_columns, _every_part(n_chunks).alias("chunk"))
-
-    def move(members: pa.Table, drawn: pa.Table) -> pa.Table:
-        members = members.select(["question_id", "embedding", "cell"]).sort_by("question_id")
-        if not len(members) or not len(drawn):
-            return members.append_column("pivot", pa.array(np.zeros(len(members), dtype=np.int64)))
-        homes, _ = _best_matches(_with_jitter(members), _with_jitter(drawn.sort_by("question_id")), n_homes)
-        copies = members.take(np.repeat(np.arange(len(members)), homes.shape[1]))
-        return copies.append_column("pivot", pa.array(homes.ravel()))
-
-    moved = (
-        points.withColumn("chunk", _part_of("question_id", n_chunks))
-        .groupBy("cell", "chunk")
-        .cogroup(pivots.groupBy("cell", "chunk"))
-        .applyInArrow(move, "question_id bigint, embedding array<float>, cell bigint, pivot bigint")
-    )
-    return moved.select("question_id", "embedding", F.xxhash64("cell", "pivot").alias("cell"))
-
-
-def _with_jitter(rows: pa.Table) -> np.ndarray:
-    """Unit vectors with a few tiny random coordinates more, so that copies of one vector spread over its pivots."""
-    jitter = np.random.default_rng(abs(rows["question_id"][0].as_py())).normal(size=(len(rows), 8))
-    return np.hstack([_unit_vectors(rows), 1e-3 * jitter / np.linalg.norm(jitter, axis=1, keepdims=True)])
+def _every_part(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))

@@ -7,8 +7,9 @@ from txnsieve.functions.expressions import array_literal
 from txnsieve.jobs.answers import answer_questions
 from txnsieve.jobs.table_index import INDEX_SCHEMA, build_table_index
 from txnsieve.operators import reports
+from txnsieve.operators.neighbours import similar_questions
 from txnsieve.operators.outliers import amount_extremes
-from txnsieve.operators.similarity import nearest_tables, similar_questions
+from txnsieve.operators.similarity import nearest_tables
 from txnsieve.plans.inputs import Workspace, stored
 from txnsieve.sinks.jdbc import JdbcTable, range_predicates
 from txnsieve.sources.tables import read_table, table_path
