@@ -1,6 +1,7 @@
 """The ready-made queries that SQL cannot state, checked against slow and obvious versions."""
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,16 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force as slow
 from tests.compare import run_duckdb
-from tests.samples import history_rows
+from tests.samples import history_rows, message_rows
 from txnsieve.models.network import Network
 from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
-from txnsieve.plans import analysis, history, scoring, streams, topic, training
+from txnsieve.operators.messages import parse_as_exact_text
+from txnsieve.operators.neighbours import similar_questions
+from txnsieve.plans import history, scoring, streams, topic, training
 from txnsieve.plans.common_sql import RECORDS, TIMED
 from txnsieve.plans.inputs import scorable_history
 from txnsieve.schemas import ADDRESS, CATEGORY_FIELDS, TEXT_FIELDS
-from txnsieve.sources.tables import table_path
+from txnsieve.sources.tables import read_table, table_path
 
 
 def ordered(result, *keys) -> pd.DataFrame:
@@ -39,7 +42,15 @@ def test_text_fields_are_those_of_the_record(spark, tables):
     found, expected = ordered(topic.parse_transaction_strings(spark, tables), *ADDRESS), records(tables, "records")
     pd.testing.assert_frame_equal(found[list(TEXT_FIELDS)], expected[list(TEXT_FIELDS)])
     for text, original in zip(found.amount, expected.amount_text):
-        assert text == original or text.strip('"') == original or float(text) == float(original)
+        assert text == original or text.strip('"') == original or Decimal(text) == Decimal(original)
+
+
+def test_long_numbers_are_kept_exactly_as_text(spark):
+    numbers = ["99999999999999.99", "1.00499999999999999999", "-1e400", "1e-400", "12.50", "1" * 30]
+    template = '{"Merchant": "a \\"1.5\\" o\'clock", "x": {"Amount": -2}, "y": NaN, "Amount": %s}'
+    found = parse_as_exact_text(message_rows(spark, [template % text for text in [*numbers, '"1234567890123456 x"']]))
+    *amounts, text = [row.amount for row in found.collect()]
+    assert list(map(Decimal, amounts)) == list(map(Decimal, numbers)) and text == "1234567890123456 x"
 
 
 def test_estimated_merchant_percentiles_have_nearly_the_right_rank(spark, medium_tables):
@@ -184,12 +195,13 @@ def test_estimated_silhouettes_are_near_those_of_all_pairs_and_repeatable(spark,
     assert found.equals(again)
 
 
-def test_similar_questions_are_the_true_neighbours_while_they_fit_one_cell(spark, tables):
+def test_similar_questions_are_the_true_neighbours_if_no_error_is_allowed(spark, tables):
     questions = pd.read_parquet(table_path(tables, "analyst_questions")).set_index("question_id").embedding.dropna()
     usable = questions[[len(vector) == 64 and np.isfinite(vector).all() and vector.any() for vector in questions]]
     units = pd.DataFrame({key: vector / np.linalg.norm(vector.astype(float)) for key, vector in usable.items()})
     cosines = units.T @ units
-    found = ordered(analysis.approx_similar_questions(spark, tables), "question_id", "rank_no")
+    asked = read_table(spark, tables, "analyst_questions")
+    found = ordered(similar_questions(asked, tolerance=0, share=1), "question_id", "rank_no")
     assert set(found.question_id) == set(usable.index)
     for question_id, rows in found.groupby("question_id"):
         others = cosines[question_id].drop(question_id)

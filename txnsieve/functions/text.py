@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 UNPARSED = "_unparsed"
+JSON_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+# Everything up to the next number that is outside of all strings, and then that number.
+NEXT_NUMBER = rf"""\G((?:{JSON_STRING}|[^"'\d-]++|-(?!\d))*+)(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"""
 
 
 def utf8_text(data: Column) -> Column:
@@ -12,6 +15,11 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def numbers_quoted(json_text: Column) -> Column:
+    """Well-formed JSON with each number turned into a string, so that no parser rounds it to a double."""
+    return F.regexp_replace(json_text, NEXT_NUMBER, '$1"$2"')
+
+
 def text_members(*names: str) -> StructType:
     """A schema that reads each named JSON member as text, whatever its JSON type."""
     return StructType([StructField(name, StringType()) for name in names])

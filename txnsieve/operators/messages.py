@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.functions.amounts import is_finite, parse_number, to_cents
 from txnsieve.functions.expressions import fields_once, with_columns_once
-from txnsieve.functions.text import UNPARSED, json_members, text_members, utf8_text
+from txnsieve.functions.text import UNPARSED, json_members, numbers_quoted, text_members, utf8_text
 from txnsieve.schemas import ADDRESS, MAX_TEXT_LENGTH, MEMBER_NAMES, MONEY, TEXT_FIELDS, TRANSACTION_FIELDS
 
 
@@ -41,6 +41,18 @@ def parse_as_text(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("is_malformed", F.col(UNPARSED).isNotNull()).drop(UNPARSED)
 
 
+def parse_as_exact_text(messages: DataFrame) -> DataFrame:
+    """:func:`parse_as_text`, with an ``amount`` that denotes exactly the number that was sent.
+
+    The parser spells a fraction through a double, which keeps 15 digits. The few messages that hold a longer number or
+    a huge exponent are read again with their numbers in quotes.
+    """
+    member = MEMBER_NAMES["amount"]
+    as_written = F.from_json(numbers_quoted(value_text()), text_members(member))[member]
+    is_at_risk = F.col("amount").rlike(r'\A(?:-?\d|"?-?Inf)') & value_json().rlike(r"\d(?:[\d.]{15}|[eE][+-]?\d{3})")
+    return parse_as_text(messages).withColumn("amount", F.coalesce(F.when(is_at_risk, as_written), "amount"))
+
+
 def _amount_as_written() -> Column:
     """Round the text in ``amount`` to cents.
 
