@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide how they behave on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnsieve.plans import analysis, history, scoring, topic, training
 from txnsieve.scratch import scratch_folder
@@ -55,14 +57,20 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_tables,
     assert not any(step in plan for step in ("SinglePartition", "CartesianProduct", "NestedLoop"))
 
 
-def test_only_a_topic_too_small_to_split_is_dealt_out(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(standard_tables, "BYTES_WORTH_A_TASK", 2**14)
-    small = standard_tables.topic_to_parse(spark, medium_tables)
-    monkeypatch.setattr(standard_tables, "LEAST_SPLIT_BYTES", 2**15)
-    large = standard_tables.topic_to_parse(spark, medium_tables)
-    assert (small.n_tasks, large.n_tasks) == (8, None)
-    assert sorted(small.snapshot(spark).collect()) == sorted(large.snapshot(spark).collect())
+def test_a_topic_is_dealt_out_only_at_the_callers_wish(spark, medium_tables, capsys):
+    plain = standard_tables.retained_topic(medium_tables)
+    dealt = replace(plain, n_tasks=5).snapshot(spark)
+    assert "Exchange" not in plan_of(topic.parse_transaction_typed(spark, medium_tables), capsys)
+    assert dealt.rdd.getNumPartitions() == 5 and sorted(dealt.collect()) == sorted(plain.snapshot(spark).collect())
+
+
+def test_scoring_picks_the_current_of_over_a_thousand_models(spark, small_tables, tmp_path):
+    current = standard_tables.read_table(spark, small_tables, "kmeans_models").orderBy(F.desc("model_id")).limit(1)
+    many = current.withColumn("model_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(1001))))
+    many.write.parquet(standard_tables.table_path(str(tmp_path), "kmeans_models"))
+    (tmp_path / "txn_history.parquet").symlink_to(standard_tables.table_path(small_tables, "txn_history"))
+    found, expected = (scoring.score_history_kmeans(spark, folder) for folder in (str(tmp_path), small_tables))
+    assert found.collect() == expected.collect()
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

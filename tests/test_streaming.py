@@ -18,7 +18,8 @@ from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel
 from txnsieve.models.store import save_model
 from txnsieve.plans import inputs, streams_sql
-from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, QUARANTINE_SCHEMA, RESULT_SCHEMA, TRANSACTION_FIELDS
+from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, QUARANTINE_SCHEMA, RESULT_SCHEMA
+from txnsieve.sinks import bucketed
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
 from txnsieve.sinks.tables import FolderTable
@@ -112,8 +113,33 @@ def test_redelivered_records_are_stored_once(spark, site, awkward_tables):
     site.run_with_mishaps(
         lambda: ingest.drop_redelivered(spark, site.topic, path, site.checkpoint, drain=True), awkward_tables
     )
-    stored = ingest.distinct_transactions(path).read(spark).select(*TRANSACTION_FIELDS)
-    assert_matches_sql(stored, streams_sql.DISTINCT_RECORDS, awkward_tables)
+    assert_matches_sql(spark.read.parquet(path), streams_sql.DISTINCT_RECORDS, awkward_tables)
+
+
+def test_dropping_redelivered_records_never_reads_what_is_stored(spark, site):
+    path, n_batches = site.path("table"), 8
+    query = ingest.drop_redelivered(spark, site.topic, path, site.checkpoint, state_partitions=1, interval="0.2 second")
+    try:
+        for number in range(n_batches):
+            site.topic.deliver(message_rows(spark, [payload(amount=0), payload(amount=number)], 2 * number))
+            query.processAllAvailable()
+            # Damaged on purpose, so that a batch which opened an earlier file would fail.
+            for stored in Path(path).glob("*.parquet"):
+                stored.write_bytes(b"damaged")
+    finally:
+        query.stop()
+    batches = [batch for batch in query.recentProgress if batch.numInputRows]
+    assert [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in batches] == [(2, 1)] * n_batches
+
+
+@pytest.mark.parametrize("n_accounts", [200, 4000])
+def test_a_small_batch_reads_few_known_rows_however_many_there_are(spark, monkeypatch, n_accounts):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 100)
+    known = bucketed.BucketedRows.write(spark.range(n_accounts), "id")
+    for first in range(0, 200, 40):
+        read = known.buckets_of(spark.range(first, first + 2)).select(F.input_file_name()).collect()
+        assert len(set(read)) <= 2 and len(read) <= 300
+    assert sorted(row.id for row in known.matching(spark.range(-1, 2)).collect()) == [0, 1]
 
 
 def test_an_older_correction_that_arrives_later_does_not_win(spark, site, awkward_tables):
@@ -137,7 +163,7 @@ def test_account_profiles_count_nothing_twice(spark, site, awkward_tables):
 
 
 def test_hourly_rates_count_late_records_in_their_own_hour(spark, site, awkward_tables):
-    model = inputs.kmeans_models(spark, awkward_tables)[-1].calibrated(inputs.scorable_history(spark, awkward_tables))
+    model = inputs.current_kmeans(spark, awkward_tables).calibrated(inputs.scorable_history(spark, awkward_tables))
     path, model_path = site.path("table"), site.saved(model)
     site.run_with_mishaps(
         lambda: monitors.monitor_alert_rates(spark, site.topic, model_path, path, site.checkpoint, drain=True),

@@ -22,6 +22,7 @@ from txnsieve.session import build_session
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
 from txnsieve.sinks.tables import FolderTable, Table
+from txnsieve.sources.csv_files import CsvExports
 from txnsieve.sources.topics import FolderTopic, KafkaTopic, Topic
 from txnsieve.streaming import envelopes, ingest, monitors
 from txnsieve.streaming.detect import detect as run_detector
@@ -42,11 +43,14 @@ ARGUMENTS = {
     "plan": {"help": "a query of txnsieve.plans, such as scoring.threshold_sweep"},
     "tables": {"help": "the folder of the standard Parquet tables"},
     "--drain": {"action": "store_true", "help": "stop after the messages that are there now"},
+    "--interval": {"help": "the time between batches, such as '1 minute'"},
+    "--rejected": {"help": "a table for the CSV files that are rejected; without it, they are logged"},
     "--start": {"choices": ["earliest", "latest"], "default": "latest", "help": "where a first start begins"},
     "--rule": {"choices": ["distance", "residual"], "help": "how to flag; the default suits the model"},
     "--threshold": {"type": float, "help": "use this instead of the model's or the rule's threshold"},
     "--k": {"type": int, "default": 3, "help": "the number of centres"},
 }
+TRIGGER = ("--drain", "--interval")
 
 
 class Context:
@@ -64,6 +68,11 @@ class Context:
         servers, _, name = self.args.topic.removeprefix("kafka://").partition("/")
         return KafkaTopic(servers, name, self._connections.get("kafka", {}))
 
+    @property
+    def exports(self) -> CsvExports:
+        """The command's CSV files."""
+        return CsvExports(self.spark, self.args.files, self.table("rejected") if self.args.rejected else None)
+
     @property
     def quarantine(self) -> Table:
         """The command's quarantine for messages."""
@@ -72,7 +81,7 @@ class Context:
     @property
     def stream_options(self) -> dict:
         """The keyword arguments that every stream takes."""
-        return {"checkpoint": self.args.checkpoint, "drain": self.args.drain}
+        return {"checkpoint": self.args.checkpoint, "drain": self.args.drain, "interval": self.args.interval}
 
     def table(self, argument: str = "table", schema: str | None = None) -> Table:
         """The table that an argument names."""
@@ -149,44 +158,44 @@ def merge(run: Context):
     loading.merge_topic(run.spark, run.topic, run.table(schema=RESULT_SCHEMA), run.quarantine)
 
 
-@command("topic", "table", "quarantine", "checkpoint", "--drain")
+@command("topic", "table", "quarantine", "checkpoint", *TRIGGER)
 def ingest_transactions(run: Context):
     """Stream transactions into the result table."""
     return ingest.ingest_transactions(run.spark, run.topic, run.table(), run.quarantine, **run.stream_options)
 
 
-@command("topic", "folder", "checkpoint", "--drain")
+@command("topic", "folder", "checkpoint", *TRIGGER)
 def ingest_distinct(run: Context):
     """Stream transactions into a table that holds each once."""
     return ingest.drop_redelivered(run.spark, run.topic, run.args.folder, **run.stream_options)
 
 
-@command("topic", "folder", "quarantine", "checkpoint", "--drain")
+@command("topic", "folder", "quarantine", "checkpoint", *TRIGGER)
 def ingest_corrections(run: Context):
     """Keep a table with the latest version of each transaction."""
     return ingest.apply_corrections(run.spark, run.topic, run.args.folder, run.quarantine, **run.stream_options)
 
 
-@command("topic", "table", "archive", "quarantine", "checkpoint", "--drain")
+@command("topic", "table", "archive", "quarantine", "checkpoint", *TRIGGER)
 def route(run: Context):
     """Send transactions to the result table, envelopes to the archive and the rest to the quarantine."""
     outputs = (run.table(), FolderTable(run.args.archive, format="json"), run.quarantine)
     return ingest.route_messages(run.spark, run.topic, *outputs, **run.stream_options)
 
 
-@command("topic", "folder", "checkpoint", "--drain")
+@command("topic", "folder", "checkpoint", *TRIGGER)
 def follow(run: Context):
     """Keep the text of messages that arrive from now on."""
     return ingest.follow_from_latest(run.spark, run.topic, run.args.folder, **run.stream_options)
 
 
-@command("topic", "callback", "checkpoint", "--drain")
+@command("topic", "callback", "checkpoint", *TRIGGER)
 def tap(run: Context):
     """Pass every envelope to a function."""
     return envelopes.tap_envelopes(run.spark, run.topic, pkgutil.resolve_name(run.args.callback), **run.stream_options)
 
 
-@command("topic", "archive", "checkpoint", "--drain")
+@command("topic", "archive", "checkpoint", *TRIGGER)
 def archive(run: Context):
     """Archive envelopes as JSON lines."""
     return envelopes.archive_envelopes(run.spark, run.topic, run.args.archive, **run.stream_options)
@@ -198,7 +207,7 @@ def compact(run: Context):
     loading.compact_archive(run.spark, run.args.archive, run.table(), run.table("quarantine"), run.args.checkpoint)
 
 
-@command("topic", "staging", "checkpoint", "--drain")
+@command("topic", "staging", "checkpoint", *TRIGGER)
 def stage(run: Context):
     """Stage envelopes in a table that SQL can query."""
     return envelopes.stage_envelopes(run.spark, run.topic, run.staging_table(), **run.stream_options)
@@ -210,16 +219,16 @@ def flush(run: Context):
     loading.flush_staging(run.spark, run.staging_table(), run.table())
 
 
-@command("files", "model")
+@command("files", "model", "--rejected")
 def train_linear(run: Context):
     """Train the linear self-regression model."""
-    return training.train_linear(run.spark, run.args.files, run.args.model)
+    return training.train_linear(run.spark, run.exports, run.args.model)
 
 
-@command("files", "model", "--k")
+@command("files", "model", "--k", "--rejected")
 def train_kmeans(run: Context):
     """Train the clustering model."""
-    return training.train_kmeans(run.spark, run.args.files, run.args.model, run.args.k)
+    return training.train_kmeans(run.spark, run.exports, run.args.model, run.args.k)
 
 
 @command("history", "model")
@@ -228,41 +237,41 @@ def train_autoencoder(run: Context):
     return training.train_autoencoder(run.table("history").read(run.spark), run.args.model)
 
 
-@command("files")
+@command("files", "--rejected")
 def find_anomalies(run: Context):
     """Report the anomalies in CSV exports, found by an autoencoder and k-means."""
-    return anomalies.autoencoder_anomalies(run.spark, run.args.files).where("is_anomaly")
+    return anomalies.autoencoder_anomalies(run.spark, run.exports).where("is_anomaly")
 
 
-@command("topic", "model", "table", "quarantine", "checkpoint", "--rule", "--threshold", "--start", "--drain")
+@command("topic", "model", "table", "quarantine", "checkpoint", "--rule", "--threshold", "--start", *TRIGGER)
 def detect(run: Context):
     """Store the live transactions that a saved model flags."""
     options = {name: getattr(run.args, name) for name in ("rule", "threshold", "start")} | run.stream_options
     return run_detector(run.spark, run.topic, run.args.model, run.quarantine, results=run.table(), **options)
 
 
-@command("files", "topic", "model", "table", "quarantine", "checkpoint")
+@command("files", "topic", "model", "table", "quarantine", "checkpoint", "--rejected")
 def train_then_detect(run: Context):
     """Reset the result table, train, detect over the whole topic, and report the stored rows."""
     args = run.args
     return deployment.train_then_detect(
-        run.spark, args.files, run.topic, args.model, run.result_table(), run.quarantine, args.checkpoint
+        run.spark, run.exports, run.topic, args.model, run.result_table(), run.quarantine, args.checkpoint
     )
 
 
-@command("topic", "model", "folder", "checkpoint", "--drain")
+@command("topic", "model", "folder", "checkpoint", *TRIGGER)
 def monitor_rates(run: Context):
     """Keep hourly counts of what a saved model flags."""
     return monitors.monitor_alert_rates(run.spark, run.topic, run.args.model, run.args.folder, **run.stream_options)
 
 
-@command("topic", "folder", "checkpoint", "--drain")
+@command("topic", "folder", "checkpoint", *TRIGGER)
 def monitor_accounts(run: Context):
     """Keep a running profile of every account."""
     return monitors.profile_accounts(run.spark, run.topic, run.args.folder, **run.stream_options)
 
 
-@command("topic", "history", "table", "checkpoint", "--drain")
+@command("topic", "history", "table", "checkpoint", *TRIGGER)
 def monitor_locations(run: Context):
     """Alert on transactions made where their account has never been."""
     history = run.table("history").read(run.spark)

@@ -8,7 +8,7 @@ either the old model or the new one, and earlier models stay available for audit
 from dataclasses import asdict, fields, is_dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from txnsieve import files
 from txnsieve.models.autoencoder import AmountAutoencoder
@@ -25,7 +25,6 @@ KINDS = {
     "amount_autoencoder": AmountAutoencoder,
     "wide_autoencoder": WideAutoencoder,
 }
-MAX_IMPORTED_MODELS = 1000
 
 
 def require_new_path(spark: SparkSession, path: str) -> None:
@@ -66,35 +65,13 @@ def _from_dict(kind: Any, value: Any) -> Any:
     return kind(**{field.name: _from_dict(field.type, value[field.name]) for field in fields(kind)})
 
 
-def import_kmeans_models(table: DataFrame) -> list[ClusterModel]:
-    """The models of a ``kmeans_models`` table, oldest first."""
-    return [
-        ClusterModel(
-            FeatureSpace({"merchant": row.merchants, "txn_type": row.txn_types, "txn_location": row.txn_locations}),
-            row.centres,
-            model_id=row.model_id,
-        )
-        for row in _oldest_first(table)
-    ]
-
-
-def import_autoencoders(table: DataFrame) -> list[AmountAutoencoder]:
-    """The models of an ``autoencoder_models`` table, oldest first."""
-    return [
-        AmountAutoencoder(
-            Scaler(row.amount_mean, row.amount_deviation),
-            row.in_weights,
-            row.in_biases,
-            row.out_weights,
-            row.out_bias,
-            model_id=row.model_id,
-        )
-        for row in _oldest_first(table)
-    ]
-
-
-def _oldest_first(table: DataFrame) -> list[Row]:
-    rows = table.orderBy("model_id").take(MAX_IMPORTED_MODELS + 1)
-    if len(rows) > MAX_IMPORTED_MODELS:
-        raise ValueError(f"more than {MAX_IMPORTED_MODELS} models; filter the table to those that are needed")
-    return rows
+def kmeans_from_row(row: Row) -> ClusterModel:
+    """The model in a row of a ``kmeans_models`` table."""
+    labels = {"merchant": row.merchants, "txn_type": row.txn_types, "txn_location": row.txn_locations}
+    return ClusterModel(FeatureSpace(labels), row.centres, model_id=row.model_id)
+
+
+def autoencoder_from_row(row: Row) -> AmountAutoencoder:
+    """The model in a row of an ``autoencoder_models`` table."""
+    weights = (row.in_weights, row.in_biases, row.out_weights, row.out_bias)
+    return AmountAutoencoder(Scaler(row.amount_mean, row.amount_deviation), *weights, model_id=row.model_id)

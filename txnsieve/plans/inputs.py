@@ -5,12 +5,13 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnsieve.models.autoencoder import AmountAutoencoder
 from txnsieve.models.features import NoTrainingData
 from txnsieve.models.kmeans import ClusterModel
-from txnsieve.models.store import Model, import_autoencoders, import_kmeans_models, save_model
+from txnsieve.models.store import Model, autoencoder_from_row, kmeans_from_row, save_model
 from txnsieve.operators.cleaning import with_finite_amount
 from txnsieve.schemas import QUARANTINE_SCHEMA
 from txnsieve.scratch import scratch_folder
@@ -18,7 +19,7 @@ from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.jdbc import JdbcTable
 from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources.literal import literal_rows
-from txnsieve.sources.tables import read_table, topic_to_parse
+from txnsieve.sources.tables import read_table, retained_topic
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -34,8 +35,8 @@ def scorable_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The topic's retained messages, ready to be parsed."""
-    return topic_to_parse(spark, sf_dir).snapshot(spark)
+    """The topic's retained messages."""
+    return retained_topic(sf_dir).snapshot(spark)
 
 
 def stored(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,14 +44,34 @@ def stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "stored_txns")
 
 
+def outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What investigations found for some of the history's rows."""
+    return read_table(spark, sf_dir, "txn_outcomes")
+
+
+def current_kmeans(spark: SparkSession, sf_dir: str) -> ClusterModel:
+    """The saved clustering model with the highest id."""
+    return kmeans_from_row(read_table(spark, sf_dir, "kmeans_models").orderBy(F.desc("model_id")).first())
+
+
+def oldest_kmeans(spark: SparkSession, sf_dir: str) -> ClusterModel:
+    """The saved clustering model with the lowest id."""
+    return kmeans_from_row(read_table(spark, sf_dir, "kmeans_models").orderBy("model_id").first())
+
+
+def current_autoencoder(spark: SparkSession, sf_dir: str) -> AmountAutoencoder:
+    """The saved autoencoder with the highest id."""
+    return autoencoder_from_row(read_table(spark, sf_dir, "autoencoder_models").orderBy(F.desc("model_id")).first())
+
+
 def kmeans_models(spark: SparkSession, sf_dir: str) -> list[ClusterModel]:
-    """The saved clustering models; the last is the current one."""
-    return import_kmeans_models(read_table(spark, sf_dir, "kmeans_models"))
+    """All saved clustering models, for the jobs that compare them."""
+    return [kmeans_from_row(row) for row in read_table(spark, sf_dir, "kmeans_models").collect()]
 
 
 def autoencoders(spark: SparkSession, sf_dir: str) -> list[AmountAutoencoder]:
-    """The saved autoencoders; the last is the current one."""
-    return import_autoencoders(read_table(spark, sf_dir, "autoencoder_models"))
+    """All saved autoencoders, for the jobs that compare them."""
+    return [autoencoder_from_row(row) for row in read_table(spark, sf_dir, "autoencoder_models").collect()]
 
 
 def one_row_per_training_row(schema: str) -> Callable[[Query], Query]:

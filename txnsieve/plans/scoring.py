@@ -9,31 +9,41 @@ from txnsieve.models.silhouette import estimated_silhouettes, line_silhouettes
 from txnsieve.operators.messages import records_with_amount, scorable_records
 from txnsieve.operators.outliers import OUTLIER_PCT, exceeds
 from txnsieve.operators.percentiles import estimated_percentile
-from txnsieve.plans.inputs import Workspace, autoencoders, history, kmeans_models, messages, scorable_history
+from txnsieve.plans.inputs import (
+    Workspace,
+    autoencoders,
+    current_autoencoder,
+    current_kmeans,
+    history,
+    kmeans_models,
+    messages,
+    oldest_kmeans,
+    scorable_history,
+)
 from txnsieve.sinks.daily import DailyTable
 
 
 def score_history_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's cluster and its distance to the centre under the current model."""
-    scored, _ = anomalies.score_history(history(spark, sf_dir), kmeans_models(spark, sf_dir)[-1])
+    scored, _ = anomalies.score_history(history(spark, sf_dir), current_kmeans(spark, sf_dir))
     return scored.select("row_no", "cluster_no", "distance")
 
 
 def autoencoder_reconstruct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each amount's reconstruction and squared error under the current autoencoder."""
-    scored, _ = anomalies.score_history(history(spark, sf_dir), autoencoders(spark, sf_dir)[-1])
+    scored, _ = anomalies.score_history(history(spark, sf_dir), current_autoencoder(spark, sf_dir))
     return scored.select("row_no", "z", "reconstruction", "squared_error")
 
 
 def reconstruction_kmeans_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5% of rows whose reconstruction is farthest from the two centres of all reconstructions."""
-    found = anomalies.reconstruction_outliers(history(spark, sf_dir), autoencoders(spark, sf_dir)[-1])
+    found = anomalies.reconstruction_outliers(history(spark, sf_dir), current_autoencoder(spark, sf_dir))
     return found.select("row_no", "txn_id", "amount", "reconstruction", "cluster_no", "distance", "threshold")
 
 
 def approx_distance_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's distance, with about the farthest 5% flagged by a threshold estimated in one pass."""
-    scored = kmeans_models(spark, sf_dir)[-1].score(scorable_history(spark, sf_dir))
+    scored = current_kmeans(spark, sf_dir).score(scorable_history(spark, sf_dir))
     threshold = estimated_percentile(scored, "distance", OUTLIER_PCT)
     return scored.select(
         "row_no",
@@ -45,10 +55,10 @@ def approx_distance_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rescore_recent_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A score table written by the oldest model, after the current one has rescored its last 30 days."""
-    models, rows = kmeans_models(spark, sf_dir), history(spark, sf_dir)
+    rows = history(spark, sf_dir)
     table = DailyTable(Workspace(spark).path("scores"), anomalies.SCORE_TABLE_SCHEMA)
-    anomalies.write_scores(rows, models[0], table)
-    anomalies.rescore_recent_days(rows, models[-1], table)
+    anomalies.write_scores(rows, oldest_kmeans(spark, sf_dir), table)
+    anomalies.rescore_recent_days(rows, current_kmeans(spark, sf_dir), table)
     return table.read(spark)
 
 
@@ -59,13 +69,13 @@ def silhouette_squared(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silhouette_euclidean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly how well the current model's clusters separate amounts, under plain distance."""
-    model = kmeans_models(spark, sf_dir)[-1]
+    model = current_kmeans(spark, sf_dir)
     return line_silhouettes(model.score(scorable_history(spark, sf_dir)), "amount", len(model.centres))
 
 
 def approx_silhouette_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of each cluster's silhouette under plain distance between whole feature vectors."""
-    return estimated_silhouettes(kmeans_models(spark, sf_dir)[-1], scorable_history(spark, sf_dir))
+    return estimated_silhouettes(current_kmeans(spark, sf_dir), scorable_history(spark, sf_dir))
 
 
 def autoencoder_validation_mse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,24 +86,24 @@ def autoencoder_validation_mse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the clustering detector would flag at several thresholds, to help choose one."""
     live = scorable_records(messages(spark, sf_dir))
-    return diagnostics.sweep_thresholds(kmeans_models(spark, sf_dir)[-1], scorable_history(spark, sf_dir), live)
+    return diagnostics.sweep_thresholds(current_kmeans(spark, sf_dir), scorable_history(spark, sf_dir), live)
 
 
 def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cluster's size, amounts, spread and most common categories."""
-    return diagnostics.profile_clusters(kmeans_models(spark, sf_dir)[-1], scorable_history(spark, sf_dir))
+    return diagnostics.profile_clusters(current_kmeans(spark, sf_dir), scorable_history(spark, sf_dir))
 
 
 def detector_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the clustering detector and the autoencoder agree and disagree about anomalies."""
-    clusters, autoencoder = kmeans_models(spark, sf_dir)[-1], autoencoders(spark, sf_dir)[-1]
+    clusters, autoencoder = current_kmeans(spark, sf_dir), current_autoencoder(spark, sf_dir)
     return diagnostics.compare_detectors(clusters, autoencoder, scorable_history(spark, sf_dir))
 
 
 def category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Category frequencies in the history and the topic, and the labels that the current model does not know."""
     live = records_with_amount(messages(spark, sf_dir))
-    return diagnostics.compare_categories(kmeans_models(spark, sf_dir)[-1], scorable_history(spark, sf_dir), live)
+    return diagnostics.compare_categories(current_kmeans(spark, sf_dir), scorable_history(spark, sf_dir), live)
 
 
 def amount_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,5 +113,6 @@ def amount_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which live transactions change cluster or flag between the oldest and the current clustering model."""
-    models, live = kmeans_models(spark, sf_dir), scorable_records(messages(spark, sf_dir))
-    return diagnostics.compare_versions(models[0], models[-1], scorable_history(spark, sf_dir), live)
+    old, new = oldest_kmeans(spark, sf_dir), current_kmeans(spark, sf_dir)
+    live = scorable_records(messages(spark, sf_dir))
+    return diagnostics.compare_versions(old, new, scorable_history(spark, sf_dir), live)

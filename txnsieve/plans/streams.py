@@ -13,10 +13,10 @@ from txnsieve.models.linear import fit_categories, fit_numeric
 from txnsieve.models.store import Model, load_model
 from txnsieve.operators.messages import value_text
 from txnsieve.operators.skew import attach
-from txnsieve.plans.inputs import Workspace, autoencoders, history, kmeans_models, scorable_history
+from txnsieve.plans.inputs import Workspace, current_autoencoder, current_kmeans, history, scorable_history
 from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, ENVELOPE_SCHEMA, MONEY, RESULT_SCHEMA, TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed
-from txnsieve.sources.tables import topic_to_parse
+from txnsieve.sources.tables import retained_topic
 from txnsieve.sources.topics import FolderTopic
 from txnsieve.streaming import envelopes, ingest, monitors
 from txnsieve.streaming.detect import detect
@@ -29,7 +29,7 @@ class Replay(Workspace):
 
     def __init__(self, spark: SparkSession, sf_dir: str):
         super().__init__(spark)
-        self.topic = topic_to_parse(spark, sf_dir)
+        self.topic = retained_topic(sf_dir)
 
     def detect(self, model: Model | None = None, **options) -> None:
         """Run a detector that subscribed to the end of the topic while it was still empty, so it skips no message.
@@ -87,9 +87,9 @@ def stream_route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction once, however often it was sent."""
     run = Replay(spark, sf_dir)
-    path = run.path("transactions")
-    ingest.drop_redelivered(spark, run.topic, path, run.checkpoint, drain=True)
-    return ingest.distinct_transactions(path).read(spark).select(*TRANSACTION_FIELDS)
+    path, n_cores = run.path("transactions"), spark.sparkContext.defaultParallelism
+    ingest.drop_redelivered(spark, run.topic, path, run.checkpoint, state_partitions=n_cores, drain=True)
+    return spark.read.schema(RESULT_SCHEMA).parquet(path)
 
 
 def stream_upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def job_detect_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions farther from every centre than 95% of the history."""
     run = Replay(spark, sf_dir)
     results = run.table("results", RESULT_SCHEMA)
-    model = kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir))
+    model = current_kmeans(spark, sf_dir).calibrated(scorable_history(spark, sf_dir))
     run.detect(model, results=results)
     return results.read(spark)
 
@@ -121,7 +121,7 @@ def job_detect_kmeans_residual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live transactions whose amount is 50 or more from their cluster number, as older deployments flag them."""
     run = Replay(spark, sf_dir)
     results, alerts = run.table("results"), run.table("alerts", f"{ADDRESSED_SCHEMA}, prediction int")
-    model = kmeans_models(spark, sf_dir)[-1]
+    model = current_kmeans(spark, sf_dir)
     run.detect(model, results=results, alerts=alerts, rule="residual", threshold=50.0)
     return alerts.read(spark)
 
@@ -140,7 +140,7 @@ def stream_detect_autoencoder(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = Replay(spark, sf_dir)
     columns = f"txn_id string, account_id string, amount {MONEY}, squared_error double, threshold double"
     alerts = run.table("alerts", f"{ADDRESS_SCHEMA}, {columns}")
-    model = autoencoders(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir))
+    model = current_autoencoder(spark, sf_dir).calibrated(scorable_history(spark, sf_dir))
     run.detect(model, alerts=alerts)
     return alerts.read(spark)
 
@@ -184,7 +184,7 @@ def job_train_then_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_hourly_alert_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour of event time, the transactions that the clustering detector scored and flagged, and the late ones."""
     run = Replay(spark, sf_dir)
-    model_path = run.saved(kmeans_models(spark, sf_dir)[-1].calibrated(scorable_history(spark, sf_dir)))
+    model_path = run.saved(current_kmeans(spark, sf_dir).calibrated(scorable_history(spark, sf_dir)))
     path = run.path("rates")
     monitors.monitor_alert_rates(spark, run.topic, model_path, path, run.checkpoint, drain=True)
     return monitors.hourly_rates(path).read(spark)

@@ -7,9 +7,9 @@ from txnsieve.jobs import loading
 from txnsieve.operators import messages as codec
 from txnsieve.operators.quality import audit_partitions, refusals_by_day
 from txnsieve.operators.reconcile import reconcile_by_day
-from txnsieve.plans.inputs import Workspace, messages, stored
+from txnsieve.plans.inputs import Workspace, history, messages, stored
 from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, MEMBER_NAMES, RESULT_SCHEMA, TRANSACTION_FIELDS
-from txnsieve.sources.tables import history_to_rewrite, retained_topic, topic_to_parse
+from txnsieve.sources.tables import retained_topic
 from txnsieve.sources.topics import FolderTopic
 
 
@@ -21,7 +21,7 @@ def decode_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_transaction_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message as seven text fields, so that unreadable amounts stay visible."""
-    return codec.parse_as_text(messages(spark, sf_dir)).select(*ADDRESS, *TRANSACTION_FIELDS)
+    return codec.parse_as_exact_text(messages(spark, sf_dir)).select(*ADDRESS, *TRANSACTION_FIELDS)
 
 
 def parse_transaction_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def merge_topic_into_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     results = workspace.table("results", RESULT_SCHEMA)
     results.append(stored(spark, sf_dir))
-    loading.merge_topic(spark, topic_to_parse(spark, sf_dir), results, workspace.quarantine)
+    loading.merge_topic(spark, retained_topic(sf_dir), results, workspace.quarantine)
     return results.read(spark)
 
 
@@ -63,7 +63,7 @@ def job_backfill_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def job_publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the history to a new topic, and show its messages as a consumer finds them."""
     topic = FolderTopic(Workspace(spark).path("topic"))
-    loading.publish_transactions(history_to_rewrite(spark, sf_dir), topic)
+    loading.publish_transactions(history(spark, sf_dir), topic)
     published = topic.snapshot(spark).withColumn("members", F.from_json(codec.value_json(), "map<string, string>"))
     return published.select(
         F.col("msg_key").isNotNull().alias("has_key"),

@@ -11,8 +11,8 @@ from txnsieve.models.store import load_model, save_model
 from txnsieve.operators.messages import records_with_amount
 from txnsieve.plans.inputs import (
     Workspace,
+    current_kmeans,
     history,
-    kmeans_models,
     messages,
     one_row_per_training_row,
     scorable_history,
@@ -82,7 +82,7 @@ def model_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kmeans_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current model's centres before and after retraining from them on the history."""
-    current = kmeans_models(spark, sf_dir)[-1]
+    current = current_kmeans(spark, sf_dir)
     return training.refresh_kmeans(spark, history(spark, sf_dir), current, Workspace(spark).model_path)
 
 

@@ -1,6 +1,5 @@
-"""Tables divided by ``event_day``, so that a job touches only the days that concern it."""
+"""A table divided by ``event_day``, so that a job touches only the days that concern it."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -17,9 +16,9 @@ NO_DAY_FOLDER = "event_day=__HIVE_DEFAULT_PARTITION__"
 TASKS_PER_DAY = 8
 
 
-def _write_by_day(rows: DataFrame, path: str, n_salts: int = 1) -> None:
-    """Write one folder per day. A busy day is shared among ``n_salts`` tasks, and among more if they are overfull."""
-    salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    """Write one folder per day. A busy day is shared among ``TASKS_PER_DAY`` tasks, or more if they are overfull."""
+    salted = rows.withColumn("salt", F.spark_partition_id() % TASKS_PER_DAY)
     salted.hint("rebalance", "event_day", "salt").drop("salt").write.partitionBy("event_day").parquet(path)
 
 
@@ -31,30 +30,6 @@ def _read_folders(spark: SparkSession, path: str, schema: str, folders: Collecti
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*empty.columns)
 
 
-@dataclass(frozen=True)
-class DailyLog:
-    """An append-only table under ``event_day=<day>/part=<name>``. Each day of an append appears all at once."""
-
-    path: str
-    schema: str
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows to their days."""
-        spark, part = rows.sparkSession, uuid.uuid4().hex
-        with files.draft_in(spark, self.path) as draft:
-            _write_by_day(rows, draft)
-            for day in files.names_in(spark, draft, prefix="event_day="):
-                files.publish(spark, f"{draft}/{day}", f"{self.path}/{day}/part=p{part}")
-
-    def read(self, spark: SparkSession, days_of: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those of the days that occur in ``days_of``; other days are not even listed."""
-        names = set(files.names_in(spark, self.path, prefix="event_day="))
-        if names and days_of is not None:
-            days = days_of.select("event_day").distinct().collect()
-            names &= {f"event_day={day}" if day else NO_DAY_FOLDER for (day,) in days}
-        return _read_folders(spark, self.path, self.schema, [f"{self.path}/{name}" for name in names])
-
-
 @dataclass(frozen=True)
 class DailyTable:
     """Rows under ``revision=<n>/event_day=<day>``, where a day is read from the last revision that has it.
@@ -72,7 +47,7 @@ class DailyTable:
         revisions = files.names_in(spark, self.path, prefix="revision=")
         number = int(revisions[-1].removeprefix("revision=")) + 1 if revisions else 0
         target = f"{self.path}/revision={number:09d}"
-        files.create_atomically(spark, target, lambda draft: _write_by_day(rows, draft, TASKS_PER_DAY))
+        files.create_atomically(spark, target, lambda draft: _write_by_day(rows, draft))
 
     def last_day(self, spark: SparkSession) -> date | None:
         """The latest day that has rows, found without reading any."""

@@ -1,24 +1,17 @@
 """The standard tables, kept as ``<folder>/<name>.parquet``."""
 
-import math
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsieve import files
 from txnsieve.schemas import MESSAGE_SCHEMA, RESULT_SCHEMA, transaction_schema
 from txnsieve.sources.topics import FolderTopic
 
-# Spark's default for the smallest split of a file, and the compressed bytes that keep a task usefully busy.
-LEAST_SPLIT_BYTES = 4 * 2**20
-BYTES_WORTH_A_TASK = 2**18
-
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 TABLE_SCHEMAS = {
     "txn_history": f"row_no bigint, {transaction_schema('double')}",
     "topic_messages": MESSAGE_SCHEMA,
     "stored_txns": RESULT_SCHEMA,
+    "txn_outcomes": "outcome_id bigint, row_no bigint, is_fraud boolean, decided_at timestamp",
     "csv_lines": LINES_SCHEMA,
     "archive_lines": LINES_SCHEMA,
     "analyst_questions": "question_id bigint, question string, embedding array<float>",
@@ -47,26 +40,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def retained_topic(folder: str) -> FolderTopic:
     """The ``topic_messages`` table as a topic to read from."""
     return FolderTopic(table_path(folder, "topic_messages"))
-
-
-def topic_to_parse(spark: SparkSession, folder: str) -> FolderTopic:
-    """:func:`retained_topic` for jobs that parse every message."""
-    return replace(retained_topic(folder), n_tasks=_tasks_to_deal_to(spark, table_path(folder, "topic_messages")))
-
-
-def history_to_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``txn_history`` table for jobs that convert and write every field."""
-    history = read_table(spark, folder, "txn_history")
-    n_tasks = _tasks_to_deal_to(spark, table_path(folder, "txn_history"))
-    return history.repartition(n_tasks, "row_no") if n_tasks else history
-
-
-def _tasks_to_deal_to(spark: SparkSession, path: str) -> int | None:
-    """How many tasks should share a table that is too small for Spark to split among the cores; else ``None``.
-
-    Text compresses so well that such a table can still keep one core busy for seconds. A large table is never
-    shuffled for this.
-    """
-    n_bytes = files.size(spark, path)
-    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_WORTH_A_TASK)
-    return n_tasks if n_tasks >= 2 * max(math.ceil(n_bytes / LEAST_SPLIT_BYTES), 1) else None

@@ -76,7 +76,7 @@ def detect(
     rule: Rule | None = None,
     threshold: float | None = None,
     start: Start = "latest",
-    drain: bool = False,
+    **trigger,
 ) -> StreamingQuery:
     """Flag live transactions with a saved model. On its first start the job skips the topic's backlog.
 
@@ -100,11 +100,11 @@ def detect(
             append_each([(table, rows) for table, rows in outputs if table], batch)
 
     checked = with_reason(topic.stream(spark, checkpoint, start), why_not_scorable())
-    return for_each_batch(checked, store, checkpoint, drain=drain)
+    return for_each_batch(checked, store, checkpoint, **trigger)
 
 
 def log_cluster_scores(
-    spark: SparkSession, topic: Topic, model_path: str, folder: str, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, model_path: str, folder: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Append every record's cluster, distance and ``model_id`` to a Parquet folder.
 
@@ -114,4 +114,4 @@ def log_cluster_scores(
     scored = model.score(records_with_amount(topic.stream(spark, checkpoint))).select(
         *ADDRESS, F.lit(model.model_id).cast("bigint").alias("model_id"), "cluster_no", "distance"
     )
-    return to_files(scored, folder, "parquet", checkpoint, drain=drain)
+    return to_files(scored, folder, "parquet", checkpoint, **trigger)

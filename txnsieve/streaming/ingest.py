@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnsieve.functions.times import event_time, utc_day
 from txnsieve.operators.messages import decode_messages, set_aside, storable_records, why_not_storable, with_reason
-from txnsieve.operators.skew import fits_broadcast, join_null_safe
 from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, RESULT_SCHEMA, TRANSACTION_FIELDS
 from txnsieve.scratch import cached, computed
-from txnsieve.sinks.daily import DailyLog
+from txnsieve.session import session_setting
 from txnsieve.sinks.keyed import KeyedTable
 from txnsieve.sinks.tables import Table, append_each
 from txnsieve.sources.topics import Topic
@@ -20,7 +18,7 @@ IDENTITY = ("txn_id", "account_id", "txn_time")
 
 
 def ingest_transactions(
-    spark: SparkSession, topic: Topic, results: Table, quarantine: Table, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, results: Table, quarantine: Table, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Append every storable record to the result table, and every other message to the quarantine."""
 
@@ -30,7 +28,7 @@ def ingest_transactions(
             append_each([(results, accepted), (quarantine, set_aside(messages))], batch)
 
     checked = with_reason(topic.stream(spark, checkpoint), why_not_storable())
-    return for_each_batch(checked, store, checkpoint, drain=drain)
+    return for_each_batch(checked, store, checkpoint, **trigger)
 
 
 def route_messages(
@@ -40,8 +38,7 @@ def route_messages(
     archive: Table,
     quarantine: Table,
     checkpoint: str,
-    *,
-    drain: bool = False,
+    **trigger,
 ) -> StreamingQuery:
     """Read the topic once, and send each message with its address to one of three tables.
 
@@ -60,42 +57,26 @@ def route_messages(
             append_each(outputs, batch)
 
     checked = with_reason(topic.stream(spark, checkpoint), why_not_storable(), "transaction")
-    return for_each_batch(checked, route, checkpoint, drain=drain)
+    return for_each_batch(checked, route, checkpoint, **trigger)
 
 
-def follow_from_latest(
-    spark: SparkSession, topic: Topic, folder: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def follow_from_latest(spark: SparkSession, topic: Topic, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append the text of messages that arrive after the first start, even during a stop, to a Parquet folder."""
     texts = decode_messages(topic.stream(spark, checkpoint, "latest")).select(*ADDRESS, "msg_time", "value_str")
-    return to_files(texts, folder, "parquet", checkpoint, drain=drain)
-
-
-def distinct_transactions(path: str) -> DailyLog:
-    """The table that :func:`drop_redelivered` keeps."""
-    return DailyLog(path, f"{RESULT_SCHEMA}, event_day date")
+    return to_files(texts, folder, "parquet", checkpoint, **trigger)
 
 
 def drop_redelivered(
-    spark: SparkSession, topic: Topic, table_path: str, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, folder: str, checkpoint: str, *, state_partitions: int | None = None, **trigger
 ) -> StreamingQuery:
-    """Store each distinct record once, however long after the first a copy of it arrives.
+    """Append each distinct record once to a Parquet folder, however long after the first a copy of it arrives.
 
-    Streaming state would have to hold every record ever seen. The table itself is the memory instead: copies share
-    their event day, so a batch is compared only with its own days, which a small batch does without shuffling them.
-    That also makes a replay add nothing.
+    The records seen so far are keys in the state store, which the recommended settings keep on disk. A batch looks up
+    only its own records and never reads the folder. The first start fixes the number of state partitions.
     """
-    table = distinct_transactions(table_path)
-
-    def store_unseen(records: DataFrame, _: str) -> None:
-        with cached(records.distinct().withColumn("event_day", utc_day(event_time()))) as arrivals:
-            seen = table.read(records.sparkSession, days_of=arrivals).drop("event_day")
-            if fits_broadcast(arrivals):
-                seen = join_null_safe(seen, F.broadcast(arrivals), TRANSACTION_FIELDS, "left_semi")
-            table.append(join_null_safe(arrivals, seen, TRANSACTION_FIELDS, "left_anti"))
-
-    stream = storable_records(topic.stream(spark, checkpoint)).select(*TRANSACTION_FIELDS)
-    return for_each_batch(stream, store_unseen, checkpoint, drain=drain)
+    unseen = storable_records(topic.stream(spark, checkpoint)).select(*TRANSACTION_FIELDS).dropDuplicates()
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        return to_files(unseen, folder, "parquet", checkpoint, **trigger)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -114,7 +95,7 @@ def latest_transactions(path: str) -> KeyedTable:
 
 
 def apply_corrections(
-    spark: SparkSession, topic: Topic, table_path: str, quarantine: Table, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, table_path: str, quarantine: Table, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Keep the last sent version of each transaction, in whatever order its messages arrive."""
     table = latest_transactions(table_path)
@@ -128,4 +109,4 @@ def apply_corrections(
     lacks_identity = F.expr(" OR ".join(f"{field} IS NULL" for field in IDENTITY))
     reason = why_not_storable().when(lacks_identity, "no_identity")
     checked = with_reason(topic.stream(spark, checkpoint), reason, "msg_time")
-    return for_each_batch(checked, upsert, checkpoint, drain=drain)
+    return for_each_batch(checked, upsert, checkpoint, **trigger)

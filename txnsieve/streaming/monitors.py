@@ -15,8 +15,9 @@ from txnsieve.operators.cleaning import with_event_time
 from txnsieve.operators.messages import parse_records, scorable_records
 from txnsieve.operators.skew import attach
 from txnsieve.schemas import ADDRESS, MONEY, MONEY_TOTAL
-from txnsieve.scratch import cached, written
+from txnsieve.scratch import cached
 from txnsieve.session import session_setting
+from txnsieve.sinks.bucketed import BucketedRows
 from txnsieve.sinks.keyed import KeyedTable
 from txnsieve.sinks.tables import Table
 from txnsieve.sources.topics import Topic
@@ -29,7 +30,7 @@ VISIT = ["account_id", "txn_location"]
 
 
 def _keep_up_to_date(
-    totals: DataFrame, table: KeyedTable, checkpoint: str, state_partitions: int | None, drain: bool
+    totals: DataFrame, table: KeyedTable, checkpoint: str, state_partitions: int | None, **trigger
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes. The first start fixes the number of state partitions."""
 
@@ -39,7 +40,7 @@ def _keep_up_to_date(
             changes.write.format("noop").mode("append").save()
 
     with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return for_each_batch(totals, upsert, checkpoint, drain=drain, mode="update")
+        return for_each_batch(totals, upsert, checkpoint, mode="update", **trigger)
 
 
 def hourly_rates(path: str) -> KeyedTable:
@@ -49,7 +50,7 @@ def hourly_rates(path: str) -> KeyedTable:
 
 
 def monitor_alert_rates(
-    spark: SparkSession, topic: Topic, model_path: str, table_path: str, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, model_path: str, table_path: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Count per hour of event time the records that a saved model scores and flags, and those sent late."""
     records = with_event_time(scorable_records(topic.stream(spark, checkpoint))).where("event_time IS NOT NULL")
@@ -63,7 +64,7 @@ def monitor_alert_rates(
             F.count_if(is_late(F.col("msg_time"), F.col("event_time"))).alias("n_late"),
         )
     )
-    return _keep_up_to_date(totals, hourly_rates(table_path), checkpoint, HOURLY_STATE_PARTITIONS, drain)
+    return _keep_up_to_date(totals, hourly_rates(table_path), checkpoint, HOURLY_STATE_PARTITIONS, **trigger)
 
 
 def live_profiles(path: str) -> KeyedTable:
@@ -82,7 +83,7 @@ def profile_accounts(
     checkpoint: str,
     *,
     state_partitions: int | None = None,
-    drain: bool = False,
+    **trigger,
 ) -> StreamingQuery:
     """Keep each account's number of records, total and greatest amount, and where it was last seen."""
     records = with_event_time(parse_records(topic.stream(spark, checkpoint)).where("account_id IS NOT NULL"))
@@ -94,14 +95,18 @@ def profile_accounts(
         last_seen["event_time"].alias("last_time"),
         last_seen["txn_location"].alias("last_location"),
     )
-    return _keep_up_to_date(totals, live_profiles(table_path), checkpoint, state_partitions, drain)
+    return _keep_up_to_date(totals, live_profiles(table_path), checkpoint, state_partitions, **trigger)
 
 
 def alert_new_locations(
-    spark: SparkSession, topic: Topic, history: DataFrame, alerts: Table, checkpoint: str, *, drain: bool = False
+    spark: SparkSession, topic: Topic, history: DataFrame, alerts: Table, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Alert on records made where their account has never been, if the history has seen it anywhere at all."""
-    known = written(history.select(*VISIT).dropna().distinct())
+    """Alert on records made where their account has never been, if the history has seen it anywhere at all.
+
+    The known locations are laid out once per start, in buckets of bounded size. A batch opens only the buckets of its
+    own accounts, so its cost follows its own size and not the history's.
+    """
+    known = BucketedRows.write(history.select(*VISIT).dropna().distinct(), "account_id")
 
     def alert(records: DataFrame, batch: str) -> None:
         with cached(records), cached(_new_visits(records, known)) as new_visits:
@@ -109,15 +114,14 @@ def alert_new_locations(
 
     located = parse_records(topic.stream(spark, checkpoint)).dropna(subset=VISIT)
     stream = located.select(*ADDRESS, "txn_id", "account_id", "amount", "txn_location")
-    return for_each_batch(stream, alert, checkpoint, drain=drain)
+    return for_each_batch(stream, alert, checkpoint, **trigger)
 
 
-def _new_visits(records: DataFrame, known: DataFrame) -> DataFrame:
+def _new_visits(records: DataFrame, known: BucketedRows) -> DataFrame:
     """The records' distinct pairs of account and location that are new for an account with known locations."""
-    familiar = known.join(records.select("account_id").distinct(), "account_id", "left_semi")
     return (
         records.select(*VISIT, F.lit(False).alias("is_known"))
-        .union(familiar.select(*VISIT, F.lit(True)))
+        .union(known.matching(records).select(*VISIT, F.lit(True)))
         .groupBy(*VISIT)
         .agg(F.count("*").alias("n_records"), F.bool_or("is_known").alias("is_known"))
         .withColumn("n_known", F.count_if("is_known").over(Window.partitionBy("account_id")))

@@ -1,7 +1,8 @@
 """Starting streams.
 
-Every job has a checkpoint of its own, from which it resumes. With ``drain`` it handles the messages that are
-there and returns when done; otherwise it returns at once and keeps following the topic.
+Every job has a checkpoint of its own, from which it resumes. Its further keyword arguments are the trigger: with
+``drain=True`` it handles the messages that are there and returns when done. Otherwise it returns at once and keeps
+following the topic, with one batch per ``interval``, such as ``"1 minute"``, or as fast as it can without one.
 """
 
 import uuid
@@ -13,24 +14,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txnsieve import files
 
 
-def launch(writer: DataStreamWriter, checkpoint: str, *, drain: bool, table: str | None = None) -> StreamingQuery:
+def launch(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    *,
+    drain: bool = False,
+    interval: str | None = None,
+    table: str | None = None,
+) -> StreamingQuery:
     """Start a stream into its sink, or into the catalog table of the given name."""
     writer = writer.option("checkpointLocation", checkpoint)
     if drain:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     query = writer.toTable(table) if table else writer.start()
     if drain:
         query.awaitTermination()
     return query
 
 
-def to_files(stream: DataFrame, folder: str, format: str, checkpoint: str, *, drain: bool) -> StreamingQuery:
+def to_files(stream: DataFrame, folder: str, format: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append a stream to a folder exactly once. Spark readers see only the files of finished batches."""
-    return launch(stream.writeStream.format(format).option("path", folder), checkpoint, drain=drain)
+    return launch(stream.writeStream.format(format).option("path", folder), checkpoint, **trigger)
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, *, drain: bool, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, *, mode: str = "append", **trigger
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its name.
 
@@ -39,4 +49,4 @@ def for_each_batch(
     """
     job_id = files.remember(stream.sparkSession, f"{checkpoint}/job-id.json", lambda: uuid.uuid4().hex)
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"{job_id}-{number}"))
-    return launch(writer, checkpoint, drain=drain)
+    return launch(writer, checkpoint, **trigger)
