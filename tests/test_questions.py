@@ -1,15 +1,18 @@
 """Searching embeddings and answering questions. The questions are made up for the tests."""
 
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from txnsieve.jobs.answers import answer_questions
-from txnsieve.jobs.table_index import card_words
+from txnsieve.jobs.answers import answer_questions, result_rows
+from txnsieve.jobs.table_index import card_words, find_tables
 from txnsieve.operators import neighbours, similarity
 from txnsieve.operators.embedding import fill_embeddings, word_vectors
+from txnsieve.operators.reports import run_sql
 from txnsieve.plans import analysis
 from txnsieve.schemas import RESULT_SCHEMA
 from txnsieve.scratch import written
@@ -72,47 +75,85 @@ def test_held_out_cards_are_embedded_near_their_true_embeddings(spark, small_tab
     assert cosines.mean() > 0.8
 
 
-def test_the_index_describes_and_embeds_every_table(spark, small_tables):
-    index = analysis.job_build_table_index(spark, small_tables)
+@pytest.fixture(scope="module")
+def index(spark, small_tables):
+    return analysis.job_build_table_index(spark, small_tables)
+
+
+def test_the_index_describes_and_embeds_every_table(spark, small_tables, index):
     assert index.count() == read_table(spark, small_tables, "table_cards").count() + 1
     assert index.where(F.col("card_text").isNull() | ~similarity.is_usable(F.col("embedding"))).count() == 0
-    assert "amount decimal(18,2)" in index.where("card_name = 'stored_txns'").first().card_text
-
-
-def test_questions_are_answered_and_their_sql_gives_the_same(spark, small_tables):
-    stored = [
-        ("01-03-2024 10:00", "TXN1", "A", Decimal(900), "O'Neil", "Refund", "Port"),
-        *[("20-03-2024 10:00", "TXN2", "B", Decimal(1), "O'Neil", "Purchase", "PORT ")] * 12,
-        ("14-03-2024 10:00", "TXN3", "C", Decimal(5), "Deli", "purchase", "Port"),
-        ("19-03-2024 10:00", "TXN4", "C", Decimal(7), "Deli", "Purchase", "Hill"),
-    ]
-    expected = {
-        "How many accounts did we see in Port last week?": "2 accounts in the last seven stored days, worth 17.00.",
-        "Compare purchases between Hill and everywhere else": (
-            "1 purchases there, in 1 rows worth 7.00; elsewhere 13 rows worth 17.00."
-        ),
-        "alerts by day, Port only": "2024-03-01: 1, 2024-03-14: 1, 2024-03-20: 12",
-        "List the largest accounts for O'Neil": "1. A (900.00), 2. B (12.00)",
-        "Which refunds at O'Neil look unusual?": (
-            "1 refunds with amounts over three deviations from the usual, up to 900.00."
-        ),
-        "show all frauds": "15 alerts are stored, worth 924.00.",
-        "Which refunds at Nowhere look unusual?": "No such refunds are stored.",
-        "Are txn2 and TXN9 related?": "1 of 2 ids are stored, in 12 rows worth 12.00.",
-        None: "The stored transactions do not answer this.",
-    }
-    texts = [*expected, "fees by day, Port only"]
-    questions = literal_rows(spark, [(*pair, None) for pair in enumerate(texts)], TABLE_SCHEMAS["analyst_questions"])
-    cards = read_table(spark, small_tables, "table_cards")
-    answers = answer_questions(questions, cards, literal_rows(spark, stored, RESULT_SCHEMA))
-    *known, about_fees = answers.orderBy("question_id").collect()
-    assert [row.answer for row in known] == list(expected.values())
-    assert all(spark.sql(row.sql_text).first().answer == row.answer for row in known[:6])
-    assert spark.sql(known[7].sql_text).count() == 12
-    assert about_fees.sql_text is None and about_fees.nearest_tables.count("_fees_") == 3
+    text = index.where("card_name = 'stored_txns'").first().card_text
+    assert all(part in text for part in ("frauds", "amount decimal(18,2)", "Purchase", "TXN#"))
+
+
+def test_questions_about_ids_find_the_result_table(spark, small_tables, index):
+    about_ids = read_table(spark, small_tables, "analyst_questions").where(F.col("question").rlike(r"(?i)txn\d"))
+    found = find_tables(about_ids, index).collect()
+    assert len(found) == about_ids.count() > 0
+    assert all(row.tables[0] == "stored_txns" for row in found)
+
+
+# The merchant that looks like an SQL injection is made up.
+SHOP = "O'Neil\\' OR ${x} = '%s"
+STORED = [
+    ("01-03-2024 10:00", "TXN1", "A", Decimal(-900), SHOP, "Refund", "Port"),
+    *[("20-03-2024 10:00", "TXN2", "B", Decimal(1), SHOP, "Purchase", "Port")] * 12,
+    ("14-03-2024 10:00", "TXN3", "C", Decimal(5), "Deli", "Purchase", "Port"),
+    ("19-03-2024 10:00", "TXN4", "C", Decimal(7), "Deli", "Purchase", "Hill"),
+    (None, "TXN5", None, Decimal(-2), SHOP, "Refund", None),
+]
+# Each question with its answer and the number of rows that its statement returns.
+ANSWERS = {
+    "How many accounts did we see in Port last week?": ("2 accounts in the last 7 stored days, worth 17.00.", 1),
+    "Compare purchases between Hill and everywhere else": (
+        "1 purchases there, worth 7.00; 13 elsewhere, worth 17.00.",
+        2,
+    ),
+    "Compare accounts between Port and everywhere else": (
+        "3 accounts there, worth -883.00; 1 elsewhere, worth 5.00.",
+        2,
+    ),
+    "alerts by day, Port only": ("2024-03-01: 1, 2024-03-14: 1, 2024-03-20: 12", 3),
+    f"List the largest accounts for {SHOP}": ("1. A (900.00), 2. B (12.00)", 2),
+    f"List the largest refunds for {SHOP}": ("1. TXN1 (-900.00), 2. TXN5 (-2.00)", 2),
+    f"List the largest purchases for {SHOP}": ("1. TXN2 (1.00), 2. TXN2 (1.00), 3. TXN2 (1.00)", 3),
+    f"Which refunds at {SHOP} look unusual?": ("1. TXN1 (-900.00)", 1),
+    f"Which locations at {SHOP} look unusual?": ("1. Port (900.00)", 1),
+    "show all frauds": ("16 frauds are stored, worth -878.00.", 16),
+    "List all refunds.": ("2 refunds are stored, worth -902.00.", 2),
+    "Which refunds at Nowhere look unusual?": ("Nothing like that is stored.", 0),
+    "Are txn4 and TXN9 related?": ("TXN4 (Purchase of 7.00 at Deli on 19-03-2024 10:00; 1 stored)", 1),
+}
+
+
+def asked(spark, texts):
+    return literal_rows(spark, [(*pair, None) for pair in enumerate(texts)], TABLE_SCHEMAS["analyst_questions"])
+
+
+def test_answers_word_what_their_statements_return(spark, index):
+    stored = literal_rows(spark, STORED, RESULT_SCHEMA)
+    answers = answer_questions(asked(spark, [*ANSWERS, None, "fees by day, Hill only"]), index, stored)
+    *known, unasked, about_fees = answers.orderBy("question_id").collect()
+    for row, (answer, n_rows) in zip(known, ANSWERS.values(), strict=True):
+        result = run_sql(spark, row.sql_text, {"stored_txns": stored}).collect()
+        assert (row.answer, len(result)) == (answer, n_rows)
+        figures = [line[name] for line in result for name in ("tally", "worth") if name in line]
+        assert all(str(figure) in answer for figure in figures) and "stored_txns" in row.nearest_tables
+    assert unasked.sql_text is None and about_fees.sql_text is None and about_fees.answer.count("_fees_") == 3
+
+
+def test_result_rows_are_exactly_those_of_their_statements(spark):
+    stored = literal_rows(spark, STORED, RESULT_SCHEMA)
+    found = defaultdict(Counter)
+    for row in result_rows(asked(spark, [*ANSWERS, None, "", "show all frauds"]), stored).collect():
+        found[row.question_id, row.sql_text][row[2:]] += 1
+    assert sorted(question_id for question_id, _ in found) == [5, 6, 7, 9, 10, 12, 15]
+    for (_, sql_text), rows in found.items():
+        assert rows == Counter(map(tuple, run_sql(spark, sql_text, {"stored_txns": stored}).collect()))
 
 
 def test_every_question_gets_one_answer(spark, tables):
     answers = analysis.job_answer_questions(spark, tables).collect()
-    asked = read_table(spark, tables, "analyst_questions").collect()
-    assert sorted(row.question_id for row in answers if row.answer) == sorted(row.question_id for row in asked)
+    questions = read_table(spark, tables, "analyst_questions").collect()
+    assert sorted(row.question_id for row in answers if row.answer) == sorted(row.question_id for row in questions)

@@ -2,20 +2,26 @@
 
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_sql
+from tests.samples import message_rows, payload
+from txnsieve.jobs.provisioning import discover_columns, provision_database
 from txnsieve.operators.reports import run_sql
+from txnsieve.plans import analysis
 from txnsieve.schemas import RESULT_SCHEMA
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.daily import DailyTable
-from txnsieve.sinks.jdbc import JdbcTable, range_predicates
+from txnsieve.sinks.jdbc import JdbcDatabase, JdbcTable, range_predicates
 from txnsieve.sinks.keyed import KeyedTable
 from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources.literal import literal_rows
+from txnsieve.sources.topics import FolderTopic
 
 # The text that looks like an SQL injection is made up for the tests.
 ROWS = [
@@ -87,7 +93,35 @@ def test_a_divided_database_read_gives_each_row_once(spark):
     table = derby_table()
     table.append(literal_rows(spark, ROWS, RESULT_SCHEMA))
     rows = table.read(spark, range_predicates(table.quoted(spark, "amount"), [5, 0, 5, 100]))
-    assert rows.rdd.getNumPartitions() == 4 and content(rows) == Counter(ROWS)
+    assert rows.rdd.getNumPartitions() == 5 and content(rows) == Counter(ROWS)
+
+
+@pytest.mark.parametrize("column", ["cast(exp(id / 100) AS decimal(18,2))", "repeat('x', id)"])
+def test_a_default_database_read_is_spread_evenly_over_tasks(spark, column):
+    table = replace(derby_table(), options={"numPartitions": "6"})
+    table.append(spark.range(1000).selectExpr(f"IF(id > 0, {column}, NULL) AS content"))
+    sizes = content(table.read(spark).select(F.spark_partition_id()))
+    assert sizes.total() == 1000 and len(sizes) == 6 and max(sizes.values()) < 250
+
+
+def test_text_filters_on_a_database_table_are_exact(spark, awkward_tables):
+    statement = "SELECT * FROM {} WHERE txn_type = 'Purchase' AND merchant IN ('Bakery', '') AND amount > 1"
+    found = analysis.sql_all_frauds(spark, awkward_tables, statement.format("flagged_txns"))
+    assert_matches_sql(found, statement.format("stored_txns"), awkward_tables)
+
+
+def test_provisioning_keeps_an_existing_database_and_finds_its_other_tables(spark, tmp_path):
+    database = JdbcDatabase(f"jdbc:derby:memory:test_{uuid.uuid4().hex}")
+    database.create(spark)
+    database.table('"Other table"').append(spark.range(0))
+    topic, values = FolderTopic(str(tmp_path / "topic")), [payload(), None, "", f'{{"transaction": "{"é" * 40_000}"}}']
+    topic.deliver(message_rows(spark, values * 2))
+    staging = CatalogTable(f"test_{uuid.uuid4().hex}", "staged", str(tmp_path / "database"))
+    provision_database(spark, topic, database, staging, str(tmp_path / "checkpoint"))
+    assert content(database.table("raw_messages").read(spark)) == Counter((value,) for value in values * 2)
+    assert content(database.table("raw_envelopes").read(spark)) == {(None,): 6, ("é" * 40_000,): 2}
+    columns = {row[:2]: row[2:] for row in discover_columns(spark, database).collect()}
+    assert len(columns) == 10 and columns["other table", "id"] == (1, True, 0, 0, 0, None)
 
 
 def test_a_database_task_that_commits_twice_repeats_no_row(spark, monkeypatch):

@@ -1,191 +1,196 @@
-"""Answering analysts' routine questions from the stored transactions.
+"""Answering many questions at once from the stored transactions.
 
-A question is matched against a list of phrasings, which gives its intent, its subject (alerts, a transaction
-type, accounts, merchants or locations) and its target (a location or a merchant). Each intent has one SQL
-statement that answers it for all subjects and targets, so the stored rows are scanned a fixed number of times
-however many questions there are. Other questions are pointed to their nearest catalogue tables.
+Every question has its own statement (:mod:`txnsieve.operators.questions`), but running them one by one would scan the
+table once per question. Instead the distinct requests of each intent are joined to the rows of their targets, which
+gives the same results in a fixed number of scans. An intent that nobody asks for costs none.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsieve.functions.times import event_time, utc_day
-from txnsieve.jobs.table_index import card_words
-from txnsieve.operators.embedding import fill_embeddings, word_vectors
-from txnsieve.operators.reports import named_ids, register_tables
-from txnsieve.operators.similarity import nearest_tables
+from txnsieve.jobs.table_index import find_tables
+from txnsieve.operators.questions import COLUMN_SUBJECTS, DAY, N_LARGEST, RECENT_DAYS, UNUSUAL_FACTOR, translate
+from txnsieve.operators.skew import attach, look_up
+from txnsieve.schemas import TEXT_FIELDS, TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed, written
 
-# The first group is the subject and the second the target.
-PHRASINGS = {
-    "recent_count": r"how many (\w+) (?:did we see |were there )?in (.+?) last week",
-    "comparison": r"compare (\w+) between (.+?) and everywhere else",
-    "daily_counts": r"\b(\w+) by day, (.+?) only\b",
-    "largest": r"largest (\w+) (?:for|at) (.+?)(?= list the largest|[?.\s]*\z)",
-    "unusual": r"which (\w+) at (.+?) look unusual",
-    "overview": r"(?:show|list) all (\w+)()[?.\s]*\z",
-}
-ALERT_SYNONYMS = ("frauds", "transactions")
-SUBJECTS = (
-    "alerts",
-    "accounts",
-    "merchants",
-    "locations",
-    "purchases",
-    "payments",
-    "withdrawals",
-    "transfers",
-    "deposits",
-    "refunds",
-)
-
-# Accounts, merchants and locations are entities and count once; transactions count by the row.
-TALLY = "count(DISTINCT entity) + count_if(entity IS NULL)"
-TOTAL = "coalesce(sum(amount), 0)"
-
-STATEMENTS = {
-    "recent_count": f"""
-        SELECT subject, place AS target,
-               concat({TALLY}, ' ', subject, ' in the last seven stored days, worth ', {TOTAL}, '.') AS answer
-        FROM stored_facts
-        WHERE day > (SELECT max(day) - 7 FROM stored_facts)
-        GROUP BY subject, place""",
-    "comparison": f"""
-        SELECT subject, target,
-               concat(tally, ' ', subject, ' there, in ', n_rows, ' rows worth ', total, '; elsewhere ',
-                      sum(n_rows) OVER (PARTITION BY subject) - n_rows, ' rows worth ',
-                      sum(total) OVER (PARTITION BY subject) - total, '.') AS answer
-        FROM (SELECT subject, place AS target, {TALLY} AS tally, count(*) AS n_rows, {TOTAL} AS total
-              FROM stored_facts GROUP BY subject, place)""",
-    "daily_counts": f"""
-        SELECT subject, target, array_join(array_sort(collect_list(concat(day, ': ', tally))), ', ') AS answer
-        FROM (SELECT subject, place AS target, day, {TALLY} AS tally
-              FROM stored_facts WHERE day IS NOT NULL GROUP BY subject, place, day)
-        GROUP BY subject, target""",
-    "largest": """
-        SELECT subject, target,
-               array_join(array_sort(collect_list(concat(rank_no, '. ', item, ' (', worth, ')'))), ', ') AS answer
-        FROM (SELECT *, row_number() OVER (PARTITION BY subject, target ORDER BY worth DESC, item) AS rank_no
-              FROM (SELECT subject, shop AS target, coalesce(entity, txn_id, 'no id') AS item,
-                           IF(count(entity) > 0, sum(amount), max(amount)) AS worth
-                    FROM stored_facts WHERE amount IS NOT NULL GROUP BY ALL))
-        WHERE rank_no <= 3
-        GROUP BY subject, target""",
-    "unusual": f"""
-        SELECT subject, shop AS target,
-               concat({TALLY}, ' ', subject, ' with amounts over three deviations from the usual, up to ',
-                      max(amount), '.') AS answer
-        FROM stored_facts
-        JOIN (SELECT shop, avg(amount) AS mean, stddev_pop(amount) AS deviation
-              FROM stored_facts WHERE subject = 'alerts' GROUP BY shop) USING (shop)
-        WHERE abs(amount - mean) > 3 * deviation
-        GROUP BY subject, shop""",
-    "overview": f"""
-        SELECT subject, '' AS target, concat({TALLY}, ' ', subject, ' are stored, worth ', {TOTAL}, '.') AS answer
-        FROM stored_facts
-        GROUP BY subject""",
-}
-
+RESULT_TABLE = "stored_txns"
+SUBJECT = ("subject", "wanted_type", "counted_column")
+REQUEST = ("intent", "subject", "target")
+RANKINGS = ("largest", "unusual")
+
+
+def result_rows(questions: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each question that asks for transactions: ``question_id``, ``sql_text`` and every row that it selects."""
+    asked = written(translate(questions).where(F.col("intent").isNotNull() & F.col("counted_column").isNull()))
+    ranked = _ranked_rows(_at_merchants(_requests(asked, *RANKINGS), stored))
+    overviews = asked.where(F.col("intent") == "overview").select("question_id", "sql_text", *SUBJECT)
+    parts = (
+        _named_rows(asked, stored),
+        look_up(asked, checkpointed(ranked.select(*REQUEST, *TRANSACTION_FIELDS)), REQUEST),
+        look_up(_by_subject(overviews, stored), checkpointed(overviews.drop(*SUBJECT[1:])), ["subject"]),
+    )
+    return reduce(DataFrame.union, (part.select("question_id", "sql_text", *TRANSACTION_FIELDS) for part in parts))
 
-def _folded(text: Column | str) -> Column:
-    return F.lower(F.trim(text))
 
+def answer_questions(questions: DataFrame, index: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per question: its three ``nearest_tables`` in the index, ``intent``, ``sql_text`` and worded ``answer``.
 
-def _facts(stored: DataFrame) -> DataFrame:
-    """Each stored row once for every subject that it counts towards. Texts and times are prepared once for all."""
-    prepared = {
-        "kind": F.concat(_folded("txn_type"), F.lit("s")),
-        "place": _folded("txn_location"),
-        "shop": _folded("merchant"),
-        "day": utc_day(event_time()),
-    }
-    subjects = F.expr(
-        "stack(5, 'alerts', NULL, kind, NULL, 'accounts', account_id, 'merchants', merchant, "
-        "'locations', txn_location) AS (subject, entity)"
+    ``sql_text`` runs on ``stored_txns`` alone. A question that fits no phrasing is pointed to its nearest tables.
+    """
+    asked = written(translate(questions))
+    intents = {row.intent for row in asked.select("intent").distinct().collect()}
+    answers = [_word_lookups(asked, stored)]
+    for kinds, word in WORDINGS.items():
+        if intents & set(kinds):
+            worded = checkpointed(word(_requests(asked, *kinds), stored).select(*REQUEST, "answer"))
+            answers.append(look_up(asked, worded, REQUEST).select("question_id", "answer"))
+
+    advice = F.concat(F.lit("Try "), F.nullif(F.array_join(F.array_remove("tables", RESULT_TABLE), ", "), F.lit("")))
+    fallback = F.when(F.col("intent").isNotNull(), "Nothing like that is stored.").otherwise(
+        F.concat_ws(" ", F.lit("This is not a question that I can answer."), F.concat(advice, F.lit(".")))
     )
     return (
-        written(stored.withColumns(prepared).drop("txn_time", "txn_type"))
-        .select("txn_id", "amount", "place", "shop", "day", subjects)
-        .where("entity IS NOT NULL OR subject NOT IN ('accounts', 'merchants', 'locations')")
+        asked.join(reduce(DataFrame.union, answers), "question_id", "left")
+        .join(find_tables(questions, index), "question_id", "left")
+        .select(
+            "question_id",
+            F.array_join("tables", ", ").alias("nearest_tables"),
+            "intent",
+            "sql_text",
+            F.coalesce("answer", fallback).alias("answer"),
+        )
     )
 
 
-def interpret(questions: DataFrame) -> DataFrame:
-    """Each question's ``intent``, ``subject``, ``target`` and named ``ids``. The intent is null if none fits."""
-    text = F.lower("question")
-    readings = [
-        F.when(
-            text.rlike(pattern),
-            F.struct(
-                F.lit(intent).alias("intent"),
-                F.regexp_extract(text, pattern, 1).alias("subject"),
-                F.trim(F.regexp_extract(text, pattern, 2)).alias("target"),
-            ),
-        )
-        for intent, pattern in PHRASINGS.items()
-    ]
-    intent = F.when(F.size("ids") > 0, "lookup").when(F.col("subject").isin(*SUBJECTS), F.col("intent"))
-    return (
-        questions.withColumns({"ids": named_ids(F.col("question")), "reading": F.coalesce(*readings)})
-        .select("question_id", "ids", "reading.*")
-        .replace(list(ALERT_SYNONYMS), "alerts", "subject")
-        .withColumn("intent", intent)
-    )
+def _requests(asked: DataFrame, *intents: str) -> DataFrame:
+    return checkpointed(asked.where(F.col("intent").isin(*intents)).select("intent", "target", *SUBJECT).distinct())
 
 
-def _lookups(asked: DataFrame, stored: DataFrame) -> DataFrame:
-    by_id = stored.groupBy("txn_id").agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
-    wording = (
-        "concat(count(n_rows), ' of ', count(*), ' ids are stored, in ', coalesce(sum(n_rows), 0), ' rows worth ', "
-        f"{TOTAL}, '.') AS lookup_answer"
-    )
-    named = asked.select("question_id", F.explode("ids").alias("txn_id"))
-    return named.join(by_id, "txn_id", "left").groupBy("question_id").agg(F.expr(wording))
+def _is_of_subject() -> Column:
+    return F.col("wanted_type").isNull() | (F.col("txn_type") == F.col("wanted_type"))
 
 
-def _table_hints(questions: DataFrame, cards: DataFrame) -> DataFrame:
-    embedded = fill_embeddings(questions, "question_id", F.col("question"), word_vectors(cards, card_words()))
-    names = F.array_sort(F.collect_list(F.struct("rank_no", "card_name")))["card_name"]
-    return nearest_tables(embedded, cards).groupBy("question_id").agg(F.array_join(names, ", ").alias("nearest_tables"))
+def _item() -> Column:
+    """The row's account, merchant or location if that is the subject, and else null."""
+    return F.coalesce(*(F.when(F.col("counted_column") == name, F.col(name)) for name in COLUMN_SUBJECTS.values()))
 
 
-def answer_questions(questions: DataFrame, cards: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per question: its three ``nearest_tables``, ``intent``, ``sql_text`` and worded ``answer``.
+def _at(column: str, requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each request with the rows of its subject that have its target in ``column``."""
+    matched = look_up(stored.withColumn("target", F.col(column)), requests, ["target"])
+    return matched.where(_is_of_subject()).withColumn("item", _item())
 
-    ``sql_text`` can be run afterwards in the same session, on the views ``stored_txns`` and ``answers_<intent>``.
-    """
-    spark = stored.sparkSession
-    register_tables({"stored_txns": stored, "stored_facts": _facts(stored)})
-    views = {intent: spark.sql(statement) for intent, statement in STATEMENTS.items()}
-    register_tables({f"answers_{intent}": view for intent, view in views.items()})
-    answers = reduce(DataFrame.union, (view.withColumn("intent", F.lit(intent)) for intent, view in views.items()))
-
-    asked = checkpointed(interpret(questions))
-    target_sql = F.regexp_replace("target", r"(['\\])", r"\\$1")
-    sql_text = F.when(
-        F.col("intent") == "lookup",
-        F.format_string("SELECT * FROM stored_txns WHERE txn_id IN ('%s')", F.array_join("ids", "', '")),
-    ).when(
-        F.col("intent").isNotNull(),
-        F.format_string(
-            "SELECT answer FROM answers_%s WHERE subject = '%s' AND target = '%s'", "intent", "subject", target_sql
-        ),
-    )
-    advice = F.concat(F.lit("Try "), "nearest_tables", F.lit("."))
-    fallback = F.when(F.col("intent").isNotNull(), F.format_string("No such %s are stored.", "subject")).otherwise(
-        F.concat_ws(" ", F.lit("The stored transactions do not answer this."), advice)
+
+def _by_subject(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each row once for every asked subject that it belongs to; there are only a dozen subjects."""
+    subjects = [list(row) for row in requests.select(*SUBJECT).distinct().collect()]
+    if not subjects:
+        subjects, stored = [[None] * len(SUBJECT)], stored.limit(0)
+    values = (F.lit(value).cast("string") for subject in subjects for value in subject)
+    expanded = stored.select("*", F.stack(F.lit(len(subjects)), *values).alias(*SUBJECT))
+    return expanded.where(_is_of_subject()).withColumn("item", _item())
+
+
+def _named_rows(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    named = checkpointed(asked.select("question_id", "sql_text", F.explode("ids").alias("txn_id")))
+    return look_up(stored, named, ["txn_id"])
+
+
+def _at_merchants(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows among which the largest, or the largest unusual ones, are sought."""
+    priced, magnitude = stored.where(F.col("amount").isNotNull()), F.abs("amount")
+    usual = priced.groupBy(F.col("merchant").alias("target")).agg(
+        F.count("*").alias("n_usual"), F.sum(magnitude).alias("usual_total")
     )
-    return (
-        asked.join(answers, ["intent", "subject", "target"], "left")
-        .join(_lookups(asked, stored), "question_id", "left")
-        .join(_table_hints(questions, cards), "question_id", "left")
-        .select(
-            "question_id",
-            "nearest_tables",
-            "intent",
-            sql_text.alias("sql_text"),
-            F.coalesce("lookup_answer", "answer", fallback).alias("answer"),
-        )
+    is_unusual = magnitude * F.col("n_usual") > UNUSUAL_FACTOR * F.col("usual_total")
+    rows = _at("merchant", checkpointed(requests.join(usual, "target")), priced)
+    return rows.where((F.col("intent") == "largest") | is_unusual)
+
+
+def _top(rows: DataFrame, *order: Column | str) -> DataFrame:
+    ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*REQUEST).orderBy(*order)))
+    return ranked.where(F.col("rank_no") <= N_LARGEST)
+
+
+def _ranked_rows(rows: DataFrame) -> DataFrame:
+    transactions = rows.where(F.col("counted_column").isNull())
+    return _top(transactions, F.abs("amount").desc(), "amount", *map(F.asc_nulls_last, TEXT_FIELDS))
+
+
+def _listing(order: Column | str, entry: Column) -> Column:
+    """Aggregate: the entries in order, with commas between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, entry.alias("entry"))))["entry"], ", ")
+
+
+def _totals() -> list[Column]:
+    """Aggregates: accounts, merchants and locations count once each, and transactions by the row."""
+    tally = F.count_distinct("item") + F.count_if(F.col("counted_column").isNull())
+    return [tally.alias("tally"), F.coalesce(F.sum("amount"), F.lit(0)).alias("total")]
+
+
+def _word_lookups(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*TRANSACTION_FIELDS))
+    by_id = _named_rows(asked, stored).groupBy("question_id", "txn_id").agg(F.count("*").alias("n"), first.alias("row"))
+    shown = (F.col("row")[field].cast("string") for field in ("txn_type", "amount", "merchant", "txn_time"))
+    entry = F.format_string("%s (%s of %s at %s on %s; %d stored)", "txn_id", *shown, "n")
+    return by_id.groupBy("question_id").agg(_listing("txn_id", entry).alias("answer"))
+
+
+def _word_rankings(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = _at_merchants(requests, stored)
+    items = rows.dropna(subset="item").groupBy(*REQUEST, "item").agg(F.sum(F.abs("amount")).alias("worth"))
+    transactions = _ranked_rows(rows).select(*REQUEST, F.coalesce("txn_id", F.lit("no id")), "amount", "rank_no")
+    entry = F.format_string("%d. %s (%s)", "rank_no", "item", "worth")
+    ranked = _top(items, F.desc("worth"), "item").union(transactions)
+    return ranked.groupBy(*REQUEST).agg(_listing("rank_no", entry).alias("answer"))
+
+
+def _word_recent_counts(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    first_day = stored.selectExpr(f"max({DAY}) - {RECENT_DAYS - 1}").first()[0]
+    recent = _at("txn_location", requests, stored).where(F.expr(DAY) >= F.lit(first_day))
+    answer = F.format_string(f"%d %s in the last {RECENT_DAYS} stored days, worth %s.", "tally", "subject", "total")
+    return recent.groupBy(*REQUEST).agg(*_totals()).withColumn("answer", answer)
+
+
+def _word_daily_counts(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    days = _at("txn_location", requests, stored).groupBy(*REQUEST, F.expr(DAY).alias("day")).agg(*_totals())
+    entry = F.concat_ws(": ", "day", "tally")
+    return days.dropna(subset="day").groupBy(*REQUEST).agg(_listing("day", entry).alias("answer"))
+
+
+def _word_overviews(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    totals = _by_subject(requests, stored).groupBy("subject").agg(*_totals())
+    answer = F.format_string("%d %s are stored, worth %s.", "tally", "subject", "total")
+    return requests.join(totals, "subject").withColumn("answer", answer)
+
+
+def _word_comparisons(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Elsewhere is everything, less what occurs only at the target."""
+    rows = _by_subject(requests, stored).withColumn("target", F.col("txn_location"))
+    is_row = F.col("counted_column").isNull()
+    is_confined = (F.min("target") == F.max("target")) & (F.count("target") == F.count("*"))
+    units = rows.groupBy("subject", "item", F.when(is_row, F.col("target")).alias("place")).agg(
+        F.when(is_confined, F.min("target")).alias("target"),
+        (F.count_if(is_row) + F.col("item").isNotNull().cast("int")).alias("n"),
+        F.sum("amount").alias("amount"),
     )
+    confined = checkpointed(units.groupBy("subject", "target").agg(F.sum("n").alias("n"), F.sum("amount").alias("sum")))
+    overall = confined.groupBy("subject").agg(F.sum("n").alias("n_all"), F.sum("sum").alias("total_all"))
+    there = _at("txn_location", requests, stored).groupBy(*REQUEST).agg(*_totals())
+    sides = requests.join(there, list(REQUEST), "left").join(confined, ["subject", "target"], "left")
+    tally, total, n_confined = (F.coalesce(name, F.lit(0)) for name in ("tally", "total", "n"))
+    elsewhere = (F.col("n_all") - n_confined, F.coalesce("total_all", F.lit(0)) - total)
+    answer = F.format_string("%d %s there, worth %s; %d elsewhere, worth %s.", tally, "subject", total, *elsewhere)
+    return attach(sides, overall, ["subject"], "n_all").withColumn("answer", answer)
+
+
+WORDINGS = {
+    RANKINGS: _word_rankings,
+    ("recent_count",): _word_recent_counts,
+    ("daily_counts",): _word_daily_counts,
+    ("overview",): _word_overviews,
+    ("comparison",): _word_comparisons,
+}

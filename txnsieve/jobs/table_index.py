@@ -1,15 +1,34 @@
-"""Building the index in which questions find their tables."""
+"""Building and searching the index in which questions find their tables.
 
-from collections.abc import Sequence
+A table of the result database gets a card with its meaning, columns and most common values. Those values and the
+shapes of its ids are also its keywords: an embedding cannot tell that a merchant's name or ``TXN123`` belongs to it.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsieve.functions.expressions import array_literal
 from txnsieve.operators.embedding import fill_embeddings, word_vectors
-from txnsieve.operators.reports import describe_columns
+from txnsieve.operators.questions import SUBJECTS
+from txnsieve.operators.reports import column_values
+from txnsieve.operators.similarity import nearest_tables
+from txnsieve.operators.skew import look_up
+from txnsieve.schemas import TRANSACTION_FIELDS
+from txnsieve.scratch import checkpointed
 from txnsieve.sinks.tables import Table
 
-INDEX_SCHEMA = "table_id bigint, card_name string, card_text string, embedding array<float>, is_embedded_here boolean"
+INDEX_SCHEMA = (
+    "table_id bigint, card_name string, card_text string, keywords array<string>, embedding array<float>, "
+    "is_embedded_here boolean"
+)
+VALUES_DESCRIBED = 5
+VALUES_AS_KEYWORDS = 500
+# The shape of an id, or a word of four letters or more.
+KEYWORD = r"\p{L}++#|\p{L}{4,}"
+ID_KEYWORD = "txn#"
 
 
 def card_words() -> Column:
@@ -17,24 +36,64 @@ def card_words() -> Column:
     return F.concat_ws(" ", "card_name", "card_text")
 
 
-def describe_as_cards(spark: SparkSession, table_names: Sequence[str]) -> DataFrame:
-    """A card for each table, listing its size and columns. Ids are negative, to stay clear of the catalogue's."""
-    column = F.format_string("%s %s (%d nulls)", "column_name", "data_type", "n_nulls")
-    columns = F.array_join(F.array_sort(F.collect_list(F.struct("position_no", column.alias("text"))))["text"], ", ")
-    return (
-        describe_columns(spark, table_names)
-        .groupBy(F.col("table_name").alias("card_name"))
-        .agg(F.format_string("%d rows with columns %s", F.max("n_rows"), columns).alias("card_text"))
-        .withColumn("table_id", -1 - F.shiftrightunsigned(F.xxhash64("card_name"), 12))
+def _shape(text: Column | str) -> Column:
+    """The text with # for each run of digits, which makes all ids of one kind alike."""
+    return F.regexp_replace(text, r"\d+", "#")
+
+
+def _keywords(text: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(_shape(text)), F.lit(KEYWORD), 0))
+
+
+def describe_as_card(name: str, table: DataFrame) -> DataFrame:
+    """One card for a table, from one scan of it. Its id is negative, to stay clear of the catalogue's."""
+    is_result_table = set(TRANSACTION_FIELDS) <= set(table.columns)
+    meaning = f"Flagged {', '.join(SUBJECTS)}. " if is_result_table else ""
+    heading = f"{meaning}Columns: {', '.join(map(' '.join, table.dtypes))}. Common values: "
+    own_keywords = array_literal([*SUBJECTS, ID_KEYWORD] if is_result_table else [], "string")
+
+    text_positions = [position_no for position_no, (_, kind) in enumerate(table.dtypes, start=1) if kind == "string"]
+    values = column_values(table).where(F.col("position_no").isin(text_positions) & F.col("value").isNotNull())
+    rank_no = F.row_number().over(Window.partitionBy("position_no").orderBy(F.desc("count"), "value"))
+    ranked = values.groupBy("position_no", _shape("value").alias("value")).count().withColumn("rank_no", rank_no)
+    common = F.sort_array(F.collect_list(F.struct("position_no", "rank_no", "value")))
+    described = F.filter(common, lambda entry: entry["rank_no"] <= VALUES_DESCRIBED)
+    return ranked.where(F.col("rank_no") <= VALUES_AS_KEYWORDS).agg(
+        (-1 - F.shiftrightunsigned(F.xxhash64(F.lit(name)), 12)).alias("table_id"),
+        F.lit(name).alias("card_name"),
+        F.concat(F.lit(heading), F.array_join(described["value"], ", ")).alias("card_text"),
+        F.array_union(own_keywords, _keywords(F.array_join(common["value"], " "))).alias("keywords"),
     )
 
 
-def build_table_index(spark: SparkSession, table_names: Sequence[str], catalogue: DataFrame, index: Table) -> None:
-    """Write a described and embedded card for each named table and each catalogue entry.
+def build_table_index(tables: Mapping[str, DataFrame], catalogue: DataFrame, index: Table) -> None:
+    """Write a described and embedded card for each of a database's ``tables`` and each catalogue entry.
 
     Catalogue entries without a description are described by their name. Usable embeddings are kept, and teach
     the word vectors from which the missing ones are made.
     """
-    described = catalogue.withColumn("card_text", F.coalesce("card_text", F.translate("card_name", "_", " ")))
-    cards = described.unionByName(describe_as_cards(spark, table_names), allowMissingColumns=True)
+    described = catalogue.withColumns(
+        {
+            "card_text": F.coalesce("card_text", F.translate("card_name", "_", " ")),
+            "keywords": array_literal([], "string"),
+        }
+    )
+    own_cards = (checkpointed(describe_as_card(name, table)) for name, table in tables.items())
+    cards = reduce(lambda known, card: known.unionByName(card, allowMissingColumns=True), own_cards, described)
     index.append(fill_embeddings(cards, "table_id", card_words(), word_vectors(catalogue, card_words())))
+
+
+def find_tables(questions: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
+    """``question_id`` and the names of its k best ``tables``: those whose keywords it uses most, then the nearest.
+
+    A question without a usable embedding is embedded from its words. One that nothing matches gives no row.
+    """
+    keywords = checkpointed(index.select("card_name", F.explode("keywords").alias("keyword")))
+    words = questions.select("question_id", F.explode(_keywords("question")).alias("keyword"))
+    used = look_up(words, keywords, ["keyword"])
+    by_keyword = used.groupBy("question_id", "card_name").agg((-F.count("*")).alias("rank_no"))
+    vectors = word_vectors(index.where(~F.col("is_embedded_here")), card_words())
+    nearest = nearest_tables(fill_embeddings(questions, "question_id", F.col("question"), vectors), index, k)
+    names = F.sort_array(F.collect_list(F.struct("rank_no", "card_name")))["card_name"]
+    matches = by_keyword.union(nearest.select(*by_keyword.columns))
+    return matches.groupBy("question_id").agg(F.slice(F.array_distinct(names), 1, k).alias("tables"))

@@ -44,7 +44,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str,
     if fits_broadcast(summary):
         return join_null_safe(rows, F.broadcast(summary), keys, how)
     n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_TASK), F.lit(1)).cast("int")
-    hot_keys = summary.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts"))
+    hot_keys = summary.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts")).distinct()
     # A row's partition is the same when its task is retried, and it also tells identical rows apart.
     salted = (
         join_null_safe(rows, broadcast_if_small(hot_keys), keys, "left")
@@ -55,6 +55,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str,
     return join_null_safe(salted, copies.hint("shuffle_merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to a checkpointed list in which a key may occur several times; null keys match nothing.
+
+    A small list is broadcast. Otherwise the keys' rows are counted first, so that :func:`attach` can salt the hot ones.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys))
+    sized = checkpointed(wanted.join(rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")), list(keys)))
+    return attach(rows, sized, keys, "_n_rows").drop("_n_rows")
+
+
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row as often as ``copies`` says. Large counts are cut into chunks that different tasks expand."""
     chunks = (

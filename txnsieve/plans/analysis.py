@@ -5,29 +5,44 @@ from pyspark.sql import functions as F
 
 from txnsieve.functions.expressions import array_literal
 from txnsieve.jobs.answers import answer_questions
+from txnsieve.jobs.provisioning import discover_columns, provision_database
 from txnsieve.jobs.table_index import INDEX_SCHEMA, build_table_index
 from txnsieve.operators import reports
 from txnsieve.operators.neighbours import similar_questions
 from txnsieve.operators.outliers import amount_extremes
 from txnsieve.operators.similarity import nearest_tables
 from txnsieve.plans.inputs import Workspace, stored
-from txnsieve.sinks.jdbc import JdbcTable, range_predicates
-from txnsieve.sources.tables import read_table, table_path
+from txnsieve.sinks.catalog import read_catalog_database
+from txnsieve.sinks.jdbc import JdbcDatabase
+from txnsieve.sources.tables import read_table, retained_topic, table_path
 
-# Amounts at which a database read is divided among tasks; they double because amounts have a long tail.
-AMOUNT_BOUNDARIES = (16, 32, 64, 128, 256, 512, 1024)
+ALL_FRAUDS = "SELECT * FROM flagged_txns"
 
 
-def sql_all_frauds(spark: SparkSession, sf_dir: str, table: JdbcTable | None = None) -> DataFrame:
-    """All stored rows, after appending them to an empty database table and selecting them from there.
+def sql_all_frauds(
+    spark: SparkSession, sf_dir: str, statement: str = ALL_FRAUDS, database: JdbcDatabase | None = None
+) -> DataFrame:
+    """The result of Spark SQL on ``flagged_txns``, a new database table to which the stored rows are appended.
 
     The default is a Derby database inside this process, which executors on other machines cannot see. On a
-    cluster, pass a table of a database server.
+    cluster, pass a database of a server.
     """
-    table = table or Workspace(spark).embedded_table("flagged_txns")
+    database = database or Workspace(spark).embedded_database()
+    database.create(spark)
+    table = database.table("flagged_txns")
     table.append(stored(spark, sf_dir))
-    rows = table.read(spark, range_predicates(table.quoted(spark, "amount"), AMOUNT_BOUNDARIES))
-    return reports.run_sql(spark, "SELECT * FROM flagged_txns", {"flagged_txns": rows})
+    return reports.run_sql(spark, statement, {"flagged_txns": table.read(spark)})
+
+
+def job_provision_database(spark: SparkSession, sf_dir: str, database: JdbcDatabase | None = None) -> DataFrame:
+    """The tables and columns that are found in a new database after the topic was loaded into it.
+
+    As in :func:`sql_all_frauds`, the default database is only seen by this process.
+    """
+    workspace = Workspace(spark)
+    database = database or workspace.embedded_database()
+    provision_database(spark, retained_topic(sf_dir), database, workspace.catalog_table("staged"), workspace.checkpoint)
+    return discover_columns(spark, database)
 
 
 def sql_activity_over_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,14 +122,16 @@ def approx_similar_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def job_build_table_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The index of described and embedded tables: the result table and the whole catalogue."""
-    index = Workspace(spark).table("index", INDEX_SCHEMA)
-    reports.register_tables({"stored_txns": stored(spark, sf_dir)})
-    build_table_index(spark, ["stored_txns"], read_table(spark, sf_dir, "table_cards"), index)
+    """The index of described and embedded tables: those found in the result database, and the whole catalogue."""
+    workspace = Workspace(spark)
+    results, index = workspace.catalog_table("stored_txns"), workspace.table("index", INDEX_SCHEMA)
+    results.create_database(spark)
+    spark.catalog.createTable(results.name, table_path(sf_dir, "stored_txns"), "parquet", stored(spark, sf_dir).schema)
+    build_table_index(read_catalog_database(spark, results.database), read_table(spark, sf_dir, "table_cards"), index)
     return index.read(spark)
 
 
 def job_answer_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each question's nearest tables, its SQL and its worded answer."""
-    questions, cards = read_table(spark, sf_dir, "analyst_questions"), read_table(spark, sf_dir, "table_cards")
-    return answer_questions(questions, cards, stored(spark, sf_dir))
+    """Each question's nearest tables in a newly built index, its SQL and its worded answer."""
+    questions = read_table(spark, sf_dir, "analyst_questions")
+    return answer_questions(questions, job_build_table_index(spark, sf_dir), stored(spark, sf_dir))

@@ -16,7 +16,7 @@ from txnsieve.operators.cleaning import with_finite_amount
 from txnsieve.schemas import QUARANTINE_SCHEMA
 from txnsieve.scratch import scratch_folder
 from txnsieve.sinks.catalog import CatalogTable
-from txnsieve.sinks.jdbc import JdbcTable
+from txnsieve.sinks.jdbc import JdbcDatabase
 from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources.literal import literal_rows
 from txnsieve.sources.tables import read_table, retained_topic
@@ -112,10 +112,10 @@ class Workspace:
         """A table in a new database whose files lie in the workspace."""
         return CatalogTable(f"txnsieve_{uuid.uuid4().hex}", name, self.path("database"))
 
-    def embedded_table(self, name: str) -> JdbcTable:
-        """A table in a new Derby database that only this process sees; in memory unless the folder is mounted."""
+    def embedded_database(self) -> JdbcDatabase:
+        """A Derby database yet to be created, which only this process sees; in memory unless the folder is mounted."""
         scheme, _, path = self.path("derby").partition(":")
-        return JdbcTable(f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path};create=true", name)
+        return JdbcDatabase(f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}")
 
     def saved(self, model: Model) -> str:
         """Save the workspace's model, over any earlier one, and return its path."""

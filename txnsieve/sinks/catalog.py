@@ -26,6 +26,12 @@ def _conforming(name: str, declared_type: str) -> Column:
     return F.when(F.length(name) > int(limit[1]), refusal).otherwise(F.col(name)).alias(name)
 
 
+def read_catalog_database(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of a database in the catalog, by its name."""
+    listed = spark.sql(f"SHOW TABLES IN {identifier_sql(database)}").where("NOT isTemporary").collect()
+    return {row.tableName: CatalogTable(database, row.tableName).read(spark) for row in listed}
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A Parquet table in the catalog. ``database_folder`` says where to put the database if it is missing."""

@@ -5,19 +5,27 @@ Here the executors fill a staging table, and the database moves its rows in one
 records the batch's name in ``<table>_batches``.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
-from txnsieve.schemas import RESULT_COLUMN_TYPES
+from txnsieve.functions.expressions import identifier_sql
+from txnsieve.schemas import RESULT_COLUMN_TYPES, RESULT_SCHEMA
 
 STAGING_ATTEMPTS = 3
 ROW_TAG = "staged_row"
+ROWS_PER_READ_TASK = 2_000_000
+HISTOGRAM_MARKS = 32
+# By the scheme in the URL, the connection option that creates a missing database.
+CREATING_OPTIONS = {"derby": "create", "mysql": "createDatabaseIfNotExist", "mariadb": "createDatabaseIfNotExist"}
 
 
 def range_predicates(column: str, boundaries: Sequence[float]) -> list[str]:
@@ -26,7 +34,16 @@ def range_predicates(column: str, boundaries: Sequence[float]) -> list[str]:
     if not edges:
         return []
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(edges, edges[1:])]
-    return [f"{column} < {edges[0]} OR {column} IS NULL", *between, f"{column} >= {edges[-1]}"]
+    return [f"{column} IS NULL", f"{column} < {edges[0]}", *between, f"{column} >= {edges[-1]}"]
+
+
+def _first_number(schema: StructType) -> str | None:
+    """The column by which reads of a table are divided, and which is therefore indexed."""
+    return next((column.name for column in schema if isinstance(column.dataType, NumericType)), None)
+
+
+def _dialect(spark: SparkSession, url: str):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
 
 class _Database:
@@ -45,6 +62,20 @@ class _Database:
             result = statement.getResultSet()
             return result.getLong(1) if result.next() else None
 
+    def numbers(self, sql: str) -> list[float]:
+        """The first row of a query; a null is 0."""
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            result.next()
+            return [result.getDouble(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
+    def user_tables(self) -> list[list[str]]:
+        """Every table but the system's own, as its name, after its schema if that is not the current one."""
+        columns, current = ("TABLE_TYPE", "TABLE_SCHEM", "TABLE_NAME"), (None, self._connection.getSchema())
+        with closing(self._connection.getMetaData().getTables(self._connection.getCatalog(), None, "%", None)) as rows:
+            found = [list(map(rows.getString, columns)) for _ in iter(rows.next, False)]
+        return [[name] if schema in current else [schema, name] for kind, schema, name in found if kind == "TABLE"]
+
     def has_table(self, name: str) -> bool:
         try:
             self.run(f"SELECT 1 FROM {name} WHERE 1 = 0")
@@ -65,6 +96,15 @@ class _Database:
             self._connection.setAutoCommit(True)
 
 
+@contextmanager
+def _connect(spark: SparkSession, url: str, options: Mapping[str, str]) -> Iterator[_Database]:
+    """Connect as Spark's own reader would, so that the same jars and logins apply."""
+    settings = spark._jvm.PythonUtils.toScalaMap({**options, "url": url, "dbtable": "unused"})
+    parsed = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+    with closing(_dialect(spark, url).createConnectionFactory(parsed).apply(-1)) as connection:
+        yield _Database(connection)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table.
@@ -76,32 +116,51 @@ class JdbcTable:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, predicates: Sequence[str] = ()) -> DataFrame:
-        """Read the table, with one task per predicate if there are any."""
-        return spark.read.jdbc(self.url, self.name, predicates=list(predicates) or None, properties=dict(self.options))
+    def read(self, spark: SparkSession, predicates: Sequence[str] | None = None) -> DataFrame:
+        """Read the table with one task per predicate; by default, per range of its own values.
+
+        Filters on numbers reach the database. Those on text stay in Spark, since a database may compare text loosely,
+        or refuse to compare long text at all.
+        """
+        if predicates is None:
+            predicates = self._ranges(spark)
+        rows = spark.read.jdbc(self.url, self.name, predicates=list(predicates) or None, properties=dict(self.options))
+        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+        return rows.withColumns({name: F.concat(F.col(identifier_sql(name)), F.lit("")) for name in texts})
 
     def quoted(self, spark: SparkSession, column: str) -> str:
         """A column's name as this database's SQL spells it."""
-        return self._dialect(spark).quoteIdentifier(column)
+        return _dialect(spark, self.url).quoteIdentifier(column)
 
     def reset(self, spark: SparkSession) -> None:
         """Replace the table by an empty result table, and forget which batches it has seen."""
-        with self._connect(spark) as database:
+        with _connect(spark, self.url, self.options) as database:
             for name in (self.name, self._ledger):
                 if database.has_table(name):
                     database.run(f"DROP TABLE {name}")
-            columns = ", ".join(f"{self.quoted(spark, name)} {kind}" for name, kind in RESULT_COLUMN_TYPES.items())
-            database.run(f"CREATE TABLE {self.name} ({columns})")
+        self.create(spark)
+
+    def create(self, spark: SparkSession, schema: StructType | None = None) -> None:
+        """Create the table if it is missing: with ``schema`` and texts of any length, or else as a result table."""
+        with _connect(spark, self.url, self.options) as database:
+            if database.has_table(self.name):
+                return
+            if schema:
+                self._write(spark.createDataFrame([], schema).limit(0), self.name)
+            else:
+                columns = ", ".join(f"{self.quoted(spark, name)} {kind}" for name, kind in RESULT_COLUMN_TYPES.items())
+                database.run(f"CREATE TABLE {self.name} ({columns})")
+            if key := _first_number(schema or StructType.fromDDL(RESULT_SCHEMA)):
+                database.run(f"CREATE INDEX ranges_{uuid.uuid4().hex[:12]} ON {self.name} ({self.quoted(spark, key)})")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, creating the table if it is missing. A batch that was added before is skipped."""
         spark = rows.sparkSession
-        with self._connect(spark) as database:
+        with _connect(spark, self.url, self.options) as database:
             if batch and self._has_seen(database, batch):
                 return
             with self._staged(database, rows) as staging:
-                if not database.has_table(self.name):
-                    self._write(rows.limit(0), self.name)
+                self.create(spark, rows.schema)
                 columns = ", ".join(self.quoted(spark, name) for name in rows.columns)
                 with database.transaction():
                     if batch:
@@ -137,13 +196,46 @@ class JdbcTable:
     def _write(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self.url, table, mode="append", properties=dict(self.options))
 
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator[_Database]:
-        """Connect as Spark's own reader would, so that the same jars and logins apply."""
-        settings = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": self.name})
-        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
-            yield _Database(connection)
-
-    def _dialect(self, spark: SparkSession):
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+    def _ranges(self, spark: SparkSession) -> list[str]:
+        """Ranges of the first numeric column, or else of the first text's length, with about equally many rows."""
+        schema = spark.read.jdbc(self.url, self.name, properties=dict(self.options)).schema
+        text = next((column.name for column in schema if isinstance(column.dataType, StringType)), None)
+        if not (number := _first_number(schema)) and not text:
+            return []
+        key = self.quoted(spark, number) if number else f"LENGTH({self.quoted(spark, text)})"
+        with _connect(spark, self.url, self.options) as database:
+            n_rows, low, high = database.numbers(f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {self.name}")
+            if not -math.inf < low < high < math.inf:
+                return []
+            # Amounts have a long tail, so the marks lie evenly on a nearly logarithmic scale.
+            marks = np.sinh(np.linspace(np.arcsinh(low), np.arcsinh(high), HISTOGRAM_MARKS))
+            counts = ", ".join(f"COUNT(CASE WHEN {key} <= {mark:.6E} THEN 1 END)" for mark in marks)
+            n_below = database.numbers(f"SELECT {counts} FROM {self.name}")
+        needed = max(math.ceil(n_rows / ROWS_PER_READ_TASK), spark.sparkContext.defaultParallelism)
+        ranks = np.linspace(0, n_below[-1], int(self.options.get("numPartitions", needed)))[1:-1]
+        return range_predicates(key, np.interp(ranks, n_below, marks).round(2).tolist())
+
+
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """A relational database, known only by its connection. ``options`` are those of :class:`JdbcTable`."""
+
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def create(self, spark: SparkSession) -> None:
+        """Create the database if it is missing. A system that is not in ``CREATING_OPTIONS`` must have it already."""
+        option = CREATING_OPTIONS.get(self.url.split(":")[1])
+        with _connect(spark, self.url, {**self.options, option: "true"} if option else self.options):
+            pass
+
+    def table(self, name: str) -> JdbcTable:
+        """The table of this name, which need not exist yet."""
+        return JdbcTable(self.url, name, self.options)
+
+    def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Every table but the system's own, by its name."""
+        with _connect(spark, self.url, self.options) as database:
+            names = database.user_tables()
+        quote = _dialect(spark, self.url).quoteIdentifier
+        return {".".join(parts): self.table(".".join(map(quote, parts))).read(spark) for parts in names}
