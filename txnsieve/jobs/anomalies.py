@@ -56,8 +56,10 @@ def autoencoder_anomalies(spark: SparkSession, source: Source, schedule: Schedul
     """
     records = with_finite_amount(training_records(spark, source))
     # Once written, the row numbers stay the same in every pass, whichever tasks are retried.
-    rows = written(records.withColumn("row_no", F.monotonically_increasing_id()))
-    scored = fit_autoencoder(rows, schedule=schedule).model.score(rows)
+    rows = written(records.select(*TRANSACTION_FIELDS, F.monotonically_increasing_id().alias("row_no")))
+    model = fit_autoencoder(rows, schedule=schedule).model
+    # The network is evaluated once; centres, silhouette and threshold then read just its column.
+    scored = written(model.score(rows).select(*TRANSACTION_FIELDS, "z", "reconstruction"))
     with score_histogram(scored, "reconstruction") as histogram:
         centres = fit_two_means(histogram, best_split_start(histogram))
     clustered = assign_nearer(scored, "reconstruction", centres)

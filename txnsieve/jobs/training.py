@@ -6,7 +6,7 @@ DataFrame whose first seven columns are the transaction fields.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from txnsieve.models.network import Schedule
 from txnsieve.models.silhouette import squared_silhouette
 from txnsieve.models.store import require_new_path, save_model
 from txnsieve.operators.cleaning import rename_by_position, with_finite_amount
-from txnsieve.operators.outliers import OUTLIER_PCT
-from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
 from txnsieve.scratch import cached, written
 from txnsieve.session import concurrently
@@ -94,7 +92,7 @@ def train_category_model(history: DataFrame, model_path: str, fields: Sequence[s
 def fit_clusters(rows: DataFrame, k: int = 3, seed: int = 123, scaler: Scaler = Scaler()) -> ClusterModel:
     """Fit labels and k-means to rows with a finite amount."""
     space = FeatureSpace.fit(rows, scaler=scaler)
-    with cached(space.points(rows)) as points:
+    with cached(space.folded_points(rows)) as points:
         [(model, _)] = fit_kmeans(space, points, [k], seed)
     return model
 
@@ -105,15 +103,14 @@ def _train_and_rank(
     """Fit a model for each k, and save the best with its threshold. Returns the fits by falling silhouette."""
     features = training_features(spark, source)
     space = FeatureSpace.fit(features)
-    with cached(space.points(features)) as points:
+    with cached(space.folded_points(features)) as points:
         models = fit_kmeans(space, points, ks, seed)
         silhouettes = concurrently(spark, lambda fitted: squared_silhouette(points, *fitted), models)
         fits = [ClusterFit(k, *fitted, silhouette) for k, fitted, silhouette in zip(ks, models, silhouettes)]
         fits.sort(key=lambda fit: (-(fit.silhouette or 0), fit.k))
-        best = fits[0]
-        threshold = exact_percentile(best.model.assign(points), "distance", OUTLIER_PCT)
-    log.info("saving k-means with %d centres, silhouette %s and threshold %s", best.k, best.silhouette, threshold)
-    save_model(spark, replace(best.model, threshold=threshold), model_path, overwrite=True)
+    best, saved = fits[0], fits[0].model.calibrated(features)
+    log.info("saving k-means with %d centres, silhouette %s and threshold %s", best.k, best.silhouette, saved.threshold)
+    save_model(spark, saved, model_path, overwrite=True)
     return fits
 
 

@@ -163,19 +163,24 @@ def compare_amounts(history: DataFrame, live: DataFrame) -> DataFrame:
     """How the topic's amounts fall between the history's deciles, to tell when a model needs retraining.
 
     One row per non-empty band, which reaches from above ``low`` up to ``high``. The ``shift`` values add up to the
-    population stability index; a band that is empty on one side has none.
+    population stability index. Every band counts half a row more on each side, so one that has emptied raises the
+    index sharply instead of dropping out of it. If a whole side is empty there is no shift.
     """
     edges = sorted(set(Histogram(history, "amount").percentiles(range(10, 100, 10))) - {None})
     band_no = sum(((F.col("amount") > edge).cast("int") for edge in edges), F.lit(0)).alias("band_no")
     sides = history.select(band_no, F.lit(False).alias("is_live")).union(live.select(band_no, F.lit(True)))
-    bounds = array_literal([None, *edges, None], "double")
+    bounds, all_bands = array_literal([None, *edges, None], "double"), "(PARTITION BY field_name)"
+    past, present = (
+        F.expr(f"IF({side}_share IS NULL, NULL, ({side}_rows + 0.5D) / sum({side}_rows + 0.5D) OVER {all_bands})")
+        for side in ("history", "topic")
+    )
     return _side_shares(sides.withColumn("field_name", F.lit("amount")), "band_no").select(
         "band_no",
         bounds[F.col("band_no")].alias("low"),
         bounds[F.col("band_no") + 1].alias("high"),
         "history_rows",
         "topic_rows",
-        F.expr("(topic_share - history_share) * ln(try_divide(topic_share, history_share)) AS shift"),
+        ((present - past) * F.log(present / past)).alias("shift"),
     )
 
 

@@ -128,6 +128,10 @@ class FeatureSpace:
         """Just the encoded columns of the rows, each with a ``weight`` of 1."""
         return self.encode(rows).select(*self.columns, F.lit(1).alias("weight"))
 
+    def folded_points(self, rows: DataFrame) -> DataFrame:
+        """The distinct :meth:`points`, each with its number of rows as ``weight``. Worth it before many passes."""
+        return self.encode(rows).groupBy(*self.columns).agg(F.count("*").alias("weight"))
+
     def slot_sql(self, field: str) -> str:
         """SQL for :meth:`slot`."""
         return f"IF({field}_index < {len(self.labels[field])}, {field}_index + {self.blocks[field].start}, NULL)"

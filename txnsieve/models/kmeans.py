@@ -84,7 +84,7 @@ class ClusterModel:
 def fit_kmeans(
     space: FeatureSpace, points: DataFrame, ks: Sequence[int], seed: int = 123, max_iterations: int = MAX_ITERATIONS
 ) -> list[tuple[ClusterModel, ClusterStats]]:
-    """Fit one model per k, side by side, to cached :meth:`FeatureSpace.points`.
+    """Fit one model per k, side by side, to cached :meth:`FeatureSpace.folded_points`.
 
     Clusters are numbered by rising amount. There are fewer than k only if there are fewer distinct points.
     """
@@ -129,7 +129,7 @@ def refit_kmeans(
     if iterations < 1:
         raise ValueError("refitting takes at least one iteration")
     space = model.space
-    with cached(space.encode(rows).groupBy(*space.columns).agg(F.count("*").alias("weight"))) as points:
+    with cached(space.folded_points(rows)) as points:
         for _ in range(iterations):
             stats = model.stats(points)
             is_stable = np.allclose(stats.means, model.centres, rtol=1e-13, atol=0)

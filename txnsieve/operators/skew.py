@@ -38,11 +38,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str,
     """Give each row the columns of its group's summary; null is a key like any other.
 
     ``summary`` is checkpointed, has one row per key, and counts the key's rows in the column ``size``. A small
-    summary is broadcast. Otherwise the join is shuffled, and each key above ``ROWS_PER_TASK`` is salted over as
-    many tasks as it needs. There is at most one such key per ``ROWS_PER_TASK`` rows, so their list is short.
+    summary is broadcast, and any other is left to :func:`attach_salted`.
     """
     if fits_broadcast(summary):
         return join_null_safe(rows, F.broadcast(summary), keys, how)
+    return attach_salted(rows, summary, keys, size, how)
+
+
+def attach_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """:func:`attach` by a shuffle, in which each key above ``ROWS_PER_TASK`` is salted over as many tasks as it needs.
+
+    There is at most one such key per ``ROWS_PER_TASK`` rows, so their list is short.
+    """
     n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_TASK), F.lit(1)).cast("int")
     hot_keys = summary.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts")).distinct()
     # A row's partition is the same when its task is retried, and it also tells identical rows apart.

@@ -106,8 +106,9 @@ bands AS (
     FROM sides, (SELECT coalesce(list(edge ORDER BY edge), []) AS edges FROM deciles) GROUP BY band_no, edges
 ),
 shares AS (
-    SELECT *, nullif(history_rows, 0) / sum(history_rows) OVER () AS past,
-           nullif(topic_rows, 0) / sum(topic_rows) OVER () AS present
+    SELECT *,
+           if(sum(history_rows) OVER () > 0, (history_rows + 5e-1) / sum(history_rows + 5e-1) OVER (), NULL) AS past,
+           if(sum(topic_rows) OVER () > 0, (topic_rows + 5e-1) / sum(topic_rows + 5e-1) OVER (), NULL) AS present
     FROM bands
 )
 SELECT * EXCLUDE (past, present), (present - past) * ln(present / past) AS shift FROM shares"""
