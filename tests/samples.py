@@ -153,6 +153,15 @@ def _autoencoder(draw: random.Random, model_id: int) -> dict:
     return {"model_id": model_id, "amount_mean": 120.0, "amount_deviation": 300.0, **weights, "out_bias": -0.4}
 
 
+def _outcome(draw: random.Random, outcome_id: int) -> dict:
+    return {
+        "outcome_id": outcome_id,
+        "row_no": 3001 * draw.randrange(1000) - 9000 if outcome_id % 50 else None,
+        "is_fraud": draw.choice([True, False, False, False, None]),
+        "decided_at": SENT + timedelta(days=draw.randrange(2)),
+    }
+
+
 def _lines(files: dict[str, list[str]]) -> list[dict]:
     return [
         {"file_name": name, "line_no": 3 * number - 5, "line_text": text}
@@ -180,6 +189,7 @@ CSV_FILES = {
         'x,3,,1e999,"",,"a,b"',
         "x,4,, 5,m,t,l",
         "x,5,,5d,m,t,l",
+        "\t",
     ],
     "_repeats.gz": [HEADER, HEADER, "t,i,a,-2.50,m,y,l", "t,i,a,-2.50,m,y,l"],
     "headless.csv": ["t,i,a,7,m,y,l"] * 3,
@@ -224,6 +234,7 @@ def write_awkward_tables(folder: Path) -> None:
             _kmeans_model(draw, 2, [1e9, 0.0, -1e9]),
         ],
         "autoencoder_models": [_autoencoder(draw, model_id) for model_id in (2, 9, 4)],
+        "txn_outcomes": [_outcome(draw, outcome_id) for outcome_id in range(600)],
     }
     for name, rows in tables.items():
         table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows)

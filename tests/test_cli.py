@@ -5,6 +5,9 @@ import shlex
 import uuid
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tests.samples import HEADER
 from txnsieve import cli
@@ -61,6 +64,24 @@ def test_every_command_runs(spark, tmp_path, capsys, small_tables):
     expected = {"anomalies": 2, "chain": 2, "rates": 1, "profiles": 3, "alerts": 0, "sweep": 4}
     assert {name: n_rows(name) for name in expected} == expected
 
+    server, outcomes = database.partition("#")[0], f"{small_tables}/txn_outcomes.parquet"
+    assembler = VectorAssembler(inputCols=["amount"], outputCol="features")
+    pipeline = Pipeline(stages=[assembler, KMeans(maxIter=1)]).fit(spark.read.parquet(str(tmp_path / "loaded")))
+    pipeline.save(str(tmp_path / "pipeline"))
+    run("import-model ~/pipeline ~/loaded ~/imported")
+    run(f"--output ~/ranking promote {history} {outcomes} ~/topic ~/best ~/top ~/quarantine ~/c15 ~/imported ~/kmeans")
+    run(f"train-classifier {history} {outcomes} 2024-03-01 ~/classifier")
+    run("score ~/topic ~/classifier ~/scores ~/quarantine ~/c16 --start earliest --drain")
+    run("replay-quarantine ~/quarantine ~/recovered")
+    run("--output ~/listing list-archive ~/linear")
+    run(f"provision ~/topic {server} {catalog}.envelopes ~/c17")
+    run(f"--output ~/columns discover {server}")
+    run(f"build-index {server} {small_tables}/table_cards.parquet ~/index")
+    run(f"--output ~/answers answer {small_tables}/analyst_questions.parquet ~/index ~/ingested")
+    run("--output ~/asked ask ~/ingested 'show all frauds'")
+    expected = {"ranking": 2, "scores": 40, "recovered": 0, "listing": 2, "columns": 9, "index": 603, "asked": 40}
+    assert {name: n_rows(name) for name in expected} == expected and n_rows("answers")
+
     run(f"reset-table '{database}'")
     run(f"detect ~/topic ~/linear '{database}' ~/quarantine ~/c14 --threshold 0 --start earliest --drain")
     capsys.readouterr()

@@ -84,7 +84,8 @@ def test_wide_lines_tab_lines_tab_headers_and_hidden_names(spark, tmp_path):
     (tmp_path / "exports" / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nt,packed,A,6,m,y,l".encode()))
     exports = CsvExports(spark, folder)
     statuses = Counter(map(tuple, exports.records().select("txn_id", "status").collect()))
-    assert statuses == Counter([(None, "short"), *((name, "loaded") for name in ("wide", "quoted", "hidden", "packed"))])
+    loaded = [(name, "loaded") for name in ("wide", "quoted", "hidden", "packed")]
+    assert statuses == Counter([(None, "short"), *loaded])
     assert [row.file_name for row in exports.rejected_files().collect()] == ["tab header.csv"]
 
 

@@ -12,6 +12,8 @@ from txnsieve.plans import (
     scoring_sql,
     streams,
     streams_sql,
+    supervision,
+    supervision_sql,
     topic,
     topic_sql,
     training,
@@ -78,6 +80,10 @@ STATEMENTS = [
     (streams.stream_hourly_alert_rates, streams_sql.HOURLY_ALERT_RATES),
     (streams.stream_account_profiles, streams_sql.LIVE_PROFILES),
     (streams.stream_new_location_alerts, streams_sql.NEW_LOCATION_ALERTS),
+    (supervision.detector_precision_recall, supervision_sql.PRECISION_AND_RECALL),
+    (supervision.merchants_before_fraud, supervision_sql.VICTIM_SHARES),
+    (supervision.job_promote_detector, supervision_sql.DETECTOR_RANKING),
+    (analysis.job_provision_database, analysis_sql.PROVISIONED_COLUMNS),
 ]
 
 

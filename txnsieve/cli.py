@@ -10,19 +10,27 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnsieve.jobs import anomalies, deployment, loading, training
+from txnsieve.jobs import anomalies, answers, deployment, loading, provisioning, replay, supervision, training
+from txnsieve.jobs.table_index import INDEX_SCHEMA, build_table_index
+from txnsieve.models.pipelines import import_kmeans_pipeline
+from txnsieve.models.store import load_model, save_model
+from txnsieve.operators.cleaning import with_finite_amount
 from txnsieve.operators.reports import run_sql
-from txnsieve.schemas import QUARANTINE_SCHEMA, RESULT_SCHEMA
+from txnsieve.schemas import ADDRESSED_SCHEMA, QUARANTINE_SCHEMA, RESULT_SCHEMA
 from txnsieve.session import build_session
 from txnsieve.sinks.catalog import CatalogTable
-from txnsieve.sinks.jdbc import JdbcTable
+from txnsieve.sinks.jdbc import JdbcDatabase, JdbcTable
+from txnsieve.sinks.quarantine import Quarantine
 from txnsieve.sinks.tables import FolderTable, Table
 from txnsieve.sources.csv_files import CsvExports
+from txnsieve.sources.literal import literal_rows
+from txnsieve.sources.text_files import list_folder
 from txnsieve.sources.topics import FolderTopic, KafkaTopic, Topic
 from txnsieve.streaming import envelopes, ingest, monitors
 from txnsieve.streaming.detect import detect as run_detector
@@ -32,6 +40,15 @@ ARGUMENTS = {
     "files": {"help": "a CSV file, or a folder or pattern of them"},
     "history": {"help": "the table of past transactions"},
     "table": {"help": "the table to work on"},
+    "outcomes": {"help": "the table of what investigations found"},
+    "database": {"help": "the JDBC URL of a database"},
+    "index": {"help": "the table index"},
+    "cards": {"help": "the table of catalogue cards"},
+    "questions": {"help": "the table of questions"},
+    "question": {"help": "a question, such as 'show all frauds'"},
+    "pipeline": {"help": "the folder of a saved Spark ML k-means pipeline"},
+    "candidates": {"nargs": "+", "help": "the paths of the models to choose from"},
+    "test_from": {"type": datetime.fromisoformat, "help": "the UTC date from which transactions are held out"},
     "staging": {"help": "the catalog table of staged envelopes"},
     "quarantine": {"help": "the table for rows that are set aside"},
     "folder": {"help": "the job's output folder"},
@@ -76,7 +93,13 @@ class Context:
     @property
     def quarantine(self) -> Table:
         """The command's quarantine for messages."""
-        return self.table("quarantine", QUARANTINE_SCHEMA)
+        table = self.table("quarantine", QUARANTINE_SCHEMA)
+        return Quarantine(table.path) if isinstance(table, FolderTable) else table
+
+    @property
+    def database(self) -> JdbcDatabase:
+        """The command's database."""
+        return JdbcDatabase(self.args.database, self._connections.get("jdbc", {}))
 
     @property
     def stream_options(self) -> dict:
@@ -93,6 +116,10 @@ class Context:
             return CatalogTable(*address.removeprefix("catalog:").split(".", 1))
         return FolderTable(address, schema)
 
+    def rows(self, argument: str) -> DataFrame:
+        """The content of the table that an argument names."""
+        return self.table(argument).read(self.spark)
+
     def result_table(self) -> CatalogTable | JdbcTable:
         """The command's table, which must be of a kind that can be reset."""
         table = self.table()
@@ -125,7 +152,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 @command("history", "topic")
 def publish(run: Context):
     """Publish a table's transactions as JSON messages."""
-    loading.publish_transactions(run.table("history").read(run.spark), run.topic)
+    loading.publish_transactions(run.rows("history"), run.topic)
 
 
 @command("table")
@@ -143,7 +170,7 @@ def load_csv(run: Context):
 @command("history", "table", "quarantine")
 def clean(run: Context):
     """Write raw history as a typed table."""
-    loading.clean_history(run.table("history").read(run.spark), run.table(), run.table("quarantine"))
+    loading.clean_history(run.rows("history"), run.table(), run.table("quarantine"))
 
 
 @command("topic", "table")
@@ -234,7 +261,7 @@ def train_kmeans(run: Context):
 @command("history", "model")
 def train_autoencoder(run: Context):
     """Train the amount autoencoder."""
-    return training.train_autoencoder(run.table("history").read(run.spark), run.args.model)
+    return training.train_autoencoder(run.rows("history"), run.args.model)
 
 
 @command("files", "--rejected")
@@ -274,14 +301,86 @@ def monitor_accounts(run: Context):
 @command("topic", "history", "table", "checkpoint", *TRIGGER)
 def monitor_locations(run: Context):
     """Alert on transactions made where their account has never been."""
-    history = run.table("history").read(run.spark)
+    history = run.rows("history")
     return monitors.alert_new_locations(run.spark, run.topic, history, run.table(), **run.stream_options)
 
 
+@command("topic", "database", "staging", "checkpoint")
+def provision(run: Context):
+    """Create a missing database and its tables, and load the topic into them."""
+    provisioning.provision_database(run.spark, run.topic, run.database, run.staging_table(), run.args.checkpoint)
+
+
+@command("database")
+def discover(run: Context):
+    """Report every table and column of a database."""
+    return provisioning.discover_columns(run.spark, run.database)
+
+
+@command("archive")
+def list_archive(run: Context):
+    """Report every entry of the archive's folder."""
+    return list_folder(run.spark, run.args.archive)
+
+
+@command("quarantine", "table")
+def replay_quarantine(run: Context):
+    """Repair the messages in a quarantine folder and move the recovered ones to a result table."""
+    replay.replay_quarantine(run.spark, Quarantine(run.args.quarantine), run.table(schema=ADDRESSED_SCHEMA))
+
+
+@command("pipeline", "history", "model")
+def import_model(run: Context):
+    """Take over a saved k-means pipeline, with a threshold from the history."""
+    model = import_kmeans_pipeline(run.spark, run.args.pipeline)
+    save_model(run.spark, model.calibrated(with_finite_amount(run.rows("history"))), run.args.model)
+
+
+@command("history", "outcomes", "test_from", "model")
+def train_classifier(run: Context):
+    """Learn a fraud probability from confirmed outcomes, for the detect command to use."""
+    past, test_from = (run.rows("history"), run.rows("outcomes")), run.args.test_from.replace(tzinfo=timezone.utc)
+    return supervision.train_fraud_classifier(run.spark, *past, test_from, run.args.model)
+
+
+@command("topic", "model", "table", "quarantine", "checkpoint", "--start", *TRIGGER)
+def score(run: Context):
+    """Store the scores that a saved model gives to all live transactions."""
+    options = {"scores": run.table(), "start": run.args.start} | run.stream_options
+    return run_detector(run.spark, run.topic, run.args.model, run.quarantine, **options)
+
+
+@command("history", "outcomes", "topic", "model", "table", "quarantine", "checkpoint", "candidates")
+def promote(run: Context):
+    """Save the candidate that best separates confirmed frauds, and run it over the topic."""
+    candidates = [load_model(run.spark, path) for path in run.args.candidates]
+    outputs = (run.args.model, run.table(schema=RESULT_SCHEMA), run.quarantine, run.args.checkpoint)
+    return supervision.promote_detector(candidates, run.rows("history"), run.rows("outcomes"), run.topic, *outputs)
+
+
+@command("database", "cards", "index")
+def build_index(run: Context):
+    """Describe and embed the tables of a database, beside the catalogue's cards."""
+    build_table_index(run.database.read_all(run.spark), run.rows("cards"), run.table("index", INDEX_SCHEMA))
+
+
+@command("questions", "index", "table")
+def answer(run: Context):
+    """Report each question's tables, SQL and worded answer."""
+    return answers.answer_questions(run.rows("questions"), run.rows("index"), run.rows("table"))
+
+
+@command("table", "question")
+def ask(run: Context):
+    """Report the stored transactions that a question asks for, with the SQL that selects them."""
+    question = literal_rows(run.spark, [(1, run.args.question)], "question_id bigint, question string")
+    return answers.result_rows(question, run.rows("table")).drop("question_id")
+
+
 @command("table", "statement")
 def sql(run: Context):
     """Report the result of SQL on a table."""
-    return run_sql(run.spark, run.args.statement, {"stored_txns": run.table().read(run.spark)})
+    return run_sql(run.spark, run.args.statement, {"stored_txns": run.rows("table")})
 
 
 @command("plan", "tables")

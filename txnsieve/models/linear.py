@@ -77,27 +77,30 @@ def fit_categories(rows: DataFrame, fields: Sequence[str] = CATEGORY_FIELDS) ->
         space = FeatureSpace.fit(cells, fields, weight="weight")
         starts = [0, *accumulate(len(labels) + 1 for labels in space.labels.values())]
         unknowns = F.array(*(F.col(f"{name}_index") + start for name, start in zip(fields, starts)))
-        entries = (
+        row, column, count, total = collect_entries(
             space.encode(cells)
             .withColumn("row", F.explode(unknowns))
             .withColumn("column", F.explode(unknowns))
             .groupBy("row", "column")
             .agg(F.sum("weight"), F.sum(F.col("weight") * F.col("x")))
-            .limit(MAX_LABEL_PAIRS + 1)
-            .toArrow()
         )
-    if not len(entries):
+    if not len(row):
         raise NoTrainingData("a linear fit needs at least one row with a finite amount")
-    if len(entries) > MAX_LABEL_PAIRS:
-        raise ValueError(f"more than {MAX_LABEL_PAIRS} pairs of labels occur together")
-    row, column, count, total = (values.to_numpy() for values in entries.columns)
     mean = total.sum() / count.sum()
     targets = np.bincount(row, (total - count * mean) * (row == column), starts[-1])
-    effects = np.split(_solve(row, column, count, targets), starts[1:-1])
+    effects = np.split(solve_sparse(row, column, count, targets), starts[1:-1])
     return LinearModel(float(mean), {}, space.labels, {name: part.tolist() for name, part in zip(fields, effects)})
 
 
-def _solve(row: np.ndarray, column: np.ndarray, entry: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def collect_entries(entries: DataFrame) -> list[np.ndarray]:
+    """The columns of a table with one row per pair of labels that occur together."""
+    table = entries.limit(MAX_LABEL_PAIRS + 1).toArrow()
+    if len(table) > MAX_LABEL_PAIRS:
+        raise ValueError(f"more than {MAX_LABEL_PAIRS} pairs of labels occur together")
+    return [values.to_numpy() for values in table.columns]
+
+
+def solve_sparse(row: np.ndarray, column: np.ndarray, entry: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Solve sparse, singular normal equations by conjugate gradients, scaled by the diagonal.
 
     The ridge is far too small to move a prediction; it keeps rounding errors from growing along the

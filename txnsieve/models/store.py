@@ -15,15 +15,18 @@ from txnsieve.models.autoencoder import AmountAutoencoder
 from txnsieve.models.features import FeatureSpace, Scaler
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel
+from txnsieve.models.logistic import FraudClassifier
+from txnsieve.models.pipelines import import_kmeans_pipeline
 from txnsieve.models.wide_autoencoder import WideAutoencoder
 
-Model = ClusterModel | LinearModel | AmountAutoencoder | WideAutoencoder
+Model = ClusterModel | LinearModel | AmountAutoencoder | WideAutoencoder | FraudClassifier
 
 KINDS = {
     "kmeans": ClusterModel,
     "linear": LinearModel,
     "amount_autoencoder": AmountAutoencoder,
     "wide_autoencoder": WideAutoencoder,
+    "fraud_classifier": FraudClassifier,
 }
 
 
@@ -43,8 +46,10 @@ def save_model(spark: SparkSession, model: Model, path: str, *, overwrite: bool
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The model last saved at ``path``."""
+    """The model last saved at ``path``, or else the clustering model of a Spark ML pipeline that was saved there."""
     versions = _versions(spark, path)
+    if not versions and files.exists(spark, f"{path}/stages"):
+        return import_kmeans_pipeline(spark, path)
     if not versions:
         raise FileNotFoundError(f"no model is saved at {path}")
     document = files.read_json(spark, _version_path(path, max(versions)))

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries of :mod:`txnsieve.plans.analysis`."""
 
-from txnsieve.plans.common_sql import EVENT_TIME, FIELDS, percentile
+from txnsieve.plans.common_sql import EVENT_TIME, FIELDS, RECORDS, percentile
 from txnsieve.schemas import RESULT_COLUMN_TYPES
 
 ALL_STORED = "SELECT * FROM stored_txns"
@@ -89,3 +89,18 @@ FROM (
            list_cosine_similarity(q.embedding::DOUBLE[], c.embedding::DOUBLE[]) AS similarity
     FROM {_usable("analyst_questions")} q, {_usable("table_cards")} c)
 QUALIFY rank_no <= 3"""
+
+PROVISIONED_COLUMNS = f"""
+WITH {RECORDS},
+cells AS (
+    SELECT 'flagged_txns' AS table_name, unnest(string_split('{FIELDS}', ', ')) AS column_name,
+           unnest(range(1, 8))::INT AS position_no,
+           unnest([txn_time, txn_id, account_id, amount::VARCHAR, merchant, txn_type, txn_location]) AS value
+    FROM storable
+    UNION ALL SELECT 'raw_messages', 'transaction', 1, value_str FROM records
+    UNION ALL SELECT 'raw_envelopes', 'transaction', 1, "transaction" FROM records
+)
+SELECT table_name, column_name, position_no, column_name = 'amount' AS is_numeric, count(*) AS n_rows,
+       count(*) - count(value) AS n_nulls, count(DISTINCT value) AS n_distinct,
+       if(is_numeric, NULL, max(length(value)))::INT AS max_length
+FROM cells GROUP BY table_name, column_name, position_no"""

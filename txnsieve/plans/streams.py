@@ -14,15 +14,21 @@ from txnsieve.models.store import Model, load_model
 from txnsieve.operators.messages import value_text
 from txnsieve.operators.skew import attach
 from txnsieve.plans.inputs import Workspace, current_autoencoder, current_kmeans, history, scorable_history
-from txnsieve.schemas import ADDRESS, ADDRESS_SCHEMA, ENVELOPE_SCHEMA, MONEY, RESULT_SCHEMA, TRANSACTION_FIELDS
+from txnsieve.schemas import (
+    ADDRESS,
+    ADDRESS_SCHEMA,
+    ADDRESSED_SCHEMA,
+    ENVELOPE_SCHEMA,
+    MONEY,
+    RESULT_SCHEMA,
+    TRANSACTION_FIELDS,
+)
 from txnsieve.scratch import checkpointed
 from txnsieve.sources.tables import retained_topic
 from txnsieve.sources.topics import FolderTopic
 from txnsieve.streaming import envelopes, ingest, monitors
 from txnsieve.streaming.detect import detect
 
-ADDRESSED_SCHEMA = f"{ADDRESS_SCHEMA}, {RESULT_SCHEMA}"
-
 
 class Replay(Workspace):
     """A workspace for one streaming job on the retained topic."""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.jobs import loading
+from txnsieve.jobs.replay import replay_quarantine
 from txnsieve.operators import messages as codec
 from txnsieve.operators.quality import audit_partitions, refusals_by_day
 from txnsieve.operators.reconcile import reconcile_by_day
 from txnsieve.plans.inputs import Workspace, history, messages, stored
-from txnsieve.schemas import ADDRESS, ENVELOPE_SCHEMA, MEMBER_NAMES, RESULT_SCHEMA, TRANSACTION_FIELDS
+from txnsieve.schemas import ADDRESS, ADDRESSED_SCHEMA, ENVELOPE_SCHEMA, MEMBER_NAMES, RESULT_SCHEMA, TRANSACTION_FIELDS
+from txnsieve.sinks.quarantine import Quarantine
 from txnsieve.sources.tables import retained_topic
 from txnsieve.sources.topics import FolderTopic
 
@@ -53,6 +55,17 @@ def merge_topic_into_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.read(spark)
 
 
+def job_replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages that a detector cannot use, after a replay: recovered with their fields, or still in quarantine."""
+    workspace = Workspace(spark)
+    quarantine, results = Quarantine(workspace.path("held")), workspace.table("results", ADDRESSED_SCHEMA)
+    quarantine.append(codec.set_aside(codec.with_reason(messages(spark, sf_dir), codec.why_not_scorable())))
+    replay_quarantine(spark, quarantine, results)
+    recovered = results.read(spark).select(*ADDRESS, F.lit(True).alias("is_recovered"), *TRANSACTION_FIELDS)
+    held = quarantine.read(spark).select(*ADDRESS, codec.value_text().alias("value_str"))
+    return recovered.unionByName(held.withColumn("is_recovered", F.lit(False)), allowMissingColumns=True)
+
+
 def job_backfill_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table after all retained messages were copied into it unparsed."""
     raw = Workspace(spark).table("raw", ENVELOPE_SCHEMA)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnsieve.models.autoencoder import AmountAutoencoder
 from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.linear import LinearModel
+from txnsieve.models.logistic import FraudClassifier
 from txnsieve.models.store import Model, load_model
 from txnsieve.models.wide_autoencoder import WideAutoencoder
 from txnsieve.operators.messages import records_with_amount, set_aside, why_not_scorable, with_reason
@@ -35,25 +36,34 @@ DISTANCES = {
     ClusterModel: ("distance", None),
     AmountAutoencoder: ("squared_error", SCORE_DECIMALS),
     WideAutoencoder: ("model_error", None),
+    FraudClassifier: ("fraud_probability", None),
 }
 
 
-def flag(records: DataFrame, model: Model, rule: Rule | None = None, threshold: float | None = None) -> DataFrame:
+def flag(
+    records: DataFrame,
+    model: Model,
+    rule: Rule | None = None,
+    threshold: float | None = None,
+    decimals: int | None = None,
+) -> DataFrame:
     """Score records that have an amount, and add ``threshold`` and ``is_flagged``, in a batch or a stream.
 
-    The rule ``distance`` flags records farther from their centre or reconstruction than the threshold, by default
-    the model's own. The rule ``residual`` flags amounts at least the threshold, by default 50, from the prediction.
+    The rule ``distance`` flags records whose distance, reconstruction error or fraud probability is above the
+    threshold, by default the model's own; ``decimals`` rounds both for that comparison.
+
+    The rule ``residual`` flags amounts at least the threshold, by default 50, from the prediction.
     It is the default for linear models. A clustering model's prediction is its cluster number, which says nothing
     about the amount; that pairing exists only to reproduce older deployments.
     """
     rule = rule or ("residual" if isinstance(model, LinearModel) else "distance")
     scored = model.score(records)
     if rule == "distance" and type(model) in DISTANCES:
-        column, decimals = DISTANCES[type(model)]
+        column, usual_decimals = DISTANCES[type(model)]
         threshold = model.threshold if threshold is None else threshold
         if threshold is None:
             log.warning("the model was never calibrated and no threshold is given, so nothing will be flagged")
-        is_flagged = exceeds(F.col(column), threshold, decimals)
+        is_flagged = exceeds(F.col(column), threshold, usual_decimals if decimals is None else decimals)
     elif rule == "residual" and isinstance(model, (LinearModel, ClusterModel)):
         scored = scored.withColumnRenamed("cluster_no", "prediction")
         threshold = RESIDUAL_THRESHOLD if threshold is None else threshold
@@ -75,6 +85,7 @@ def detect(
     scores: Table | None = None,
     rule: Rule | None = None,
     threshold: float | None = None,
+    decimals: int | None = None,
     start: Start = "latest",
     **trigger,
 ) -> StreamingQuery:
@@ -90,7 +101,7 @@ def detect(
     def store(messages: DataFrame, batch: str) -> None:
         with computed(messages):
             records = messages.where(F.col("reason").isNull()).select(*ADDRESS, *TRANSACTION_FIELDS)
-            scored = flag(records, model, rule, threshold)
+            scored = flag(records, model, rule, threshold, decimals)
             outputs = [
                 (results, scored.where("is_flagged").select(*TRANSACTION_FIELDS)),
                 (alerts, scored.where("is_flagged").drop("is_flagged")),
