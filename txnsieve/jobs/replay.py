@@ -22,9 +22,8 @@ def repaired(messages: DataFrame) -> DataFrame:
     """
 
     def only_object(text: Column) -> Column:
-        # A lone object reads as an array of one.
         objects = F.from_json(text, f"array<{MEMBERS}>")
-        return F.when(F.size(objects) == 1, objects[0])
+        return F.when(F.size(objects) == 1, objects[0]).otherwise(F.from_json(text, MEMBERS))
 
     def member(members: str, name: str) -> Column:
         return F.col(members)[F.when(F.map_contains_key(members, name), name).otherwise(name.lower())]

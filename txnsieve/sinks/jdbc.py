@@ -174,7 +174,12 @@ class JdbcTable:
 
     @property
     def _ledger(self) -> str:
-        return f"{self.name}_batches"
+        return self._sibling("batches")
+
+    def _sibling(self, suffix: str) -> str:
+        """The table's name with a suffix, inside its closing quote if it has one."""
+        stem = self.name.rstrip('"`]')
+        return f"{stem}_{suffix}{self.name[len(stem) :]}"
 
     @contextmanager
     def _staged(self, database: _Database, rows: DataFrame) -> Iterator[str]:
@@ -182,7 +187,7 @@ class JdbcTable:
         tagged = rows.withColumn(ROW_TAG, F.monotonically_increasing_id())
         tag = self.quoted(rows.sparkSession, ROW_TAG)
         for _ in range(STAGING_ATTEMPTS):
-            staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+            staging = self._sibling(uuid.uuid4().hex[:12])
             try:
                 self._write(tagged, staging)
                 if not database.run(f"SELECT COUNT(*) - COUNT(DISTINCT {tag}) FROM {staging}"):
