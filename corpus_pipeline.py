@@ -5,16 +5,19 @@ columns that they were given. Null, empty and repeated rows are treated as each
 table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.llm.classifier import keep_by_model
 from txnsieve.llm.frames import written_and_released
-from txnsieve.llm.packing import pack_documents
+from txnsieve.llm.packing import assemble_sequences, pack_documents
 from txnsieve.llm.quality_rules import keep_by_rules
 from txnsieve.llm.queries import read_corpus_table, trained_quality_model
 from txnsieve.llm.simhash import drop_near_duplicates
 from txnsieve.llm.suffix_dedup import remove_repeats
+from txnsieve.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences; a null text is just the end-of-document id."""
-    return pack_documents(docs)
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_and_released(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from ``spark-submit`` and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
