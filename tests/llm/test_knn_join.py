@@ -27,7 +27,8 @@ def joined(spark, queries, data, k):
 def clustered(n_rows):
     random = np.random.default_rng(0)
     centres = 1000 * np.vstack([np.eye(6), -np.eye(6)])
-    return list(enumerate((centres[random.integers(12, size=n_rows)] + random.normal(0, 15, (n_rows, 6))).astype(int).tolist()))
+    vectors = centres[random.integers(12, size=n_rows)] + random.normal(0, 15, (n_rows, 6))
+    return list(enumerate(vectors.astype(int).tolist()))
 
 
 def test_clustered_data_is_pruned_and_still_exact(spark, monkeypatch):
@@ -56,7 +57,8 @@ def test_ties_uneven_norms_and_a_hot_vector_in_small_blocks(spark, monkeypatch):
 
 def test_fewer_candidates_than_k_and_scores_beyond_doubles(spark):
     data = [(1, [2**30 + 1, 1]), (2, [2**30 + 3, 2]), (3, [2**30 + 3, 1])]
-    assert joined(spark, data, [*data, (None, [1, 1]), (4, None), (5, [1, None])], 10) == in_order(plainly(data, data, 10))
+    with_nulls = [*data, (None, [1, 1]), (4, None), (5, [1, None])]
+    assert joined(spark, data, with_nulls, 10) == in_order(plainly(data, data, 10))
 
 
 @pytest.mark.parametrize(("queries", "data"), [([], []), ([], [(1, [1])]), ([(1, [1])], [(1, [1])])])

@@ -39,10 +39,11 @@ def test_any_text_comes_back_and_is_segmented_as_usual_without_dropout(model, li
 
 
 @pytest.mark.parametrize("dropout", [0, 0.3])
-def test_the_matrix_and_the_heap_agree(model, library, monkeypatch, dropout):
+def test_the_matrix_agrees_with_the_heap_on_short_stretches(model, library, monkeypatch, dropout):
     texts = [*ODD_TEXTS[1:], prose(1, 2000), prose(2, 300).replace(" ", "")]
     together = encode(model, texts, dropout)
     monkeypatch.setattr(merge_dropout, "RUN_WIDTHS", (1,))
+    monkeypatch.setattr(merge_dropout, "CHUNK_LENGTH", 37)
     assert encode(model, texts, dropout) == together
     assert (together.to_pylist() == library.encode(texts)) == (dropout == 0)
 
@@ -64,7 +65,8 @@ def test_the_seed_alone_decides_and_every_row_comes_back(spark):
 
 def test_odd_ids_decode_to_defined_text(spark, library):
     word, lone_byte = library.encode("word"), library.piece_to_id("<0xC3>")
-    encoded = spark.createDataFrame([(None,), ([],), ([1, *word, None, -4, 10**6, 2],), ([lone_byte],)], "ids array<int>")
+    rows = [(None,), ([],), ([1, *word, None, -4, 10**6, 2],), ([lone_byte],)]
+    encoded = spark.createDataFrame(rows, "ids array<int>")
     assert [row.decoded for row in decode_pieces(encoded).collect()] == ["", "", "word", "�"]
 
 

@@ -67,7 +67,8 @@ def test_every_document_is_judged_and_segmented(spark, small_tables, texts):
 
 
 def test_each_stage_takes_effect_on_planted_documents(spark, small_tables, texts):
-    good = {row.doc_id for row in queries.read_corpus_table(spark, small_tables, "labels").where("quality = 1").collect()}
+    labels = queries.read_corpus_table(spark, small_tables, "labels")
+    good = {row.doc_id for row in labels.where("quality = 1").collect()}
     first, second, third = sorted({texts[doc_id] for doc_id in good}, key=len)[-1:-20:-7]
     passage = first[:400]
     # Made-up junk, copies and a shared passage, built from three of the sample documents.

@@ -40,7 +40,7 @@ def test_a_stored_index_is_updated_by_encoding_little(spark, token_ids, tmp_path
     rows = awkward_rows()
     index_tokens(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    odd_edits = [(2, 0, 3, None), (1, 10**9, None, " end"), (3, None, 5, "ignored"), (4, -5, -9, "A "), (4, -5, -9, "A ")]
+    odd_edits = [(2, 0, 3, None), (1, 10**9, None, " end"), (3, None, 5, "ignored"), *[(4, -5, -9, "A ")] * 2]
     edits = spark.createDataFrame([(doc_id, *edit) for doc_id in range(-3, 30) for edit in odd_edits], EDIT_SCHEMA)
     found = apply_edits(attach_edits(index, edits)).drop("tree").collect()
 

@@ -99,34 +99,51 @@ class PieceModel:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text, with the merges skipped that its key selects."""
         prefixed = [f" {text}" if text else "" for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in prefixed])
-        offsets, joined = offsets_of(lengths), "".join(prefixed)
-        symbols = self._character_ids.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
+        offsets, joined = offsets_of(np.array([len(text) for text in prefixed])), "".join(prefixed)
+        origins = mix(keys).view(np.int64) - offsets[:-1]
+        ids, n_ids, start, reach = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64), 0, CHUNK_LENGTH
+        # However long a text is, only a stretch of whole runs is worked on at a time.
+        while start < len(joined):
+            edges = np.clip(offsets - start, 0, reach)
+            symbols, offers, borders = self._runs(joined[start : start + reach], edges)
+            if start + reach < len(joined):
+                borders = borders[:-1]
+            places = ranges(origins + start + edges[:-1], np.diff(edges))
+            _Agenda(self, symbols, offers, places, dropout).work_off(borders)
+            n_done = int(borders[-1])
+            found, n_pieces = self._with_bytes(symbols[:n_done], joined[start : start + n_done])
+            ids.append(found)
+            n_ids += np.diff(offsets_of(n_pieces)[np.minimum(edges, n_done)])
+            start, reach = start + n_done, CHUNK_LENGTH if n_done else 2 * reach
+        return pa.ListArray.from_arrays(offsets_of(n_ids), np.concatenate(ids))
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = pc.fill_null(pc.list_flatten(id_lists), self.n_ids).to_numpy()
+        data, offsets = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > self.n_ids), self.n_ids, ids)))
+        borders = offsets[offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy())]
+        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(borders.tolist()))
+        return pa.array([text.removeprefix(" ") for text in texts], pa.string())
+
+    def _runs(self, text: str, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each character's id, the piece that it forms with the next, and the borders of runs, ``edges`` among them."""
+        symbols = self._character_ids.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
         offers = self.pairs.get(symbols, np.roll(symbols, -1), -1)
         is_border = np.append(True, offers < 0)
-        is_border[offsets] = True
+        is_border[edges] = True
         offers[is_border[1:]] = self.n_ids
+        return symbols, offers, np.flatnonzero(is_border)
 
-        places = ranges(mix(keys).view(np.int64), lengths)
-        _Agenda(self, symbols, offers, places, dropout).work_off(np.flatnonzero(is_border))
-
-        # An unknown character becomes the pieces of its bytes.
-        data = np.frombuffer(joined.encode(), np.uint8)
+    def _with_bytes(self, symbols: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The merged symbols, with unknown characters spelt in bytes, and how many ids start at each character."""
+        data = np.frombuffer(text.encode(), np.uint8)
         byte_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         unknown = np.flatnonzero(symbols == self.n_ids)
         n_pieces = (symbols >= 0).astype(np.int64)
         n_pieces[unknown] = byte_offsets[unknown + 1] - byte_offsets[unknown]
         ids = np.repeat(symbols.astype(np.int32), n_pieces)
         ids[ids == self.n_ids] = self._byte_ids[data[ranges(byte_offsets[unknown], n_pieces[unknown])]]
-        return pa.ListArray.from_arrays(offsets_of(n_pieces)[offsets], ids)
-
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        ids = pc.fill_null(pc.list_flatten(id_lists), self.n_ids).to_numpy()
-        data, offsets = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > self.n_ids), self.n_ids, ids)))
-        borders = offsets[offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy())]
-        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(borders.tolist()))
-        return pa.array([text.removeprefix(" ") for text in texts], pa.string())
+        return ids, n_pieces
 
 
 class _Agenda:
@@ -218,7 +235,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
-            for rows in chunks(pc.binary_length(texts), CHUNK_LENGTH):
+            for rows in chunks(pc.binary_length(texts), 4 * CHUNK_LENGTH):
                 yield model.encode(texts[rows], keys[rows].to_numpy(), dropout)
 
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"))
