@@ -1,7 +1,7 @@
 """A table with one row per key that a stream keeps up to date."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 16
+    # The only writer lists the folder once, and from then on knows what it has added.
+    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if self.fold_every < 2:
@@ -33,7 +35,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Insert or update rows with distinct keys. Returns false, and does nothing, for a batch applied before."""
         spark = rows.sparkSession
-        versions = self._versions(spark)
+        versions = self._written
+        if not versions:
+            versions.update(self._versions(spark))
         if any(name.partition(".")[2] == batch for name in versions.values()):
             return False
         number = max(versions, default=0) + 1
@@ -42,7 +46,9 @@ class KeyedTable:
         if absorbed:
             rows = self._combined(self._scan(spark, absorbed).unionByName(rows.withColumn("version", version)))
         writer = rows.withColumn("version", version).write
-        files.create_atomically(spark, f"{self.path}/v{number:012d}.{batch}", writer.parquet)
+        name = f"v{number:012d}.{batch}"
+        files.create_atomically(spark, f"{self.path}/{name}", writer.parquet)
+        versions[number] = name
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
