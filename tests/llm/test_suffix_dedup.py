@@ -76,7 +76,8 @@ def test_copies_are_folded_before_the_shuffle():
     texts = [prose(1, 200)] * 50 + ["ab" * 5000]
     docs = pa.record_batch({"doc_id": range(len(texts)), "checksum": [0] * len(texts), "text": texts})
     [load] = excerpts.cut([docs], excerpts.Routing(50, 12, 8, np.empty(0, np.int64)))
-    assert sum(map(len, excerpts.fold(load, 8)["text"].to_pylist())) < 5 * len(texts[0].encode())
+    folded = excerpts.fold(excerpts.addressed(load, 8), 8)
+    assert sum(map(len, folded["text"].to_pylist())) < 5 * len(texts[0].encode())
 
 
 def test_cutting_keeps_texts_valid_and_other_columns_as_they_are(spark):

@@ -22,16 +22,18 @@ from txnsieve.llm.suffix_sort import KEY_BYTES, sliding
 TILE_WINDOWS = 2**16
 EXCERPTS_PER_LOAD = 200_000
 FAN_OUT = 512
+MAX_COPIES = 8
 COMPRESSION_LEVEL = 3
 PARCEL_SCHEMA = "address int, parcel binary"
 
-# ``text`` occurs at each of ``starts`` in a document, and its anchor is ``anchor_at`` bytes into it. A row with
-# ``n_settled`` has no text: it carries a range of that many bytes which is already known to be repeated.
+# ``text`` occurs at ``start`` and at ``more_starts`` in a document, and its anchor is ``anchor_at`` bytes into it.
+# A row with ``n_settled`` has no text: it carries a range of that many bytes which is already known to be repeated.
 EXCERPT_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
         "checksum": pa.int32(),
-        "starts": pa.list_(pa.int32()),
+        "start": pa.int32(),
+        "more_starts": pa.list_(pa.int32()),
         "text": pa.binary(),
         "anchor_at": pa.int16(),
         "n_settled": pa.int32(),
@@ -76,27 +78,31 @@ def shard_of(load: pa.RecordBatch, n_shards: int) -> np.ndarray:
     return mix(load["route"].to_numpy()) % n_shards
 
 
-def fold(load: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
-    """Combine the equal excerpts of a load, so that no number of copies can flood a shard.
-
-    The first document that has an excerpt sends it once, with all of its starts. Its other documents are settled.
-    """
-    doc_id, checksum, start = (load[name].to_numpy() for name in ("doc_id", "checksum", "start"))
-    text_no = group_numbers(load["text"])
-    is_later = doc_id > least_in_group(text_no, doc_id)
-
-    rows = np.flatnonzero(~is_later)
-    copy_of = text_no[rows].astype(np.int64) << 32 | checksum[rows].view(np.uint32)
+def addressed(load: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+    """A load in ``EXCERPT_SCHEMA``. What a document repeats within itself travels once, with all of its starts."""
+    document_no = _document_numbers(load["doc_id"].to_numpy(), load["checksum"].to_numpy())
+    copy_of = document_no << 32 | group_numbers(load["text"])
     order = np.argsort(copy_of, kind="stable")
-    rows, firsts = rows[order], np.flatnonzero(starts_run(copy_of[order]))
-    sent = load.take(rows[firsts])
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(rows)), start[rows])
+    is_first = starts_run(copy_of[order])
+    sent, firsts = load.take(order[is_first]), np.append(np.flatnonzero(is_first), len(order))
+    more_starts = pa.ListArray.from_arrays(firsts - np.arange(len(firsts)), load["start"].take(order[~is_first]))
     shard = shard_of(sent, n_shards)
-    columns = [sent["doc_id"], sent["checksum"], starts, sent["text"], sent["anchor_at"], np.zeros_like(shard), shard]
+    places = [sent["doc_id"], sent["checksum"], sent["start"], more_starts]
+    return _as_excerpts([*places, sent["text"], sent["anchor_at"], np.zeros_like(shard), shard])
 
-    end = start + pc.binary_length(load["text"]).to_numpy()
-    settled = merge_ranges(doc_id[is_later], checksum[is_later], start[is_later], end[is_later])
-    return pa.concat_batches([_as_excerpts(columns), _settled_rows(settled, n_shards)])
+
+def fold(excerpts: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+    """Pre-aggregate the excerpts that have over ``MAX_COPIES`` copies, so that no hot text can flood a shard.
+
+    The first document's copy goes on to be sorted, and the others become settled ranges.
+    """
+    doc_id, text_no = excerpts["doc_id"].to_numpy(), group_numbers(excerpts["text"])
+    is_crowded = (np.bincount(text_no)[text_no] > MAX_COPIES) & (excerpts["n_settled"].to_numpy() == 0)
+    is_later = is_crowded & (doc_id > least_in_group(text_no, doc_id))
+    later = excerpts.filter(is_later)
+    lengths = pc.binary_length(later["text"]).to_numpy()
+    settled = document_ranges(later, np.zeros_like(lengths), lengths)
+    return pa.concat_batches([excerpts.filter(~is_later), _settled_rows(settled, n_shards)])
 
 
 def least_in_group(group_no: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -106,10 +112,14 @@ def least_in_group(group_no: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[group_no]
 
 
-def merge_ranges(doc_id: np.ndarray, checksum: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Join the byte ranges of a document that touch or overlap."""
-    text_no = group_numbers(group_numbers(doc_id).astype(np.int64) << 32 | checksum.view(np.uint32))
-    origin = text_no.astype(np.int64) << 32
+def document_ranges(excerpts: pa.RecordBatch, first: np.ndarray, after_last: np.ndarray) -> pa.RecordBatch:
+    """Where a range of each excerpt's bytes lies in its document. Ranges that touch or overlap are joined."""
+    row = np.concatenate([np.arange(len(excerpts)), pc.list_parent_indices(excerpts["more_starts"])])
+    places = np.concatenate([excerpts["start"], pc.list_flatten(excerpts["more_starts"])])
+    doc_id, checksum = excerpts["doc_id"].to_numpy()[row], excerpts["checksum"].to_numpy()[row]
+    start, end = places + first[row], places + after_last[row]
+
+    origin = _document_numbers(doc_id, checksum) << 32
     order = np.argsort(origin + start)
     origin = origin[order]
     reach = np.maximum.accumulate(origin + end[order])
@@ -143,10 +153,10 @@ def unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.ipc.open_stream(parcel.as_py(), options=options).read_next_batch()
 
 
-def forward(batches: Iterable[pa.RecordBatch], shards_per_address: int) -> Iterator[pa.RecordBatch]:
+def forward(batches: Iterable[pa.RecordBatch], n_shards: int, shards_per_address: int) -> Iterator[pa.RecordBatch]:
     """Repack parcels for the finer addresses of the next hop."""
     for load in _in_loads(excerpts for parcels in batches for excerpts in unpack(parcels)):
-        yield pack(load, shards_per_address)
+        yield pack(fold(load, n_shards), shards_per_address)
 
 
 def _cut_tiles(docs: pa.RecordBatch, routing: Routing) -> Iterator[pa.RecordBatch]:
@@ -207,13 +217,18 @@ def _route_runs(
     )
 
 
+def _document_numbers(doc_id: np.ndarray, checksum: np.ndarray) -> np.ndarray:
+    return group_numbers(group_numbers(doc_id).astype(np.int64) << 32 | checksum.view(np.uint32)).astype(np.int64)
+
+
 def _settled_rows(settled: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
-    n_rows = len(settled)
-    starts = pa.ListArray.from_arrays(np.arange(n_rows + 1), settled["start"])
-    shard = mix(mix(settled["doc_id"].to_numpy()) + np.arange(n_rows, dtype=np.uint64)) % n_shards
-    no_text = [pa.repeat(b"", n_rows), np.zeros(n_rows, np.int16)]
+    """Rows that carry the ranges, all to one arbitrary shard."""
+    zeros = np.zeros(len(settled), np.int64)
+    no_starts, no_text = pa.ListArray.from_arrays(np.append(zeros, 0), zeros[:0]), pa.repeat(b"", len(settled))
     n_bytes = pc.subtract(settled["end"], settled["start"])
-    return _as_excerpts([settled["doc_id"], settled["checksum"], starts, *no_text, n_bytes, shard])
+    shard = zeros + int(mix(settled["doc_id"].to_numpy()).sum()) % n_shards
+    places = [settled["doc_id"], settled["checksum"], settled["start"], no_starts]
+    return _as_excerpts([*places, no_text, zeros, n_bytes, shard])
 
 
 def _as_excerpts(columns: list) -> pa.RecordBatch:

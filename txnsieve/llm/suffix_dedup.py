@@ -13,13 +13,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.llm import excerpts
 from txnsieve.llm.arrays import flat_bytes, group_numbers, or_empty, ranges, starts_run
-from txnsieve.llm.excerpts import Routing, cut, fold, forward, hash_spans, least_in_group, merge_ranges, pack, unpack
+from txnsieve.llm.excerpts import Routing, hash_spans, least_in_group
 from txnsieve.llm.frames import spread, whole_row, written_and_released
 from txnsieve.llm.suffix_sort import KEY_BYTES, sliding, sorted_buckets
 
@@ -125,7 +124,8 @@ def _marked_ranges(texts: DataFrame, window: int) -> DataFrame:
         for coarse, fine in zip(hops, hops[1:]):
             salt = F.pmod(F.xxhash64("parcel"), F.lit(math.ceil(coarse / SHARDS_PER_TASK)))
             parcels = spread(parcels, n_tasks, "address", salt).sortWithinPartitions("address")
-            parcels = parcels.mapInArrow(partial(forward, shards_per_address=fine), excerpts.PARCEL_SCHEMA)
+            forward = partial(excerpts.forward, n_shards=routing.n_shards, shards_per_address=fine)
+            parcels = parcels.mapInArrow(forward, excerpts.PARCEL_SCHEMA)
         shards = spread(parcels, n_tasks, "address").groupBy("address")
         passes.append(written_and_released(shards.applyInArrow(lambda shard: _mark(shard, routing), RANGE_SCHEMA)))
     return reduce(DataFrame.unionByName, passes)
@@ -135,11 +135,11 @@ def _plan_routing(texts: DataFrame, window: int) -> Routing:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / SHARD_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
     # Short anchors give long excerpts, but it takes longer ones to spread prose over many shards.
-    anchor = max(min(max(12, math.ceil(1.25 * math.log2(n_shards))), 2 * window // 3), KEY_BYTES)
+    anchor = max(min(max(10, math.floor(1.25 * math.log2(n_shards))), 2 * window // 3), KEY_BYTES)
     routing = Routing(window, anchor, n_shards, np.empty(0, np.int64))
 
     def count_distinct_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load in cut(batches, routing):
+        for load in excerpts.cut(batches, routing):
             distinct = np.unique(group_numbers(load["text"]), return_index=True)[1]
             routes, counts = np.unique(load["route"].to_numpy()[distinct], return_counts=True)
             yield pa.record_batch({"route": routes, "n": counts})
@@ -153,23 +153,23 @@ def _plan_routing(texts: DataFrame, window: int) -> Routing:
 def _send(
     batches: Iterator[pa.RecordBatch], routing: Routing, shards_per_address: int, pass_no: int, n_passes: int
 ) -> Iterator[pa.RecordBatch]:
-    for load in cut(batches, routing):
-        folded = fold(load.filter(excerpts.shard_of(load, routing.n_shards) % n_passes == pass_no), routing.n_shards)
-        yield pack(folded, shards_per_address)
+    for load in excerpts.cut(batches, routing):
+        due = load.filter(excerpts.shard_of(load, routing.n_shards) % n_passes == pass_no)
+        folded = excerpts.fold(excerpts.addressed(due, routing.n_shards), routing.n_shards)
+        yield excerpts.pack(folded, shards_per_address)
 
 
 def _mark(parcels: pa.Table, routing: Routing) -> pa.Table:
     """The repeated ranges among one shard's excerpts."""
-    shard = pa.concat_batches(list(unpack(parcels)))
+    shard = pa.concat_batches(list(excerpts.unpack(parcels)))
+    is_needed = _may_match(shard, routing) | (shard["n_settled"].to_numpy() > 0)
+    shard = excerpts.fold(shard.filter(is_needed), routing.n_shards)
     n_settled = shard["n_settled"].to_numpy()
-    settled, candidates = np.flatnonzero(n_settled), np.flatnonzero(_may_match(shard, routing))
+    settled, candidates = np.flatnonzero(n_settled), np.flatnonzero(n_settled == 0)
     row, start, end = _repeated_runs(shard.take(candidates), routing.window)
     found = shard.drop_columns("text").take(np.concatenate([candidates[row], settled]))
     start, end = np.concatenate([start, np.zeros_like(settled)]), np.concatenate([end, n_settled[settled]])
-
-    run, origin = pc.list_parent_indices(found["starts"]).to_numpy(), pc.list_flatten(found["starts"]).to_numpy()
-    doc_id, checksum = found["doc_id"].to_numpy()[run], found["checksum"].to_numpy()[run]
-    return pa.Table.from_batches([merge_ranges(doc_id, checksum, origin + start[run], origin + end[run])])
+    return pa.Table.from_batches([excerpts.document_ranges(found, start, end)])
 
 
 def _may_match(shard: pa.RecordBatch, routing: Routing) -> np.ndarray:
