@@ -114,6 +114,9 @@ def _marked_ranges(texts: DataFrame, window: int) -> DataFrame:
     while hops[0] * excerpts.FAN_OUT < routing.n_shards:
         hops.insert(0, hops[0] * excerpts.FAN_OUT)
 
+    # What is folded together depends on a task's row order, which is therefore fixed: a task that is run again after
+    # an executor's loss must send the same parcels.
+    texts = texts.sortWithinPartitions("doc_id", "checksum")
     # Every hop leaves a copy of its parcels on disk. With as many passes, each over its share of the shards, the disk
     # never holds more than one copy of the corpus's excerpts.
     passes = []
@@ -123,7 +126,7 @@ def _marked_ranges(texts: DataFrame, window: int) -> DataFrame:
         n_tasks = math.ceil(routing.n_shards / len(hops) / SHARDS_PER_TASK)
         for coarse, fine in zip(hops, hops[1:]):
             salt = F.pmod(F.xxhash64("parcel"), F.lit(math.ceil(coarse / SHARDS_PER_TASK)))
-            parcels = spread(parcels, n_tasks, "address", salt).sortWithinPartitions("address")
+            parcels = spread(parcels, n_tasks, "address", salt).sortWithinPartitions("address", "parcel")
             forward = partial(excerpts.forward, n_shards=routing.n_shards, shards_per_address=fine)
             parcels = parcels.mapInArrow(forward, excerpts.PARCEL_SCHEMA)
         shards = spread(parcels, n_tasks, "address").groupBy("address")
