@@ -15,6 +15,7 @@ from txnsieve.jobs.provisioning import discover_columns, provision_database
 from txnsieve.operators.reports import run_sql
 from txnsieve.plans import analysis
 from txnsieve.schemas import RESULT_SCHEMA
+from txnsieve.sinks import jdbc
 from txnsieve.sinks.catalog import CatalogTable
 from txnsieve.sinks.daily import DailyTable
 from txnsieve.sinks.jdbc import JdbcDatabase, JdbcTable, range_predicates
@@ -138,6 +139,19 @@ def test_a_database_task_that_commits_twice_repeats_no_row(spark, monkeypatch):
     assert len(calls) == 2 and content(table.read(spark)) == Counter(ROWS)
 
 
+def test_a_large_batch_that_stops_between_its_parts_is_completed_by_a_replay(spark, monkeypatch):
+    table, rows, transaction = derby_table(), spark.range(100).selectExpr("id % 40 AS n"), jdbc._Database.transaction
+    monkeypatch.setattr(jdbc, "ROWS_PER_TRANSACTION", 20)
+    allowed = [transaction, transaction]
+    with monkeypatch.context() as stopping, pytest.raises(IndexError):
+        stopping.setattr(jdbc._Database, "transaction", lambda database: allowed.pop()(database))
+        table.append(rows, "batch")
+    assert 0 < table.read(spark).count() < 100
+    for _ in range(2):
+        table.append(rows.repartition(3), "batch")
+    assert content(table.read(spark)) == content(rows)
+
+
 def test_sql_parameters_are_only_data(spark):
     tables = {"flagged": literal_rows(spark, ROWS, RESULT_SCHEMA)}
     found = run_sql(spark, "SELECT txn_id FROM flagged WHERE account_id = :account", tables, {"account": ROWS[0][2]})

@@ -30,7 +30,7 @@ def sql_all_frauds(
     database = database or Workspace(spark).embedded_database()
     database.create(spark)
     table = database.table("flagged_txns")
-    table.append(stored(spark, sf_dir))
+    table.append(stored(spark, sf_dir), batch="stored_txns")
     return reports.run_sql(spark, statement, {"flagged_txns": table.read(spark)})
 
 

@@ -2,7 +2,8 @@
 
 Spark's JDBC writer commits task by task, so a lost executor or a replayed batch would store rows twice.
 Here the executors fill a staging table, and the database moves its rows in one transaction that also
-records the batch's name in ``<table>_batches``.
+records the batch's name in ``<table>_batches``. A large named batch moves in parts of bounded size. A row's
+part follows from its content, so a replay can skip the parts that are recorded.
 """
 
 import math
@@ -21,7 +22,9 @@ from txnsieve.functions.expressions import identifier_sql
 from txnsieve.schemas import RESULT_COLUMN_TYPES, RESULT_SCHEMA
 
 STAGING_ATTEMPTS = 3
-ROW_TAG = "staged_row"
+STAGING_TAGS = ("staged_task", "staged_row", "staged_draw")
+N_DRAWS = 2**30
+ROWS_PER_TRANSACTION = 1_000_000
 ROWS_PER_READ_TASK = 2_000_000
 HISTOGRAM_MARKS = 32
 # By the scheme in the URL, the connection option that creates a missing database.
@@ -76,6 +79,9 @@ class _Database:
             found = [list(map(rows.getString, columns)) for _ in iter(rows.next, False)]
         return [[name] if schema in current else [schema, name] for kind, schema, name in found if kind == "TABLE"]
 
+    def create_index(self, table: str, column: str) -> None:
+        self.run(f"CREATE INDEX ranges_{uuid.uuid4().hex[:12]} ON {table} ({column})")
+
     def has_table(self, name: str) -> bool:
         try:
             self.run(f"SELECT 1 FROM {name} WHERE 1 = 0")
@@ -151,7 +157,7 @@ class JdbcTable:
                 columns = ", ".join(f"{self.quoted(spark, name)} {kind}" for name, kind in RESULT_COLUMN_TYPES.items())
                 database.run(f"CREATE TABLE {self.name} ({columns})")
             if key := _first_number(schema or StructType.fromDDL(RESULT_SCHEMA)):
-                database.run(f"CREATE INDEX ranges_{uuid.uuid4().hex[:12]} ON {self.name} ({self.quoted(spark, key)})")
+                database.create_index(self.name, self.quoted(spark, key))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, creating the table if it is missing. A batch that was added before is skipped."""
@@ -162,10 +168,24 @@ class JdbcTable:
             with self._staged(database, rows) as staging:
                 self.create(spark, rows.schema)
                 columns = ", ".join(self.quoted(spark, name) for name in rows.columns)
+                move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                if batch:
+                    self._move_in_parts(database, move, staging, self.quoted(spark, STAGING_TAGS[-1]), batch)
+                else:
+                    database.run(move)
+
+    def _move_in_parts(self, database: _Database, move: str, staging: str, draw: str, batch: str) -> None:
+        """The last part is recorded under the batch's own name, which marks the batch as whole."""
+        n_parts = max(math.ceil(database.run(f"SELECT COUNT(*) FROM {staging}") / ROWS_PER_TRANSACTION), 1)
+        if n_parts > 1:
+            database.create_index(staging, draw)
+        for part in reversed(range(n_parts)):
+            name = f"{batch}/{part}" if part else batch
+            low, high = N_DRAWS * part // n_parts, N_DRAWS * (part + 1) // n_parts
+            if not self._has_seen(database, name):
                 with database.transaction():
-                    if batch:
-                        database.run(f"INSERT INTO {self._ledger} VALUES (?)", batch)
-                    database.run(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+                    database.run(f"INSERT INTO {self._ledger} VALUES (?)", name)
+                    database.run(f"{move} WHERE {draw} >= {low} AND {draw} < {high}")
 
     def _has_seen(self, database: _Database, batch: str) -> bool:
         if not database.has_table(self._ledger):
@@ -183,14 +203,16 @@ class JdbcTable:
 
     @contextmanager
     def _staged(self, database: _Database, rows: DataFrame) -> Iterator[str]:
-        """A new table with each row exactly once. A task that committed twice shows as repeated tags."""
-        tagged = rows.withColumn(ROW_TAG, F.monotonically_increasing_id())
-        tag = self.quoted(rows.sparkSession, ROW_TAG)
+        """A new table with each row exactly once. A task that committed twice has more rows than row numbers."""
+        tags = (F.spark_partition_id(), F.monotonically_increasing_id(), F.pmod(F.xxhash64("*"), F.lit(N_DRAWS)))
+        tagged = rows.withColumns(dict(zip(STAGING_TAGS, tags)))
+        task, row, _ = (self.quoted(rows.sparkSession, tag) for tag in STAGING_TAGS)
+        repeats = f"GROUP BY {task} HAVING COUNT(*) > MAX({row}) - MIN({row}) + 1"
         for _ in range(STAGING_ATTEMPTS):
             staging = self._sibling(uuid.uuid4().hex[:12])
             try:
                 self._write(tagged, staging)
-                if not database.run(f"SELECT COUNT(*) - COUNT(DISTINCT {tag}) FROM {staging}"):
+                if not database.run(f"SELECT COUNT(*) FROM {staging} {repeats}"):
                     yield staging
                     return
             finally:
