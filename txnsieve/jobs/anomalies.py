@@ -22,6 +22,7 @@ from txnsieve.operators.outliers import OUTLIER_PCT, above_percentile, exceeds
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import TRANSACTION_FIELDS
 from txnsieve.scratch import written
+from txnsieve.session import concurrently
 from txnsieve.sinks.daily import DailyTable
 
 SCORE_TABLE_SCHEMA = "row_no bigint, event_day date, model_id bigint, cluster_no int, distance double"
@@ -63,14 +64,18 @@ def autoencoder_anomalies(spark: SparkSession, source: Source, schedule: Schedul
     with score_histogram(scored, "reconstruction") as histogram:
         centres = fit_two_means(histogram, best_split_start(histogram))
     clustered = assign_nearer(scored, "reconstruction", centres)
-    silhouette = line_silhouettes(clustered, "reconstruction", 2).first().overall_silhouette
+    measures = [
+        lambda: line_silhouettes(clustered, "reconstruction", 2).first().overall_silhouette,
+        lambda: exact_percentile(clustered, "distance", OUTLIER_PCT),
+    ]
+    silhouette, threshold = concurrently(spark, lambda measure: measure(), measures)
     return clustered.select(
         *TRANSACTION_FIELDS,
         "z",
         "reconstruction",
         "centre",
         "distance",
-        exceeds(F.col("distance"), exact_percentile(clustered, "distance", OUTLIER_PCT)).alias("is_anomaly"),
+        exceeds(F.col("distance"), threshold).alias("is_anomaly"),
         F.lit(silhouette).cast("double").alias("silhouette"),
     )
 
