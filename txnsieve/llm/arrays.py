@@ -52,7 +52,9 @@ def group_numbers(values: np.ndarray | pa.Array) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and each text's offsets in them. A null is empty."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = pc.fill_null(texts, b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]

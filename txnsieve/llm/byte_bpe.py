@@ -28,7 +28,7 @@ LAST_UNICODE_SPACE = 0x3000
 # A cut falls inside this separator, so no word holds it.
 SEPARATOR = "<| |>"
 LONGEST_FAST_WORD = 512
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 
 def tokenizer_file(name: str) -> str:

@@ -235,14 +235,16 @@ def _as_excerpts(columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, names=EXCERPT_SCHEMA.names).cast(EXCERPT_SCHEMA)
 
 
-def _in_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather small batches into loads of about ``EXCERPTS_PER_LOAD`` rows."""
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += len(batch)
-        if n_rows >= EXCERPTS_PER_LOAD:
-            load, waiting, n_rows = pa.concat_batches(waiting), [], 0
-            yield load
-    if n_rows:
-        yield pa.concat_batches(waiting)
+def _in_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather small batches into loads of about ``EXCERPTS_PER_LOAD`` rows, and keep no hold on a finished one."""
+
+    def gather(first: pa.RecordBatch) -> pa.RecordBatch:
+        # Arrow's allocator would otherwise keep the pages of several earlier loads.
+        pa.default_memory_pool().release_unused()
+        waiting, n_rows = [first], len(first)
+        while n_rows < EXCERPTS_PER_LOAD and (batch := next(batches, None)) is not None:
+            waiting.append(batch)
+            n_rows += len(batch)
+        return pa.concat_batches(waiting)
+
+    return map(gather, batches)

@@ -156,10 +156,13 @@ def _plan_routing(texts: DataFrame, window: int) -> Routing:
 def _send(
     batches: Iterator[pa.RecordBatch], routing: Routing, shards_per_address: int, pass_no: int, n_passes: int
 ) -> Iterator[pa.RecordBatch]:
-    for load in excerpts.cut(batches, routing):
-        due = load.filter(excerpts.shard_of(load, routing.n_shards) % n_passes == pass_no)
-        folded = excerpts.fold(excerpts.addressed(due, routing.n_shards), routing.n_shards)
-        yield excerpts.pack(folded, shards_per_address)
+    """Each step frees its input before the next one runs, so a task holds few copies of a load."""
+    loads = excerpts.cut(batches, routing)
+    if n_passes > 1:
+        loads = map(lambda load: load.filter(excerpts.shard_of(load, routing.n_shards) % n_passes == pass_no), loads)
+    for step in (excerpts.addressed, excerpts.fold):
+        loads = map(partial(step, n_shards=routing.n_shards), loads)
+    return map(partial(excerpts.pack, shards_per_address=shards_per_address), loads)
 
 
 def _mark(parcels: pa.Table, routing: Routing) -> pa.Table:
