@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.operators.skew import attach
+from txnsieve.operators.skew import attach_salted
 from txnsieve.scratch import checkpointed
 
 
@@ -23,13 +23,13 @@ def component_roots(links: DataFrame) -> DataFrame:
         if neighbours.where((F.col("smallest") < F.col("node")) & (F.col("n_links") > 1)).isEmpty():
             return links.withColumnRenamed("other", "root")
 
-        upward = attach(links.toDF("other", "node"), neighbours, ["node"], "n_links")
+        upward = attach_salted(links.toDF("other", "node"), neighbours, ["node"], "n_links")
         rehung = upward.select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"))
         links = checkpointed(rehung.distinct())
 
         neighbours = _smallest_neighbours(links)
         moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-        downward = attach(links, neighbours, ["node"], "n_links")
+        downward = attach_salted(links, neighbours, ["node"], "n_links")
         links = checkpointed(downward.select(moved.alias("node"), F.col("smallest").alias("other")).distinct())
 
 

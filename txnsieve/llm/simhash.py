@@ -20,10 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnsieve.functions.expressions import array_literal
 from txnsieve.llm.arrays import map_texts, starts_run
 from txnsieve.llm.components import component_roots, merge_labels
 from txnsieve.llm.frames import spread, whole_row
-from txnsieve.operators.skew import attach
+from txnsieve.operators.skew import attach_salted
 from txnsieve.scratch import checkpointed, written
 
 SHINGLE_WORDS = 3
@@ -94,7 +95,7 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
         entries = _covered(crowded, fixed_masks, radius)
         sizes = entries.groupBy("mask", "bucket").agg(F.count("*").alias("size"))
         shared = checkpointed(sizes.where(F.col("size") > 1))
-        entries = attach(entries, shared, ["mask", "bucket"], "size")
+        entries = attach_salted(entries, shared, ["mask", "bucket"], "size")
         # With no more open bits than the radius, a bucket is tiny and cannot be divided.
         is_crowded = (F.col("size") > MAX_BUCKET) & (64 - F.bit_count("mask") > radius)
         n_entries, fixed_masks = shared.agg(F.sum("size"), F.collect_set(F.when(is_crowded, F.col("mask")))).first()
@@ -126,16 +127,16 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     leaders = rooted.groupBy("root").agg(
         leader["doc_id"].alias("leader_id"), leader["text_hash"].alias("leader_hash"), F.count("*").alias("n_members")
     )
-    led = attach(rooted, checkpointed(leaders), ["root"], "n_members")
+    led = attach_salted(rooted, checkpointed(leaders), ["root"], "n_members")
     led = checkpointed(led.select("fingerprint", "n_rows", "leader_id", "leader_hash"))
-    return attach(rows, led, ["fingerprint"], "n_rows")
+    return attach_salted(rows, led, ["fingerprint"], "n_rows")
 
 
 def _covered(entries: DataFrame, fixed_masks: Sequence[int], radius: int) -> DataFrame:
     """Each entry once for every mask that covers the open bits of its present ``mask``, with its ``bucket`` there."""
-    finer = {"mask": fixed_masks, "finer": [covering_masks(radius, fixed) for fixed in fixed_masks]}
-    covered = entries.join(F.broadcast(entries.sparkSession.createDataFrame(pa.table(finer))), "mask")
-    covered = covered.select("fingerprint", F.explode("finer").alias("mask"))
+    families = array_literal([covering_masks(radius, fixed) for fixed in fixed_masks], "array<bigint>")
+    family_no = F.array_position(array_literal(fixed_masks, "bigint"), F.col("mask")).cast("int")
+    covered = entries.select("fingerprint", F.explode(F.element_at(families, family_no)).alias("mask"))
     return covered.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
