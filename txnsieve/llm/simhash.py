@@ -80,9 +80,11 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, one with the smallest id, with all its columns."""
     grouped = _with_leaders(docs, shingle_words, max_distance)
     is_leader = F.col("key.doc_id").eqNullSafe(F.col("leader_id")) & (F.col("key.text_hash") == F.col("leader_hash"))
-    leaders = grouped.where(is_leader).select("key").distinct()
-    rows = docs.select(whole_row(), _row_key()).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "left_semi").select("row.*")
+    # As a struct the key would be cast for the join, which would shuffle the texts a second time.
+    name = F.concat_ws(":", "key.doc_id", "key.text_hash").alias("name")
+    leaders = grouped.where(is_leader).select(name).distinct()
+    rows = docs.select(whole_row(), _row_key()).select("row", name).dropDuplicates(["name"])
+    return rows.join(leaders.hint("shuffle_merge"), "name").select("row.*")
 
 
 def linked_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
