@@ -88,6 +88,7 @@ def _positioning(narrow: DataFrame, n_bytes: int, n_shards: int) -> Callable[[Da
     shard = F.call_function("div", F.col("bytes_before").cast("decimal(20,0)") * n_shards, F.lit(n_bytes)).cast("int")
 
     def with_positions(rows: DataFrame) -> DataFrame:
-        return in_ranges.transform(rows).join(range_offsets, "range").withColumns(positions).withColumn("shard", shard)
+        ranged = in_ranges.transform(rows).join(range_offsets, "range").withColumn("range", F.col("range").cast("int"))
+        return ranged.repartitionById(n_ranges + 1, F.col("range")).withColumns(positions).withColumn("shard", shard)
 
     return with_positions
