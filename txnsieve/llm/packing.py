@@ -87,7 +87,8 @@ def pack_documents(
     arrival = F.xxhash64("doc_id", "piece", "ids")
     pieces = texts.mapInArrow(cut, PIECE_SCHEMA).withColumn("arrival", arrival)
     streams = pieces.withColumn("stream", F.pmod("arrival", F.lit(n_streams)))
-    ordered = streams.repartition("stream").sortWithinPartitions("stream", "arrival").drop("arrival")
+    dealt = streams.repartitionById(n_streams, F.col("stream").cast("int"))
+    ordered = dealt.sortWithinPartitions("stream", "arrival").drop("arrival")
     place = partial(_place_pieces, capacity=sequence_length, limit=open_sequences)
     return ordered.mapInArrow(place, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
 
