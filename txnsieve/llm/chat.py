@@ -34,9 +34,9 @@ def unescape(text: Column) -> Column:
 def format_fragments(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``fragment``, ``formatted`` and ``loss_spans``. A conversation is its fragments' texts in the
-    order of ``fragment``. The spans give the ``start`` (from 0) and ``length``, in code points of that fragment, of
-    each text of ``loss_role``; no marker is under the mask.
+    Returns ``conv_id``, ``fragment``, ``is_whole``, ``formatted`` and ``loss_spans``. A conversation is its fragments'
+    texts in the order of ``fragment``; most are one whole fragment. The spans give the ``start`` (from 0) and
+    ``length``, in code points of that fragment, of each text of ``loss_role``; no marker is under the mask.
 
     A null text or role is empty, and null ids form one conversation. Null turn numbers come last. Rows with the same
     number share a fragment and are ordered by role and text; a repeated row is a turn each time. Other columns are
@@ -60,18 +60,19 @@ def format_fragments(turns: DataFrame, loss_role: str = "assistant") -> DataFram
         "fragment",
         F.lag("last").over(in_order).eqNullSafe(F.col("first")).alias("is_continued"),
         F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("runs_on"),
+        (F.lag("last").over(in_order).isNull() & F.lead("first").over(in_order).isNull()).alias("is_whole"),
     )
     laid_out = blocks.join(edges, ["conversation", "fragment"]).withColumn("parts", _parts(loss_role))
     text = F.array_join(F.transform("parts", lambda part: F.concat(part["before"], part["text"], part["after"])), "")
-    return laid_out.select(
-        "conversation.conv_id", "fragment", text.alias("formatted"), _loss_spans(F.col("parts")).alias("loss_spans")
-    )
+    spans = _loss_spans(F.col("parts")).alias("loss_spans")
+    return laid_out.select("conversation.conv_id", "fragment", "is_whole", text.alias("formatted"), spans)
 
 
 def whole_conversations(fragments: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted``, and the unescaped ``loss_text`` under its mask.
 
-    A row is as large as its conversation; keep to the fragments where one might not fit a row.
+    Only conversations of several fragments are shuffled again. A row is as large as its conversation, so keep to the
+    fragments where one might not fit a row.
     """
 
     def masked(span: Column) -> Column:
@@ -80,7 +81,8 @@ def whole_conversations(fragments: DataFrame) -> DataFrame:
     with_loss = fragments.withColumn("loss_text", F.array_join(F.transform("loss_spans", masked), ""))
     parts = F.sort_array(F.collect_list(F.struct("fragment", "formatted", "loss_text")))
     joined = (F.array_join(parts[name], "").alias(name) for name in ("formatted", "loss_text"))
-    return with_loss.groupBy("conv_id").agg(*joined)
+    assembled = with_loss.where(~F.col("is_whole")).groupBy("conv_id").agg(*joined)
+    return with_loss.where("is_whole").select(*assembled.columns).union(assembled)
 
 
 def read_turns(formatted: Column) -> Column:
