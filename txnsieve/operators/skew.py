@@ -53,7 +53,10 @@ def attach_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size
     There is at most one such key per ``ROWS_PER_TASK`` rows, so their list is short.
     """
     n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_TASK), F.lit(1)).cast("int")
-    hot_keys = summary.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts")).distinct()
+    hot = summary.where(n_salts > 1)
+    if not hot.count():
+        return join_null_safe(rows, summary.hint("shuffle_merge"), keys, how)
+    hot_keys = hot.select(*keys, n_salts.alias("_n_salts")).distinct()
     # A row's partition is the same when its task is retried, and it also tells identical rows apart.
     salted = (
         join_null_safe(rows, broadcast_if_small(hot_keys), keys, "left")
