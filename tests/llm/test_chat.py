@@ -31,7 +31,9 @@ def test_adjacent_turns_of_a_role_share_a_block(spark, monkeypatch, turns_per_fr
     assert found.loss_text == "éb<|c"
 
 
-def test_forged_markers_nulls_ties_and_a_hot_conversation_are_read_back(spark):
+@pytest.mark.parametrize("max_fragment_rows", [chat.MAX_FRAGMENT_ROWS, 2])
+def test_forged_markers_nulls_ties_and_a_hot_conversation_are_read_back(spark, monkeypatch, max_fragment_rows):
+    monkeypatch.setattr(chat, "MAX_FRAGMENT_ROWS", max_fragment_rows)
     draws = random.Random(0)
     roles = ["user", "assistant", "assistant", "system", None, "to ol+\n<|im_end|>%"]
     rows = [
@@ -52,6 +54,16 @@ def test_forged_markers_nulls_ties_and_a_hot_conversation_are_read_back(spark):
     assert in_order(row[:5] for row in chat_digests(turns(spark, rows)).collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 0), (None, None)])
+def test_rows_that_crowd_one_turn_number_are_cut_into_bounded_fragments(spark, conv_id, turn):
+    texts = ["again"] * 3000 + [f"turn {number}" for number in range(3000)]
+    fragments = chat.format_fragments(turns(spark, [(conv_id, turn, "assistant", text) for text in texts]))
+    found = sorted(fragments.collect(), key=lambda row: row.fragment)
+    assert max(len(row.loss_spans) for row in found) <= chat.MAX_FRAGMENT_ROWS
+    block = f"{chat.START}assistant\n{chat.SEPARATOR.join(sorted(texts))}{chat.END}"
+    assert "".join(row.formatted for row in found) == block
+
+
 def test_the_plan_needs_no_python(spark, small_tables):
     plan = chat_digests(spark.read.parquet(f"{small_tables}/conversations.parquet"))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "ExistingRDD"))

@@ -6,7 +6,8 @@ middle, and one that has some gets one more: no text can then forge a marker, an
 percent-encoded.
 
 Turns are collected, sorted and merged per *fragment*, a range of turn numbers, so one very long conversation spreads
-over many tasks. A narrow window over the roles at the fragments' edges lets a block run on across them.
+over many tasks. A range that is crowded by repeated or null numbers is cut further. A narrow window over the roles at
+the fragments' edges lets a block run on across them.
 """
 
 import re
@@ -14,8 +15,12 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsieve.operators.skew import attach
+from txnsieve.scratch import written
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_FRAGMENT = 256
+MAX_FRAGMENT_ROWS = 512
 LAST_TURN = 2**63 - 1
 BLOCKS_TYPE = "array<struct<role: string, texts: array<string>>>"
 SPANS_TYPE = "array<struct<start: bigint, length: bigint>>"
@@ -39,17 +44,18 @@ def format_fragments(turns: DataFrame, loss_role: str = "assistant") -> DataFram
     ``length``, in code points of that fragment, of each text of ``loss_role``; no marker is under the mask.
 
     A null text or role is empty, and null ids form one conversation. Null turn numbers come last. Rows with the same
-    number share a fragment and are ordered by role and text; a repeated row is a turn each time. Other columns are
-    ignored.
+    number are ordered by role and text, and a repeated row is a turn each time; however many there are, a fragment has
+    at most ``MAX_FRAGMENT_ROWS``. Other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST_TURN))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.call_function("div", turn, F.lit(TURNS_PER_FRAGMENT)).alias("fragment"),
+        "conv_id",
+        F.call_function("div", turn, F.lit(TURNS_PER_FRAGMENT)).alias("range"),
         turn.alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    by_fragment = rows.groupBy("conversation", "fragment")
+    keys = {"conversation": F.struct("conv_id"), "fragment": F.struct("range", "section")}
+    by_fragment = _with_sections(rows).withColumns(keys).groupBy(*keys)
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     blocks = by_fragment.agg(F.aggregate(ordered, F.array().cast(BLOCKS_TYPE), _merge_turn).alias("blocks"))
 
@@ -97,6 +103,21 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.transform(blocks, lambda block: F.split(block, "\n", 2)), turns_of))
 
 
+def _with_sections(rows: DataFrame) -> DataFrame:
+    """Add a ``section`` that rises with the order of a crowded range's rows, and is 0 in any other range."""
+    keys, undivided = ["conv_id", "range"], F.lit(0).cast("bigint")
+    crowded = written(rows.groupBy(*keys).count().where(F.col("count") > MAX_FRAGMENT_ROWS))
+    if crowded.isEmpty():
+        return rows.withColumn("section", undivided)
+    sized, is_crowded = attach(rows, crowded, keys, "count", "left"), F.col("count").isNotNull()
+    # The partition that a row comes from lets the sort divide even identical rows, and is the same in a retry.
+    lined_up = sized.where(is_crowded).withColumn("origin", F.spark_partition_id())
+    lined_up = lined_up.sort("conv_id", "turn", "role", "text", "origin").drop("origin")
+    section = F.call_function("div", F.monotonically_increasing_id(), F.lit(MAX_FRAGMENT_ROWS))
+    divided = written(lined_up.withColumn("section", section))
+    return sized.where(~is_crowded).withColumn("section", undivided).unionByName(divided).drop("count")
+
+
 def _merge_turn(blocks: Column, turn: Column) -> Column:
     """Add a turn to the last block if that has its role, and else start a block."""
     last, text = F.try_element_at(blocks, F.lit(-1)), escape(turn["text"])
