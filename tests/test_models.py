@@ -176,11 +176,29 @@ def test_the_schedule_is_the_callers_at_any_size(spark, monkeypatch, n_rows):
     assert used == [wide_autoencoder.WIDE_SCHEDULE]
 
 
+def test_averaging_does_not_disturb_the_optimiser_of_a_single_shard(spark):
+    rows = spark.range(1000).selectExpr("id AS row_no", "2 * sin(id) AS z")
+    shards, start = network.into_shards(rows, "row_no", ["z"], 1000), autoencoder.ranked_starts(1)[0]
+    unbroken, averaged = (
+        network.train(shards, 1000, Network(1), start, Schedule(epochs=4, epochs_per_average=n), every_epoch=True)
+        for n in (4, 1)
+    )
+    assert not np.allclose(unbroken[0], unbroken[-1], atol=1e-3)
+    assert np.allclose(averaged, unbroken, atol=1e-5)
+
+
+def test_the_moments_of_a_huge_gradient_fit_their_integers():
+    amounts = np.full(128, 3e4, np.float32)
+    [state] = network._adam_epochs(Network(1), SHORT, network.first_state(np.ones(97)), range(1), [amounts])
+    assert np.abs(state).max() == pytest.approx(network.LARGEST_MOMENT)
+
+
 def test_one_network_sees_every_row_of_its_shard_in_each_epoch(monkeypatch):
     sizes = []
     monkeypatch.setattr(Network, "gradient", lambda _, weights, inputs: sizes.append(len(inputs)) or 0 * weights)
     start = autoencoder.ranked_starts(1)[0]
-    assert len(list(network._adam_epochs(Network(1), SHORT, start, range(2), [np.ones(12_800, np.float32)]))) == 2
+    state, amounts = network.first_state(start), np.ones(12_800, np.float32)
+    assert len(list(network._adam_epochs(Network(1), SHORT, state, range(2), [amounts]))) == 2
     assert sizes == [128] * 200
 
 

@@ -2,7 +2,8 @@
 
 Rows are hashed into shards of bounded size. Each task runs mini-batch Adam on one shard for a few epochs,
 Spark averages the shards' weights, and the next epochs start from that average (McMahan et al., 2017,
-"Communication-Efficient Learning of Deep Networks from Decentralized Data"). Only weights are collected.
+"Communication-Efficient Learning of Deep Networks from Decentralized Data"). Adam's moments are averaged and carried
+on in the same way, and nothing else is collected.
 """
 
 import math
@@ -21,15 +22,17 @@ ship_with_tasks(__name__)
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_ROWS = 2**20
 SHARD_MULTIPLE = 8
-# Weights are added up as integers of this scale, so the order in which shards finish changes nothing.
+# Weights and moments are added up as integers of this scale, so the order in which shards finish changes nothing.
 WEIGHT_SCALE = 2.0**48
+# What such an integer can hold. Only the moments of an extreme outlier's gradient get near it.
+LARGEST_MOMENT = 2.0**62 / WEIGHT_SCALE
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How long and in what steps a network is trained, whatever the number of rows.
 
-    The shards' weights are averaged every ``epochs_per_average`` epochs, and Adam's moments then start afresh.
+    The shards' weights and Adam's moments are averaged every ``epochs_per_average`` epochs.
     """
 
     epochs: int = 50
@@ -103,31 +106,38 @@ def into_shards(rows: DataFrame, key: str, features: list[Column], n_rows: int)
     return hashed.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
 
 
+def first_state(weights: np.ndarray) -> np.ndarray:
+    """Adam's state before its first step: the weights, and the running mean and root mean square of their gradients."""
+    return np.vstack([weights, np.zeros((2, len(weights)))])
+
+
 def train(
     shards: DataFrame, n_rows: int, network: Network, start: np.ndarray, schedule: Schedule, *, every_epoch: bool
 ) -> np.ndarray:
     """Train on cached shards. Returns the averaged weights after every epoch, or only after each averaging."""
-    history = [start]
+    history, state = [], first_state(start)
     for first in range(0, schedule.epochs, schedule.epochs_per_average):
         epochs = range(first, min(first + schedule.epochs_per_average, schedule.epochs))
         reported = epochs if every_epoch else epochs[-1:]
         sums = (
             shards.mapInArrow(
-                _shard_trainer(network, schedule, history[-1], epochs, reported, n_rows), "place long, share long"
+                _shard_trainer(network, schedule, state, epochs, reported, n_rows), "place long, share long"
             )
             .groupBy("place")
             .agg(F.sum("share").alias("weight"))
             .toArrow()
             .sort_by("place")
         )
-        history.extend(sums["weight"].to_numpy().reshape(len(reported), -1) / WEIGHT_SCALE)
-    return np.array(history[1:])
+        averages = sums["weight"].to_numpy().reshape(-1, len(start)) / WEIGHT_SCALE
+        history.extend(averages[: len(reported)])
+        state = averages[-len(state) :]
+    return np.array(history)
 
 
 def _shard_trainer(
     network: Network, schedule: Schedule, start: np.ndarray, epochs: range, reported: range, n_rows: int
 ):
-    """A task that trains on its shard, and gives its share of the average weights after each reported epoch."""
+    """A task that trains on its shard. It gives its share of each reported epoch's weights, and of the last moments."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -135,8 +145,9 @@ def _shard_trainer(
             return
         _, amounts, *slots = (column.to_numpy() for column in pa.Table.from_batches(batches).sort_by("draw").columns)
         trained = _adam_epochs(network, schedule, start, epochs, [amounts.astype(np.float32), *slots])
-        weights = np.concatenate([weights for epoch, weights in zip(epochs, trained) if epoch in reported])
-        shares = np.rint(weights * (WEIGHT_SCALE * len(amounts) / n_rows)).astype(np.int64)
+        *earlier, last = (state for epoch, state in zip(epochs, trained) if epoch in reported)
+        values = np.concatenate([*(state[0] for state in earlier), *last])
+        shares = np.rint(values * (WEIGHT_SCALE * len(amounts) / n_rows)).astype(np.int64)
         yield pa.record_batch({"place": np.arange(len(shares)), "share": shares})
 
     return train_shard
@@ -145,9 +156,9 @@ def _shard_trainer(
 def _adam_epochs(
     network: Network, schedule: Schedule, start: np.ndarray, epochs: range, features: list[np.ndarray]
 ) -> Iterator[np.ndarray]:
-    """The weights after each epoch of Adam (Kingma and Ba, 2015) on one shard."""
-    weights = start.astype(np.float32)
-    mean, variance, n_steps = np.zeros_like(weights), np.zeros_like(weights), 0
+    """The state after each epoch of Adam (Kingma and Ba, 2015) on one shard; see :func:`first_state`."""
+    weights, mean, root = start.astype(np.float32)
+    variance, n_steps = root * root, epochs.start * math.ceil(len(features[0]) / schedule.batch_size)
     for epoch in epochs:
         order = np.random.default_rng([schedule.seed, epoch]).permutation(len(features[0]))
         for inputs in _batches(network, features, order, schedule.batch_size):
@@ -158,7 +169,8 @@ def _adam_epochs(
             variance += 0.001 * (gradient * gradient - variance)
             rate = schedule.learning_rate * math.sqrt(1 - 0.999**n_steps) / (1 - 0.9**n_steps)
             weights -= rate * mean / (np.sqrt(variance) + 1e-7)
-        yield weights.astype(float)
+        moments = np.array([mean, np.sqrt(variance)], float)
+        yield np.vstack([weights, moments / np.maximum(np.abs(moments).max(axis=0) / LARGEST_MOMENT, 1)])
 
 
 def _batches(network: Network, features: list[np.ndarray], order: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
