@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import awkward_rows, documents, in_order, prose
-from txnsieve.llm import packing
+from txnsieve.llm import frames, packing
 from txnsieve.llm.byte_bpe import ByteBpe, tokenizer_file
 from txnsieve.llm.packing import OpenBins, assemble_sequences, pack_documents
 
@@ -71,5 +72,15 @@ def test_packing_is_tight_and_ignores_the_partitioning(spark):
     assert len({row[4] for row in first}) <= 1.05 * math.ceil(sum(row[3] for row in first) / 1024)
 
 
+def test_streams_that_share_a_task_are_packed_as_if_alone(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_STREAM", 5)
+    docs = documents(spark, awkward_rows())
+    alone = pack_documents(docs).collect()
+    monkeypatch.setattr(frames, "MAX_TASKS", 3)
+    shared = pack_documents(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert {piece.task for piece in shared} == {0, 1, 2}
+    assert in_order(piece[:-1] for piece in shared) == in_order(alone)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []

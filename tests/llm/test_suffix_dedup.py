@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import awkward_rows, documents, in_order, prose
-from txnsieve.llm import excerpts, suffix_dedup, suffix_sort
+from txnsieve.llm import excerpts, frames, suffix_dedup, suffix_sort
 from txnsieve.llm.suffix_dedup import find_repeats, remove_repeats
 
 REPETITIVE_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20, b"\0" * 37, b"abcde" * 31]), max_size=12)
@@ -63,7 +63,9 @@ def test_removed_bytes_equal_those_of_a_table_of_all_windows(spark, window):
     assert found_in(spark, rows, window) == in_order(plainly(rows, window))
 
 
-def test_hot_anchors_several_hops_and_small_tiles_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("max_tasks", [frames.MAX_TASKS, 2])
+def test_hot_anchors_several_hops_and_small_tiles_change_nothing(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr(frames, "MAX_TASKS", max_tasks)
     for name, value in {"SHARD_BYTES": 2000, "HOT_EXCERPTS": 4, "HOT_SAMPLE_SHARE": 1.0}.items():
         monkeypatch.setattr(suffix_dedup, name, value)
     for name, value in {"FAN_OUT": 8, "TILE_WINDOWS": 777, "EXCERPTS_PER_LOAD": 300}.items():

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from txnsieve.scratch import written
 from txnsieve.session import session_setting
 
+# A shuffle has a block for each pair of a sending and a receiving task. Beyond this many, a task takes more groups.
+MAX_TASKS = 2**16
+
 
 def whole_row() -> Column:
     """All columns as one struct ``row``, in which they cannot clash with an operator's working columns."""
@@ -13,11 +16,17 @@ def whole_row() -> Column:
 
 
 def spread(rows: DataFrame, n_tasks: int, *keys: Column | str) -> DataFrame:
-    """Deal rows by their keys to ``n_tasks`` tasks, or to one per core if that is more.
+    """Deal rows by their keys to ``n_tasks`` tasks, but to at least one per core and to at most ``MAX_TASKS``.
 
     Spark would size the tasks by their shuffled bytes, which say little about the work that Python does on them.
     """
-    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(min(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), MAX_TASKS), *keys)
+
+
+def deal_in_turn(rows: DataFrame, group_no: str, n_groups: int) -> DataFrame:
+    """Give each of the numbered groups a task of its own; beyond ``MAX_TASKS``, all tasks get about equally many."""
+    n_tasks = min(n_groups, MAX_TASKS)
+    return rows.repartitionById(n_tasks, (F.col(group_no) % n_tasks).cast("int"))
 
 
 def written_and_released(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.llm.arrays import binary_array, chunks, offsets_of, or_empty, ranges
 from txnsieve.llm.byte_bpe import CHUNK_BYTES, ByteBpe
+from txnsieve.llm.frames import deal_in_turn
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -87,8 +88,7 @@ def pack_documents(
     arrival = F.xxhash64("doc_id", "piece", "ids")
     pieces = texts.mapInArrow(cut, PIECE_SCHEMA).withColumn("arrival", arrival)
     streams = pieces.withColumn("stream", F.pmod("arrival", F.lit(n_streams)))
-    dealt = streams.repartitionById(n_streams, F.col("stream").cast("int"))
-    ordered = dealt.sortWithinPartitions("stream", "arrival").drop("arrival")
+    ordered = deal_in_turn(streams, "stream", n_streams).sortWithinPartitions("stream", "arrival").drop("arrival")
     place = partial(_place_pieces, capacity=sequence_length, limit=open_sequences)
     return ordered.mapInArrow(place, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
 
