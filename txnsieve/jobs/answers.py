@@ -15,6 +15,7 @@ from txnsieve.operators.questions import COLUMN_SUBJECTS, DAY, N_LARGEST, RECENT
 from txnsieve.operators.skew import attach, look_up
 from txnsieve.schemas import TEXT_FIELDS, TRANSACTION_FIELDS
 from txnsieve.scratch import checkpointed, written
+from txnsieve.session import concurrently
 
 RESULT_TABLE = "stored_txns"
 SUBJECT = ("subject", "wanted_type", "counted_column")
@@ -42,12 +43,13 @@ def answer_questions(questions: DataFrame, index: DataFrame, stored: DataFrame)
     """
     asked = written(translate(questions))
     intents = {row.intent for row in asked.select("intent").distinct().collect()}
-    answers = [_word_lookups(asked, stored)]
-    for kinds, word in WORDINGS.items():
-        if intents & set(kinds):
-            worded = checkpointed(word(_requests(asked, *kinds), stored).select(*REQUEST, "answer"))
-            answers.append(look_up(asked, worded, REQUEST).select("question_id", "answer"))
 
+    def answers_to(kinds: tuple[str, ...]) -> DataFrame:
+        worded = checkpointed(WORDINGS[kinds](_requests(asked, *kinds), stored).select(*REQUEST, "answer"))
+        return look_up(asked, worded, REQUEST).select("question_id", "answer")
+
+    asked_kinds = [kinds for kinds in WORDINGS if intents & set(kinds)]
+    answers = [_word_lookups(asked, stored), *concurrently(stored.sparkSession, answers_to, asked_kinds)]
     advice = F.concat(F.lit("Try "), F.nullif(F.array_join(F.array_remove("tables", RESULT_TABLE), ", "), F.lit("")))
     fallback = F.when(F.col("intent").isNotNull(), "Nothing like that is stored.").otherwise(
         F.concat_ws(" ", F.lit("This is not a question that I can answer."), F.concat(advice, F.lit(".")))
