@@ -65,6 +65,11 @@ def test_a_tie_goes_to_the_lowest_centre(spark):
     ]
 
 
+def test_folded_points_give_the_threshold_of_their_rows(rows):
+    model = fit_clusters(rows)
+    assert model.calibrated_on_points(model.space.folded_points(rows)) == model.calibrated(rows)
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     planted = [(1000, "far"), (10, "near"), (400, "middle")]
     rows = history_rows(spark, [{"amount": mid + n, "merchant": name} for mid, name in planted for n in range(-5, 6)])

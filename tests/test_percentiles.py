@@ -38,6 +38,16 @@ def test_percentiles_are_exact(spark, shape):
     assert_allclose(found, np.percentile(SHAPES[shape], PCTS), rtol=1e-12)
 
 
+@pytest.mark.parametrize("shape", ["heavy tail", "one narrow cell"])
+def test_a_weight_stands_for_as_many_rows(spark, shape):
+    values = SHAPES[shape]
+    weights = np.arange(len(values)) % 7 + 1
+    rows = literal_rows(spark, [*zip(values.tolist(), weights.tolist()), (None, 9)], "x double, n bigint")
+    weighted, repeated = Histogram(rows, "x", "n"), values.repeat(weights)
+    assert_allclose(weighted.percentiles(PCTS), np.percentile(repeated, PCTS), rtol=1e-12)
+    assert weighted.n_rows == len(repeated) and weighted.cells["total"].sum() == pytest.approx(repeated.sum())
+
+
 def test_repeated_rows_each_take_a_place(spark):
     values = SHAPES["one narrow cell"][:300].repeat(RANDOM.integers(1, 50, 300))
     assert_allclose(Histogram(column(spark, values), "x").percentiles(PCTS), np.percentile(values, PCTS), rtol=1e-15)

@@ -108,7 +108,7 @@ def _train_and_rank(
         silhouettes = concurrently(spark, lambda fitted: squared_silhouette(points, *fitted), models)
         fits = [ClusterFit(k, *fitted, silhouette) for k, fitted, silhouette in zip(ks, models, silhouettes)]
         fits.sort(key=lambda fit: (-(fit.silhouette or 0), fit.k))
-    best, saved = fits[0], fits[0].model.calibrated(features)
+        best, saved = fits[0], fits[0].model.calibrated_on_points(points)
     log.info("saving k-means with %d centres, silhouette %s and threshold %s", best.k, best.silhouette, saved.threshold)
     save_model(spark, saved, model_path, overwrite=True)
     return fits

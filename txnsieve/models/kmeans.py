@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnsieve.functions.expressions import with_columns_once
 from txnsieve.models.features import FeatureSpace, NoTrainingData
 from txnsieve.models.seeding import Summary
+from txnsieve.operators.histogram import Histogram
 from txnsieve.operators.outliers import OUTLIER_PCT
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.scratch import cached
@@ -61,6 +62,10 @@ class ClusterModel:
         """This model with its threshold at the exact percentile of the rows' distances."""
         return replace(self, threshold=exact_percentile(self.score(rows), "distance", pct))
 
+    def calibrated_on_points(self, points: DataFrame, pct: float = OUTLIER_PCT) -> "ClusterModel":
+        """:meth:`calibrated`, from cached :meth:`FeatureSpace.folded_points` instead of another scan of the rows."""
+        return replace(self, threshold=Histogram(self.assign(points), "distance", "weight").percentiles([pct])[0])
+
     def stats(self, points: DataFrame) -> ClusterStats:
         """Summarise encoded rows with a ``weight`` in one pass. An empty cluster's mean is its centre."""
         slots = ", ".join(["0", *map(self.space.slot_sql, self.space.labels)])

@@ -34,11 +34,13 @@ def magnitude_cell(value: Column, per_doubling: int = CELLS_PER_DOUBLING) -> Col
 class Histogram:
     """The distribution of a column without NaN, as sorted ``cells`` that can be refined on demand.
 
-    Nulls are left out. The rows are read once per pass and must be the same each time.
+    Nulls are left out. A row counts as often as its column ``weight`` says, if one is named. The rows are read once
+    per pass and must be the same each time.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
-        self._values = rows.select(F.col(column).cast("double").alias("value"))
+    def __init__(self, rows: DataFrame, column: str, weight: str | None = None):
+        copies = F.col(weight) if weight else F.lit(1)
+        self._values = rows.select(F.col(column).cast("double").alias("value"), copies.alias("copies"))
         self.cells = self._count(self._values.withColumn("cell", magnitude_cell(F.col("value"))), "cell")
         self.n_rows = int(self.cells["count"].sum())
 
@@ -92,7 +94,12 @@ class Histogram:
     @staticmethod
     def _count(values: DataFrame, *keys: str) -> np.ndarray:
         """Aggregate by cell. Unwanted rows gather in a null cell; a filter would compute the column twice."""
-        aggregates = ("min(value) AS low", "max(value) AS high", "count(cell) AS count", "sum(value) AS total")
+        aggregates = (
+            "min(value) AS low",
+            "max(value) AS high",
+            "sum(IF(cell IS NULL, 0, copies)) AS count",
+            "sum(value * copies) AS total",
+        )
         counted = values.groupBy(*keys).agg(*map(F.expr, aggregates))
         table = counted.where("count > 0").drop(*keys).toArrow().sort_by("low")
         return np.rec.fromarrays([table[name].to_numpy() for name in CELL.names], dtype=CELL).view(np.ndarray)
