@@ -14,14 +14,14 @@ from txnsieve.models.kmeans import ClusterModel
 from txnsieve.models.network import Schedule
 from txnsieve.models.silhouette import line_silhouettes
 from txnsieve.models.store import Model, save_model
-from txnsieve.models.two_means import assign_nearer, best_split_start, fit_two_means, percentile_start
+from txnsieve.models.two_means import MAX_ITERATIONS, assign_nearer, best_split_start, fit_two_means, percentile_start
 from txnsieve.models.wide_autoencoder import WIDE_SCHEDULE, fit_wide_autoencoder
 from txnsieve.operators.cleaning import with_event_time, with_finite_amount, without_finite_amount
-from txnsieve.operators.histogram import score_histogram
+from txnsieve.operators.histogram import Histogram, score_histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, above_percentile, exceeds
 from txnsieve.operators.percentiles import exact_percentile
 from txnsieve.schemas import TRANSACTION_FIELDS
-from txnsieve.scratch import written
+from txnsieve.scratch import cached, written
 from txnsieve.session import concurrently
 from txnsieve.sinks.daily import DailyTable
 
@@ -36,18 +36,23 @@ def score_history(history: DataFrame, model: Model) -> tuple[DataFrame, DataFram
 def amount_outliers(history: DataFrame, iterations: int = 5) -> DataFrame:
     """The 5% of rows whose standardised amount is farthest from two centres that start at its quartiles."""
     rows = with_finite_amount(history)
-    scaled = rows.withColumn("z", Scaler.fit(rows).z())
-    with score_histogram(scaled, "z") as histogram:
-        centres = fit_two_means(histogram, percentile_start(histogram, 25, 75), iterations)
-    return above_percentile(assign_nearer(scaled, "z", centres), "distance")
+    return _far_from_two_centres(rows.withColumn("z", Scaler.fit(rows).z()), "z", (25, 75), iterations)
 
 
 def reconstruction_outliers(history: DataFrame, model: AmountAutoencoder) -> DataFrame:
     """The 5% of rows whose reconstruction is farthest from two centres that start at its extremes."""
-    scored = model.score(with_finite_amount(history))
-    with score_histogram(scored, "reconstruction") as histogram:
-        centres = fit_two_means(histogram, percentile_start(histogram, 0, 100))
-    return above_percentile(assign_nearer(scored, "reconstruction", centres), "distance")
+    return _far_from_two_centres(model.score(with_finite_amount(history)), "reconstruction", (0, 100))
+
+
+def _far_from_two_centres(
+    rows: DataFrame, column: str, start_pcts: tuple[float, float], iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """One scan caches the column, from which both the centres and the threshold are taken."""
+    with cached(rows.select(column)) as values:
+        histogram = Histogram(values, column)
+        centres = fit_two_means(histogram, percentile_start(histogram, *start_pcts), iterations)
+        distances = Histogram(assign_nearer(values, column, centres), "distance")
+        return above_percentile(assign_nearer(rows, column, centres), "distance", histogram=distances)
 
 
 def autoencoder_anomalies(spark: SparkSession, source: Source, schedule: Schedule = Schedule()) -> DataFrame:

@@ -27,9 +27,14 @@ def exceeds(score: Column, threshold: float | None, decimals: int | None = None)
     return (score > threshold) & (F.round(score, decimals) > F.round(F.lit(threshold), decimals))
 
 
-def above_percentile(rows: DataFrame, score: str, pct: float = OUTLIER_PCT) -> DataFrame:
-    """The rows whose score is above its exact percentile, with that ``threshold``."""
-    threshold = exact_percentile(rows, score, pct)
+def above_percentile(
+    rows: DataFrame, score: str, pct: float = OUTLIER_PCT, histogram: Histogram | None = None
+) -> DataFrame:
+    """The rows whose score is above its exact percentile, with that ``threshold``.
+
+    A ``histogram`` of the same scores saves a scan of the rows.
+    """
+    threshold = histogram.percentiles([pct])[0] if histogram else exact_percentile(rows, score, pct)
     flagged = rows.where(exceeds(F.col(score), threshold, SCORE_DECIMALS))
     return flagged.withColumn("threshold", F.lit(threshold).cast("double"))
 
