@@ -17,7 +17,7 @@ from txnsieve.sinks.tables import FolderTable
 from txnsieve.sources import csv_files
 from txnsieve.sources.csv_files import CsvExports
 from txnsieve.sources.json_files import read_json_lines
-from txnsieve.sources.text_files import list_folder, read_whole_files
+from txnsieve.sources.text_files import lines_between, list_folder, read_whole_files
 
 
 def write_files(folder, files: dict[str, list[str]]) -> str:
@@ -89,6 +89,24 @@ def test_wide_lines_tab_lines_tab_headers_and_hidden_names(spark, tmp_path):
     assert [row.file_name for row in exports.rejected_files().collect()] == ["tab header.csv"]
 
 
+def test_a_hidden_export_is_read_in_splits_like_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 500)
+    lines = [HEADER, *(f"t,T{n},A,{n},Café,y,l" for n in range(400)), HEADER]
+    folder = write_files(tmp_path / "exports", {"_x.csv": lines, "x.csv": lines, "_empty.csv": []})
+    records = CsvExports(spark, folder).records().selectExpr("spark_partition_id() AS task", "*").collect()
+    hidden, visible = ([row for row in records if row.file_name == name] for name in ("_x.csv", "x.csv"))
+    assert len(hidden) == 401 and Counter(row[2:] for row in hidden) == Counter(row[2:] for row in visible)
+    assert len({row.task for row in hidden}) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_every_line_is_in_one_byte_range_wherever_the_cuts_fall(tmp_path):
+    data, path = "\ufeffa\r\n\r\né\x85日\rb\n\n\ufeffc\r\rlast".encode(), tmp_path / "lines"
+    path.write_bytes(data)
+    for size in range(1, len(data) + 1):
+        parts = (lines_between(path.as_uri(), start, start + size) for start in range(0, len(data), size))
+        assert [line for part in parts for line in part] == ["a", "", "é\x85日", "b", "", "\ufeffc", "", "last"]
+
+
 def test_finding_a_header_reads_no_further(spark, tmp_path):
     # The end of this file is cut off, which any reader that got there would report.
     lines = "".join(f"t,T{n},A,{n * n},m,y,l\n" for n in range(200_000))

@@ -28,7 +28,7 @@ from txnsieve.scratch import checkpointed
 from txnsieve.session import ship_with_tasks
 from txnsieve.sinks.tables import Table
 from txnsieve.sources.literal import literal_rows
-from txnsieve.sources.text_files import HIDDEN_PREFIXES, file_name, folder_entries, open_text
+from txnsieve.sources.text_files import HIDDEN_PREFIXES, file_name, folder_entries, lines_between, open_text
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -38,6 +38,8 @@ FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # Column types from narrowest to widest.
 COLUMN_TYPES = ("bigint", "double", "string")
 FILE_SCHEMA = "file_path string, file_name string"
+SPLIT_SCHEMA = f"{FILE_SCHEMA}, file_block_start bigint"
+SPLIT_BYTES = 32 * 2**20
 # Up to this many rejected files are left out by a filter, and more by a join.
 MAX_FILTERED_FILES = 100
 LINES_PER_BATCH = 10_000
@@ -57,8 +59,8 @@ class CsvExports:
     def headers(self) -> DataFrame:
         """One row per file that has a header: ``file_path``, ``file_name``, ``header`` and its ``n_fields``."""
         listed = self.spark.read.format("binaryFile").load(self.path).select("_metadata.file_path", file_name())
-        if self._hidden_files is not None:
-            listed = listed.union(self._hidden_files)
+        if self._hidden_splits is not None:
+            listed = listed.union(self._hidden_splits.where("file_block_start = 0").select(*listed.columns))
         headers = listed.mapInArrow(_read_headers, f"{FILE_SCHEMA}, header string").dropna()
         return checkpointed(headers.withColumn("n_fields", F.size(_raw_fields(F.col("header")))))
 
@@ -112,24 +114,27 @@ class CsvExports:
         )
 
     @cached_property
-    def _hidden_files(self) -> DataFrame | None:
-        """The exports that Spark's readers refuse for their names; they do take an underscore with an equals sign."""
-        names = [entry.base_name for entry in folder_entries(self.spark, self.path) if entry.is_file]
-        hidden = [name for name in names if name.startswith(HIDDEN_PREFIXES) and name.lower().endswith(".csv")]
-        hidden = [name for name in hidden if name.startswith(".") or "=" not in name]
-        if not hidden:
+    def _hidden_splits(self) -> DataFrame | None:
+        """The exports that Spark's readers refuse for their names, in ranges of ``SPLIT_BYTES``."""
+        entries = folder_entries(self.spark, self.path)
+        sizes = {entry.base_name: entry.size for entry in entries if entry.is_file and _is_hidden(entry.base_name)}
+        if not sizes:
             return None
         folder = files.as_uri(self.spark, self.path)
-        return literal_rows(self.spark, [(files.uri_in(folder, name), name) for name in hidden], FILE_SCHEMA)
+        splits = (
+            (files.uri_in(folder, name), name, start, start + SPLIT_BYTES)
+            for name, size in sizes.items()
+            for start in range(0, size, SPLIT_BYTES)
+        )
+        return literal_rows(self.spark, splits, f"{SPLIT_SCHEMA}, file_block_end bigint")
 
     def _body_lines(self) -> DataFrame:
         """``file_path``, ``file_name`` and ``line`` of the lines after each header that hold more than spaces."""
         lines = self.spark.read.text(self.path).select(
             "_metadata.file_path", file_name(), "_metadata.file_block_start", F.col("value").alias("line")
         )
-        if self._hidden_files is not None:
-            schema = f"{FILE_SCHEMA}, file_block_start bigint, line string"
-            lines = lines.union(self._hidden_files.mapInArrow(_read_lines, schema))
+        if self._hidden_splits is not None:
+            lines = lines.union(self._hidden_splits.mapInArrow(_read_lines, f"{SPLIT_SCHEMA}, line string"))
         # The lines of a split reach their task in order, so the header is the first line of a file's first split.
         starts_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
         is_header = starts_split(F.xxhash64("file_path", "file_block_start")) & (F.col("file_block_start") == 0)
@@ -151,6 +156,12 @@ class CsvExports:
         return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether this names an export that Spark skips; it does take an underscore with an equals sign."""
+    is_skipped = name.startswith(HIDDEN_PREFIXES) and (name.startswith(".") or "=" not in name)
+    return is_skipped and name.lower().endswith(".csv")
+
+
 def _raw_fields(line: Column, limit: int = -1) -> Column:
     """A line's fields with their quotes. Of a line without quotes, at most ``limit`` are told apart."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
@@ -190,8 +201,8 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (file for listed in batches for file in listed.to_pylist()):
-        with open_text(file["file_path"]) as text:
-            while lines := [line.removesuffix("\n") for line in islice(text, LINES_PER_BATCH)]:
-                constants = {name: pa.repeat(value, len(lines)) for name, value in file.items()}
-                yield pa.record_batch({**constants, "file_block_start": pa.repeat(0, len(lines)), "line": lines})
+    for split in (split for listed in batches for split in listed.to_pylist()):
+        text = lines_between(split["file_path"], split["file_block_start"], split.pop("file_block_end"))
+        while lines := list(islice(text, LINES_PER_BATCH)):
+            constants = {name: pa.repeat(value, len(lines)) for name, value in split.items()}
+            yield pa.record_batch({**constants, "line": lines})

@@ -5,6 +5,7 @@ Files whose names start with a dot or an underscore are unfinished or bookkeepin
 
 import io
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -20,6 +21,7 @@ from txnsieve.sources.topics import MAX_BATCH_BYTES
 ship_with_tasks(__name__)
 
 HIDDEN_PREFIXES = (".", "_")
+BUFFER_BYTES = 2**20
 ENTRY_SCHEMA = "entry_name string, is_folder boolean, is_hidden boolean, n_bytes bigint, modified timestamp"
 
 
@@ -34,6 +36,20 @@ def open_text(uri: str) -> io.TextIOBase:
     return io.TextIOWrapper(file_system.open_input_stream(path), encoding="utf-8-sig", errors="replace")
 
 
+def lines_between(uri: str, start: int, end: int) -> Iterator[str]:
+    """The whole lines of an uncompressed UTF-8 file that begin at byte ``start`` or later, and before ``end``."""
+    file_system, path = _in_arrow_store(uri)
+    with file_system.open_input_file(path) as file:
+        position = file.seek(max(start - 1, 0))
+        # In Latin-1 a character is a byte, so the lines' lengths add up to positions.
+        for raw in io.TextIOWrapper(io.BufferedReader(file, BUFFER_BYTES), encoding="latin-1", newline=""):
+            if position >= end:
+                return
+            if position >= start:
+                yield raw.rstrip("\r\n").encode("latin-1").decode("utf-8" if position else "utf-8-sig", "replace")
+            position += len(raw)
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[FileInfo]:
     """Everything directly in a folder, or nothing if ``path`` is none.
 
