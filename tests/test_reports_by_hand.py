@@ -68,6 +68,14 @@ def test_detectors_disagree_about_a_large_and_a_negative_amount(spark):
     }
 
 
+@pytest.mark.parametrize("n_models", [0, 20])
+def test_each_of_any_number_of_autoencoders_gets_its_own_loss(spark, n_models):
+    # Model n multiplies positive amounts by n: it misses each 2 by 2n - 2, and the -3 by 3.
+    models = [AmountAutoencoder(Scaler(), [1.0], [0.0], [float(n)], 0.0, model_id=n) for n in range(1, n_models + 1)]
+    report = diagnostics.compare_autoencoders(models, amounts(spark, [2, 2, -3, 0]))
+    assert rows_of(report) == {(n, 4, (2 * (2 * n - 2) ** 2 + 9) / 4, 9 / 4, 2) for n in range(1, n_models + 1)}
+
+
 def test_category_shares_count_rows_without_a_label(spark):
     history, live = (history_rows(spark, [{"merchant": name} for name in names]) for names in ([*"aab", None], "ac"))
     report = diagnostics.compare_categories(ClusterModel(FeatureSpace({"merchant": ["a"]}), []), history, live)

@@ -1,7 +1,6 @@
 """Reports on models before and after they go live. All inputs are rows with a finite amount."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,7 +15,7 @@ from txnsieve.models.silhouette import squared_silhouette
 from txnsieve.operators.histogram import Histogram, score_histogram
 from txnsieve.operators.outliers import OUTLIER_PCT, SCORE_DECIMALS, exceeds
 from txnsieve.schemas import CATEGORY_FIELDS
-from txnsieve.scratch import checkpointed
+from txnsieve.scratch import checkpointed, computed
 from txnsieve.session import concurrently
 from txnsieve.sources.literal import literal_rows
 
@@ -132,7 +131,7 @@ def compare_cluster_models(models: Sequence[ClusterModel], rows: DataFrame) -> D
 def compare_autoencoders(models: Sequence[AmountAutoencoder], rows: DataFrame) -> DataFrame:
     """One row per model, with its loss, the floor under that loss, and the rows that it reconstructs as 0.
 
-    The models share one shuffle of the distinct amounts, so the rows are read once.
+    The rows are read once, into their distinct amounts. Each model has its own plan, so none grows with their number.
     """
     amounts = rows.groupBy("amount").agg(F.count("*").alias("weight"))
     weight = F.col("weight")
@@ -142,10 +141,14 @@ def compare_autoencoders(models: Sequence[AmountAutoencoder], rows: DataFrame) -
         (F.sum(weight * error_floor()) / F.sum(weight)).alias("floor_mse"),
         F.coalesce(F.sum(F.when(F.col("reconstruction") == 0, weight)), F.lit(0)).alias("n_zero"),
     ]
-    reports = (
-        model.score(amounts).agg(F.lit(model.model_id).cast("bigint").alias("model_id"), *losses) for model in models
-    )
-    return reduce(DataFrame.union, reports)
+
+    def evaluate(model: AmountAutoencoder) -> tuple:
+        return model.model_id, *model.score(amounts).agg(*losses).first()
+
+    with computed(amounts):
+        report = concurrently(rows.sparkSession, evaluate, models)
+    schema = "model_id bigint, n_rows bigint, mse double, floor_mse double, n_zero bigint"
+    return literal_rows(rows.sparkSession, report, schema)
 
 
 def errors_by_group(model: LinearModel, rows: DataFrame, group: str) -> DataFrame:
