@@ -21,6 +21,7 @@ from txnsieve.models.network import Network, Schedule
 from txnsieve.models.silhouette import line_silhouettes, squared_silhouette
 from txnsieve.models.store import load_model, save_model
 from txnsieve.models.wide_autoencoder import fit_wide_autoencoder
+from txnsieve.models.wide_network import WideNetwork
 from txnsieve.plans.inputs import scorable_history
 from txnsieve.session import session_setting
 from txnsieve.sources.literal import literal_rows
@@ -155,6 +156,33 @@ def test_gradients_match_finite_differences(shape):
     assert_allclose(shape.gradient(weights, inputs), expected, atol=1e-6)
 
 
+@pytest.mark.parametrize(("n_rows", "n_labels"), [(1, 3), (128, 0), (300, 2), (8000, 60)])
+def test_training_by_slot_takes_the_steps_of_training_on_whole_vectors(n_rows, n_labels):
+    random, width = np.random.default_rng(0), 1 + 3 * n_labels
+    indexes = random.integers(0, n_labels + 1, (3, n_rows))
+    slots = [np.where(index < n_labels, 1 + no * n_labels + index, width) for no, index in enumerate(indexes)]
+    features, order = [random.normal(size=n_rows), *slots], random.permutation(n_rows)
+    shapes = WideNetwork(width), Network(width, rectified_output=False)
+    weights = random.normal(0, 0.2, len(shapes[0].random_weights(random)))
+    for found, expected in zip(*(shape.gradients(weights, features, order, 128) for shape in shapes), strict=True):
+        assert np.any(expected)
+        assert_allclose(found, expected, rtol=1e-10, atol=1e-14)
+        weights -= 0.1 * expected
+
+
+def test_wide_training_builds_no_feature_vectors(spark, monkeypatch):
+    def train_here(shards, n_rows, shape, start, schedule, every_epoch):
+        _, amounts, *slots = (column.to_numpy() for column in shards.toArrow().columns)
+        features = [amounts.astype(np.float32), *slots]
+        [state] = network._adam_epochs(shape, schedule, network.first_state(start), range(1), features)
+        assert not np.allclose(state[0], start)
+        return state[:1]
+
+    monkeypatch.setattr(wide_autoencoder, "train", train_here)
+    monkeypatch.setattr(Network, "inputs", lambda *_: pytest.fail("a batch was spread out to its full width"))
+    fit_wide_autoencoder(history_rows(spark, [{"merchant": f"Shop {no}", "amount": float(no)} for no in range(200)]))
+
+
 def test_sharded_training_gives_the_same_weights_however_the_input_is_divided(spark, monkeypatch):
     monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
     rows = spark.range(2000).select(F.col("id").alias("row_no"), (F.col("id") % 50 / 10 - 1).alias("z"))

@@ -92,6 +92,12 @@ class Network:
         hidden_error *= is_active
         return np.concatenate([(inputs.T @ hidden_error).ravel(), (hidden.T @ error).ravel(), error.sum(axis=0)])
 
+    def gradients(
+        self, weights: np.ndarray, features: list[np.ndarray], order: np.ndarray, batch_size: int
+    ) -> Iterator[np.ndarray]:
+        """The :meth:`gradient` of each batch of rows in ``order``. In between, ``weights`` may change in place."""
+        return (self.gradient(weights, inputs) for inputs in _batches(self, features, order, batch_size))
+
 
 def shard_count(n_rows: int) -> int:
     """The number of shards. It depends on the data alone, so any cluster trains the same weights."""
@@ -161,18 +167,32 @@ def _adam_epochs(
     variance, n_steps = root * root, epochs.start * math.ceil(len(features[0]) / schedule.batch_size)
     for epoch in epochs:
         order = np.random.default_rng([schedule.seed, epoch]).permutation(len(features[0]))
-        for inputs in _batches(network, features, order, schedule.batch_size):
+        for gradient in network.gradients(weights, features, order, schedule.batch_size):
             # The tiny offset keeps the moments of dead units from decaying into slow subnormal numbers.
-            gradient = network.gradient(weights, inputs) + 1e-15
+            gradient += 1e-15
             n_steps += 1
-            mean += 0.1 * (gradient - mean)
-            variance += 0.001 * (gradient * gradient - variance)
             rate = schedule.learning_rate * math.sqrt(1 - 0.999**n_steps) / (1 - 0.9**n_steps)
-            weights -= rate * mean / (np.sqrt(variance) + 1e-7)
+            _adam_step(weights, mean, variance, gradient, rate)
         moments = np.array([mean, np.sqrt(variance)], float)
         yield np.vstack([weights, moments / np.maximum(np.abs(moments).max(axis=0) / LARGEST_MOMENT, 1)])
 
 
+def _adam_step(weights: np.ndarray, mean: np.ndarray, variance: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Update weights and moments in place. The gradient is overwritten, as new arrays would crowd the CPU's cache."""
+    change = gradient - mean
+    change *= 0.1
+    mean += change
+    gradient *= gradient
+    gradient -= variance
+    gradient *= 0.001
+    variance += gradient
+    root = np.sqrt(variance, out=gradient)
+    root += 1e-7
+    np.multiply(mean, rate, out=change)
+    change /= root
+    weights -= change
+
+
 def _batches(network: Network, features: list[np.ndarray], order: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
     """The input vectors of each step, for the rows in the given order."""
     chunk_size = batch_size * max(256 // network.width, 1)

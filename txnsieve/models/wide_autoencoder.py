@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from txnsieve.models.features import FeatureSpace, NoTrainingData, Scaler
 from txnsieve.models.kmeans import ClusterModel
-from txnsieve.models.network import Network, Schedule, into_shards, train
+from txnsieve.models.network import Schedule, into_shards, train
+from txnsieve.models.wide_network import WideNetwork
 from txnsieve.scratch import cached
 from txnsieve.session import ship_with_tasks
 
@@ -48,7 +49,7 @@ class WideAutoencoder:
         equal transactions exactly equal errors.
         """
         width = self.space.size
-        encoder, decoder = _network(self.space).layers(np.array(self.weights))
+        encoder, decoder = WideNetwork(width).layers(np.array(self.weights))
         gram, outputs = decoder @ decoder.T, decoder.T.copy()
 
         @F.arrow_udf("double")
@@ -65,10 +66,6 @@ class WideAutoencoder:
         return squared_error
 
 
-def _network(space: FeatureSpace) -> Network:
-    return Network(space.size, rectified_output=False)
-
-
 def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedule = WIDE_SCHEDULE) -> WideAutoencoder:
     """Train on all rows, which have a finite amount and a unique ``key``, for the schedule's epochs."""
     space = FeatureSpace.fit(rows, scaler=Scaler.fit(rows))
@@ -77,7 +74,7 @@ def fit_wide_autoencoder(rows: DataFrame, key: str = "row_no", schedule: Schedul
     if not n_rows:
         raise NoTrainingData("the autoencoder needs at least one row with a finite amount")
 
-    network = _network(space)
+    network = WideNetwork(space.size)
     start = network.random_weights(np.random.default_rng(schedule.seed))
     network.layers(start)[1][-1] = mean_vector
     with cached(into_shards(space.encode(rows), key, [F.col("x"), *space.slots()], n_rows)) as shards:
