@@ -1,5 +1,6 @@
 """Features, fits and the model store."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -170,6 +171,24 @@ def test_training_by_slot_takes_the_steps_of_training_on_whole_vectors(n_rows, n
         weights -= 0.1 * expected
 
 
+def test_wide_training_steps_reuse_their_arrays_whatever_was_left_in_them():
+    random, shape, order = np.random.default_rng(0), WideNetwork(301), np.arange(1280)
+    features = [random.normal(size=1280), *(random.integers(first, first + 100, 1280) for first in (1, 101, 201))]
+    weights = shape.random_weights(random)
+    steps = shape.gradients(weights, features, order, 128)
+    _, *later = Network(301, rectified_output=False).gradients(weights, features, order, 128)
+    found = next(steps)
+    for expected in later:
+        found.fill(np.nan)
+        tracemalloc.start()
+        try:
+            found, (_, peak) = next(steps), tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert_allclose(found, expected, rtol=1e-10, atol=1e-14)
+        assert peak < weights.nbytes / 4
+
+
 def test_wide_training_builds_no_feature_vectors(spark, monkeypatch):
     def train_here(shards, n_rows, shape, start, schedule, every_epoch):
         _, amounts, *slots = (column.to_numpy() for column in shards.toArrow().columns)

@@ -4,7 +4,7 @@ A row is an amount and a few ones, so the encoder looks its weights up and adds
 added in the order of :meth:`Network.gradient`, since training magnifies any difference in rounding.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,16 +22,19 @@ CHUNK_SIZE = 16_384
 class _Batch(NamedTuple):
     """The rows of one step.
 
-    ``slots`` has a line per category, and ``ones`` has the known ones as places in the flattened feature vectors.
-    ``members`` weighs the rows for an empty sum, for the amount, for the bias and for each slot that they share.
-    ``sources`` gives each slot its line of ``members`` or else, counted from the end, the only row that has it.
+    ``values`` has a line of amounts, then a line of ones per category and for the bias. For each value, ``slots`` has
+    its line of the encoder, and ``places`` its place in the flattened feature vectors; past the end if there is none.
+    The encoder's gradient is made of ``n_sums`` weighted sums of rows: for the amount, for the bias and for each slot
+    that rows share. ``members`` has each value's place in the flattened weights of those sums, after one spare line.
+    ``sources`` gives each slot its sum, counted from 1, or else, counted from the end, the only row that has it, or 0.
     """
 
-    amounts: np.ndarray
+    values: np.ndarray
     slots: np.ndarray
-    ones: np.ndarray
+    places: np.ndarray
     members: np.ndarray
     sources: np.ndarray
+    n_sums: int
 
 
 @dataclass(frozen=True)
@@ -43,55 +46,78 @@ class WideNetwork(Network):
     def gradients(
         self, weights: np.ndarray, features: list[np.ndarray], order: np.ndarray, batch_size: int
     ) -> Iterator[np.ndarray]:
-        """The :meth:`gradient` of each batch of rows in ``order``. In between, ``weights`` may change in place."""
-        encoder, decoder = self.layers(weights)
-        whole, rest = np.split(order, [len(order) - len(order) % batch_size])
-        batches, n_together = whole.reshape(-1, batch_size), max(CHUNK_SIZE // (self.width + batch_size), 1)
-        chunks = [batches[first : first + n_together] for first in range(0, len(batches), n_together)]
-        if len(rest):
-            chunks.append(rest[None])
-        for chunk in chunks:
-            for batch in _prepared(self.width, *(column.take(chunk) for column in features)):
-                yield _gradient(encoder, decoder, batch)
+        """As :meth:`Network.gradients`, but each gradient is written over the one before it."""
+        n_together = max(CHUNK_SIZE // (self.width + batch_size), 1)
+        for rows in filter(len, np.split(order, [len(order) - len(order) % batch_size])):
+            batches = rows.reshape(-1, min(batch_size, len(rows)))
+            # Reading rows at random empties the CPU's cache, so it is done for all batches at once.
+            columns = [column.take(batches) for column in features]
+            gradient = _gradient_function(self, weights, batches.shape[1], len(features) + 1)
+            for first in range(0, len(batches), n_together):
+                chunk = (column[first : first + n_together] for column in columns)
+                yield from map(gradient, _prepared(self.width, *chunk))
 
 
 def _prepared(width: int, amounts: np.ndarray, *slot_columns: np.ndarray) -> Iterator[_Batch]:
     """A batch for each line of the features. A slot of ``width`` stands for no label."""
     n_batches, n_rows = amounts.shape
-    batch, row, slots = np.arange(n_batches)[:, None, None], np.arange(n_rows), np.stack(slot_columns, 1, dtype=np.intp)
-    cells = batch * (width + 1) + slots
-    is_shared = np.bincount(cells.ravel(), minlength=n_batches * (width + 1)).reshape(n_batches, -1) > 1
-    sources = (is_shared.cumsum(axis=1) + 2) * is_shared
-    sources[:, 0], sources[:, -1] = 1, 2
-    n_lines, lines = sources.max(axis=1) + 1, sources.take(cells)
-
-    members = np.zeros((n_batches, n_lines.max(), n_rows), amounts.dtype)
-    members.ravel()[(batch * n_lines.max() + lines) * n_rows + row] = 1
-    members[:, 0], members[:, 1], members[:, 2] = 0, amounts, 1
+    batch, row = np.arange(n_batches)[:, None, None], np.arange(n_rows)
+    values = np.ones((n_batches, len(slot_columns) + 2, n_rows), amounts.dtype)
+    slots = np.empty(values.shape, np.intp)
+    values[:, 0], slots[:, 0], slots[:, -1] = amounts, 0, width
+    for line, column in enumerate(slot_columns, start=1):
+        slots[:, line] = column + (column == width)
+
+    cells = batch * (width + 2) + slots
+    is_summed = np.bincount(cells.ravel(), minlength=n_batches * (width + 2)).reshape(n_batches, -1) > 1
+    is_summed[:, 0], is_summed[:, width], is_summed[:, -1] = True, True, False
+    sources = is_summed.cumsum(axis=1) * is_summed
+    lines = sources.take(cells)
     sources.ravel()[cells] = np.where(lines, lines, row - n_rows)
-    places, is_known = row * width + slots, slots < width
-    for no, size in enumerate(n_lines.tolist()):
-        yield _Batch(amounts[no], slots[no], places[no][is_known[no]], members[no, :size], sources[no])
-
-
-def _gradient(encoder: np.ndarray, decoder: np.ndarray, batch: _Batch) -> np.ndarray:
-    """:meth:`Network.gradient` of a prepared batch."""
-    by_slot = encoder.copy()
-    by_slot[-1] = 0
-    sums = np.dot(batch.amounts[:, None], encoder[:1])
-    for terms in by_slot.take(batch.slots, axis=0):
-        sums += terms
-    sums += encoder[-1]
-    is_active = (sums > 0).astype(sums.dtype)
-    sums *= is_active
-    hidden = np.empty((len(sums), len(decoder)), sums.dtype)
-    hidden[:, :-1], hidden[:, -1] = sums, 1
-
-    error = hidden @ decoder
-    error[:, 0] -= batch.amounts
-    error.ravel()[batch.ones] -= 1
-    error *= 2 / error.size
-    hidden_error = error @ decoder[:-1].T
-    hidden_error *= is_active
-    by_source = np.concatenate([batch.members @ hidden_error, hidden_error])
-    return np.concatenate([by_source.take(batch.sources, axis=0).ravel(), (hidden.T @ error).ravel()])
+    places = np.where(slots < width, row * width + slots, n_rows * width)
+    return map(_Batch, values, slots, places, lines * n_rows + row, sources[:, :-1], sources[:, width].tolist())
+
+
+def _gradient_function(
+    network: Network, weights: np.ndarray, n_rows: int, n_values: int
+) -> Callable[[_Batch], np.ndarray]:
+    """:meth:`Network.gradient` for prepared batches of one size, in few enough arrays to stay in the CPU's cache."""
+    encoder, decoder = network.layers(weights)
+    gradient = np.empty_like(weights)
+    encoder_gradient, decoder_gradient = network.layers(gradient)
+    most_lines = min(len(encoder), n_values * n_rows) + 1
+    by_source = np.zeros((most_lines + n_rows, network.hidden), weights.dtype)
+    sums = hidden_error = by_source[-n_rows:]
+    hidden, is_active = np.ones((n_rows, len(decoder)), weights.dtype), np.empty_like(sums)
+
+    # The encoder's terms, the output's error and the weights of the sums are needed one after the other.
+    n_terms = (n_values - 1) * n_rows
+    shapes = (len(encoder) + 1 + n_terms, network.hidden), (n_rows, network.width), (most_lines, n_rows)
+    shared = np.zeros(max(height * length for height, length in shapes) + 1, weights.dtype)
+    lookup, error, members = (shared[: height * length].reshape(height, length) for height, length in shapes)
+    by_slot, terms = lookup[:-n_terms], lookup[-n_terms:].reshape(-1, *sums.shape)
+    zero, scale = (np.array(number, weights.dtype) for number in (0, 2 / error.size))
+
+    def batch_gradient(batch: _Batch) -> np.ndarray:
+        by_slot[:-1], by_slot[-1] = encoder, zero
+        np.dot(batch.values[0, :, None], encoder[:1], out=sums)
+        for term in by_slot.take(batch.slots[1:], axis=0, out=terms, mode="wrap"):
+            np.add(sums, term, out=sums)
+        is_active[:] = sums > zero
+        hidden[:, :-1] = np.multiply(sums, is_active, out=sums)
+
+        np.matmul(hidden, decoder, out=error)
+        shared[batch.places] -= batch.values
+        np.multiply(error, scale, out=error)
+        np.matmul(error, decoder[:-1].T, out=hidden_error)
+        np.multiply(hidden_error, is_active, out=hidden_error)
+        np.matmul(hidden.T, error, out=decoder_gradient)
+
+        used = slice(1, batch.n_sums + 1)
+        members[used] = zero
+        shared[batch.members] = batch.values
+        np.matmul(members[used], hidden_error, out=by_source[used])
+        by_source.take(batch.sources, axis=0, out=encoder_gradient, mode="wrap")
+        return gradient
+
+    return batch_gradient
