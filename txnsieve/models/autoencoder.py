@@ -52,9 +52,15 @@ class AmountAutoencoder:
         reconstructed = rows.withColumn("z", self.scaler.z()).select("*", fields_once(F.struct(output)))
         return reconstructed.withColumn("squared_error", miss * miss)
 
-    def calibrated(self, rows: DataFrame, pct: float = OUTLIER_PCT) -> "AmountAutoencoder":
-        """This model with its threshold at the exact percentile of the rows' squared errors."""
-        return replace(self, threshold=exact_percentile(self.score(rows), "squared_error", pct))
+    def calibrated(
+        self, rows: DataFrame, pct: float = OUTLIER_PCT, *, scored_as: str | None = None
+    ) -> "AmountAutoencoder":
+        """This model with its threshold at the exact percentile of the rows' squared errors.
+
+        If the rows hold those errors already, ``scored_as`` names the column.
+        """
+        scored = rows if scored_as else self.score(rows)
+        return replace(self, threshold=exact_percentile(scored, scored_as or "squared_error", pct))
 
 
 @dataclass(frozen=True)

@@ -58,9 +58,13 @@ class ClusterModel:
             "sqrt(array_min(gaps)) AS distance",
         )
 
-    def calibrated(self, rows: DataFrame, pct: float = OUTLIER_PCT) -> "ClusterModel":
-        """This model with its threshold at the exact percentile of the rows' distances."""
-        return replace(self, threshold=exact_percentile(self.score(rows), "distance", pct))
+    def calibrated(self, rows: DataFrame, pct: float = OUTLIER_PCT, *, scored_as: str | None = None) -> "ClusterModel":
+        """This model with its threshold at the exact percentile of the rows' distances.
+
+        If the rows hold those distances already, ``scored_as`` names the column.
+        """
+        scored = rows if scored_as else self.score(rows)
+        return replace(self, threshold=exact_percentile(scored, scored_as or "distance", pct))
 
     def calibrated_on_points(self, points: DataFrame, pct: float = OUTLIER_PCT) -> "ClusterModel":
         """:meth:`calibrated`, from cached :meth:`FeatureSpace.folded_points` instead of another scan of the rows."""

@@ -8,7 +8,7 @@ of rows and three for trillions; ties only make it faster.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from fractions import Fraction
 
 import numpy as np
@@ -107,6 +107,9 @@ class Histogram:
 
 @contextmanager
 def score_histogram(rows: DataFrame, column: str) -> Iterator[Histogram]:
-    """The histogram of a column that is costly to compute, which is cached for the passes within the block."""
-    with cached(rows.select(column)) as values:
+    """The histogram of a column that is costly to compute, which is cached for the passes within the block.
+
+    Rows that the caller has cached are read from there.
+    """
+    with nullcontext(rows) if rows.is_cached else cached(rows.select(column)) as values:
         yield Histogram(values, column)
