@@ -1,16 +1,37 @@
 """The exact edges of the time windows."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.samples import history_rows
 from txnsieve.operators import accounts
 
 
-def test_a_row_exactly_an_hour_or_a_day_earlier_is_outside(spark):
+@pytest.fixture(params=[1000, 2, 0], ids=["quiet", "mixed", "busy"])
+def any_load(request, monkeypatch):
+    """Let none, some or all of a test's accounts count as busy."""
+    monkeypatch.setattr(accounts, "MAX_QUIET_ROWS", request.param)
+
+
+def test_a_row_exactly_an_hour_or_a_day_earlier_is_outside(spark, any_load):
     # Spans of a week start on Thursdays, so these times also cross a span's edge.
     times = ["03-01-2024 00:10", "03-01-2024 23:10", "04-01-2024 00:09", "04-01-2024 00:10", "04-01-2024 00:10"]
     counts = accounts.velocity(history_rows(spark, [{"txn_time": time} for time in times])).orderBy("row_no").collect()
     assert [(row.n_last_hour, row.n_last_day) for row in counts] == [(1, 1), (1, 2), (2, 3), (3, 4), (3, 4)]
 
 
+def test_repeats_and_unnumbered_rows_count_but_rows_without_account_or_time_do_not(spark, any_load):
+    changes = [{}, {}, {"account_id": ""}, {"account_id": None}, {"txn_time": None}, {"txn_time": "31-02-2024 10:00"}]
+    rows = history_rows(spark, changes).withColumn("row_no", F.nullif("row_no", F.lit(2)))
+    counts = accounts.velocity(rows.union(rows.where("row_no = 1"))).select("row_no", "n_last_hour", "n_last_day")
+    assert sorted(counts.collect()) == [(1, 3, 3), (1, 3, 3), (3, 1, 1)]
+
+
+@pytest.mark.parametrize("changes", [[], [{"account_id": None}]])
+def test_without_accounts_there_are_no_patterns(spark, changes):
+    assert accounts.velocity(history_rows(spark, changes)).collect() == []
+
+
 def test_a_run_goes_on_over_gaps_of_ten_minutes_and_over_several_midnights(spark):
     steady = [f"{day:02d}-01-2024 {hour:02d}:{ten}0" for day in (2, 3) for hour in range(24) for ten in range(6)]
     times = ["01-01-2024 23:39", "01-01-2024 23:50", *steady]

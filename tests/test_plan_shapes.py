@@ -16,6 +16,11 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def executed_plan_of(result, capsys) -> str:
+    result.collect()
+    return plan_of(result, capsys).partition("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -57,6 +62,11 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_tables,
     assert not any(step in plan for step in ("SinglePartition", "CartesianProduct", "NestedLoop"))
 
 
+def test_quiet_accounts_get_their_velocity_from_one_shuffle(spark, small_tables, capsys):
+    plan = executed_plan_of(history.account_velocity(spark, small_tables), capsys)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_topic_is_dealt_out_only_at_the_callers_wish(spark, medium_tables, capsys):
     plain = standard_tables.retained_topic(medium_tables)
     dealt = replace(plain, n_tasks=5).snapshot(spark)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tests.samples import history_rows
 from txnsieve.models import features
 from txnsieve.operators import accounts, quality, similarity, skew
 from txnsieve.plans import (
@@ -30,6 +31,7 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
     monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 7)
     monkeypatch.setattr(accounts, "ROWS_PER_BLOCK", 300_000)
+    monkeypatch.setattr(accounts, "MAX_QUIET_ROWS", 200)
     monkeypatch.setattr(quality, "OFFSETS_PER_BLOCK", 5000)
     monkeypatch.setattr(features, "MAX_SEARCHED_LABELS", 1)
     monkeypatch.setattr(similarity, "MAX_BROADCAST_CARDS", 2)
@@ -65,6 +67,13 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     assert max(Counter(row.task for row in placed if row.key is None).values()) <= 200
 
 
+def test_an_overfull_minute_gets_its_counts_in_several_tasks(spark):
+    rows = history_rows(spark, [{}] * 600).withColumn("row_no", F.col("row_no") * 10_000)
+    placed = accounts.velocity(rows).select("n_last_hour", F.spark_partition_id().alias("task")).collect()
+    assert [row.n_last_hour for row in placed] == [600] * 600
+    assert max(Counter(row.task for row in placed).values()) <= 300
+
+
 def test_many_copies_are_made_in_several_tasks(spark):
     rows = literal_rows(spark, [("hot", 700), ("one", 1), ("seven", 7), ("none", 0), ("less", -2)], "key string, n int")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):

Shuffle quiet accounts once in account_velocity

Symptom: account_velocity shuffled 167 MB for 43 MB of input.
Evidence: Every account took the four shuffles meant for very busy ones, although counting per minute only reduced 2.95 million rows to 2.71 million.
Fix: Find the busy accounts with a fixed-size sketch and keep the salted plan for them; count all other accounts in one window, with no join back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 591 -> 505 s, shuffle 1.98 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.62 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2904 -> 1599 s, shuffle 12.51 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 3.71 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 558 -> 514 s, shuffle 1.75 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,10 +1,10 @@
 """Patterns in the timing of each account's transactions.
 
-A window over a whole account would put all of a busy account's rows in one task. Every window here is cut
-into spans of time, and sees rows only after they have been reduced per minute.
+A window over a whole account would put all of a busy account's rows in one task. Every window over such an account
+is cut into spans of time, and sees rows only after they have been reduced per minute.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.amounts import is_finite
@@ -14,6 +14,10 @@ from txnsieve.operators.cleaning import with_event_time
 # Rows of one account and minute are told apart by blocks of this many row numbers.
 ROWS_PER_BLOCK = 2**14
 MAX_SALTS = 1024
+# An account with more rows than one block holds is busy.
+MAX_QUIET_ROWS = ROWS_PER_BLOCK
+# A sketch of this many accounts misses none that holds one in 2,000 of the rows.
+TRACKED_ACCOUNTS = 10_000
 # Sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -31,27 +35,54 @@ def _in_spans(rows: DataFrame, span_minutes: int, lookback_minutes: int) -> Data
     return rows.withColumn("span", F.explode(spans)).withColumn("is_own", F.col("span") == own)
 
 
+def _quiet_and_busy(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows with an account into those of accounts that fit in one window and those of busy ones.
+
+    One pass over ``account_id`` finds the busy accounts with a sketch of fixed size. Its estimates decide only where
+    a row is worked on, never a result.
+    """
+    owned = rows.where(F.col("account_id").isNotNull())
+    [frequent] = owned.selectExpr(f"approx_top_k(account_id, {TRACKED_ACCOUNTS}, {TRACKED_ACCOUNTS})").first()
+    is_busy = F.col("account_id").isin([account for account, n_rows in frequent if n_rows > MAX_QUIET_ROWS])
+    return owned.where(~is_busy), owned.where(is_busy)
+
+
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows of busy accounts over all shuffle partitions.
+
+    They compress so well that Spark, which merges partitions by their bytes, would put too many of them in one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def velocity(rows: DataFrame) -> DataFrame:
     """For each row, how many rows its account has in the hour and in the day up to and including its minute.
 
-    Counts are made and joined back per account, minute and salt, so even one overfull minute is spread out.
+    A quiet account's rows are shuffled once and counted in one window. A busy account's counts are made and joined
+    back per minute and salt, so even one overfull minute is spread out.
     """
-    keys = ["account_id", "minute", "salt"]
-    salted = _timed(rows).withColumn("salt", F.pmod(F.floor(F.col("row_no") / ROWS_PER_BLOCK), MAX_SALTS))
-    in_time = Window.partitionBy("account_id", "span").orderBy("minute")
+    quiet, busy = _quiet_and_busy(rows)
+    counted = _with_recent_counts(_timed(quiet), ["account_id"], F.lit(1)).where(F.col("row_no").isNotNull())
+
+    keys, span = ["account_id", "minute", "salt"], ["account_id", "span"]
+    salted = _timed(busy).withColumn("salt", F.pmod(F.floor(F.col("row_no") / ROWS_PER_BLOCK), MAX_SALTS))
+    minutes = _in_spans(salted.groupBy(*keys).count(), 7 * MINUTES_PER_DAY, MINUTES_PER_DAY)
+    counts = _with_recent_counts(_spread(minutes, span), span, F.col("count")).where("is_own")
+    joined = _spread(salted, keys).join(counts.hint("shuffle_merge"), keys)
+
+    columns = ["row_no", "account_id", minute_start(F.col("minute")).alias("event_time"), "n_last_hour", "n_last_day"]
+    return counted.select(columns).union(joined.select(columns))
+
+
+def _with_recent_counts(rows: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+    """Add ``n_last_hour`` and ``n_last_day`` among the rows with equal keys, each counting ``weight`` times."""
+    in_time = Window.partitionBy(*keys).orderBy("minute")
     # The difference of two growing frames is linear in the rows, where a sliding frame is summed anew for each.
     until_now, until_last_hour, until_last_day = (
-        F.coalesce(F.sum("count").over(in_time.rangeBetween(Window.unboundedPreceding, -minutes)), F.lit(0))
+        F.coalesce(F.sum(weight).over(in_time.rangeBetween(Window.unboundedPreceding, -minutes)), F.lit(0))
         for minutes in (0, MINUTES_PER_HOUR, MINUTES_PER_DAY)
     )
-    counts = (
-        _in_spans(salted.groupBy(*keys).count(), 7 * MINUTES_PER_DAY, MINUTES_PER_DAY)
-        .withColumns({"n_last_hour": until_now - until_last_hour, "n_last_day": until_now - until_last_day})
-        .where("is_own")
-    )
-    return salted.join(counts.hint("shuffle_merge"), keys).select(
-        "row_no", "account_id", minute_start(F.col("minute")).alias("event_time"), "n_last_hour", "n_last_day"
-    )
+    return rows.withColumns({"n_last_hour": until_now - until_last_hour, "n_last_day": until_now - until_last_day})
 
 
 def activity_bursts(rows: DataFrame, max_gap_minutes: int = 10, min_rows: int = 5) -> DataFrame:
