@@ -30,9 +30,10 @@ def test_repeats_and_unnumbered_rows_count_but_rows_without_account_or_time_do_n
 @pytest.mark.parametrize("changes", [[], [{"account_id": None}]])
 def test_without_accounts_there_are_no_patterns(spark, changes):
     assert accounts.velocity(history_rows(spark, changes)).collect() == []
+    assert accounts.activity_bursts(history_rows(spark, changes), min_rows=1).collect() == []
 
 
-def test_a_run_goes_on_over_gaps_of_ten_minutes_and_over_several_midnights(spark):
+def test_a_run_goes_on_over_gaps_of_ten_minutes_and_over_several_midnights(spark, any_load):
     steady = [f"{day:02d}-01-2024 {hour:02d}:{ten}0" for day in (2, 3) for hour in range(24) for ten in range(6)]
     times = ["01-01-2024 23:39", "01-01-2024 23:50", *steady]
     times += ["03-01-2024 23:59", "04-01-2024 00:09", "04-01-2024 00:20"]
@@ -42,6 +43,25 @@ def test_a_run_goes_on_over_gaps_of_ten_minutes_and_over_several_midnights(spark
     assert (run["n_rows"], run["n_locations"], run["max_amount"]) == (len(times) - 2, 4, None)
 
 
+@pytest.mark.parametrize(
+    ("max_gap_minutes", "min_rows", "sizes"),
+    [(10, 5, [5]), (10, 4, [5, 4]), (11, 5, [9]), (0, 2, [2]), (10, 0, [5, 4, 1])],
+)
+def test_a_run_keeps_its_outermost_rows_and_borrows_none(spark, any_load, max_gap_minutes, min_rows, sizes):
+    times = ["10:00", "10:10", "10:20", "10:30", "10:40", "10:51", "10:51", "10:52", "10:53", "15:00"]
+    rows = history_rows(spark, [{"txn_time": f"01-01-2024 {time}"} for time in times])
+    runs = accounts.activity_bursts(rows, max_gap_minutes, min_rows).orderBy("start_time").collect()
+    assert [run.n_rows for run in runs] == sizes
+
+
+def test_a_run_counts_repeats_and_rows_without_amount_or_location(spark, any_load):
+    changes = [{"amount": amount, "txn_location": None} for amount in (None, float("nan"), float("inf"), -3.0)]
+    changes += [{"account_id": "", "amount": None, "txn_location": ""}, {"account_id": None}, {"txn_time": None}]
+    rows = history_rows(spark, changes)
+    runs = accounts.activity_bursts(rows.union(rows), min_rows=2).drop("start_time", "end_time")
+    assert sorted(runs.collect()) == [("", 2, 1, None), ("ACC1", 8, 0, -3.0)]
+
+
 def test_a_move_counts_up_to_thirty_minutes_and_ties_follow_the_row_number(spark):
     visits = [("23:29", "a"), ("23:59", "b"), ("23:59", "c"), ("23:59", "c"), ("23:59", "d"), ("22:58", "e")]
     changes = [{"txn_time": f"01-01-2024 {time}", "txn_location": place} for time, place in visits]

@@ -67,6 +67,12 @@ def test_quiet_accounts_get_their_velocity_from_one_shuffle(spark, small_tables,
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_most_rows_of_quiet_accounts_are_shuffled_once_on_the_way_to_bursts(spark, medium_tables, capsys):
+    plan = executed_plan_of(history.account_activity_bursts(spark, medium_tables), capsys)
+    n_shuffled = sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan)))
+    assert 0 < n_shuffled < 1.25 * standard_tables.read_table(spark, medium_tables, "txn_history").count()
+
+
 def test_a_topic_is_dealt_out_only_at_the_callers_wish(spark, medium_tables, capsys):
     plain = standard_tables.retained_topic(medium_tables)
     dealt = replace(plain, n_tasks=5).snapshot(spark)

Drop isolated rows after one shuffle in account_activity_bursts

Symptom: account_activity_bursts shuffled 184 MB for 43 MB of input.
Evidence: Nearly all rows were shuffled twice (81 and 102 MB), since grouping by minute and location still left 2.77 million of 3 million rows.
Fix: Reduce only busy accounts per minute and day; shuffle the others once and pass on just the rows with enough neighbours to be in a run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 425 s, shuffle 1.89 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.57 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 572 -> 268 MB; at 6 GB of input CPU 2141 -> 1425 s, shuffle 11.13 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 3.38 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 572 -> 268 MB; with hot keys, at 1 GB of input CPU 459 -> 396 s, shuffle 1.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.55 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 572 -> 235 MB.

@@ -88,8 +88,53 @@ def _with_recent_counts(rows: DataFrame, keys: list[str], weight: Column) -> Dat
 def activity_bursts(rows: DataFrame, max_gap_minutes: int = 10, min_rows: int = 5) -> DataFrame:
     """Runs of at least ``min_rows`` rows of one account, each at most ``max_gap_minutes`` after the one before.
 
-    Runs are first found within each day. The pieces that are long enough, or near enough to midnight to go on,
-    are then joined up; an account has at most one piece per gap, however many rows it has.
+    A quiet account's rows are shuffled once to drop those that are too isolated for a run, and a busy account's are
+    reduced day by day. The pieces that remain of both are then joined up.
+    """
+    quiet, busy = _quiet_and_busy(rows)
+    pieces = _crowded_rows(quiet, max_gap_minutes, min_rows).unionByName(_daily_pieces(busy, max_gap_minutes, min_rows))
+    return (
+        _with_run(pieces, ["account_id"], max_gap_minutes)
+        .groupBy("account_id", minute_start(F.col("run")).alias("start_time"))
+        .agg(
+            minute_start(F.max("last")).alias("end_time"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("txn_location").alias("n_locations"),
+            F.max("amount").alias("max_amount"),
+        )
+        .where(F.col("n_rows") >= min_rows)
+    )
+
+
+def _crowded_rows(rows: DataFrame, max_gap_minutes: int, min_rows: int) -> DataFrame:
+    """The rows with enough neighbours to belong to a long run, each as a piece of its own.
+
+    Every row of such a run has ``min_rows`` rows, itself included, within ``min_rows - 1`` gaps of it.
+    """
+    reach = max((min_rows - 1) * max_gap_minutes, 0)
+    in_time = Window.partitionBy("account_id").orderBy("minute")
+    until_end, before_start = (
+        F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, minutes)) for minutes in (reach, -reach - 1)
+    )
+    return (
+        _timed(rows)
+        .withColumn("n_nearby", until_end - before_start)
+        .where(F.col("n_nearby") >= min_rows)
+        .select(
+            "account_id",
+            F.col("minute").alias("first"),
+            F.col("minute").alias("last"),
+            "txn_location",
+            F.lit(1).alias("n_rows"),
+            F.when(is_finite(F.col("amount")), F.col("amount")).alias("amount"),
+        )
+    )
+
+
+def _daily_pieces(rows: DataFrame, max_gap_minutes: int, min_rows: int) -> DataFrame:
+    """The runs within each day that are long enough, or near enough to midnight to go on, in one row per location.
+
+    An account has at most one such piece per gap, however many rows it has.
     """
     minutes = (
         _timed(rows)
@@ -98,10 +143,11 @@ def activity_bursts(rows: DataFrame, max_gap_minutes: int = 10, min_rows: int =
         .withColumns({"first": F.col("minute"), "last": F.col("minute")})
         .withColumn("day", F.floor(F.col("minute") / MINUTES_PER_DAY))
     )
+    day = ["account_id", "day"]
     piece = Window.partitionBy("account_id", "day", "run")
     midnight = F.col("day") * MINUTES_PER_DAY
-    pieces = (
-        _with_run(minutes, ["account_id", "day"], max_gap_minutes)
+    return (
+        _with_run(_spread(minutes, day), day, max_gap_minutes)
         .withColumns({"last": F.max("minute").over(piece), "piece_rows": F.sum("n_rows").over(piece)})
         .where(
             (F.col("piece_rows") >= min_rows)
@@ -110,17 +156,7 @@ def activity_bursts(rows: DataFrame, max_gap_minutes: int = 10, min_rows: int =
         )
         .groupBy("account_id", "day", F.col("run").alias("first"), "last", "txn_location")
         .agg(F.sum("n_rows").alias("n_rows"), F.max("amount").alias("amount"))
-    )
-    return (
-        _with_run(pieces, ["account_id"], max_gap_minutes)
-        .groupBy("account_id", minute_start(F.col("run")).alias("start_time"))
-        .agg(
-            minute_start(F.max("last")).alias("end_time"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("txn_location").alias("n_locations"),
-            F.max("amount").alias("max_amount"),
-        )
-        .where(F.col("n_rows") >= min_rows)
+        .drop("day")
     )
 
 
